@@ -1,0 +1,40 @@
+"""Text files as numbered lines, however many tasks a file is split over."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: ``path``, ``split`` (its byte offset), ``place`` in it and ``record``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS record",
+    )
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    return lines.withColumn("place", F.row_number().over(in_split))
+
+
+def describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split, its file's ``header`` line and the number of ``lines_before`` the split."""
+    splits = lines.groupBy("path", "split").agg(
+        F.expr("count(*) AS lines"), F.expr("max(if(place = 1, record, NULL)) AS first_line")
+    )
+    in_file = "OVER (PARTITION BY path ORDER BY split)"
+    return splits.selectExpr(
+        "path",
+        "split",
+        f"sum(lines) {in_file} - lines AS lines_before",
+        f"first(first_line) {in_file} AS header",
+    )
+
+
+def lines_below_header(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's first, with ``line_no`` and their split's columns."""
+    return (
+        lines.join(splits, ["path", "split"])
+        .withColumn("line_no", F.expr("lines_before + place"))
+        .where("line_no > 1 AND record != ''")
+        .drop("split", "place", "lines_before")
+    )
