@@ -1,18 +1,15 @@
 """Predictions at departure: which port comes next, and how long it takes to get there."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.ports import ROUTE, passages
-from wakeline.functions import expressions
 from wakeline.functions.geodesy import KNOT_M_PER_S, distance_m
-from wakeline.functions.times import to_time
+from wakeline.functions.times import HOUR, to_time
 from wakeline.functions.values import is_under_way, known
 from wakeline.models import HELD_OUT
 from wakeline.operators.distribution import broadcast_if_small
-from wakeline.operators.fixes import ALONG_DAY, MAX_SILENCE, POSITION, with_margin
+from wakeline.operators.fixes import ALONG_DAY, POSITION, with_margin
 from wakeline.operators.sequences import over
 from wakeline.storage.workspace import materialize
 
@@ -26,6 +23,9 @@ _CLUES = {
 _DECLARED_CLUE = list(_CLUES).index("declared")
 _NO_CLUE = list(_CLUES).index("''")
 
+# How long a destination or a speed is remembered when later fixes lack one.
+_MEMORY_SECONDS = 2 * HOUR
+
 # The speed that is assumed when nothing has been learned.
 _DEFAULT_KNOTS = 10.0
 
@@ -37,7 +37,7 @@ def predict_next_port(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     with that text went; the charted names count as one such example each. Every clue backs its
     likeliest ports with their share of its examples, and the best-backed port is chosen.
     """
-    declaring = fixes.select("mmsi", *POSITION, known("destination").alias("destination"))
+    declaring = _with_latest(fixes, "destination", known("destination"))
     sailed = passages(declaring, areas, ["destination"]).selectExpr(
         "mmsi", "departure_m", *ROUTE, HELD_OUT, f"{_port_name('previous_destination')} AS declared"
     )
@@ -72,7 +72,7 @@ def predict_passage_time(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     The plain estimate, distance over speed, is corrected by the median ratio of actual to
     estimated time on the same route, or over all routes for one that is seldom sailed.
     """
-    speeds = fixes.select("mmsi", *POSITION, F.when(is_under_way(), F.col("sog")).alias("knots"))
+    speeds = _with_latest(fixes, "knots", F.when(is_under_way(), F.col("sog")))
     sailed = passages(speeds, areas, ["knots"]).selectExpr("*", HELD_OUT)
     centres = areas.where("kind = 'port' AND size(ring) >= 3").selectExpr(
         "area_id",
@@ -97,6 +97,15 @@ def predict_passage_time(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     return _with_departure_time(predicted)
 
 
+def _with_latest(fixes: DataFrame, name: str, value: Column) -> DataFrame:
+    """Positions with the latest non-null ``value`` up to each fix, if that is recent enough."""
+    told = with_margin(fixes.select("mmsi", *POSITION, value.alias(name)), before=_MEMORY_SECONDS)
+    latest = told.selectExpr("*", f"last(nvl2({name}, struct(m, {name}), NULL), true) {ALONG_DAY} AS told")
+    return latest.where("own").selectExpr(
+        "mmsi", *POSITION, f"if(m - told.m <= {_MEMORY_SECONDS}, told.{name}, NULL) AS {name}"
+    )
+
+
 def _port_name(text: str) -> str:
     """SQL for the port in a text such as ``Origin>Port, pier 4``, as upper-case letters."""
     port = f"substring_index(substring_index({text}, '>', -1), ',', 1)"
