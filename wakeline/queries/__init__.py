@@ -3,15 +3,3 @@
 ``folder`` is laid out as :class:`wakeline.sources.dataset.Dataset` describes, and is only read.
 Jobs that write do so in a new store in the shared working folder.
 """
-
-from wakeline.plans.loading import adopt_tables
-from wakeline.sources.dataset import Dataset
-from wakeline.storage.store import Store, Table
-from wakeline.storage.workspace import new_folder
-
-
-def working_store(data: Dataset, *adopted: Table) -> Store:
-    """A new store that starts with a copy of some of the dataset's stored tables."""
-    store = Store(data.spark, new_folder(data.spark, "store"))
-    adopt_tables(store, {table.name: data.stored(table.name) for table in adopted})
-    return store

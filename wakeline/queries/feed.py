@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.analytics import feed, fleet
 from wakeline.operators import cleaning
 from wakeline.plans.maintenance import quarantine_removed
-from wakeline.queries import working_store
+from wakeline.queries.common import working_store
 from wakeline.schema import DIMENSIONS
 from wakeline.sources import archives
 from wakeline.sources.dataset import Dataset

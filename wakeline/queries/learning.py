@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.models import behaviour, fishing, forecast, passages, ship_type
-from wakeline.queries.traffic import read_fixes
+from wakeline.models import (
+    anomalies,
+    behaviour,
+    fishing,
+    forecast,
+    gaps,
+    lanes,
+    passages,
+    shared_mmsi,
+    ship_type,
+)
+from wakeline.queries.common import read_fixes
 from wakeline.sources.dataset import Dataset
 
 
@@ -35,3 +45,23 @@ def predict_passage_time(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_vessel_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet in six groups by speed profile."""
     return behaviour.cluster_behaviour(read_fixes(spark, folder))
+
+
+def split_shared_mmsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fix with the boat that sent it, also where many boats share an MMSI."""
+    return shared_mmsi.split_shared_mmsi(read_fixes(spark, folder))
+
+
+def extract_shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lanes that the tracks reveal, with their junctions, centre lines and widths."""
+    return lanes.shipping_lanes(read_fixes(spark, folder))
+
+
+def score_anomalous_voyages(spark: SparkSession, folder: str) -> DataFrame:
+    """All voyages, ranked by how unusual they are for their waters and ship type."""
+    return anomalies.score_voyages(read_fixes(spark, folder), Dataset(spark, folder).areas())
+
+
+def fill_track_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely route through every long silence."""
+    return gaps.fill_gaps(read_fixes(spark, folder))

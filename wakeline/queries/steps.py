@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from wakeline.functions import lines, times, values
 from wakeline.operators import cleaning, lookups, messages, trajectories, vessels
 from wakeline.plans import ingest, summaries
-from wakeline.queries import working_store
-from wakeline.queries.loading import clean_positions, lookups_after_load, store_with_extended_lines
+from wakeline.queries.common import (
+    clean_positions,
+    lookups_after_load,
+    store_with_extended_lines,
+    working_store,
+)
 from wakeline.schema import DIMENSIONS
 from wakeline.sinks.jdbc import configured_database
 from wakeline.sources.archives import read_archives

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.analytics import stored, visits
 from wakeline.operators.trajectories import explode_lines
 from wakeline.plans import maintenance
-from wakeline.queries import working_store
+from wakeline.queries.common import working_store
 from wakeline.schema import RELATIONAL_SCHEMAS
 from wakeline.sources.dataset import Dataset
 from wakeline.storage import tables

@@ -12,7 +12,7 @@ from wakeline.analytics import (
     simplify,
     visits,
 )
-from wakeline.operators.fixes import fixes_of
+from wakeline.queries.common import read_fixes
 from wakeline.sources.dataset import Dataset
 from wakeline.storage.workspace import new_folder
 
@@ -119,8 +119,3 @@ def port_importance(spark: SparkSession, folder: str) -> DataFrame:
 def fastest_port_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The quickest connection between every two ports."""
     return ports.fastest_routes(read_fixes(spark, folder), Dataset(spark, folder).areas())
-
-
-def read_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """The fixes in the dataset's feed."""
-    return fixes_of(Dataset(spark, folder).reports())
