@@ -16,9 +16,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
     """Check column names, column types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, folder)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, folder)
     assert _types(actual) == _types(expected)
     assert_same_rows(actual.to_pylist(), expected.select(actual.column_names).to_pylist())
 
