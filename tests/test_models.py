@@ -248,12 +248,16 @@ def test_a_detour_and_a_dash_rank_first(spark, fleet, chart):
 def test_a_gap_is_filled_by_way_of_the_buoy(spark, fleet):
     silent = Boat(101, 1, 0).passage(2, 12)
     hidden, silent.reports = silent.reports[15:-8], silent.reports[:15] + silent.reports[-8:]
-    loner = Boat(102, 1, 0).sail((0.008, -0.5), 12).sail((0.008, -0.2), 12).sail((0.008, -0.5), 12)
-    del loner.reports[-20:-3]
-
-    filled, alone = fill_gaps(joined_by(spark, fleet, silent, loner)).orderBy("mmsi").collect()
-    assert (filled.method, alone.method) == ("traffic", "direct")
-    x, y, m = np.array(filled.route).T
+    steady = Boat(102, 1, 0).sail((0.008, 0.9), 12)
+    del steady.reports[5:-5]
+    # Only this boat has ever sailed around this corner.
+    loner = Boat(103, 1, 0).sail((0.008, -0.5), 12).sail((-0.3, -0.5), 12)
+    loner.sail((0.008, -0.5), 12).sail((0.008, -0.3), 12)
+    del loner.reports[-35:-5]
+
+    gaps = fill_gaps(joined_by(spark, fleet, silent, steady, loner)).orderBy("mmsi").collect()
+    assert [gap.method for gap in gaps] == ["traffic", "on_course", "direct"]
+    x, y, m = np.array(gaps[0].route).T
     when = MIDNIGHT + 180 * (16 + np.arange(len(hidden)))
     true_y, true_x = ([row[name] for row in hidden] for name in ("latitude", "longitude"))
     missed = array_distance_m(np.interp(when, m, y), np.interp(when, m, x), np.array(true_y), np.array(true_x))

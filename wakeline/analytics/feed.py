@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.functions.times import HOUR, epoch_seconds, to_time
-from wakeline.functions.values import PLACEHOLDERS, digest, missing_to_null_sql, truncate_to_int
+from wakeline.functions.values import PLACEHOLDERS, missing_to_null_sql, truncate_to_int
 from wakeline.operators import cleaning
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.messages import MESSAGE_FIELDS
@@ -20,18 +20,21 @@ def batch_load_audit(reports: DataFrame) -> DataFrame:
     """Per batch, how many rows survive each cleaning step and what they yield, in one scan."""
     parsed = cleaning.with_parsed_times(cleaning.normalize_nulls(reports))
     converted = {"report_time": "parsed_time", "eta": "parsed_eta", "heading": "whole_heading"}
-    rows = parsed.withColumn("whole_heading", truncate_to_int("heading")).select(
-        digest(FIELD_NAMES).alias("report"),
-        digest([converted.get(name, name) for name in MESSAGE_FIELDS]).alias("message"),
-        *expressions(
-            *("batch_id", "mmsi", "parsed_time", "longitude IS NOT NULL AS is_point"),
-            f"{cleaning.IS_PLACED} AS placed",
-            f"{cleaning.IS_PLACED} AND mmsi IS NOT NULL AND {cleaning.HAS_VALID_TIMES} AS valid",
-        ),
+    message = ("message_high", "message_low")
+    digested = cleaning.with_digest(
+        cleaning.with_digest(parsed).withColumn("whole_heading", truncate_to_int("heading")),
+        [converted.get(name, name) for name in MESSAGE_FIELDS],
+        message,
+    )
+    rows = digested.selectExpr(
+        *(*cleaning.DIGEST, *message, "batch_id", "mmsi", "parsed_time"),
+        "longitude IS NOT NULL AS is_point",
+        f"{cleaning.IS_PLACED} AS placed",
+        f"{cleaning.IS_PLACED} AND mmsi IS NOT NULL AND {cleaning.HAS_VALID_TIMES} AS valid",
     )
     vessel = ["batch_id", "placed", "valid", "mmsi"]
     per_report = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS rows"))
-    per_message = per_report.groupBy(*vessel, "parsed_time", "message").agg(
+    per_message = per_report.groupBy(*vessel, "parsed_time", *message).agg(
         *expressions("sum(rows) AS rows", "count(*) AS reports", "count_if(is_point) AS points")
     )
     per_vessel = per_message.groupBy(*vessel).agg(
@@ -87,10 +90,10 @@ def late_reports(reports: DataFrame) -> DataFrame:
     earlier = over(["mmsi"], ["batch_id"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     hours = timed.groupBy(*block).agg(*expressions("min(m) AS first_m", "max(m) AS last_m"))
     marks = hours.selectExpr(*block, "first_m", f"max(last_m) {earlier} AS loaded_m")
-    marks = broadcast_if_small(materialize(marks.where("first_m < loaded_m").drop("first_m")))
+    marks = materialize(marks.where("first_m < loaded_m").drop("first_m"))
     late = timed.join(marks, block).where("m < loaded_m")
-    first = late.groupBy("batch_id", "mmsi", "m", "loaded_m", "digest").agg(F.expr("min(seq) AS seq"))
-    return first.select(
+    alike = late.groupBy(*cleaning.DIGEST, "batch_id", "mmsi", "m", "loaded_m")
+    return alike.agg(F.expr("min(seq) AS seq")).select(
         *expressions("seq", "batch_id", "mmsi"),
         to_time("m").alias("report_time"),
         to_time("loaded_m").alias("loaded_until"),

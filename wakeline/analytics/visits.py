@@ -7,9 +7,11 @@ from wakeline.analytics.movement import time_span
 from wakeline.functions import expressions
 from wakeline.functions.times import DAY, to_date, to_time
 from wakeline.operators.areas import AreaIndex
+from wakeline.operators.distribution import spread
 from wakeline.operators.fixes import POSITION, with_nearby_fixes
 from wakeline.operators.sequences import over, runs
 from wakeline.operators.trajectories import ON_THE_GLOBE, with_previous_vertex
+from wakeline.storage.workspace import materialize
 
 
 def area_visits(fixes: DataFrame, areas: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def peak_occupancy(fixes: DataFrame, areas: DataFrame) -> DataFrame:
 def area_crossings(vertices: DataFrame, areas: DataFrame) -> DataFrame:
     """Which lines cross which areas, also narrow ones that hold none of their vertices."""
     on_globe = vertices.where(ON_THE_GLOBE).select("mmsi", "vertex_no", "x", "y", "m")
-    segments = with_previous_vertex(on_globe, "x", "y", "m")
+    segments = with_previous_vertex(on_globe, "x", "y", "m").where("previous_m IS NOT NULL")
+    # A segment costs in proportion to its length, and an erratic station has all the long ones.
+    segments = spread(materialize(segments), "mmsi", "vertex_no")
     met = AreaIndex(areas.select("area_id", "ring")).cross(segments)
     return met.groupBy("mmsi", "area_id").agg(
         F.expr("count(DISTINCT vertex_no) AS segments"), F.expr("min(previous_m) AS first_m")

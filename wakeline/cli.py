@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from wakeline.analytics.stored import store_integrity
-from wakeline.plans import ingest, maintenance, publish, summaries
+from wakeline.plans import ingest, loading, maintenance, publish, summaries
 from wakeline.queries.catalog import all_queries
 from wakeline.schema import REPORT_SCHEMA
 from wakeline.session import build_session
 from wakeline.sinks.jdbc import URL_SETTING, Database
 from wakeline.sources.countries import read_country_sheet
+from wakeline.sources.dataset import Dataset
 from wakeline.storage import tables
 from wakeline.storage.store import Store
 from wakeline.streaming.ingest import follow_archives
@@ -27,6 +28,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(SparkSession.getActiveSession() or build_session(), options)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a store from the seven tables of an earlier database, exported as Parquet."""
+    data = Dataset(spark, options.dataset)
+    exported = {table.name: data.stored(table.name) for table in tables.CORE_TABLES}
+    loading.adopt_tables(Store(spark, options.store), exported)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a ZIP file of CSV reports, or a folder of them, into a store."""
     store = Store(spark, options.store)
@@ -104,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--countries", required=True, help="the sheet of country codes")
         return added
 
+    command(_adopt).add_argument("dataset", help="the folder with the stored_*.parquet files")
+
     added = command(_ingest, countries=True)
     added.add_argument("archives", help="a ZIP file, a folder or a glob")
     added.add_argument("--strict", action="store_true", help="load nothing if an archive is faulty")

@@ -1,7 +1,5 @@
 """Missing values, placeholders and small conversions of report fields."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,21 +40,14 @@ UNDER_WAY_SOG = 2.0
 def missing_to_null_sql(expression: str, data_type: str = "string") -> str:
     """SQL for ``expression`` with missing tokens or NaN, whichever its type has, as null."""
     if data_type == "string":
-        tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-        return f"if({expression} IN ({tokens}), NULL, {expression})"
+        # Most texts are too long to be a token, which spares hashing them.
+        is_short = f"octet_length({expression}) <= {max(map(len, MISSING_TOKENS))}"
+        return f"if({is_short} AND {expression} IN {MISSING_TOKENS}, NULL, {expression})"
     if data_type == "double":
         return f"nanvl({expression}, NULL)"
     return expression
 
 
-def digest(columns: Sequence[str]) -> Column:
-    """128 bits that stand for the values of ``columns`` when rows are compared."""
-    # A hash passes over nulls, so their places are hashed as well.
-    nulls = " | ".join(f"if({name} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(columns))
-    values = [nulls, *columns]
-    return F.expr(f"struct(xxhash64({', '.join(values)}), xxhash64({', '.join(values[::-1])}))")
-
-
 def known(text: ColumnOrName) -> Column:
     """``text``, or null where it is a placeholder."""
     text = as_column(text)

@@ -36,7 +36,8 @@ def score_voyages(fixes: DataFrame, areas: DataFrame) -> DataFrame:
 
     A fix's surprise is the log of how few vessels behave like it. Vessels are counted rather than
     fixes, so a vessel cannot make its own habit normal. ``<aspect>_score`` is a voyage's mean
-    surprise in standard deviations above that of its ship type; ``score`` adds the positive ones.
+    surprise in standard deviations above that of its ship type; ``score`` adds the positive ones,
+    with a soft edge at zero so that ordinary voyages do not all tie.
     """
     fixes = materialize(
         fixes.select(
@@ -53,7 +54,7 @@ def score_voyages(fixes: DataFrame, areas: DataFrame) -> DataFrame:
 
     deviations = _deviations(materialize(seen)).groupBy(*_VOYAGE).agg(
         *expressions(
-            "sum(greatest(deviation, 0)) AS score",
+            "sum(greatest(deviation, 0) + log1p(exp(-4 * abs(deviation))) / 4) AS score",
             "if(max(deviation) > 0, max(struct(deviation, aspect)).aspect, NULL) AS reason",
             *(f"max(if(aspect = '{name}', deviation, NULL)) AS {name}_score" for name in ASPECTS),
         )

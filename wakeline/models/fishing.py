@@ -15,6 +15,15 @@ FISHING_STATUS = "Engaged in fishing"
 NO_STATUS = "Unknown value"
 
 _CONTEXT_SECONDS = 1_200
+_AROUND = over(["mmsi", "day"], ["m"], "ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING")
+_FEATURES = {
+    "speed": "coalesce(sog, made_good)",
+    "made_good": "made_good",
+    "turning": "abs(turn)",
+    "slowest": f"min(sog) {_AROUND}",
+    "fastest": f"max(sog) {_AROUND}",
+    "winding": f"avg(abs(turn)) {_AROUND}",
+}
 
 
 def detect_fishing(fixes: DataFrame) -> DataFrame:
@@ -26,9 +35,9 @@ def detect_fishing(fixes: DataFrame) -> DataFrame:
     described = motion(fixes, _CONTEXT_SECONDS, _CONTEXT_SECONDS).selectExpr(
         *("seq", "mmsi", "own", HELD_OUT),
         f"nullif(nav_status, '{NO_STATUS}') = '{FISHING_STATUS}' AS declared_fishing",
-        *(f"float({value}) AS {name}" for name, value in _features().items()),
+        *(f"float({value}) AS {name}" for name, value in _FEATURES.items()),
     )
-    rows = with_features(materialize(described.where("own")), list(_features()))
+    rows = with_features(materialize(described.where("own")), list(_FEATURES))
     training = rows.where("NOT held_out AND declared_fishing IS NOT NULL")
     if training.where("declared_fishing").isEmpty():
         scored = rows.withColumn("fishing_score", F.lit(0.0))
@@ -39,26 +48,3 @@ def detect_fishing(fixes: DataFrame) -> DataFrame:
             "fishing_score", vector_to_array(F.col("probability"))[1]
         )
     return scored.select("seq", "mmsi", "declared_fishing", "held_out", "fishing_score")
-
-
-def _features() -> dict[str, str]:
-    along = over(["mmsi", "day"], ["m"])
-
-    def nearby(value: str) -> list[str]:
-        return [value] + [
-            f"if(abs({shift}(m, {steps}) {along} - m) <= {_CONTEXT_SECONDS},"
-            f" {shift}({value}, {steps}) {along}, NULL)"
-            for shift in ("lag", "lead")
-            for steps in (1, 2, 3)
-        ]
-
-    speeds, turns = ", ".join(nearby("sog")), ", ".join(f"abs({turn})" for turn in nearby("turn"))
-    return {
-        "speed": "coalesce(sog, made_good)",
-        "made_good": "made_good",
-        "turning": "abs(turn)",
-        "slowest": f"least({speeds})",
-        "fastest": f"greatest({speeds})",
-        "speed_range": f"greatest({speeds}) - least({speeds})",
-        "sharpest_turn": f"greatest({turns})",
-    }

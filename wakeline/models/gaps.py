@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import expressions
 from wakeline.functions.geodesy import array_distance_m, is_jump
 from wakeline.functions.times import to_time
+from wakeline.functions.values import is_under_way
 from wakeline.operators.distribution import broadcast_if_small, spread
 from wakeline.operators.fixes import MAX_SILENCE, POSITION, with_adjacent_fixes, with_leg
 from wakeline.storage.workspace import materialize
@@ -27,11 +28,16 @@ _TILE, _MARGIN = 64, 32
 _GAPS_PER_TASK = 1_000
 _MAP = ["cell_size", "tile_x", "tile_y"]
 
-# A move that one vessel made counts as this much longer than one that everybody makes.
-_RARITY_COST = 0.5
-# A route longer than this many times the direct way explains nothing.
-_MAX_DETOUR = 2.0
+# A move counts as this much longer if only one vessel made it...
+_RARITY_COST = 0.2
+# ...and as this much longer if it lies off both the course before the gap and the one after.
+_OFF_COURSE_COST = 2.0
+# The angle, in radians, from which a move is wholly off course. Half of it is still on course.
+_OFF_COURSE = 0.3
+# A route that costs more than this many times the direct way explains nothing.
+_MAX_COST = 3.0
 
+_Point = tuple[float, float]
 _ROUTE_SCHEMA = (
     "mmsi bigint, previous_m bigint, length_m double, via array<struct<x:double,y:double,m:double>>"
 )
@@ -41,14 +47,16 @@ def fill_gaps(fixes: DataFrame) -> DataFrame:
     """Every long silence with a time-stamped ``route`` from its start to its end.
 
     ``method`` is ``traffic`` where the route follows other vessels. Otherwise the route is the
-    straight line, because the vessel stayed put (``stayed``), no sailed way fits (``direct``) or
-    no vessel could have covered the distance (``jump``).
+    straight line, because the vessel stayed put (``stayed``), was heading along that line
+    (``on_course``), no sailed way fits (``direct``) or no vessel is that fast (``jump``).
     """
-    legs = with_leg(with_adjacent_fixes(fixes.select("mmsi", *POSITION), previous=POSITION))
+    course = F.when(is_under_way() & F.expr("cog >= 0 AND cog < 360"), F.radians("cog"))
+    track = fixes.select("mmsi", *POSITION, course.alias("course"))
+    legs = with_leg(with_adjacent_fixes(track, previous=[*POSITION, "course"]))
     legs = materialize(legs.withColumn("jump", is_jump("leg_m", "leg_seconds")))
-    gaps = legs.where(f"leg_seconds > {MAX_SILENCE}").selectExpr("*", "leg_m < 1000 AS stayed")
+    gaps = _with_plain_reason(legs.where(f"leg_seconds > {MAX_SILENCE}"))
 
-    wanted = _with_map(gaps.where("NOT (jump OR stayed)"))
+    wanted = _with_map(gaps.where("reason IS NULL"))
     maps = wanted.groupBy(*_MAP).agg(F.expr(f"ceil(count(*) / {_GAPS_PER_TASK}) AS tasks"))
     maps = broadcast_if_small(materialize(maps))
     moves = _moves(legs.where(f"leg_seconds <= {MAX_SILENCE} AND NOT jump")).join(maps, _MAP)
@@ -69,14 +77,25 @@ def fill_gaps(fixes: DataFrame) -> DataFrame:
         to_time("previous_m").alias("start_time"),
         to_time("m").alias("end_time"),
         *expressions(
-            """CASE WHEN jump THEN 'jump' WHEN stayed THEN 'stayed'
-                    WHEN via IS NULL THEN 'direct' ELSE 'traffic' END AS method""",
+            "coalesce(reason, nvl2(via, 'traffic', 'direct')) AS method",
             "coalesce(length_m, leg_m) AS length_m",
             f"concat({end('previous_')}, coalesce(via, array()), {end('')}) AS route",
         ),
     )
 
 
+def _with_plain_reason(gaps: DataFrame) -> DataFrame:
+    """Add the ``reason``, if there is one, for which a gap needs no search."""
+    squeezed = gaps.selectExpr("*", "cos(radians((latitude + previous_latitude) / 2)) AS squeeze")
+    bearing = "atan2((longitude - previous_longitude) * squeeze, latitude - previous_latitude)"
+    alignment = f"least(cos(course - {bearing}), cos(previous_course - {bearing}))"
+    return squeezed.selectExpr(
+        "*",
+        f"""CASE WHEN jump THEN 'jump' WHEN leg_m < 1000 THEN 'stayed'
+                 WHEN {alignment} > cos({_OFF_COURSE / 2}) THEN 'on_course' END AS reason""",
+    )
+
+
 def _cell(prefix: str) -> str:
     """SQL for the number of the cell that holds a leg's start or end."""
     return f"floor({prefix}longitude / cell_size) * 1000000 + floor({prefix}latitude / cell_size)"
@@ -133,15 +152,25 @@ def _route_gaps(gaps: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(routes, columns=["mmsi", "previous_m", "length_m", "via"])
 
 
-def _cheapest_path(gap: tuple, onward: dict[int, list[tuple]]) -> tuple[tuple[float, float], ...]:
+def _cheapest_path(gap: tuple, onward: dict[int, list[tuple]]) -> tuple[_Point, ...]:
     """A* search over the moves of other vessels; empty if they offer no reasonable way."""
     start, goal = (gap.previous_longitude, gap.previous_latitude), (gap.longitude, gap.latitude)
-    squeeze = math.cos(math.radians((start[1] + goal[1]) / 2))
-
-    def span(a: tuple[float, float], b: tuple[float, float]) -> float:
-        return math.hypot((a[0] - b[0]) * squeeze, a[1] - b[1])
+    rays = [(start, gap.previous_course), (goal, gap.course + math.pi)]
+    rays = [(end, course) for end, course in rays if not math.isnan(course)]
+
+    def span(a: _Point, b: _Point) -> float:
+        return math.hypot((a[0] - b[0]) * gap.squeeze, a[1] - b[1])
+
+    def off_course(a: _Point, b: _Point) -> float:
+        """From 0 to 1. A course that is known at one end only speaks for that half of the gap."""
+        x, y = middle = (a[0] + b[0]) / 2, (a[1] + b[1]) / 2
+        shares = []
+        for end, course in rays:
+            angle = math.atan2((x - end[0]) * gap.squeeze, y - end[1]) - course
+            weight = 1 if len(rays) == 2 else max(0, 1 - 2 * span(end, middle) / span(start, goal))
+            shares.append(weight * min(1, abs(math.remainder(angle, math.tau)) / _OFF_COURSE))
+        return min(shares, default=0)
 
-    budget = span(start, goal) * _MAX_DETOUR * (1 + _RARITY_COST)
     frontier, settled = [(0.0, 0.0, gap.source, (start,))], set()
     while frontier:
         _, cost, cell, path = heapq.heappop(frontier)
@@ -152,8 +181,8 @@ def _cheapest_path(gap: tuple, onward: dict[int, list[tuple]]) -> tuple[tuple[fl
         settled.add(cell)
         for target, x, y, factor, only_sailor in onward[cell]:
             if target not in settled and only_sailor != gap.mmsi:
-                point = goal if target == gap.target else (x, y)
-                spent = cost + factor * span(path[-1], point)
-                if (estimate := spent + span(point, goal)) <= budget:
-                    heapq.heappush(frontier, (estimate, spent, target, (*path, point)))
+                move = path[-1], goal if target == gap.target else (x, y)
+                spent = cost + span(*move) * (factor + _OFF_COURSE_COST * off_course(*move))
+                if (estimate := spent + span(move[1], goal)) <= _MAX_COST * span(start, goal):
+                    heapq.heappush(frontier, (estimate, spent, target, (*path, move[1])))
     return ()

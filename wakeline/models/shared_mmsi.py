@@ -1,6 +1,10 @@
 """Untangling an MMSI that several boats use at once, such as a factory setting."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,7 +15,6 @@ from wakeline.functions import expressions
 from wakeline.functions.geodesy import DEGREE_M, KNOT_M_PER_S, MAX_KNOTS, is_jump
 from wakeline.functions.times import to_time
 from wakeline.functions.values import known, usable_sog
-from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import (
     MAX_SILENCE,
     POSITION,
@@ -25,12 +28,22 @@ from wakeline.storage.workspace import materialize
 MIN_JUMPS_A_DAY = 10
 MIN_JUMP_SHARE = 0.4
 
-# What is known of a boat at one moment. Velocity is in m/s; identity is 0 without a name.
-_STATE = ("m", "latitude", "longitude", "east", "north", "speed", "identity")
 _POSITION_NOISE_M = 150.0
 _UNKNOWN_KNOTS = 20.0
 
 
+class _State(NamedTuple):
+    """What is known of a boat at one moment. Speeds are in m/s; ``identity`` is 0 without a name."""
+
+    m: float
+    latitude: float
+    longitude: float
+    east: float
+    north: float
+    speed: float
+    identity: float
+
+
 def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
     """Every fix with a ``boat_no``, so that ``mmsi`` and ``boat_no`` name one plausible track.
 
@@ -56,7 +69,7 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
         F.expr(f"count_if(jump) >= greatest({MIN_JUMPS_A_DAY}, {MIN_JUMP_SHARE} * count(jump)) AS jumpy")
     )
     shared_days = days.selectExpr("mmsi", "day", "max(jumpy) OVER (PARTITION BY mmsi) AS is_shared")
-    shared_days = broadcast_if_small(materialize(shared_days.where("is_shared")))
+    shared_days = materialize(shared_days.where("is_shared"))
 
     fix = ["seq", "mmsi", *POSITION]
     strung = materialize(
@@ -67,7 +80,7 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
             "north double, speed double, identity double, tracklet bigint",
         )
     )
-    state = f"array({', '.join(_STATE[:-1])})"
+    state = f"array({', '.join(_State._fields[:-1])})"
     tracklets = strung.groupBy("mmsi", "tracklet").agg(
         *expressions(
             f"min({state}) AS first",
@@ -84,50 +97,75 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
 
 
 class _Tracks:
-    """Tracks that grow by pieces given in the order of their start."""
+    """Tracks that grow by pieces given in the order of their start.
+
+    Only the end of each track is kept, filed by name, and only while something can follow it.
+    """
 
     def __init__(self, by_name: bool):
         self._by_name = by_name
-        self._ends = np.empty((len(_STATE), 0))
-        self._numbers = np.empty(0, np.int64)
+        self._ends: dict[float, dict[int, _State]] = defaultdict(dict)
         self._started = 0
 
-    def extend(self, first: np.ndarray, last: np.ndarray) -> int:
+    def extend(self, first: _State, last: _State) -> int:
         """Add a piece to the track that it continues best, or to a new one; return its number."""
-        m, latitude, longitude, east, north, speed, identity = self._ends
-        seconds = first[0] - m
-        dy = (first[1] - latitude) * DEGREE_M
-        dx = ((first[2] - longitude + 180) % 360 - 180) * (DEGREE_M * np.cos(np.radians(first[1])))
-        miss = np.hypot(dx - (east + first[3]) / 2 * seconds, dy - (north + first[4]) / 2 * seconds)
-        leeway = _POSITION_NOISE_M + np.maximum(speed, first[5]) * seconds
-        named_alike = (identity == first[6]) & (first[6] != 0)
-        recent = seconds <= MAX_SILENCE
-        fits = recent & (miss <= leeway) & (named_alike | (identity * first[6] == 0))
-        if self._by_name:
-            fits |= named_alike
-        fits &= np.hypot(dx, dy) < seconds * (MAX_KNOTS * KNOT_M_PER_S)
-
-        if fits.any():
-            options = np.flatnonzero(fits & named_alike if (fits & named_alike).any() else fits)
-            best = options[np.argmin(miss[options])]
-            self._ends[:, best] = *last[:6], last[6] or identity[best]
-            return self._numbers[best]
-        alive = recent | (self._by_name & (identity != 0))
-        self._started += 1
-        self._ends = np.column_stack([self._ends[:, alive], last])
-        self._numbers = np.append(self._numbers[alive], self._started)
-        return self._started
+        if first.identity:
+            match = self._best(first, [first.identity]) or self._best(first, [0])
+        else:
+            match = self._best(first, list(self._ends))
+        if match:
+            _, number, identity = match
+            del self._ends[identity][number]
+        else:
+            self._started += 1
+            number, identity = self._started, 0
+        self._ends[last.identity or identity][number] = last
+        return number
+
+    def _best(self, first: _State, identities: list[float]) -> tuple[float, int, float] | None:
+        options = []
+        for identity in identities:
+            outlasts_silence = self._by_name and identity
+            for number, end in list(self._ends[identity].items()):
+                seconds = first.m - end.m
+                if outlasts_silence and identity == first.identity:
+                    leeway = math.inf
+                elif seconds <= MAX_SILENCE:
+                    leeway = _POSITION_NOISE_M + max(end.speed, first.speed) * seconds
+                else:
+                    if not outlasts_silence:
+                        del self._ends[identity][number]
+                    continue
+                if seconds > 0 and (miss := _miss_m(end, first)) < leeway:
+                    options.append((miss, number, identity))
+            if not self._ends[identity]:
+                del self._ends[identity]
+        return min(options, default=None)
+
+
+def _miss_m(end: _State, start: _State) -> float:
+    """How far ``start`` is from where dead reckoning puts it; infinite if it is out of reach."""
+    seconds = start.m - end.m
+    north = (start.latitude - end.latitude) * DEGREE_M
+    east = ((start.longitude - end.longitude + 180) % 360 - 180) * DEGREE_M
+    east *= math.cos(math.radians(min(abs(start.latitude), abs(end.latitude))))
+    if math.hypot(east, north) > seconds * MAX_KNOTS * KNOT_M_PER_S:
+        return math.inf
+    return math.hypot(
+        east - (end.east + start.east) / 2 * seconds,
+        north - (end.north + start.north) / 2 * seconds,
+    )
 
 
 def _string_fixes(fixes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """Name each fix's tracklet by the ``seq`` of that tracklet's first fix."""
-    states, seq = fixes[list(_STATE)].to_numpy(float), fixes["seq"].to_numpy()
-    tracklet = np.empty(len(fixes), np.int64)
-    for start, end in zip(starts, starts[1:]):
+    states = list(map(_State._make, fixes[list(_State._fields)].to_numpy(float).tolist()))
+    seqs, tracklets = fixes["seq"].tolist(), []
+    for start, end in pairwise(starts):
         tracks, names = _Tracks(by_name=False), {}
-        for row in range(start, end):
-            tracklet[row] = names.setdefault(tracks.extend(states[row], states[row]), seq[row])
-    return fixes[["seq", "mmsi", *_STATE]].assign(tracklet=tracklet)
+        for state, seq in zip(states[start:end], seqs[start:end]):
+            tracklets.append(names.setdefault(tracks.extend(state, state), seq))
+    return fixes[["seq", "mmsi", *_State._fields]].assign(tracklet=tracklets)
 
 
 def _string_tracklets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,6 +175,6 @@ def _string_tracklets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         for piece in batch.itertuples(index=False):
             if piece.mmsi != vessel:
                 vessel, tracks = piece.mmsi, _Tracks(by_name=True)
-            ends = (np.append(end, piece.identity) for end in (piece.first, piece.last))
+            ends = (_State(*end.tolist(), piece.identity) for end in (piece.first, piece.last))
             numbers.append(tracks.extend(*ends))
         yield batch[["tracklet"]].assign(boat_no=numbers)

@@ -8,9 +8,10 @@ is inside by the even-odd rule, border included, with straight edges in longitud
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.operators.distribution import broadcast_if_small, spread
+from wakeline.operators.distribution import is_small, spread
 from wakeline.storage.workspace import materialize
 
 # Cell sizes in degrees. They are powers of two, so that dividing by them is exact.
@@ -18,6 +19,7 @@ CELL_SIZES = (1 / 64, 1 / 4, 4.0)
 MAX_CELLS_ACROSS = 256
 
 _CELL = ["cell_size", "cell_x", "cell_y"]
+_IN_CELL = "least(e.x1, e.x2) <= (cell_x + 1) * cell_size"
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -34,36 +36,35 @@ class AreaIndex:
         )
         nowhere = Row(cell_size=CELL_SIZES[0], west=0, east=0, south=0, north=0)
         self._grids = cells.groupBy("cell_size").agg(*extents).take(len(CELL_SIZES)) or [nowhere]
-        self._cells = broadcast_if_small(cells)
+        self._cells = cells
+        self._as_join_side = F.broadcast if is_small(cells) else lambda side: side
 
-    def locate(self, points: DataFrame, how: str = "inner") -> DataFrame:
-        """Join each point (``longitude``, ``latitude``) with every area that it is inside.
-
-        With ``how="left"``, a point can also give rows with null area columns, and gives at least
-        one row.
-        """
+    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Join each point with every area that it is inside."""
         sizes = ", ".join(f"{grid.cell_size}D" for grid in self._grids)
-        probes = points.selectExpr("*", f"explode(array({sizes})) AS _size")
-        (in_area,) = expressions(
-            f"""cell_size = _size
-                AND cell_x = floor(longitude / _size) AND cell_y = floor(latitude / _size)
-                AND {_covers("longitude", "latitude")}"""
+        probes = points.selectExpr("*", f"explode(array({sizes})) AS cell_size").selectExpr(
+            "*", f"floor({x} / cell_size) AS cell_x", f"floor({y} / cell_size) AS cell_y"
         )
-        return probes.join(self._cells, in_area, how).drop("_size", "edges", *_CELL)
+        candidates = _keyed(probes).join(self._as_join_side(_keyed(self._cells)), "_cell")
+        return candidates.where(_covers(x, y)).drop("_cell", "edges")
 
     def cross(self, segments: DataFrame) -> DataFrame:
         """Join each segment (``previous_x``, ``previous_y``, ``x``, ``y``) with the areas it meets.
 
-        A segment meets an area if it starts inside or touches the border. A pair is repeated for
-        each cell in which that is seen.
+        A segment meets an area if it ends inside or touches the border. A pair is repeated for
+        each time that this is seen.
         """
+        edges = self._cells.selectExpr("* EXCEPT (edges)", "explode(edges) AS e").where(_IN_CELL)
         probes = reduce(DataFrame.union, (_cells_along(segments, grid) for grid in self._grids))
-        starts_inside = f"""
-            cell_x = floor(previous_x / cell_size) AND cell_y = floor(previous_y / cell_size)
-            AND {_covers("previous_x", "previous_y")}"""
-        touches = f"exists(edges, e -> {_intersects(('previous_x', 'previous_y'), ('x', 'y'))})"
-        meets = probes.join(self._cells, _CELL).where(f"({starts_inside}) OR {touches}")
-        return meets.drop("edges", *_CELL)
+        candidates = _keyed(probes).join(self._as_join_side(_keyed(edges)), "_cell")
+        touching = candidates.where(_intersects(("previous_x", "previous_y"), ("x", "y")))
+        return touching.drop("_cell", "e").unionByName(self.locate(segments, "x", "y"))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Replace the three parts of a cell by one number, which Spark looks up much faster."""
+    number = f"(bigint(cell_size / {CELL_SIZES[0]}D) * 100000 + cell_x) * 100000 + cell_y"
+    return rows.selectExpr(f"* EXCEPT ({', '.join(_CELL)})", f"{number} AS _cell")
 
 
 def _cells(areas: DataFrame) -> DataFrame:
@@ -71,9 +72,10 @@ def _cells(areas: DataFrame) -> DataFrame:
     kept = [name for name in areas.columns if name != "ring"]
     outlines = spread(areas.where("size(ring) >= 3")).selectExpr(
         *kept,
-        """transform(ring, (corner, i) -> named_struct(
-               'x1', corner.x, 'y1', corner.y,
-               'x2', ring[(i + 1) % size(ring)].x, 'y2', ring[(i + 1) % size(ring)].y)) AS edges""",
+        # Every edge is made to run northward.
+        """zip_with(ring, array_append(slice(ring, 2, size(ring)), ring[0]), (a, b) -> if(a.y <= b.y,
+               struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2),
+               struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))) AS edges""",
         "greatest(array_min(ring.x), -180) AS west",
         "least(array_max(ring.x), 180) AS east",
         "greatest(array_min(ring.y), -90) AS south",
@@ -103,7 +105,7 @@ def _cells(areas: DataFrame) -> DataFrame:
                col -> named_struct('cell_x', col, 'edges', filter(edges, e ->
                    greatest(e.x1, e.x2) >= col * cell_size))))""",
     )
-    on_border = "exists(edges, e -> least(e.x1, e.x2) <= (cell_x + 1) * cell_size)"
+    on_border = f"exists(edges, e -> {_IN_CELL})"
     centre_inside = _covers("((cell_x + 0.5D) * cell_size)", "((cell_y + 0.5D) * cell_size)")
     return cells.where(f"{on_border} OR {centre_inside}").selectExpr(
         *kept, *_CELL, f"if({on_border}, edges, NULL) AS edges"
@@ -152,9 +154,9 @@ def _covers(x: str, y: str) -> str:
     side = _side(_EDGE_START, _EDGE_END, (x, y))
     # The state is the parity of the edges crossed going east, or 2 once on the border.
     return f"""(edges IS NULL OR aggregate(edges, 0, (state, e) -> CASE
-        WHEN state = 2 OR {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) THEN state
+        WHEN {y} < e.y1 OR {y} > e.y2 OR state = 2 THEN state
+        WHEN {side} > 0 THEN if({y} < e.y2, 1 - state, state)
         WHEN {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0 THEN 2
-        WHEN (e.y1 > {y}) != (e.y2 > {y}) AND {side} = signum(e.y2 - e.y1) THEN 1 - state
         ELSE state END) > 0)"""
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.functions.times import parse_time
-from wakeline.functions.values import digest, missing_to_null_sql
+from wakeline.functions.values import missing_to_null_sql
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.schema import ARRIVAL, FIELD_NAMES, FIELD_TYPES, REPORT_FIELDS
 from wakeline.storage.workspace import materialize
@@ -28,8 +28,7 @@ _REJECTION_REASON = f"""
          WHEN {missing_to_null_sql("eta")} IS NOT NULL AND parsed_eta IS NULL THEN 'bad_eta'
     END"""
 
-# The copies of one report are matched with their original in this many separate shares.
-_COPY_SHARES = 1024
+DIGEST = ("digest_high", "digest_low")
 
 
 def normalize_columns(reports: DataFrame) -> DataFrame:
@@ -40,12 +39,14 @@ def normalize_columns(reports: DataFrame) -> DataFrame:
 
 def normalize_nulls(reports: DataFrame) -> DataFrame:
     """Turn NaN and every spelling of a missing value in the report fields into null."""
-    return reports.selectExpr(
-        *(
-            f"{missing_to_null_sql(name, FIELD_TYPES.get(name, 'other'))} AS {name}"
-            for name in reports.columns
-        )
-    )
+    # Columns that cannot change are not aliased. Under a union, Spark would keep such an alias in
+    # one branch only, and the branches would then no longer share their shuffles.
+    changed = {
+        name: f"{missing_to_null_sql(name, kind)} AS {name}"
+        for name, kind in FIELD_TYPES.items()
+        if kind != "bigint"
+    }
+    return reports.selectExpr(*(changed.get(name, name) for name in reports.columns))
 
 
 def filter_latitude(reports: DataFrame) -> DataFrame:
@@ -60,10 +61,30 @@ def dedup_reports(reports: DataFrame, fields: Sequence[str] | None = None) -> Da
     which makes the shuffle several times smaller.
     """
     if fields is None:
-        content = [name for name in reports.columns if name != "seq"]
+        alike = reports.groupBy(*(name for name in reports.columns if name != "seq"))
     else:
-        content = ["batch_id", *fields, digest(FIELD_NAMES).alias("_digest")]
-    return reports.groupBy(*content).agg(F.expr("min(seq) AS seq")).drop("_digest")
+        alike = with_digest(reports).groupBy(*DIGEST, "batch_id", *fields)
+    return alike.agg(F.expr("min(seq) AS seq")).drop(*DIGEST)
+
+
+def with_digest(
+    reports: DataFrame, columns: Sequence[str] = FIELD_NAMES, halves: Sequence[str] = DIGEST
+) -> DataFrame:
+    """Add 128 bits, in two columns, that stand for some ``columns`` of normalised reports."""
+    types = dict(reports.dtypes)
+    # A hash passes over nulls, so they are spelled as values that normalised reports never hold.
+    texts = [f"coalesce({name}, '')" for name in columns if types[name] == "string"]
+    numbers = [f"coalesce({name}, double('NaN'))" for name in columns if types[name] == "double"]
+    others = [f"{name}, {name} IS NULL" for name in columns if types[name] not in ("string", "double")]
+    parts = reports.selectExpr(
+        "*", f"array({', '.join(texts)}) AS _texts", f"array({', '.join(numbers)}) AS _numbers"
+    )
+    values = ["_texts", "_numbers", *others]
+    return parts.selectExpr(
+        "* EXCEPT (_texts, _numbers)",
+        f"xxhash64({', '.join(values)}) AS {halves[0]}",
+        f"xxhash64({', '.join(reversed(values))}) AS {halves[1]}",
+    )
 
 
 def with_parsed_times(reports: DataFrame) -> DataFrame:
@@ -91,8 +112,8 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 
 def digested_reports(reports: DataFrame) -> DataFrame:
-    """The valid reports with a ``digest`` that repeats share, for removing them after a filter."""
-    return parse_timestamps(_identified(reports).withColumn("digest", digest(FIELD_NAMES)))
+    """The valid reports with the digest that repeats share, for removing them after a filter."""
+    return parse_timestamps(with_digest(_identified(reports)))
 
 
 def clean_reports(reports: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
@@ -116,7 +137,7 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
 
 def removed_reports(reports: DataFrame) -> DataFrame:
     """All raw reports that cleaning removes, with ``reason`` and, for a duplicate, ``kept_seq``."""
-    originals = broadcast_if_small(materialize(_originals_of_copies(_identified(reports))))
+    originals = materialize(_originals_of_copies(_identified(reports)))
     judged = _with_reason(reports).join(originals, list(ARRIVAL), "left")
     return judged.where("reason IS NOT NULL OR kept_seq IS NOT NULL").selectExpr(
         *ARRIVAL,
@@ -136,15 +157,8 @@ def _with_reason(reports: DataFrame) -> DataFrame:
 
 def _originals_of_copies(reports: DataFrame) -> DataFrame:
     """``batch_id``, ``seq`` and ``kept_seq`` of every report that repeats an earlier one."""
-    group = ["batch_id", "digest", "share"]
-    digests = reports.select(
-        *ARRIVAL,
-        digest(FIELD_NAMES).alias("digest"),
-        F.expr(f"pmod(xxhash64(seq), {_COPY_SHARES}) AS share"),
-    ).repartition(*group)
-    shares = digests.groupBy(*group).agg(*expressions("min(seq) AS seq", "count(*) AS copies"))
-    alike = "OVER (PARTITION BY digest, batch_id)"
-    repeated = shares.selectExpr(
-        *group, f"min(seq) {alike} AS kept_seq", f"sum(copies) {alike} AS copies"
-    ).where("copies > 1")
+    digests = materialize(with_digest(reports).selectExpr(*ARRIVAL, *DIGEST))
+    group = [*DIGEST, "batch_id"]
+    alike = digests.groupBy(*group).agg(*expressions("min(seq) AS kept_seq", "count(*) AS copies"))
+    repeated = broadcast_if_small(materialize(alike.where("copies > 1").drop("copies")))
     return digests.join(repeated, group).where("seq > kept_seq").select(*ARRIVAL, "kept_seq")

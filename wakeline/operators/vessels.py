@@ -20,14 +20,16 @@ def first_vessel_attributes(reports: DataFrame) -> DataFrame:
     Attributes are chosen independently and by arrival, so one row can mix several reports.
     Placeholders count as values: a leading ``Unknown`` hull number hides a later real one.
     """
-    per_batch = reports.groupBy("mmsi", "batch_id").agg(
-        *(F.expr(f"min_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in ATTRIBUTES)
-    )
-    first = per_batch.groupBy("mmsi").agg(
-        F.expr(f"min_by(struct(batch_id, {', '.join(ATTRIBUTES)}), batch_id) AS first")
-    )
+    # Static fields hardly change, so a hash aggregate leaves only a few rows per vessel to sort.
+    variants = reports.groupBy("mmsi", "batch_id", *ATTRIBUTES).agg(F.expr("min(seq) AS seq"))
+
+    def first_value(name: str) -> str:
+        first = f"min(nvl2({name}, struct(batch_id, seq, {name}), NULL))"
+        return f"if({first}.batch_id = min(batch_id), {first}.{name}, NULL) AS {name}"
+
+    chosen = expressions("min(batch_id) AS batch_id", *map(first_value, ATTRIBUTES))
     converted = {"imo": imo_or_null("imo")} | {name: truncate_to_int(name) for name in SIZES}
-    return first.select("mmsi", "first.*").withColumns(converted)
+    return variants.groupBy("mmsi").agg(*chosen).withColumns(converted)
 
 
 def unseen_vessels(

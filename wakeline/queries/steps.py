@@ -55,7 +55,7 @@ def sink_append(spark: SparkSession, folder: str) -> DataFrame:
 def sink_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     """The stored registry, appended to ``vessel_copy`` in the configured database and read back."""
     with configured_database(spark) as database:
-        database.append("vessel_copy", Dataset(spark, folder).stored("vessel"))
+        database.append({"vessel_copy": Dataset(spark, folder).stored("vessel")})
         return materialize(database.read(spark, "vessel_copy", split_by="mmsi"))
 
 

@@ -75,7 +75,6 @@ RELATIONAL_SCHEMAS = {
     ),
     "vessel_trajectory": f"mmsi bigint, trajectory {LINE_TYPE}",
 }
-LOOKUP_TABLES = (*DIMENSIONS, "mid")
 
 
 def column_names(schema: str) -> list[str]:

@@ -2,16 +2,20 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.operators.distribution import concurrently
 from wakeline.storage.workspace import is_local
 
 URL_SETTING = "spark.wakeline.jdbc.url"
 
+_COPY_ATTEMPTS = 3
+
 # The SQL state with which Derby confirms that a database was dropped.
 _DERBY_DROPPED = "08006"
 
@@ -25,20 +29,28 @@ class Database:
     connections: int = 8
     rows_per_insert: int = 10_000
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows``, creating the table if need be.
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Insert rows into tables exactly once, in the order given and in one transaction.
 
-        Each task is one database transaction, so a task that fails leaves nothing behind. One
-        that is lost just after its commit is run again and inserts its rows twice.
+        Tasks copy the rows to staging tables, from which the database takes them over. Target
+        tables are created if need be.
         """
-        # Standard SQL has no NaN.
-        values = [
-            f"nanvl({name}, NULL) AS {name}" if kind == "double" else name
-            for name, kind in rows.dtypes
-        ]
-        options = {"numPartitions": str(self.connections), "batchsize": str(self.rows_per_insert)}
-        writer = rows.selectExpr(*values).write
-        writer.jdbc(self.url, table, "append", options | dict(self.properties))
+        spark = next(iter(tables.values())).sparkSession
+        copies, inserts, drops = [], [], []
+        try:
+            for name, rows in tables.items():
+                staging = f"staging_{uuid.uuid4().hex}"
+                for created in (name, staging):
+                    self._copy(created, rows.where("false"), tasks=1)
+                columns = ", ".join(f'"{column}"' for column in rows.columns)
+                copies.append(partial(self._stage, staging, rows))
+                inserts.append(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+                drops.append(f"DROP TABLE {staging}")
+            concurrently(spark, *copies)
+            self._execute(spark, inserts)
+        finally:
+            if drops:
+                self._execute(spark, drops)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, fetched over several connections by ranges of an integer or time column."""
@@ -61,6 +73,44 @@ class Database:
         ]
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
+    def _stage(self, staging: str, rows: DataFrame) -> None:
+        """Fill a staging table.
+
+        A task that is lost just after its commit runs again and doubles its rows. The count shows
+        that, and the copy is then made anew.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        counted = f"(SELECT COUNT(*) AS copied FROM {staging}) counted"
+        for _ in range(_COPY_ATTEMPTS):
+            self._copy(staging, rows, min(self.connections, expected // self.rows_per_insert + 1))
+            if self.read(spark, counted).first()[0] == expected:
+                return
+            self._execute(spark, [f"DELETE FROM {staging}"])
+        raise RuntimeError(f"No copy held exactly the {expected} rows that were sent.")
+
+    def _copy(self, table: str, rows: DataFrame, tasks: int) -> None:
+        # Standard SQL has no NaN.
+        values = [
+            f"nanvl({name}, NULL) AS {name}" if kind == "double" else name
+            for name, kind in rows.dtypes
+        ]
+        options = {"batchsize": str(self.rows_per_insert), **self.properties}
+        rows.selectExpr(*values).repartition(tasks).write.jdbc(self.url, table, "append", options)
+
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run statements as one transaction."""
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:

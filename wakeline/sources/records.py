@@ -11,8 +11,11 @@ from wakeline.functions import ColumnOrName, as_column, evaluated_once
 from wakeline.functions.values import missing_to_null_sql
 from wakeline.schema import FIELD_NAMES, REPORT_FIELDS
 
-# A field either starts with a quote and runs to its closing quote, or runs to the next comma.
-FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+# A field that starts with a quote runs to its closing quote; any other quote is plain text.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTES_CLOSED = rf'(?:[^"]++|(?<=[^,])"|{_QUOTED})*+'
+_WELL_QUOTED = rf'\A(?:[^"]++|(?<=[^,])"|{_QUOTED}(?![^,]))*+\z'
+_FIELD = f"({_QUOTED}|[^,]*+),"
 
 # What a field of each numeric type must look like; the MMSI is the only integer.
 NUMBER_PATTERNS = {
@@ -24,10 +27,9 @@ NUMBER_PATTERNS = {
 def split_record(record: ColumnOrName) -> Column:
     """The unquoted fields of a record; null if its quoting is broken."""
     record = as_column(record)
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
-    well_formed = record.rlike(rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        well_formed, F.transform(fields, _unquote)
+        record.rlike(_WELL_QUOTED), F.transform(fields, _unquote)
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from wakeline.sources.records import FIELD_PATTERN
+from wakeline.sources.records import QUOTES_CLOSED
 
 BLOCK_SCHEMA = (
     "archive_id bigint, header string, rows_before bigint, records array<string>, fault string"
@@ -34,9 +34,6 @@ _ARROW_SCHEMA = pa.schema(
 BLOCK_CHARACTERS = 1 << 18
 _BLOCKS_PER_BATCH = 32
 
-# A line that ends inside a quoted field.
-_ENDS_IN_QUOTE = re.compile(rf'(?:{FIELD_PATTERN},)*+"(?:[^"]++|"")*+')
-
 # How zipfile and its decompressors report damaged, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
@@ -104,10 +101,10 @@ def _unzip_file(file: BinaryIO) -> Iterator[dict]:
 
 def _records(lines: Iterable[str]) -> Iterator[str]:
     """Join the lines of multi-line records, and drop line ends and empty lines."""
-    open_record = []
+    is_closed, open_record = re.compile(QUOTES_CLOSED).fullmatch, []
     for line in lines:
         if open_record or '"' in line:
-            still_open = _ENDS_IN_QUOTE.fullmatch('"' + line if open_record else line)
+            still_open = not is_closed('"' + line if open_record else line)
             open_record.append(line)
             if still_open:
                 continue
