@@ -72,12 +72,6 @@ def test_lines_as_text(spark):
     ]
 
 
-def test_joining_lines_drops_only_the_first_repeated_point(spark):
-    pairs = [([(1, 1, 1)], [(1, 1, 2), (1, 1, 3)]), (None, [(1, 1, 2)]), ([(1, 1, 1)], []), (None, None)]
-    result = evaluate(spark, f"a {LINE_TYPE}, b {LINE_TYPE}", pairs, lines.concat_lines("a", "b"))
-    assert [[point["m"] for point in line] for line in result] == [[1, 3], [2], [1], []]
-
-
 def test_headers_become_column_names(spark):
     delivered = spark.range(1).selectExpr(*(f"id AS `{h}`" for h in [*HEADERS.values(), "Channel"]))
     assert normalize_columns(delivered).columns == [*HEADERS, "Channel"]

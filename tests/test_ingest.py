@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import HEADERS, rows_of, zipped
+from tests.building import HEADERS, MIDNIGHT, feed, report, rows_of, zipped
 from tests.comparing import assert_same_rows
 from wakeline.analytics.stored import store_integrity
 from wakeline.cli import main
+from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.trajectories import assemble_lines
 from wakeline.plans import ingest, loading, summaries
 from wakeline.queries.common import working_store
@@ -204,3 +205,22 @@ def test_every_id_of_a_backfill_resolves(data, store):
     assert reasons == {"no_latitude", "latitude_above_90", "no_mmsi", "no_time", "bad_time", "bad_eta"}
     with pytest.raises(ValueError, match="already holds tables"):
         loading.adopt_tables(store, {"vessel": data.stored("vessel")})
+
+
+def test_joining_a_piece_drops_only_its_first_repeated_point(spark, store):
+    reports = [report(1, 1), report(1, 2, batch_id=2), report(1, 3, batch_id=2)]
+    reports += [report(2, 1, longitude=None), report(2, 2, batch_id=2)]
+    reports += [report(3, 1), report(3, 2, longitude=None, batch_id=2), report(3, 3, batch_id=3)]
+    reports += [report(4, 1, longitude=None)]
+    with store.transaction() as change:
+        loading.load_trajectories(change, clean_reports(feed(spark, reports)))
+    lines = rows_of(assemble_lines(store.read(tables.TRAJECTORY)))
+    assert [[point.m - MIDNIGHT for point in line] for _, line in lines] == [[1, 3], [2], [1], []]
+
+
+def test_archives_committed_one_by_one(store, sheet, landing):
+    deliver(landing / "a.zip", FIRST)
+    deliver(landing / "b.zip", SECOND)
+    ingest.ingest_archives(store, str(landing), sheet, batches_per_commit=1)
+    assert store.snapshot().version == 2
+    assert_holds_both_deliveries(store)

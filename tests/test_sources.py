@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from tests import brute_force
 from tests.building import csv_text, frame, report, rows_of, zipped
@@ -133,5 +132,5 @@ def test_country_sheet_from_csv(spark, tmp_path):
         (3, 219, "Other"),
     ]
     path.write_text("Code,Allocated to\n219,Norland\n")
-    with pytest.raises(PySparkException, match='no column "Digit"'):
-        read_country_sheet(spark, str(path)).collect()
+    with pytest.raises(ValueError, match='no column "Digit"'):
+        read_country_sheet(spark, str(path))

@@ -38,7 +38,9 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a ZIP file of CSV reports, or a folder of them, into a store."""
     store = Store(spark, options.store)
-    ingest.ingest_archives(store, options.archives, options.countries, options.strict)
+    ingest.ingest_archives(
+        store, options.archives, options.countries, options.strict, options.batches_per_commit
+    )
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command(_ingest, countries=True)
     added.add_argument("archives", help="a ZIP file, a folder or a glob")
-    added.add_argument("--strict", action="store_true", help="load nothing if an archive is faulty")
+    added.add_argument("--strict", action="store_true", help="stop at a faulty archive")
+    added.add_argument("--batches-per-commit", type=int, help="by default, all in one commit")
 
     added = command(_follow, countries=True)
     added.add_argument("archives", help="the folder to follow")

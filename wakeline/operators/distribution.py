@@ -52,5 +52,7 @@ def _bytes(value: str, data_type: DataType) -> str:
         return f"16L + {' + '.join(fields)}"
     if isinstance(data_type, ArrayType):
         element = _bytes("element", data_type.elementType)
+        if "element" not in element:
+            return f"24L + coalesce(size({value}), 0) * ({element})"
         return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8)"
     return "8L"

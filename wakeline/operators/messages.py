@@ -28,14 +28,9 @@ def messages_of(reports: DataFrame, *also: str) -> DataFrame:
     return fields.withColumn("heading", truncate_to_int("heading"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with every partition holding one stretch of time.
-
-    The one shuffle that finds the repeats thus also lays the rows out for a table filed by day.
-    The hash in the range key lets a crowded second be split.
-    """
-    keyed = messages.selectExpr("*", "xxhash64(*) AS _hash")
-    return keyed.repartitionByRange("report_time", "_hash").distinct().drop("_hash")
+def distinct_messages(reports: DataFrame) -> DataFrame:
+    """Each message of a batch once. Reports that differ only in position give one message."""
+    return messages_of(reports, "batch_id").distinct()
 
 
 def with_message_keys(
@@ -51,5 +46,4 @@ def build_messages(
     reports: DataFrame, mobile_types: DataFrame, nav_statuses: DataFrame
 ) -> DataFrame:
     """Fact rows for the distinct messages of each batch."""
-    messages = messages_of(reports, "batch_id")
-    return distinct_messages(with_message_keys(messages, mobile_types, nav_statuses))
+    return with_message_keys(distinct_messages(reports), mobile_types, nav_statuses)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.functions.lines import concat_lines, ewkt, make_point_m, vertex_text
+from wakeline.functions.lines import ewkt, make_point_m, vertex_text
 from wakeline.functions.times import DAY, HOUR, epoch_seconds
 from wakeline.operators.sequences import over, with_neighbours, with_running_total
 
@@ -31,13 +31,24 @@ def track_points(clean: DataFrame) -> DataFrame:
     )
 
 
-def build_pieces(points: DataFrame, keys: Sequence[str] = ("batch_id", "mmsi")) -> DataFrame:
-    """One time-sorted ``trajectory`` array per key, empty if none of its points has an ``x``."""
-    return _as_arrays(points, keys, _HOUR_BLOCK, _BY_TIME)
+def sorted_vertices(points: DataFrame) -> DataFrame:
+    """Each vessel's points as vertex rows in time order, so that late ones fall into place."""
+    placed = points.where("x IS NOT NULL")
+    numbered = with_running_total(placed, "vertex_no", ["mmsi"], _BY_TIME, _HOUR_BLOCK)
+    return numbered.selectExpr("mmsi", "vertex_no", "x", "y", "double(m) AS m")
+
+
+def build_pieces(points: DataFrame) -> DataFrame:
+    """One time-sorted ``trajectory`` array per batch and vessel; empty without any ``x``."""
+    return _as_arrays(points, ["batch_id", "mmsi"], _HOUR_BLOCK, _BY_TIME)
 
 
 def tracks_as_ewkt(points: DataFrame, keys: Sequence[str] = ("mmsi",)) -> DataFrame:
-    """One time-sorted line per key as ``ewkt`` text, with its number of ``vertices``."""
+    """One time-sorted line per key as ``ewkt`` text, with its number of ``vertices``.
+
+    A value holds at most 2 GB, or some 60 million vertices. For longer histories, add a column
+    such as the month to ``points`` and to ``keys``.
+    """
     stretches = _stretches(points, keys, _HOUR_BLOCK, _BY_TIME, vertex_text("x", "y", "m"))
     texts = stretches.selectExpr(
         *keys, "block", "size(items) AS vertices", "array_join(items, ',') AS text"
@@ -63,12 +74,6 @@ def explode_lines(lines: DataFrame) -> DataFrame:
     return vertices.unionByName(lines.selectExpr("mmsi", *_HEAD))
 
 
-def append_lines(lines: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Extend lines held as arrays by at most one piece each, starting a line for a new vessel."""
-    paired = lines.join(pieces.selectExpr("mmsi", "trajectory AS piece"), "mmsi", "full")
-    return paired.select("mmsi", concat_lines("trajectory", "piece").alias("trajectory"))
-
-
 def line_ends(vertices: DataFrame) -> DataFrame:
     """The last row of each line."""
     last = expressions(

@@ -40,9 +40,12 @@ def load_dimension(change: Transaction, table: Table, reports: DataFrame) -> Dat
 
 
 def load_dimensions(change: Transaction, reports: DataFrame, *dimensions: Table) -> list[DataFrame]:
-    """Load several lookup tables side by side; return the new rows of each."""
-    steps = (partial(load_dimension, change, table, reports) for table in dimensions)
-    return concurrently(change.spark, *steps)
+    """Load several lookup tables from one scan of ``reports``; return the new rows of each."""
+    combinations = reports.groupBy(*(table.name for table in dimensions))
+    with Scratch(change.spark) as scratch:
+        seen = scratch.materialize(combinations.agg(F.expr("min(batch_id) AS batch_id")))
+        steps = (partial(load_dimension, change, table, seen) for table in dimensions)
+        return concurrently(change.spark, *steps)
 
 
 def load_countries(change: Transaction, sheet: DataFrame, batch_id: int) -> DataFrame:
@@ -61,7 +64,7 @@ def load_messages(change: Transaction, reports: DataFrame) -> DataFrame:
     """Append each batch's distinct messages, once their lookups are loaded; return the new rows."""
     mobile_types, nav_statuses = change.read(tables.MOBILE_TYPE), change.read(tables.NAV_STATUS)
     rows = messages.build_messages(reports, mobile_types, nav_statuses)
-    return change.append(tables.MESSAGE, rows)
+    return change.append(tables.MESSAGE, tables.MESSAGE.laid_out(rows))
 
 
 def load_trajectories(change: Transaction, clean: DataFrame) -> DataFrame:

@@ -31,8 +31,7 @@ def compact_messages(store: Store) -> DataFrame:
         days = tables.MESSAGE.days_of(counted.where("copies > 1"))
         if days:
             rows = counted.where(tables.MESSAGE.day.isin(days))
-            by_time = rows.repartitionByRange("report_time", F.xxhash64(*content))
-            change.replace(tables.MESSAGE, by_time, days)
+            change.replace(tables.MESSAGE, tables.MESSAGE.laid_out(rows), days)
     return counted.drop("batch_id")
 
 
@@ -133,11 +132,7 @@ def consolidate(store: Store, *chosen: Table) -> None:
     """Rewrite tables that many small loads have scattered, into files of a good size."""
 
     def rewrite(change: Transaction, table: Table) -> None:
-        rows = change.read(table)
-        if table.dated_by:
-            change.replace(table, rows.withColumn("day", table.day).hint("rebalance", "day"))
-        else:
-            change.replace(table, rows.hint("rebalance"))
+        change.replace(table, table.laid_out(change.read(table)))
 
     with store.transaction() as change:
         concurrently(store.spark, *(partial(rewrite, change, table) for table in chosen))

@@ -3,12 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning
 from wakeline.operators.fixes import fixes_of
 from wakeline.plans import loading
-from wakeline.schema import DIMENSIONS
 from wakeline.sources.dataset import Dataset
 from wakeline.storage import tables
 from wakeline.storage.store import Store, Table
@@ -44,10 +42,8 @@ def store_with_extended_lines(data: Dataset) -> Store:
 def lookups_after_load(data: Dataset, *dimensions: Table) -> DataFrame:
     """The rows of some lookup tables, once the feed's unseen names are added."""
     store = working_store(data, *dimensions)
-    combinations = cleaning.valid_reports(data.reports()).groupBy(*DIMENSIONS)
-    with store.transaction() as change, Scratch(data.spark) as scratch:
-        seen = scratch.materialize(combinations.agg(F.expr("min(batch_id) AS batch_id")))
-        loading.load_dimensions(change, seen, *dimensions)
+    with store.transaction() as change:
+        loading.load_dimensions(change, cleaning.valid_reports(data.reports()), *dimensions)
     listed = (
         store.read(table).selectExpr(
             f"'{table.name}' AS dimension",

@@ -1 +1 @@
-SELECT mmsi, trajectory FROM appended_tracks
+SELECT * FROM trajectory_rows WHERE batch_id IS NOT NULL

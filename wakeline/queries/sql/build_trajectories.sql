@@ -1 +1,2 @@
-SELECT * FROM tracks
+SELECT mmsi, row_number() OVER (PARTITION BY mmsi ORDER BY m, batch_id, seq) AS vertex_no, x, y, m
+FROM points WHERE x IS NOT NULL

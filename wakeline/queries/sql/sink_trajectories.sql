@@ -1,3 +1 @@
-SELECT mmsi, coalesce(list({x: x, y: y, m: m} ORDER BY vertex_no) FILTER (x IS NOT NULL), []) AS trajectory
-FROM (SELECT mmsi FROM stored_trajectory UNION SELECT mmsi FROM clean)
-LEFT JOIN loaded_vertices USING (mmsi) GROUP BY mmsi
+SELECT * FROM trajectory_rows

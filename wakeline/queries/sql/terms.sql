@@ -103,13 +103,6 @@ tracks AS (
            AS trajectory
     FROM points GROUP BY mmsi
 ),
-appended_tracks AS (
-    SELECT mmsi, s.mmsi IS NOT NULL AND t.mmsi IS NOT NULL AS in_both,
-           list_concat(coalesce(s.trajectory, []), coalesce(t.trajectory, [])[
-               if(s.trajectory[-1].x = t.trajectory[1].x AND s.trajectory[-1].y = t.trajectory[1].y, 2, 1):])
-           AS trajectory
-    FROM stored_trajectory s FULL JOIN tracks t USING (mmsi)
-),
 stored_vertices AS (
     SELECT mmsi, generate_subscripts(trajectory, 1) AS vertex_no, unnest(trajectory, recursive := true)
     FROM stored_trajectory
@@ -120,7 +113,7 @@ sound_vertices AS (
 ),
 loaded_vertices AS (
     SELECT mmsi, row_number() OVER (PARTITION BY mmsi ORDER BY batch_id NULLS FIRST, place) AS vertex_no,
-           x, y, m
+           x, y, m, batch_id
     FROM (
         FROM (SELECT mmsi, NULL::BIGINT AS batch_id, vertex_no AS place, x, y, m FROM stored_vertices
               UNION ALL
@@ -131,6 +124,12 @@ loaded_vertices AS (
                 IS NOT TRUE
     )
 ),
+trajectory_rows AS (
+    FROM loaded_vertices
+    UNION ALL BY NAME SELECT mmsi, 0 AS vertex_no FROM stored_trajectory
+    UNION ALL BY NAME SELECT mmsi, 0 AS vertex_no, min(batch_id) AS batch_id
+                      FROM clean ANTI JOIN stored_trajectory USING (mmsi) GROUP BY mmsi
+),
 
 positioned AS (
     SELECT * REPLACE (parsed_time AS report_time), epoch(parsed_time)::BIGINT AS m FROM reports

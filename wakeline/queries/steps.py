@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions import lines, times, values
+from wakeline.functions import expressions, lines, times, values
 from wakeline.operators import cleaning, lookups, messages, trajectories, vessels
 from wakeline.plans import ingest, summaries
 from wakeline.queries.common import (
@@ -60,9 +60,8 @@ def sink_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_trajectories(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line, extended by the feed in a store and read back as one array."""
-    store = store_with_extended_lines(Dataset(spark, folder))
-    return trajectories.assemble_lines(store.read(tables.TRAJECTORY))
+    """The trajectory table as written once the feed is loaded, head rows and batches included."""
+    return store_with_extended_lines(Dataset(spark, folder)).read(tables.TRAJECTORY)
 
 
 # Cleaning
@@ -218,7 +217,7 @@ def build_vessels(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct messages of each batch."""
-    return messages.distinct_messages(messages.messages_of(_valid(spark, folder), "batch_id"))
+    return messages.distinct_messages(_valid(spark, folder))
 
 
 def lookup_message_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,22 +239,22 @@ def build_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_trajectories(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's positions in the whole feed as one time-sorted array."""
-    points = trajectories.track_points(clean_positions(spark, folder))
-    return trajectories.build_pieces(points, ["mmsi"])
+    """Each vessel's positions in the whole feed as the numbered vertices of one line."""
+    return trajectories.sorted_vertices(_points(spark, folder))
 
 
 def concat_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored line of each vessel that reports again, joined to its new positions."""
-    pieces = build_trajectories(spark, folder).withColumnRenamed("trajectory", "piece")
-    paired = Dataset(spark, folder).stored("vessel_trajectory").join(pieces, "mmsi")
-    return paired.select("mmsi", lines.concat_lines("trajectory", "piece").alias("trajectory"))
+    """How each batch's piece joins its line: its points, any skipped, and the length after."""
+    hours = _extension(spark, folder, _points(spark, folder)).where("batch_id IS NOT NULL")
+    return hours.groupBy("mmsi", "batch_id").agg(
+        *expressions("sum(points) AS points", "sum(skipped) AS skipped", "max(vertex_no) AS vertices")
+    )
 
 
 def append_trajectories(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines, stored or new, with the whole feed appended as one piece each."""
-    stored = Dataset(spark, folder).stored("vessel_trajectory")
-    return trajectories.append_lines(stored, build_trajectories(spark, folder))
+    """The rows that a load would add to the trajectory table."""
+    points = _points(spark, folder)
+    return trajectories.planned_vertices(points, materialize(_extension(spark, folder, points)))
 
 
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,3 +277,12 @@ def _unseen_names(spark: SparkSession, folder: str, dimension: str) -> DataFrame
 def _extended_lookup(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
     unseen = _unseen_names(spark, folder, dimension).select("id", "name")
     return Dataset(spark, folder).stored(dimension).union(unseen)
+
+
+def _points(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(trajectories.track_points(clean_positions(spark, folder)))
+
+
+def _extension(spark: SparkSession, folder: str, points: DataFrame) -> DataFrame:
+    stored = trajectories.explode_lines(Dataset(spark, folder).stored("vessel_trajectory"))
+    return trajectories.plan_extension(points, trajectories.line_ends(stored))

@@ -132,7 +132,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:wakeline{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        # More writers would only queue for Derby's locks.
+        yield Database(url, connections=2)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -78,8 +78,7 @@ def read_archives(archives: DataFrame, scratch: Scratch | None = None) -> Archiv
 
 def _checked_records(archives: DataFrame) -> DataFrame:
     """Typed records with their ``fault``; a block without records gives a null ``row_no``."""
-    if "content" not in archives.columns:
-        archives = spread(archives)
+    archives = spread(archives, "archive_id") if "content" in archives.columns else spread(archives)
     # One task has to inflate a whole archive, but all tasks share the far costlier parsing.
     blocks = with_layout(spread(unzip(archives), "archive_id", "rows_before"))
     rows = blocks.selectExpr(

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import COUNTRY_SHEET_SCHEMA
-from wakeline.sources.records import split_record
-from wakeline.sources.text import describe_splits, lines_below_header, read_splits
 
 # The headers of the published sheet.
 DIGIT_HEADER = "Digit"
@@ -19,18 +17,13 @@ def read_country_sheet(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path.lower().endswith(".csv"):
         return spark.read.schema(COUNTRY_SHEET_SCHEMA).parquet(path)
-    lines = read_splits(spark, path)
-    rows = lines_below_header(lines, describe_splits(lines))
-    cells = rows.withColumns({"header": split_record("header"), "cells": split_record("record")})
-    return cells.selectExpr(
-        "line_no - 1 AS row_no",
-        f"try_cast({_cell(DIGIT_HEADER)} AS bigint) AS digit",
-        f"{_cell(COUNTRY_HEADER)} AS allocated_to",
+    # A multi-line file is never split, so the ids follow the order of its rows.
+    sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    for header in (DIGIT_HEADER, COUNTRY_HEADER):
+        if header not in sheet.columns:
+            raise ValueError(f'The country sheet {path} has no column "{header}".')
+    return sheet.selectExpr(
+        "monotonically_increasing_id() + 1 AS row_no",
+        f"try_cast(`{DIGIT_HEADER}` AS bigint) AS digit",
+        f"`{COUNTRY_HEADER}` AS allocated_to",
     )
-
-
-def _cell(header: str) -> str:
-    return f"""
-        if(array_contains(header, '{header}'),
-           get(cells, int(array_position(header, '{header}')) - 1),
-           raise_error('The country sheet has no column "{header}".'))"""

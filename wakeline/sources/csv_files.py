@@ -2,26 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions import expressions
+from wakeline.operators.distribution import broadcast_if_small
+from wakeline.operators.sequences import over
 from wakeline.schema import FIELD_NAMES
 from wakeline.sources.records import parse_records, with_layout
-from wakeline.sources.text import describe_splits, lines_below_header, read_splits
 from wakeline.storage.workspace import materialize
 
+_SPLIT = ["path", "split"]
+
 
 def read_csv_files(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Typed reports from the CSV file or folder at ``path``, bound by each file's own header.
 
     Gives ``path``, ``line_no`` (the header is 1), ``problem`` and the report fields, which are
     null for a broken line. Broken lines are also appended, with their text, to the Parquet table
-    at ``quarantine``.
+    at ``quarantine``. A large file is read by many tasks, and its lines are never sorted.
     """
-    lines = read_splits(spark, path)
-    rows = parse_records(lines_below_header(lines, with_layout(describe_splits(lines))))
-    rows = rows.selectExpr(
-        "path", "line_no", "problem", *FIELD_NAMES, "if(problem IS NULL, NULL, record) AS line"
+    # The ids count up within each split. They are written down so that both uses see the same.
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "value AS record",
+        )
+    )
+    splits = broadcast_if_small(materialize(with_layout(_describe_splits(lines))))
+    numbered = lines.join(splits, _SPLIT).selectExpr("path", "id + shift AS line_no", "layout", "record")
+    rows = parse_records(numbered.where("line_no > 1 AND record != ''")).selectExpr(
+        "path", "line_no", "problem", *FIELD_NAMES, "nvl2(problem, record, NULL) AS line"
     )
     if quarantine:
         rows = materialize(rows)
         broken = rows.where("problem IS NOT NULL").select("path", "line_no", "problem", "line")
         broken.write.mode("append").parquet(quarantine)
     return rows.drop("line")
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split, its file's ``header`` and the ``shift`` that turns its ids into line numbers."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        *expressions("count(*) AS lines", "max(id) AS last_id", "min_by(record, id) AS first_line")
+    )
+    in_file = over(["path"], ["split"])
+    return splits.selectExpr(
+        *_SPLIT,
+        f"sum(lines) {in_file} - last_id AS shift",
+        f"first(first_line) {in_file} AS header",
+    )

@@ -19,6 +19,9 @@ from wakeline.storage.files import FileSystem
 
 _DAY_MARK = "/day="
 
+# A day is written by up to this many tasks, unless it is so large that Spark splits it further.
+_SHARES_OF_A_DAY = 8
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store first; this job's transaction has had no effect."""
@@ -41,6 +44,18 @@ class Table:
         """The ISO date under which a row is filed."""
         return F.expr(f"string(date({self.dated_by}))")
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that they make few files of a good size.
+
+        Without this, every task of a job that spans many days writes a file for each of them.
+        """
+        rows = rows.selectExpr(*self.columns)
+        if not self.dated_by:
+            return rows.hint("rebalance")
+        share = F.expr(f"pmod(xxhash64({', '.join(self.columns)}), {_SHARES_OF_A_DAY})")
+        keyed = rows.withColumns({"_day": self.day, "_share": share})
+        return keyed.hint("rebalance", "_day", "_share").drop("_day", "_share")
+
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days under which ``rows`` are filed."""
         return set(rows.agg(F.collect_set(self.day)).first()[0])

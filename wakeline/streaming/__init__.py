@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables of a store current.
 
-No job uses a watermark, because reports arrive up to days late and none may be dropped. State
-that is about the size of the fleet lives in Spark's state store. State that grows with the feed
-lives in tables filed by day, of which a micro-batch reads only the days that it touches.
+No job uses a watermark, because reports arrive up to days late and none may be dropped. Small
+state, a row per vessel or per alert, lives in Spark's state store. State that grows with every
+report lives in tables filed by day, of which a micro-batch reads only the days that it touches.
 """

@@ -79,7 +79,7 @@ def upsert(
         outdated = rows.union(removed.select(*table.columns))
     days = table.days_of(outdated) if table.dated_by else None
     kept = _without(change.read(table, days), outdated, keys)
-    change.replace(table, kept.union(rows).hint("rebalance"), days)
+    change.replace(table, table.laid_out(kept.union(rows)), days)
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
