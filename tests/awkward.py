@@ -15,8 +15,12 @@ STEPS = [0, 0, 1, 29, 30, 31, 300, 600, 600, 899, 900, 1200, 1799, 1800, 1800, 1
 PLACES = [(x / 32, y / 32) for x in range(-2, 4) for y in range(-1, 3)]
 FAR_PLACES = [(180.0, 0.0), (-180.0, 0.001), (179.9995, 0.0), (10.0, 90.0), (-170.0, 89.999)]
 BAD_PLACES = [(181.0, 91.0), (0.0, None), (None, 0.0), (NAN, 0.0), (0.0, NAN), (181.0, -91.0)]
-BAD_TIMES = [None, "N/A", "31/02/2024 00:00:00", "1/1/24 0:0:0", "01/01/2024 23:59:60", " 1/1/2024 1:1:1"]
-TEXTS = [None, "", "NULL", "Unknown", "Undefined", "Alpha", "alpha", " alpha ", 'A, "B"', "Ærø", "  "]
+BAD_TIMES = [
+    None, "N/A", "31/02/2024 00:00:00", "1/1/24 0:0:0", "01/01/2024 23:59:60", " 1/1/2024 1:1:1"
+]
+TEXTS = [
+    None, "", "NULL", "Unknown", "Undefined", "Alpha", "alpha", " alpha ", 'A, "B"', "Ærø", "  "
+]
 NUMBERS = [None, NAN, 0.0, -0.0, 1.9, -1.9, 90.2, 90.7, 3e10]
 SPEEDS = [None, -1.0, 0.0, 0.0, 0.0, 0.5, 0.5, 0.6, 2.0, 10.0, 102.2, 102.3]
 
@@ -77,7 +81,9 @@ def _feed(random: Random) -> list[dict]:
             rows += _track(random, mmsi, midnight - random.choice([1_800, 7_200, 9_000]), 22)
     for mmsi, (longitude, latitude) in zip(VESSELS[-5:], FAR_PLACES):
         meeting = {"report_time": day_first(MIDNIGHT + 86_400 - mmsi % 2), "sog": 2.0, "eta": None}
-        rows.append(rows[0] | meeting | {"mmsi": mmsi, "longitude": longitude, "latitude": latitude})
+        rows.append(
+            rows[0] | meeting | {"mmsi": mmsi, "longitude": longitude, "latitude": latitude}
+        )
     for row in random.sample(rows, 240):
         longitude, latitude = random.choice(BAD_PLACES)
         changes = [
@@ -93,7 +99,9 @@ def _feed(random: Random) -> list[dict]:
     rows += [rows[5]] * 60 + [rows[5] | {"mmsi": 444, "longitude": None}]
     rows += [rows[5] | {"report_time": time} for time in ("1/1/1800 0:0:0", "31/12/2200 23:59:59")]
     order = random.sample(range(-1_000, 10_000), len(rows))
-    return [row | {"seq": seq, "batch_id": random.choice([-1, 2, 7])} for row, seq in zip(rows, order)]
+    return [
+        row | {"seq": seq, "batch_id": random.choice([-1, 2, 7])} for row, seq in zip(rows, order)
+    ]
 
 
 def _areas() -> list[tuple]:
@@ -145,14 +153,18 @@ def _stored_lines(random: Random) -> list[tuple]:
 
 
 def _records(random: Random) -> tuple[list[dict], list[str]]:
-    rows = [row for mmsi in random.sample(VESSELS[:-1], 3) for row in _track(random, mmsi, MIDNIGHT, 3)]
+    rows = [
+        row for mmsi in random.sample(VESSELS[:-1], 3) for row in _track(random, mmsi, MIDNIGHT, 3)
+    ]
     rows += [row | {"Channel": random.choice(["", "N/A", "B"])} for row in rows[:4]]
     columns = [*HEADERS, "Channel"][: random.choice([26, 27])]
     return rows, random.sample(columns, len(columns))
 
 
 def _archives(random: Random) -> list[tuple]:
-    contents = [zipped(csv_text(*_records(random), random.choice(["\n", "\r\n"]))) for _ in range(25)]
+    contents = [
+        zipped(csv_text(*_records(random), random.choice(["\n", "\r\n"]))) for _ in range(25)
+    ]
     rows, columns = _records(random)
     sound = csv_text(rows, columns)
     contents += [
@@ -182,7 +194,9 @@ def _lines(random: Random) -> list[tuple]:
     files = {}
     for name in ("plain.csv", "_hidden", "../a b/%20é*.csv", ""):
         header, *lines = csv_text(*_records(random)).splitlines()
-        broken = ["", header, lines[0][:20], lines[0] + lines[1], '"' + lines[2].replace('"', ""), " "]
+        broken = [
+            "", header, lines[0][:20], lines[0] + lines[1], '"' + lines[2].replace('"', ""), " "
+        ]
         files[name] = [header, *random.sample(lines + broken, len(lines + broken))]
     files["short.csv"] = csv_text(_records(random)[0], list(HEADERS)[1:]).splitlines()
     files["blank first.csv"] = ["", *files["plain.csv"]]

@@ -57,7 +57,9 @@ def read_archive(content: bytes | None) -> tuple[str, list[dict]]:
     placed = [row for row in records if row["latitude"] is not None and row["latitude"] <= 90]
     if any(row["mmsi"] is None for row in placed):
         return "no_mmsi", []
-    if not all(parse_time(r["report_time"]) and (not r["eta"] or parse_time(r["eta"])) for r in placed):
+    if not all(
+        parse_time(r["report_time"]) and (not r["eta"] or parse_time(r["eta"])) for r in placed
+    ):
         return "bad_time", []
     return "ok", records
 
@@ -72,7 +74,9 @@ def read_lines(lines: list[str]) -> list[dict]:
         except Fault as fault:
             row = {"problem": str(fault)}
         if line:
-            rows.append({"line_no": line_no} | {name: row.get(name) for name in ["problem", *HEADERS]})
+            rows.append(
+                {"line_no": line_no} | {name: row.get(name) for name in ["problem", *HEADERS]}
+            )
     return rows
 
 
@@ -94,7 +98,11 @@ def load_records(records: list[dict], vessels: dict, lines: dict) -> tuple[int,
                 for name in ("name", "ship_type")
             }
         piece = [
-            {"x": row["longitude"], "y": row["latitude"], "m": (row["report_time"] - EPOCH).total_seconds()}
+            {
+                "x": row["longitude"],
+                "y": row["latitude"],
+                "m": (row["report_time"] - EPOCH).total_seconds(),
+            }
             for row in sorted(rows, key=lambda row: row["report_time"])
             if row["longitude"] is not None
         ]
@@ -123,7 +131,9 @@ def _typed(lines) -> list[dict]:
     rows = []
     for record in records:
         cells = [None if cell in MISSING_TOKENS else cell for cell in record]
-        row = {name: _value(cells[header.index(HEADERS[name])], FIELD_TYPES[name]) for name in HEADERS}
+        row = {
+            name: _value(cells[header.index(HEADERS[name])], FIELD_TYPES[name]) for name in HEADERS
+        }
         extras = tuple(cell for title, cell in zip(header, cells) if title not in HEADERS.values())
         rows.append(row | {"extras": extras})
     return rows

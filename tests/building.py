@@ -27,7 +27,9 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<struct<x:double,y:double>>": pa.list_(pa.struct(_CORNER)),
-    "array<struct<x:double,y:double,m:double>>": pa.list_(pa.struct([*_CORNER, ("m", pa.float64())])),
+    "array<struct<x:double,y:double,m:double>>": pa.list_(
+        pa.struct([*_CORNER, ("m", pa.float64())])
+    ),
 }
 
 
@@ -41,8 +43,8 @@ def day_first(seconds: int) -> str:
 
 def report(mmsi: int | None, seconds: int, latitude=55.0, longitude=12.0, **fields) -> dict:
     """A raw report, ``seconds`` after midnight on the day that European clocks skip an hour."""
-    position = {"latitude": latitude, "longitude": longitude}
-    return {"batch_id": 1, "mmsi": mmsi, "report_time": day_first(MIDNIGHT + seconds)} | position | fields
+    heard = {"batch_id": 1, "mmsi": mmsi, "report_time": day_first(MIDNIGHT + seconds)}
+    return heard | {"latitude": latitude, "longitude": longitude} | fields
 
 
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:

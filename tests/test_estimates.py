@@ -74,7 +74,9 @@ def crowded_routes():
 
 @pytest.mark.parametrize("source", ["sample", "crowded"])
 def test_similar_routes_find_nearly_the_best_match(spark, sample, source):
-    fixes = read_fixes(spark, sample) if source == "sample" else fixes_of(feed(spark, crowded_routes()))
+    fixes = read_fixes(spark, sample) if source == "sample" else fixes_of(
+        feed(spark, crowded_routes())
+    )
     cells = defaultdict(set)
     for mmsi, longitude, latitude in rows_of(fixes, "mmsi", "longitude", "latitude"):
         cells[mmsi].add((math.floor(longitude * 20), math.floor(latitude * 20)))

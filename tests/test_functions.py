@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.building import EPOCH, HEADERS, frame
 from wakeline.functions import geodesy, lines, times, values
-from wakeline.operators.cleaning import normalize_columns
+from wakeline.operators.cleaning import DIGEST, normalize_columns, with_digest
 from wakeline.schema import LINE_TYPE
 
 
@@ -44,18 +44,22 @@ def test_truncation_goes_toward_zero_and_stays_in_range(spark):
     assert result == [whole for _, whole in cases]
 
 
-def test_digest_tells_where_the_nulls_are(spark):
-    rows = [(None, 5.0), (5.0, None), (0.0, None), (-0.0, None)]
-    first, second, zero, negative_zero = evaluate(spark, "a double, b double", rows, values.digest("ab"))
-    assert first != second
-    assert zero == negative_zero
+def test_digest_tells_where_the_nulls_and_field_ends_are(spark):
+    different = [(None, 5.0), (5.0, None), (0.0, None), (0.0, None, "ab", "c")]
+    different += [(0.0, None, "a", "bc"), (0.0, None, "a", None), (0.0, None, None, "a")]
+    rows = frame(spark, [*different, (-0.0, None)], "a double, b double, c string, d string")
+    *digests, negative_zero = with_digest(rows, rows.columns).select(*DIGEST).collect()
+    assert len(set(digests)) == len(different)
+    assert negative_zero == digests[2]
 
 
 def test_distances(spark):
     rows = [(55.0, 12.0, 55.0, 12.0), (0.0, 179.5, 0.0, -179.5), (-87.5, 0.0, 87.5, 180.0)]
     expected = [0, geodesy.DEGREE_M, 180 * geodesy.DEGREE_M]
     schema = "a double, b double, c double, d double"
-    *result, unknown = evaluate(spark, schema, [*rows, (None, 0, 0, 0)], geodesy.distance_m(*"abcd"))
+    *result, unknown = evaluate(
+        spark, schema, [*rows, (None, 0, 0, 0)], geodesy.distance_m(*"abcd")
+    )
     assert result == pytest.approx(expected)
     assert unknown is None
     assert geodesy.array_distance_m(*np.array(rows).T) == pytest.approx(expected)

@@ -33,7 +33,12 @@ def stationary(links, damping):
 def test_components_of_a_long_chain_and_a_hub(spark, either_way):
     chain = Random(1).sample(range(-500, 500), 150)
     spokes = range(1_000, 1_100)
-    edges = [*pairwise(chain), *((2**60 + 1, spoke) for spoke in spokes), (chain[1], chain[0]), (900, 900)]
+    edges = [
+        *pairwise(chain),
+        *((2**60 + 1, spoke) for spoke in spokes),
+        (chain[1], chain[0]),
+        (900, 900),
+    ]
     result = connected_components(frame(spark, edges, "source bigint, target bigint"))
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([2**60 + 1, *spokes], 1_000)
     assert rows_of(result) == sorted(expected.items())

@@ -29,8 +29,10 @@ FIRST = [
     'Tanker,,20.9,100,GPS,5.5,"NORTHPORT, ""N""",03/02/2024 06:00:00,AIS,80,20,9,11',
     "01/02/2024 00:00:10,Class A,219000001,55.05,12.05,Under way,0,10.5,90,90.9,Unknown,Unknown,,"
     "Cargo,,,,GPS,5.5,N/A,,AIS,,,,",
-    "01/02/2024 00:00:20,Class B,265000002,91,181,Aground,,,,,Unknown,,GHOST,Sailing,,,,GPS,,,,AIS,,,,",
-    "01/02/2024 00:00:30,Base Station,002190047,90,181,,,,,,Unknown,,,Undefined,,,,Fixed,,,,AIS,,,,",
+    "01/02/2024 00:00:20,Class B,265000002,91,181,Aground,,,,,Unknown,,GHOST,"
+    "Sailing,,,,GPS,,,,AIS,,,,",
+    "01/02/2024 00:00:30,Base Station,002190047,90,181,,,,,,Unknown,,,Undefined,"
+    ",,,Fixed,,,,AIS,,,,",
     "01/02/2024 00:00:40,AtoN,992191001,-91,10,Moored,,,,,,,BUOY,,,,,GPS,,,,AIS,,,,",
     "01/02/2024 00:00:50,Class A,219000001,,12.3,Under way,,,,,,,,Cargo,,,,GPS,,,,AIS,,,,",
 ]
@@ -41,7 +43,8 @@ SECOND = [
     "21,100,GPS,5.5,,,AIS,80,20,9,11",
     "1/2/2024 0:0:5,AtoN,992191001,56,10,Moored,,,,,,,BUOY,,,,,GPS,,,,AIS,,,,",
     FIRST[5],
-    "01/02/2024 00:01:20,Class B,211000003,54.5,,At anchor,,0.1,,,,DA3,GAMMA,Fishing,,4,12,GPS,,,,AIS,,,,",
+    "01/02/2024 00:01:20,Class B,211000003,54.5,,At anchor,,0.1,,,,DA3,GAMMA,"
+    "Fishing,,4,12,GPS,,,,AIS,,,,",
 ]
 START = 1706745600
 
@@ -87,7 +90,9 @@ def assert_holds_both_deliveries(store):
         (219, "Norland", None),
         (265, "Ostland", None),
     ]
-    columns = ("mmsi", "name", "ship_type_id", "imo", "call_sign", "width", "country_id", "messages")
+    columns = (
+        "mmsi", "name", "ship_type_id", "imo", "call_sign", "width", "country_id", "messages"
+    )
     assert rows_of(summaries.vessel_summary(store.snapshot()), *columns) == [
         (2190047, None, 4, None, None, None, 219, 2),
         (211000003, "GAMMA", 5, None, "DA3", 4, 211, 1),
@@ -123,7 +128,9 @@ def test_from_archives_to_a_database_on_the_command_line(spark, store, sheet, la
         main(["publish", "--store", store.root, "--url", database.url])
         messages = database.read(spark, "ais_message", split_by="report_time")
         assert_same_rows(messages.collect(), store.read(tables.MESSAGE).drop("batch_id").collect())
-        assert rows_of(messages, "destination", "eta")[-1] == ('NORTHPORT, "N"', datetime(2024, 2, 3, 6))
+        assert rows_of(messages, "destination", "eta")[-1] == (
+            'NORTHPORT, "N"', datetime(2024, 2, 3, 6)
+        )
         assert rows_of(database.read(spark, "vessel_trajectory"))[:2] == [
             (2190047, "SRID=4326;LINESTRINGM(181.000000 90.000000 1706745630)"),
             (211000003, "SRID=4326;LINESTRINGM EMPTY"),
@@ -202,7 +209,9 @@ def test_every_id_of_a_backfill_resolves(data, store):
     checks = store_integrity({table.name: store.read(table) for table in tables.CORE_TABLES})
     assert rows_of(checks.where("violations > 0"), "check_name") == [("trajectory_too_short",)]
     reasons = {reason for (reason,) in rows_of(store.read(tables.QUARANTINE), "reason")}
-    assert reasons == {"no_latitude", "latitude_above_90", "no_mmsi", "no_time", "bad_time", "bad_eta"}
+    assert reasons == {
+        "no_latitude", "latitude_above_90", "no_mmsi", "no_time", "bad_time", "bad_eta"
+    }
     with pytest.raises(ValueError, match="already holds tables"):
         loading.adopt_tables(store, {"vessel": data.stored("vessel")})
 

@@ -29,7 +29,9 @@ def test_compaction(data, monkeypatch):
     assert store.read(tables.MESSAGE).count() == stored.count()
 
     maintenance.compact_messages(store)
-    assert_same_rows(store.read(tables.MESSAGE).drop("batch_id").collect(), stored.distinct().collect())
+    assert_same_rows(
+        store.read(tables.MESSAGE).drop("batch_id").collect(), stored.distinct().collect()
+    )
     version = store.snapshot().version
     assert maintenance.compact_messages(store).where("copies > 1").isEmpty()
     assert store.snapshot().version == version
@@ -65,7 +67,9 @@ def test_updating_the_registry(data):
     store = working_store(data, tables.SHIP_TYPE, tables.VESSEL)
     outcomes = maintenance.upsert_vessels(store, data.reports(), data.country_sheet())
 
-    written = with_dimension_name(store.read(tables.VESSEL), "ship_type", store.read(tables.SHIP_TYPE))
+    written = with_dimension_name(
+        store.read(tables.VESSEL), "ship_type", store.read(tables.SHIP_TYPE)
+    )
     assert rows_of(written, "mmsi", *REFRESHED) == rows_of(outcomes, "mmsi", *REFRESHED)
     untouched = ("mmsi", "position_fixing_device", "to_bow", "country_id")
     assert set(rows_of(data.stored("vessel"), *untouched)) < set(rows_of(written, *untouched))
@@ -87,7 +91,9 @@ def test_quarantined_and_clean_reports_make_up_the_feed(data, store):
 def test_consolidation_keeps_the_rows_in_fewer_files(data, store):
     with store.transaction() as change:
         for table in (tables.MESSAGE, tables.VESSEL):
-            change.append(table, data.stored(table.name).selectExpr("*", "1L AS batch_id").repartition(4))
+            change.append(
+                table, data.stored(table.name).selectExpr("*", "1L AS batch_id").repartition(4)
+            )
     before = store.snapshot()
     maintenance.consolidate(store, tables.MESSAGE, tables.VESSEL)
     for table in (tables.MESSAGE, tables.VESSEL):

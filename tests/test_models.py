@@ -34,12 +34,14 @@ SHAPES = {
     "classify_ship_type": (
         "predicted_type IS NOT NULL",
         """SELECT mmsi, abs(mmsi) % 5 = 1 AS held_out,
-                  first(ship_type ORDER BY batch_id, seq) FILTER (is_known(ship_type)) AS declared_type
+                  first(ship_type ORDER BY batch_id, seq) FILTER (is_known(ship_type))
+                  AS declared_type
            FROM fixes GROUP BY mmsi""",
     ),
     "detect_fishing": (
         "fishing_score = 0",
-        """SELECT seq, mmsi, nullif(nav_status, 'Unknown value') = 'Engaged in fishing' AS declared_fishing
+        """SELECT seq, mmsi,
+                  nullif(nav_status, 'Unknown value') = 'Engaged in fishing' AS declared_fishing
            FROM fixes""",
     ),
     "forecast_positions": (
@@ -58,13 +60,15 @@ SHAPES = {
     ),
     "cluster_vessel_behaviour": (
         "cluster_id BETWEEN 0 AND 5",
-        """SELECT mmsi, avg(sog) AS mean_sog, stddev_pop(sog) AS sd_sog, avg((sog <= 0.5)::INT) AS still_share
+        """SELECT mmsi, avg(sog) AS mean_sog, stddev_pop(sog) AS sd_sog,
+                  avg((sog <= 0.5)::INT) AS still_share
            FROM fixes WHERE sog BETWEEN 0 AND 102.2 GROUP BY mmsi HAVING count(*) >= 10""",
     ),
     "split_shared_mmsi": ("boat_no >= 1", "SELECT seq, mmsi, report_time FROM fixes"),
     "fill_track_gaps": (
         "size(route) >= 2 AND route.m = sort_array(route.m)",
-        "SELECT mmsi, previous_time AS start_time, report_time AS end_time FROM legs WHERE leg_seconds > 1800",
+        """SELECT mmsi, previous_time AS start_time, report_time AS end_time
+           FROM legs WHERE leg_seconds > 1800""",
     ),
     "score_anomalous_voyages": (
         "score >= 0",
@@ -115,7 +119,9 @@ def fleet_reports():
             boat.passage(port, KNOTS[kind] + random.random())
         boat.lie()
         if kind == "Fishing":
-            boat.sail(np.add(boat.place, (random.uniform(-0.1, 0.1), -0.1)), 3, "Engaged in fishing")
+            boat.sail(
+                np.add(boat.place, (random.uniform(-0.1, 0.1), -0.1)), 3, "Engaged in fishing"
+            )
         reports += boat.reports
     return reports
 
@@ -160,17 +166,22 @@ def test_ship_types_are_learned_without_the_held_out_labels(fleet):
 
 
 def test_ship_types_with_one_type_or_none_to_learn_from(spark):
-    reports = [report(1, 0, ship_type="Tanker"), report(2, 0, ship_type="Undefined")]
-    assert rows_of(classify_ship_type(fixes_of(feed(spark, reports))), "predicted_type") == [(None,)] * 2
-    reports.append(report(3, 0, ship_type="Tug"))
-    assert rows_of(classify_ship_type(fixes_of(feed(spark, reports))), "predicted_type") == [("Tug",)] * 3
+    def predicted(*reports):
+        result = classify_ship_type(fixes_of(feed(spark, reports)))
+        return [row.predicted_type for row in result.collect()]
+
+    no_lesson = [report(1, 0, ship_type="Tanker"), report(2, 0, ship_type="Undefined")]
+    assert predicted(*no_lesson) == [None] * 2
+    assert predicted(*no_lesson, report(3, 0, ship_type="Tug")) == ["Tug"] * 3
 
 
 def test_fishing_is_learned_without_the_held_out_labels(fleet):
     result = held_out(detect_fishing(fleet))
     flagged, declared = result.fishing_score >= 0.5, result.declared_fishing
     assert 2 * (flagged & declared).sum() / (flagged.sum() + declared.sum()) >= 0.9
-    lying = fleet.withColumn("nav_status", F.expr("if(mmsi % 5 = 1, 'Engaged in fishing', nav_status)"))
+    lying = fleet.withColumn(
+        "nav_status", F.expr("if(mmsi % 5 = 1, 'Engaged in fishing', nav_status)")
+    )
     scores = rows_of(detect_fishing(lying).where("held_out"), "seq", "fishing_score")
     assert_same_rows(scores, list(zip(result.seq, result.fishing_score)))
 
@@ -180,7 +191,9 @@ def test_forecasts_beat_standing_still(fleet):
     result["m"] = result.target_time.astype("datetime64[s]").astype("int64")
     start = result.merge(fixes, on="seq")
     end = result.merge(fixes, on=["mmsi", "m"])
-    missed = array_distance_m(end.predicted_latitude, end.predicted_longitude, end.latitude, end.longitude)
+    missed = array_distance_m(
+        end.predicted_latitude, end.predicted_longitude, end.latitude, end.longitude
+    )
     moved = array_distance_m(start.latitude, start.longitude, end.latitude, end.longitude)
     assert missed.median() < 0.1 * moved.median()
 
@@ -206,7 +219,9 @@ def test_identical_vessels_form_one_cluster(spark):
 
 @pytest.mark.parametrize("named", [True, False])
 def test_boats_on_one_mmsi_are_told_apart(spark, named):
-    boats = [Boat(77, port, port * 50 - 3_000, name=f"Boat {port}" if named else None) for port in PORTS]
+    boats = [
+        Boat(77, port, port * 50 - 3_000, name=f"Boat {port}" if named else None) for port in PORTS
+    ]
     for boat in boats:
         boat.lie().sail(np.add(boat.place, (0.1, 0.05)), 9).sail(np.add(boat.place, (0, -0.1)), 9)
         if named:
@@ -216,7 +231,9 @@ def test_boats_on_one_mmsi_are_told_apart(spark, named):
     spiky.reports[20]["latitude"] = 40.0
     reports = [row | {"boat": boat} for boat in [*boats, spiky] for row in boat.reports]
 
-    result = rows_of(split_shared_mmsi(fixes_of(feed(spark, reports))), "seq", "is_shared", "boat_no")
+    result = rows_of(
+        split_shared_mmsi(fixes_of(feed(spark, reports))), "seq", "is_shared", "boat_no"
+    )
     numbers = {boat: (True, number) for number, boat in enumerate(boats, 1)} | {spiky: (False, 1)}
     assert [row[1:] for row in result] == [numbers[row["boat"]] for row in reports]
 
@@ -225,8 +242,12 @@ def test_three_lanes_meet_at_the_buoy(fleet):
     lanes = shipping_lanes(fleet).collect()
     assert [sorted([lane.lanes_at_a, lane.lanes_at_b]) for lane in lanes] == [[1, 3]] * 3
     for port in PORTS.values():
-        (lane,) = [l for l in lanes if min(math.dist(port, point) for point in l.centre_line) < 0.015]
-        detours = [math.dist(port, point) + math.dist(point, BUOY) for point in lane.centre_line[1:-1]]
+        (lane,) = [
+            l for l in lanes if min(math.dist(port, point) for point in l.centre_line) < 0.015
+        ]
+        detours = [
+            math.dist(port, point) + math.dist(point, BUOY) for point in lane.centre_line[1:-1]
+        ]
         assert detours == pytest.approx([math.dist(port, BUOY)] * len(detours), rel=0.001)
         assert lane.length_m == pytest.approx(math.dist(port, BUOY) * DEGREE_M, rel=0.1)
         assert 40 < lane.width_m < 250
@@ -260,5 +281,7 @@ def test_a_gap_is_filled_by_way_of_the_buoy(spark, fleet):
     x, y, m = np.array(gaps[0].route).T
     when = MIDNIGHT + 180 * (16 + np.arange(len(hidden)))
     true_y, true_x = ([row[name] for row in hidden] for name in ("latitude", "longitude"))
-    missed = array_distance_m(np.interp(when, m, y), np.interp(when, m, x), np.array(true_y), np.array(true_x))
+    missed = array_distance_m(
+        np.interp(when, m, y), np.interp(when, m, x), np.array(true_y), np.array(true_x)
+    )
     assert missed.max() < 2_500

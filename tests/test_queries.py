@@ -14,7 +14,9 @@ CASES += [("empty_folder", name) for name in QUERIES]
 
 @pytest.fixture(scope="module")
 def results(request, in_background):
-    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    selected = (
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    )
     return {
         (case["dataset"], case["name"]): in_background(
             QUERIES[case["name"]], request.getfixturevalue(case["dataset"])

@@ -26,7 +26,9 @@ def test_archives_read_like_the_csv_module(spark, folder):
     verdicts, records = [], []
     for archive in pq.read_table(f"{folder}/report_archives.parquet").to_pylist():
         verdict, rows = brute_force.read_archive(archive.pop("content"))
-        verdicts.append(archive | {"verdict": verdict, "records": len(rows) if verdict == "ok" else None})
+        verdicts.append(
+            archive | {"verdict": verdict, "records": len(rows) if verdict == "ok" else None}
+        )
         place = {"archive_id": archive["archive_id"]}
         records += [place | {"row_no": row_no} | row for row_no, row in enumerate(rows, 1)]
     scan = read_archives(Dataset(spark, folder).archives())
@@ -120,7 +122,8 @@ def test_csv_files_read_line_by_line_across_splits(spark, folder, tmp_path):
 
     actual = [row | {"path": Path(row["path"]).name} for row in result.toArrow().to_pylist()]
     assert_same_rows(actual, expected)
-    assert rows_of(spark.read.parquet(str(tmp_path / "broken")), "problem", "line") == sorted(broken)
+    quarantined = spark.read.parquet(str(tmp_path / "broken"))
+    assert rows_of(quarantined, "problem", "line") == sorted(broken)
 
 
 def test_country_sheet_from_csv(spark, tmp_path):

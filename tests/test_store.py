@@ -67,7 +67,9 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
 
 def test_size_is_measured_uncompressed(spark):
     assert is_small(spark.range(100).selectExpr("repeat('x', 1000) AS text"))
-    assert not is_small(spark.range(100).selectExpr("array(struct(repeat('x', 500000) AS text)) AS a"))
+    assert not is_small(
+        spark.range(100).selectExpr("array(struct(repeat('x', 500000) AS text)) AS a")
+    )
 
 
 def test_concurrent_jobs_all_end_before_an_error_is_raised(spark):

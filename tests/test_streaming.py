@@ -43,7 +43,10 @@ def check(spark, store, tmp_path):
 
 def parsed(reports):
     rows = [
-        {name: None if value in MISSING_TOKENS or value != value else value for name, value in row.items()}
+        {
+            name: None if value in MISSING_TOKENS or value != value else value
+            for name, value in row.items()
+        }
         for row in reports
     ]
     for row in rows:
@@ -75,14 +78,20 @@ def test_tracks(check, store):
             length = sum((brute_force.distance_m(*a, *b) for a, b in pairwise(places)), 0.0)
             yield mmsi, len(track), track[0]["report_time"], track[-1]["report_time"], length
 
-    check(lambda reports: tracks.keep_tracks(store, reports), lambda: tracks.track_totals(store), expected)
+    check(
+        lambda reports: tracks.keep_tracks(store, reports),
+        lambda: tracks.track_totals(store),
+        expected,
+    )
 
 
 def test_tracking_sessions(check, store):
     def expected(rows):
         for mmsi, track in by_vessel(rows):
             times = [fix["report_time"] for fix in track]
-            breaks = [i for i in range(1, len(times)) if (times[i] - times[i - 1]).total_seconds() > 1800]
+            breaks = [
+                i for i in range(1, len(times)) if (times[i] - times[i - 1]).total_seconds() > 1800
+            ]
             for begin, end in pairwise([0, *breaks, len(times)]):
                 yield mmsi, times[begin], times[end - 1], end - begin
 

@@ -48,7 +48,7 @@ def daily_vessel_sketches(reports: DataFrame, cells_per_degree: int = 10) -> Dat
 def vessels_per_cell(
     sketches: DataFrame, first_day: date = date.min, last_day: date = date.max
 ) -> DataFrame:
-    """Estimated distinct vessels per cell: for each day of a range and, with a null day, for all."""
+    """Estimated vessels per cell: for each day of a range and, with a null day, for all."""
     chosen = sketches.where(f"report_day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     groups = chosen.groupingSets([[*CELL, "report_day"], CELL], *CELL, "report_day")
     return groups.agg(F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), 1) AS vessels"))
@@ -73,11 +73,15 @@ def mooring_zones(fixes: DataFrame, cells_per_degree: int = 200, min_vessels: in
     )
     zones = cells.groupBy("zone").agg(
         *expressions(
-            "min_by(cell_x, node) AS zone_x", "min_by(cell_y, node) AS zone_y", "count(*) AS zone_cells"
+            "min_by(cell_x, node) AS zone_x",
+            "min_by(cell_y, node) AS zone_y",
+            "count(*) AS zone_cells",
         )
     )
     fleets = visitors.join(cells.select("node", "zone"), "node").groupBy("zone")
     return (
-        cells.join(zones.join(fleets.agg(F.expr("count(DISTINCT mmsi) AS zone_vessels")), "zone"), "zone")
+        cells.join(
+            zones.join(fleets.agg(F.expr("count(DISTINCT mmsi) AS zone_vessels")), "zone"), "zone"
+        )
         .select(*CELL, "vessels", "zone_x", "zone_y", "zone_cells", "zone_vessels")
     )

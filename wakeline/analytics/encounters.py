@@ -48,8 +48,12 @@ def close_encounters(fixes: DataFrame, metres: float = 300.0, seconds: int = 30)
 
     contacts = (
         earlier.join(later, ["slot", *(f"box_{axis}" for axis in _AXES)])
-        .where(f"other_m - m BETWEEN if(mmsi < other_mmsi, 0, 1) AND {seconds} AND mmsi != other_mmsi")
-        .withColumn("apart", distance_m("latitude", "longitude", "other_latitude", "other_longitude"))
+        .where(
+            f"other_m - m BETWEEN if(mmsi < other_mmsi, 0, 1) AND {seconds} AND mmsi != other_mmsi"
+        )
+        .withColumn(
+            "apart", distance_m("latitude", "longitude", "other_latitude", "other_longitude")
+        )
         .where(f"apart <= {metres}D")
     )
     return contacts.groupBy(

@@ -39,7 +39,9 @@ def batch_load_audit(reports: DataFrame) -> DataFrame:
     )
     per_vessel = per_message.groupBy(*vessel).agg(
         *expressions("sum(rows) AS rows", "sum(reports) AS reports", "sum(points) AS points"),
-        *expressions("count(*) AS messages", "min(parsed_time) AS first", "max(parsed_time) AS last"),
+        *expressions(
+            "count(*) AS messages", "min(parsed_time) AS first", "max(parsed_time) AS last"
+        ),
     )
     return per_vessel.groupBy("batch_id").agg(
         *expressions(
@@ -110,5 +112,7 @@ def busiest_stations(reports: DataFrame, share: float = 0.005) -> DataFrame:
     stations = reports.where("mmsi IS NOT NULL").groupBy("batch_id", "mmsi")
     counts = materialize(stations.agg(F.expr("count(*) AS reports")))
     totals = counts.groupBy("batch_id").agg(F.expr("sum(reports) AS batch_rows"))
-    busy = counts.join(broadcast_if_small(totals), "batch_id").where(f"reports > {share} * batch_rows")
+    busy = counts.join(broadcast_if_small(totals), "batch_id").where(
+        f"reports > {share} * batch_rows"
+    )
     return busy.select("batch_id", "mmsi", "batch_rows", "reports")

@@ -77,7 +77,9 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     Each MMSI is linked only to the lowest that shares an identifier, so an identifier used by
     thousands of stations makes thousands of links rather than millions of pairs.
     """
-    claimed = valid_reports(reports).select("mmsi", *(known(name).alias(name) for name in IDENTIFIERS))
+    claimed = valid_reports(reports).select(
+        "mmsi", *(known(name).alias(name) for name in IDENTIFIERS)
+    )
     claimed = materialize(claimed.distinct())
     claims = claimed.unpivot("mmsi", IDENTIFIERS, "kind", "identifier").dropna()
     shared = claims.groupBy("kind", "identifier").agg(
@@ -93,7 +95,7 @@ def identity_groups(reports: DataFrame) -> DataFrame:
 
 
 def top_destinations(reports: DataFrame, places: int = 10) -> DataFrame:
-    """The destinations declared by the most vessels of each ship type, ignoring case and padding."""
+    """The destinations that most vessels of each type declare, ignoring case and padding."""
     declaring = reports.where(known("destination").isNotNull())
     declared = clean_reports(declaring, ["ship_type", "destination"])
     spellings = declared.groupBy("ship_type", "destination", "mmsi").count()
@@ -111,7 +113,11 @@ def top_destinations(reports: DataFrame, places: int = 10) -> DataFrame:
 
 def speed_quantiles(reports: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The median, 90th and 99th percentile of speed per ship type and status, from a sketch."""
-    speeds = clean_reports(reports.where(usable_sog().isNotNull()), ["ship_type", "nav_status", "sog"])
+    speeds = clean_reports(
+        reports.where(usable_sog().isNotNull()), ["ship_type", "nav_status", "sog"]
+    )
     sketch = f"percentile_approx(sog, array(0.5, 0.9, 0.99), {round(1 / rank_error)}) AS p"
-    groups = speeds.groupBy("ship_type", "nav_status").agg(*expressions("count(*) AS reports", sketch))
+    groups = speeds.groupBy("ship_type", "nav_status").agg(
+        *expressions("count(*) AS reports", sketch)
+    )
     return groups.selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")

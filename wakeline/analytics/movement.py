@@ -68,10 +68,12 @@ def reporting_gaps(fixes: DataFrame) -> DataFrame:
 
 
 def position_jumps(fixes: DataFrame) -> DataFrame:
-    """The stations whose positions jump impossibly; a spike is a jump away and straight on again."""
+    """The stations whose positions jump impossibly; a spike is a fix between two jumps."""
     legs = with_leg(with_adjacent_fixes(fixes.select("mmsi", *POSITION), POSITION, POSITION))
     onward_m = distance_m("latitude", "longitude", "next_latitude", "next_longitude")
-    jumps = {"jump_in": is_jump("leg_m", "leg_seconds"), "jump_out": is_jump(onward_m, "next_m - m")}
+    jumps = {
+        "jump_in": is_jump("leg_m", "leg_seconds"), "jump_out": is_jump(onward_m, "next_m - m")
+    }
     stations = (
         legs.withColumns(jumps)
         .groupBy("mmsi")

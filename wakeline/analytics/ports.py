@@ -32,7 +32,9 @@ def passages(fixes: DataFrame, areas: DataFrame, carried: Sequence[str] = ()) ->
         .agg(*expressions("min(area_id) AS port", *(f"first({name}) AS {name}" for name in kept)))
     )
     moves = with_adjacent_fixes(calls, previous=[*POSITION, "port", *carried])
-    believable = with_leg(moves.where("port != previous_port")).where(~is_jump("leg_m", "leg_seconds"))
+    believable = with_leg(moves.where("port != previous_port")).where(
+        ~is_jump("leg_m", "leg_seconds")
+    )
     return materialize(
         believable.selectExpr(
             *("mmsi", "previous_port AS from_port", "port AS to_port"),
@@ -59,14 +61,20 @@ def eta_accuracy(fixes: DataFrame, areas: DataFrame, on_time_seconds: int = 1_80
     error = F.expr("arrival_m") - epoch_seconds(parse_time("declared"))
     errors = sailed.select(F.expr("to_port AS port_id"), error.alias("error")).dropna()
     counts = errors.groupBy("port_id").agg(
-        *expressions("count(*) AS arrivals", f"count_if(abs(error) <= {on_time_seconds}) AS on_time")
+        *expressions(
+            "count(*) AS arrivals", f"count_if(abs(error) <= {on_time_seconds}) AS on_time"
+        )
+    )
+    return counts.join(
+        lower_median(errors, ["port_id"], "error", "median_error_seconds"), "port_id"
     )
-    return counts.join(lower_median(errors, ["port_id"], "error", "median_error_seconds"), "port_id")
 
 
 def port_importance(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """Each port's departures, arrivals and PageRank ``score`` in the network of passages."""
-    routes = passages(fixes, areas).groupBy(*expressions("from_port AS source", "to_port AS target"))
+    routes = passages(fixes, areas).groupBy(
+        *expressions("from_port AS source", "to_port AS target")
+    )
     links = materialize(routes.agg(F.expr("count(*) AS weight")))
     ends = links.selectExpr(
         "stack(2, source, weight, 0L, target, 0L, weight) AS (node, departures, arrivals)"

@@ -53,11 +53,15 @@ def similar_routes(
 def _neighbours(footprints: DataFrame, orderings: int) -> DataFrame:
     """The vessels ``a`` and ``b``, as (mmsi, cells), that are adjacent in some ordering."""
     stride = f"(1 + (ordering + ordering DIV {_HASHES}) % {_HASHES - 1})"
-    values = (f"signature[int((ordering + {i} * {stride}) % {_HASHES})]" for i in range(_KEY_LENGTH))
+    values = (
+        f"signature[int((ordering + {i} * {stride}) % {_HASHES})]" for i in range(_KEY_LENGTH)
+    )
     keyed = (
         spread(footprints, "mmsi")
         .selectExpr("*", f"explode(sequence(0, {orderings - 1})) AS ordering")
-        .selectExpr("struct(mmsi, cells) AS vessel", "ordering", f"array({', '.join(values)}) AS key")
+        .selectExpr(
+            "struct(mmsi, cells) AS vessel", "ordering", f"array({', '.join(values)}) AS key"
+        )
     )
     in_order = over(["key[0]", "key[1]", "ordering"], ["key", "vessel.cells", "vessel.mmsi"])
     adjacent = keyed.selectExpr("vessel", f"lag(vessel) {in_order} AS other")
@@ -70,9 +74,13 @@ def _with_similarity(pairs: DataFrame, visited: DataFrame) -> DataFrame:
     tiles = visited.groupBy(
         *expressions("mmsi", "shiftright(cell_x, 3) AS tile_x", "shiftright(cell_y, 3) AS tile_y")
     ).agg(F.expr("bit_or(shiftleft(1L, (cell_x & 7) * 8 + (cell_y & 7))) AS mask"))
-    distinct = pairs.selectExpr("a.mmsi AS a", "b.mmsi AS b", "a.cells + b.cells AS cells").distinct()
+    distinct = pairs.selectExpr(
+        "a.mmsi AS a", "b.mmsi AS b", "a.cells + b.cells AS cells"
+    ).distinct()
     overlaps = distinct.join(tiles.toDF("a", *_TILE, "mask_a"), "a").join(
         tiles.toDF("b", *_TILE, "mask_b"), ["b", *_TILE]
     )
-    shared = overlaps.groupBy("a", "b", "cells").agg(F.expr("sum(bit_count(mask_a & mask_b)) AS both"))
+    shared = overlaps.groupBy("a", "b", "cells").agg(
+        F.expr("sum(bit_count(mask_a & mask_b)) AS both")
+    )
     return shared.selectExpr("a", "b", "`both` / (cells - `both`) AS similarity")

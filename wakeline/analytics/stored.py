@@ -31,8 +31,11 @@ def store_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     lines = vertices.where("vertex_no = 0").select("mmsi")
+    lengths = vertices.groupBy("mmsi").agg(F.expr("count(m) AS vertices"))
     steps = with_previous_vertex(vertices.select("mmsi", "vertex_no", "m"), "m")
-    names = (tables[name].groupBy("name").agg(F.expr("count(*) - 1 AS rows")) for name in DIMENSIONS)
+    names = (
+        tables[name].groupBy("name").agg(F.expr("count(*) - 1 AS rows")) for name in DIMENSIONS
+    )
 
     def dangling(rows: DataFrame, column: str, lookup: str) -> DataFrame:
         ids = tables[lookup].selectExpr(f"id AS {column}")
@@ -47,7 +50,7 @@ def store_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         "vessel_without_message": vessels.join(messages, "mmsi", "anti"),
         "vessel_without_trajectory": vessels.join(lines, "mmsi", "anti"),
         "trajectory_without_vessel": lines.join(vessels, "mmsi", "anti"),
-        "trajectory_too_short": vertices.groupBy("mmsi").agg(F.expr("count(m) AS n")).where("n < 2"),
+        "trajectory_too_short": lengths.where("vertices < 2"),
         "trajectory_out_of_order": steps.where("m < previous_m").select("mmsi").distinct(),
         "repeated_message": messages.selectExpr("repeats AS rows"),
         "repeated_name": reduce(DataFrame.union, names),

@@ -15,7 +15,7 @@ from wakeline.storage.workspace import materialize
 
 
 def area_visits(fixes: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every stay of a vessel in an area: fixes inside it, with none outside or long silence between."""
+    """Every stay of a vessel in an area. A fix outside it, or a long silence, ends a stay."""
     visits = _visits(fixes, areas)
     return visits.select("mmsi", "area_id", *time_span(), *expressions("kind", "rows AS fixes"))
 

@@ -70,7 +70,9 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Remove repeated messages, and gather the small tables into few files."""
     store = Store(spark, options.store)
     maintenance.compact_messages(store)
-    small = (*tables.DIMENSION_TABLES, tables.MID, tables.VESSEL, tables.BATCH_LOG, tables.ARCHIVE_LOG)
+    small = (
+        *tables.DIMENSION_TABLES, tables.MID, tables.VESSEL, tables.BATCH_LOG, tables.ARCHIVE_LOG
+    )
     maintenance.consolidate(store, *small)
 
 
@@ -105,8 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description="Ship-tracking reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, store: bool = True, countries: bool = False, **more) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__, **more)
+    def command(
+        run, store: bool = True, countries: bool = False, **more
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            run.__name__[1:], help=run.__doc__, description=run.__doc__, **more
+        )
         added.set_defaults(command=run)
         if store:
             added.add_argument("--store", required=True, help="the folder of the store")

@@ -46,7 +46,9 @@ def score_voyages(fixes: DataFrame, areas: DataFrame) -> DataFrame:
             known("ship_type").alias("ship_type"),
         )
     )
-    types = fixes.groupBy("mmsi").agg(F.expr("min_by(ship_type, nvl2(ship_type, m, NULL)) AS ship_type"))
+    types = fixes.groupBy("mmsi").agg(
+        F.expr("min_by(ship_type, nvl2(ship_type, m, NULL)) AS ship_type")
+    )
     sailed = materialize(voyages(fixes).join(types, "mmsi"))
     under_way = materialize(_with_voyage(fixes.drop("ship_type", "destination"), sailed))
     in_areas = AreaIndex(areas.select("area_id", "ring")).locate(under_way)
@@ -72,9 +74,13 @@ def score_voyages(fixes: DataFrame, areas: DataFrame) -> DataFrame:
 def _with_voyage(fixes: DataFrame, sailed: DataFrame) -> DataFrame:
     """The fixes that belong to a voyage, with its number and ship type."""
     # A running total that rises by its number as a voyage starts, and falls back as it ends.
-    marks = sailed.selectExpr("mmsi", "stack(2, start_m, voyage_no, end_m + 1, -voyage_no) AS (m, step)")
+    marks = sailed.selectExpr(
+        "mmsi", "stack(2, start_m, voyage_no, end_m + 1, -voyage_no) AS (m, step)"
+    )
     merged = fixes.selectExpr("*", "0L AS step").unionByName(marks, allowMissingColumns=True)
-    numbered = with_running_total(merged, "voyage_no", ["mmsi"], ["m", "step = 0"], DAY_OF_FIX, "step")
+    numbered = with_running_total(
+        merged, "voyage_no", ["mmsi"], ["m", "step = 0"], DAY_OF_FIX, "step"
+    )
     return numbered.where("step = 0").join(sailed.select(*_VOYAGE, "ship_type"), _VOYAGE)
 
 
@@ -85,7 +91,9 @@ def _behaviours(fixes: DataFrame, aspects: dict[str, tuple[str, str, str]]) -> D
         for name, (applies, setting, behaviour) in aspects.items()
     )
     stacked = fixes.selectExpr(
-        *_VOYAGE, "ship_type", f"stack({len(aspects)}, {rows}) AS (aspect, applies, setting, behaviour)"
+        *_VOYAGE,
+        "ship_type",
+        f"stack({len(aspects)}, {rows}) AS (aspect, applies, setting, behaviour)",
     )
     kept = stacked.where("applies").drop("applies")
     return kept.groupBy(*kept.columns).agg(F.expr("count(*) AS fixes"))
@@ -105,7 +113,7 @@ def _deviations(seen: DataFrame) -> DataFrame:
     usual = per_voyage.groupBy("aspect", "peers").agg(
         *expressions("avg(surprise) AS mean", "stddev_pop(surprise) AS spread")
     )
+    evidence = f"fixes / (fixes + {_PRIOR_FIXES})"
     return per_voyage.join(broadcast_if_small(usual), ["aspect", "peers"]).selectExpr(
-        *(*_VOYAGE, "aspect"),
-        f"(surprise - mean) / greatest(spread, 0.1) * fixes / (fixes + {_PRIOR_FIXES}) AS deviation",
+        *_VOYAGE, "aspect", f"(surprise - mean) / greatest(spread, 0.1) * {evidence} AS deviation"
     )

@@ -38,7 +38,9 @@ def forecast_positions(fixes: DataFrame, soonest: int = 600, latest: int = 1_200
         *expressions("seq", "mmsi"),
         to_time("target_m").alias("target_time"),
         "held_out",
-        F.expr(f"greatest(-90, least(90, latitude + ({north}) / {DEGREE_M}D)) AS predicted_latitude"),
+        F.expr(
+            f"greatest(-90, least(90, latitude + ({north}) / {DEGREE_M}D)) AS predicted_latitude"
+        ),
         wrapped_degrees(f"longitude + ({east}) / east_scale").alias("predicted_longitude"),
     )
 
@@ -68,12 +70,10 @@ def _examples(fixes: DataFrame, soonest: int, latest: int) -> DataFrame:
         earlier = f"previous_sog * {KNOT_M_PER_S}D * {part}(radians(previous_cog))"
         steady = "abs(turn) < 15 AND abs(sog - previous_sog) < 0.25 * sog"
         fallback = f"{reported}, {tracked}, 0"
-        columns += [
-            f"coalesce({fallback}) * (target_m - m) AS reported_{axis}",
-            f"coalesce(if({steady}, {tracked}, NULL), {fallback}) * (target_m - m) AS tracked_{axis}",
-            f"coalesce(if({steady}, {earlier}, NULL), {fallback}) * (target_m - m) AS earlier_{axis}",
-            f"{offset(axis, '', 'target_')} AS actual_{axis}",
-        ]
+        velocities = reported, f"if({steady}, {tracked}, NULL)", f"if({steady}, {earlier}, NULL)"
+        for guess, velocity in zip(_GUESSES, velocities):
+            columns.append(f"coalesce({velocity}, {fallback}) * (target_m - m) AS {guess}_{axis}")
+        columns.append(f"{offset(axis, '', 'target_')} AS actual_{axis}")
     return starts.selectExpr(
         "seq", "mmsi", HELD_OUT, "target_m", "latitude", "longitude", "east_scale", *columns
     )

@@ -17,5 +17,7 @@ def fit_forest(
     """
     laid_out = spread(training.select(key, "label", "features"), key).sortWithinPartitions(key)
     labelled = laid_out.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED
+    )
     return forest.fit(labelled)

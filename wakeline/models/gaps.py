@@ -69,8 +69,8 @@ def fill_gaps(fixes: DataFrame) -> DataFrame:
     asked, known = (spread(side.toDF(*side.columns), *task).groupBy(*task) for side in sides)
     routes = asked.cogroup(known).applyInPandas(_route_gaps, _ROUTE_SCHEMA)
 
-    def end(prefix: str) -> str:
-        return f"array(struct({prefix}longitude AS x, {prefix}latitude AS y, double({prefix}m) AS m))"
+    def end(fix: str) -> str:
+        return f"array(struct({fix}longitude AS x, {fix}latitude AS y, double({fix}m) AS m))"
 
     return gaps.join(routes, ["mmsi", "previous_m"], "left").select(
         "mmsi",
@@ -104,7 +104,9 @@ def _cell(prefix: str) -> str:
 def _with_map(gaps: DataFrame) -> DataFrame:
     extent = "greatest(abs(longitude - previous_longitude), abs(latitude - previous_latitude))"
     finest = " ".join(f"WHEN {extent} <= {size * _MARGIN} THEN {size}D" for size in _CELL_SIZES)
-    return gaps.selectExpr("*", f"CASE {finest} ELSE {_CELL_SIZES[-1]}D END AS cell_size").selectExpr(
+    return gaps.selectExpr(
+        "*", f"CASE {finest} ELSE {_CELL_SIZES[-1]}D END AS cell_size"
+    ).selectExpr(
         "*",
         f"floor((longitude + previous_longitude) / 2 / cell_size / {_TILE}) AS tile_x",
         f"floor((latitude + previous_latitude) / 2 / cell_size / {_TILE}) AS tile_y",

@@ -21,7 +21,9 @@ _CELL = ["cell_x", "cell_y"]
 _ENDS = ["junction_a", "junction_b"]
 _JUNCTION_ID = "(cell_x + 500000) * 1000000L + (cell_y + 500000)"
 
-_SHARP_TURN_DEGREES = 25
+_STARTS_OR_STOPS = f"(sog >= {UNDER_WAY_SOG}) != (previous_sog >= {UNDER_WAY_SOG})"
+_TURNS = f"sog >= {UNDER_WAY_SOG} AND abs(turn) >= 25"
+
 # The share of a cell's visitors that must manoeuvre there. Being a share, it does not let every
 # cell become a junction as the feed grows.
 _MANOEUVRING_SHARE = 0.4
@@ -43,19 +45,21 @@ def shipping_lanes(fixes: DataFrame, cells_per_degree: int = 64, min_vessels: in
         steps.selectExpr(
             *("mmsi", "m", "latitude", "longitude", "leg_m", *_CELL),
             "nvl2(made_good, previous_m, NULL) AS linked_m",
-            f"""made_good IS NOT NULL AND (
-                    (sog >= {UNDER_WAY_SOG}) != (previous_sog >= {UNDER_WAY_SOG})
-                    OR sog >= {UNDER_WAY_SOG} AND abs(turn) >= {_SHARP_TURN_DEGREES}) AS manoeuvres""",
+            f"made_good IS NOT NULL AND ({_STARTS_OR_STOPS} OR {_TURNS}) AS manoeuvres",
         )
     )
     catchments = broadcast_if_small(materialize(_catchments(steps, min_vessels)))
     trips = _trips(steps.join(catchments, _CELL, "left"))
-    trips = materialize(trips.selectExpr("least(origin, goal) AS a", "greatest(origin, goal) AS b", "*"))
+    trips = materialize(
+        trips.selectExpr("least(origin, goal) AS a", "greatest(origin, goal) AS b", "*")
+    )
     traffic = trips.groupBy("a", "b").agg(
         *expressions("count(DISTINCT mmsi) AS vessels", "count(*) AS trips")
     )
     lanes = traffic.where(f"vessels >= {min_vessels}").join(_shapes(trips, steps), ["a", "b"])
-    lanes = materialize(lanes.selectExpr("a.id AS junction_a", "b.id AS junction_b", "* EXCEPT (a, b)"))
+    lanes = materialize(
+        lanes.selectExpr("a.id AS junction_a", "b.id AS junction_b", "* EXCEPT (a, b)")
+    )
 
     degrees = lanes.select(F.explode(F.array(*_ENDS)).alias("junction")).groupBy("junction").count()
     for end in "ab":

@@ -100,7 +100,9 @@ def predict_passage_time(fixes: DataFrame, areas: DataFrame) -> DataFrame:
 def _with_latest(fixes: DataFrame, name: str, value: Column) -> DataFrame:
     """Positions with the latest non-null ``value`` up to each fix, if that is recent enough."""
     told = with_margin(fixes.select("mmsi", *POSITION, value.alias(name)), before=_MEMORY_SECONDS)
-    latest = told.selectExpr("*", f"last(nvl2({name}, struct(m, {name}), NULL), true) {ALONG_DAY} AS told")
+    latest = told.selectExpr(
+        "*", f"last(nvl2({name}, struct(m, {name}), NULL), true) {ALONG_DAY} AS told"
+    )
     return latest.where("own").selectExpr(
         "mmsi", *POSITION, f"if(m - told.m <= {_MEMORY_SECONDS}, told.{name}, NULL) AS {name}"
     )

@@ -33,7 +33,7 @@ _UNKNOWN_KNOTS = 20.0
 
 
 class _State(NamedTuple):
-    """What is known of a boat at one moment. Speeds are in m/s; ``identity`` is 0 without a name."""
+    """A boat at one moment. Speeds are in m/s; ``identity`` is 0 without a name."""
 
     m: float
     latitude: float
@@ -65,9 +65,8 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
             is_jump("leg_m", "leg_seconds").alias("jump"),
         )
     )
-    days = states.groupBy("mmsi", "day").agg(
-        F.expr(f"count_if(jump) >= greatest({MIN_JUMPS_A_DAY}, {MIN_JUMP_SHARE} * count(jump)) AS jumpy")
-    )
+    too_many = f"greatest({MIN_JUMPS_A_DAY}, {MIN_JUMP_SHARE} * count(jump))"
+    days = states.groupBy("mmsi", "day").agg(F.expr(f"count_if(jump) >= {too_many} AS jumpy"))
     shared_days = days.selectExpr("mmsi", "day", "max(jumpy) OVER (PARTITION BY mmsi) AS is_shared")
     shared_days = materialize(shared_days.where("is_shared"))
 

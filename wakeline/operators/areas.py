@@ -73,9 +73,10 @@ def _cells(areas: DataFrame) -> DataFrame:
     outlines = spread(areas.where("size(ring) >= 3")).selectExpr(
         *kept,
         # Every edge is made to run northward.
-        """zip_with(ring, array_append(slice(ring, 2, size(ring)), ring[0]), (a, b) -> if(a.y <= b.y,
-               struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2),
-               struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))) AS edges""",
+        """zip_with(ring, array_append(slice(ring, 2, size(ring)), ring[0]), (a, b) ->
+               if(a.y <= b.y,
+                  struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2),
+                  struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))) AS edges""",
         "greatest(array_min(ring.x), -180) AS west",
         "least(array_max(ring.x), 180) AS east",
         "greatest(array_min(ring.y), -90) AS south",
@@ -94,8 +95,7 @@ def _cells(areas: DataFrame) -> DataFrame:
         """inline(transform(
                sequence(floor(south / cell_size), floor(north / cell_size)),
                row -> named_struct('cell_y', row, 'edges', filter(edges, e ->
-                   least(e.y1, e.y2) <= (row + 1) * cell_size
-                   AND greatest(e.y1, e.y2) >= row * cell_size))))""",
+                   e.y1 <= (row + 1) * cell_size AND e.y2 >= row * cell_size))))""",
     )
     # ...and that do not lie wholly west of its cell.
     cells = rows.selectExpr(

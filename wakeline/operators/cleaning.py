@@ -75,7 +75,9 @@ def with_digest(
     # A hash passes over nulls, so they are spelled as values that normalised reports never hold.
     texts = [f"coalesce({name}, '')" for name in columns if types[name] == "string"]
     numbers = [f"coalesce({name}, double('NaN'))" for name in columns if types[name] == "double"]
-    others = [f"{name}, {name} IS NULL" for name in columns if types[name] not in ("string", "double")]
+    others = [
+        f"{name}, {name} IS NULL" for name in columns if types[name] not in ("string", "double")
+    ]
     parts = reports.selectExpr(
         "*", f"array({', '.join(texts)}) AS _texts", f"array({', '.join(numbers)}) AS _numbers"
     )

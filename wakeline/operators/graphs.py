@@ -129,7 +129,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    ordered = edges.selectExpr(
+        "least(source, target) AS source", "greatest(source, target) AS target"
+    )
     return ordered.where("source != target").distinct()
 
 

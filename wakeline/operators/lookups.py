@@ -21,7 +21,9 @@ def unseen_names(reports: DataFrame, dimension: str, held: DataFrame) -> DataFra
     the same ids as loading them one by one. The null name is a member like any other.
     """
     held_names = held.selectExpr("name AS held_name")
-    unseen = distinct_names(reports, dimension).join(held_names, F.expr("name <=> held_name"), "anti")
+    unseen = distinct_names(reports, dimension).join(
+        held_names, F.expr("name <=> held_name"), "anti"
+    )
     highest = held.selectExpr("coalesce(max(id), 0)").first()[0]
     return with_rising_ids(unseen, "id", order=["batch_id", "name"], above=highest)
 
@@ -59,6 +61,8 @@ def unseen_countries(sheet: DataFrame, held: DataFrame) -> DataFrame:
 
 def with_flag(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add the ``prefix`` of ``mmsi`` and, if the sheet lists it, ``country_id`` and ``country``."""
-    flags = listed_countries(sheet).selectExpr("string(id) AS prefix", "id AS country_id", "country")
+    flags = listed_countries(sheet).selectExpr(
+        "string(id) AS prefix", "id AS country_id", "country"
+    )
     prefixed = rows.withColumn("prefix", mmsi_prefix("mmsi"))
     return prefixed.join(broadcast_if_small(flags), "prefix", "left")

@@ -55,7 +55,9 @@ def tracks_as_ewkt(points: DataFrame, keys: Sequence[str] = ("mmsi",)) -> DataFr
     )
     lines = texts.groupBy(*keys).agg(
         F.expr("sum(vertices) AS vertices"),
-        F.expr("sort_array(collect_list(if(vertices > 0, struct(block, text), NULL))).text AS texts"),
+        F.expr(
+            "sort_array(collect_list(if(vertices > 0, struct(block, text), NULL))).text AS texts"
+        ),
     )
     joined = lines.selectExpr(*keys, "vertices", "array_join(texts, ',') AS ewkt")
     return joined.withColumn("ewkt", ewkt("ewkt"))

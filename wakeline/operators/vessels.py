@@ -42,11 +42,14 @@ def unseen_vessels(
 
 
 def latest_vessel_attributes(clean: DataFrame) -> DataFrame:
-    """Per ``mmsi``, its first ``batch_id`` and the latest known value of each refreshed attribute."""
+    """Per ``mmsi``, its first ``batch_id`` and its latest known attributes."""
     sizes = [name for name in REFRESHED if name in SIZES]
     values = clean.withColumns({name: known(name) for name in REFRESHED if name not in sizes})
     latest = values.selectExpr("*", "struct(report_time, batch_id, seq) AS heard").groupBy("mmsi")
     return latest.agg(
         *expressions("min(batch_id) AS batch_id"),
-        *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, heard)) AS {name}") for name in REFRESHED),
+        *(
+            F.expr(f"max_by({name}, if({name} IS NULL, NULL, heard)) AS {name}")
+            for name in REFRESHED
+        ),
     ).withColumns({name: truncate_to_int(name) for name in sizes})

@@ -121,7 +121,7 @@ def upsert_vessels(
 
 
 def quarantine_removed(store: Store, reports: DataFrame) -> None:
-    """Enter every raw report that cleaning removes, duplicates too, once in the quarantine table."""
+    """Quarantine, once, every raw report that cleaning removes, duplicates included."""
     with store.transaction() as change:
         held = change.read(tables.QUARANTINE)
         unseen = removed_reports(reports).join(held, ["batch_id", "seq"], "anti")

@@ -53,7 +53,9 @@ def busiest_stations(spark: SparkSession, folder: str) -> DataFrame:
 def category_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The categories in use, and whether the stored lookup tables know them."""
     data = Dataset(spark, folder)
-    return fleet.category_inventory(data.reports(), {name: data.stored(name) for name in DIMENSIONS})
+    return fleet.category_inventory(
+        data.reports(), {name: data.stored(name) for name in DIMENSIONS}
+    )
 
 
 def vessels_by_flag(spark: SparkSession, folder: str) -> DataFrame:

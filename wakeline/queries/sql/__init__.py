@@ -9,16 +9,23 @@ from importlib.resources import files
 
 from wakeline.functions.values import MISSING_TOKENS
 
+# Functions that statements can call, on arguments without brackets or commas.
 _MACROS = {
-    "distance_m": """2 * 6371000 * asin(sqrt(least(1, pow(sin(radians({2} - {0}) / 2), 2)
-        + cos(radians({0})) * cos(radians({2})) * pow(sin(radians({3} - {1}) / 2), 2)))) + 0 * {0}""",
-    "valid_time": r"""CASE WHEN regexp_full_match({0}, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d?:\d\d?')
+    "distance_m": """
+        CASE WHEN {0} IS NOT NULL THEN 2 * 6371000 * asin(sqrt(least(1,
+            pow(sin(radians({2} - {0}) / 2), 2)
+            + cos(radians({0})) * cos(radians({2})) * pow(sin(radians({3} - {1}) / 2), 2)))) END""",
+    "valid_time": r"""
+        CASE WHEN regexp_full_match({0}, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d?:\d\d?')
         AND {0} NOT LIKE '%/0000 %' THEN try_strptime({0}, '%d/%m/%Y %H:%M:%S') END""",
     "whole": "try_cast(trunc({0}) AS INTEGER)",
+    "text_or_null": f"CASE WHEN {{0}} NOT IN {MISSING_TOKENS} THEN {{0}} END",
+    "number_or_null": "CASE WHEN NOT isnan({0}) THEN {0} END",
     "is_known": "{0} NOT IN ('Unknown', 'Undefined')",
-    "ewkt_of": """'SRID=4326;LINESTRINGM' || if(len({0}) = 0, ' EMPTY', '(' || replace(array_to_string(
-        [printf('%.6f %.6f %.0f', p.x, p.y, p.m + 0) FOR p IN {0}], ','), '-0.000000', '0.000000')
-        || ')')""",
+    "ewkt_of": """
+        'SRID=4326;LINESTRINGM' || if(len({0}) = 0, ' EMPTY', '(' || replace(
+            array_to_string([printf('%.6f %.6f %.0f', p.x, p.y, p.m + 0) FOR p IN {0}], ','),
+            '-0.000000', '0.000000') || ')')""",
 }
 
 
@@ -30,13 +37,14 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     """The queries that have a statement."""
     found = (path.name for path in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in found if name.endswith(".sql")} - {"terms"})
+    return sorted(
+        {name.removesuffix(".sql") for name in found if name.endswith(".sql")} - {"terms"}
+    )
 
 
 def with_terms(select: str) -> str:
     """``select`` as a statement that stands alone."""
     text = f"{_read('terms')}\nSELECT * FROM (\n{select}\n)"
-    text = text.replace("missing_tokens()", str(MISSING_TOKENS))
     return re.sub(
         rf"\b({'|'.join(_MACROS)})\(([^()]*)\)",
         lambda call: f"({_MACROS[call[1]].format(*call[2].split(','))})",

@@ -1,10 +1,31 @@
 WITH
 normalised AS (
     SELECT seq, batch_id, mmsi,
-           CASE WHEN COLUMNS('^(report_time|mobile_type|nav_status|imo|call_sign|name|ship_type|cargo_type|position_fixing_device|destination|eta|data_source_type)$') NOT IN missing_tokens()
-                THEN COLUMNS('^(report_time|mobile_type|nav_status|imo|call_sign|name|ship_type|cargo_type|position_fixing_device|destination|eta|data_source_type)$') END,
-           CASE WHEN COLUMNS('^(latitude|longitude|rot|sog|cog|heading|width|length|draught|to_.*)$')::VARCHAR NOT LIKE '%nan'
-                THEN COLUMNS('^(latitude|longitude|rot|sog|cog|heading|width|length|draught|to_.*)$') END
+           text_or_null(report_time) AS report_time,
+           text_or_null(mobile_type) AS mobile_type,
+           number_or_null(latitude) AS latitude,
+           number_or_null(longitude) AS longitude,
+           text_or_null(nav_status) AS nav_status,
+           number_or_null(rot) AS rot,
+           number_or_null(sog) AS sog,
+           number_or_null(cog) AS cog,
+           number_or_null(heading) AS heading,
+           text_or_null(imo) AS imo,
+           text_or_null(call_sign) AS call_sign,
+           text_or_null(name) AS name,
+           text_or_null(ship_type) AS ship_type,
+           text_or_null(cargo_type) AS cargo_type,
+           number_or_null(width) AS width,
+           number_or_null(length) AS length,
+           text_or_null(position_fixing_device) AS position_fixing_device,
+           number_or_null(draught) AS draught,
+           text_or_null(destination) AS destination,
+           text_or_null(eta) AS eta,
+           text_or_null(data_source_type) AS data_source_type,
+           number_or_null(to_bow) AS to_bow,
+           number_or_null(to_stern) AS to_stern,
+           number_or_null(to_port) AS to_port,
+           number_or_null(to_starboard) AS to_starboard
     FROM ais_reports
 ),
 reports AS (
@@ -32,7 +53,7 @@ sent_messages AS (
 messages AS (SELECT DISTINCT * EXCLUDE (seq) FROM sent_messages),
 
 countries AS (
-    SELECT digit AS id, CASE WHEN allocated_to NOT IN missing_tokens() THEN allocated_to END AS country
+    SELECT digit AS id, text_or_null(allocated_to) AS country
     FROM country_codes WHERE digit IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY digit ORDER BY row_no) = 1
 ),

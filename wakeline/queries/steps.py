@@ -102,7 +102,9 @@ def imo_or_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def mmsi_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """The would-be country code in each report's MMSI."""
-    return Dataset(spark, folder).reports().select("seq", values.mmsi_prefix("mmsi").alias("prefix"))
+    return Dataset(spark, folder).reports().select(
+        "seq", values.mmsi_prefix("mmsi").alias("prefix")
+    )
 
 
 def truncate_to_int(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +121,9 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's time in seconds since 1970."""
-    return parse_timestamps(spark, folder).select("seq", times.epoch_seconds("report_time").alias("m"))
+    return parse_timestamps(spark, folder).select(
+        "seq", times.epoch_seconds("report_time").alias("m")
+    )
 
 
 def make_point_m(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +251,9 @@ def concat_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How each batch's piece joins its line: its points, any skipped, and the length after."""
     hours = _extension(spark, folder, _points(spark, folder)).where("batch_id IS NOT NULL")
     return hours.groupBy("mmsi", "batch_id").agg(
-        *expressions("sum(points) AS points", "sum(skipped) AS skipped", "max(vertex_no) AS vertices")
+        *expressions(
+            "sum(points) AS points", "sum(skipped) AS skipped", "max(vertex_no) AS vertices"
+        )
     )
 
 

@@ -59,7 +59,7 @@ class Database:
         if split_by is None or self.connections == 1:
             return whole
         column = f'"{split_by}"'
-        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
+        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
         low, high = spark.read.jdbc(self.url, extremes, properties=options).first()
         if low == high:
             return whole

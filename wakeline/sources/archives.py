@@ -106,5 +106,7 @@ def _verdicts(archives: DataFrame, checked: DataFrame) -> DataFrame:
         F.expr("count(row_no) AS records"),
     )
     named = worst.withColumn("verdict", F.expr(f"element_at({verdicts}, int(worst))"))
-    judged = named.selectExpr("archive_id", "verdict", "if(verdict = 'ok', records, NULL) AS records")
+    judged = named.selectExpr(
+        "archive_id", "verdict", "if(verdict = 'ok', records, NULL) AS records"
+    )
     return archives.drop("content").join(judged, "archive_id")

@@ -29,7 +29,9 @@ def read_csv_files(spark: SparkSession, path: str, quarantine: str | None = None
         )
     )
     splits = broadcast_if_small(materialize(with_layout(_describe_splits(lines))))
-    numbered = lines.join(splits, _SPLIT).selectExpr("path", "id + shift AS line_no", "layout", "record")
+    numbered = lines.join(splits, _SPLIT).selectExpr(
+        "path", "id + shift AS line_no", "layout", "record"
+    )
     rows = parse_records(numbered.where("line_no > 1 AND record != ''")).selectExpr(
         "path", "line_no", "problem", *FIELD_NAMES, "nvl2(problem, record, NULL) AS line"
     )

@@ -76,7 +76,7 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _unzip_file(file: BinaryIO) -> Iterator[dict]:
-    """The blocks of one archive. Storage errors are not faults: they fail the task, to be retried."""
+    """The blocks of one archive. A storage error is no fault: it fails the task, for a retry."""
     try:
         with zipfile.ZipFile(file) as archive:
             members = archive.infolist()

@@ -34,8 +34,11 @@ _STATION_QUARTER = Table(
     "without_position bigint",
     dated_by="quarter",
 )
-_WINDOWS_OF_QUARTER = """
-    explode(sequence(quarter - INTERVAL 45 MINUTES, quarter, INTERVAL 15 MINUTES)) AS window_start"""
+_QUARTER = "INTERVAL 15 MINUTES"
+_WINDOWS_OF_QUARTER = (
+    f"explode(sequence(quarter - 3 * {_QUARTER}, quarter, {_QUARTER})) AS window_start"
+)
+_OUTER_QUARTERS = f"explode(array(window_start, window_start + 3 * {_QUARTER})) AS quarter"
 
 
 def write_unique_messages(
@@ -44,7 +47,9 @@ def write_unique_messages(
     """Append each message to ``UNIQUE_MESSAGE`` once, however much later it is sent again."""
 
     def write(change: Transaction, messages: DataFrame, scratch: Scratch) -> None:
-        first = messages.groupBy(*MESSAGE_FIELDS).agg(F.expr("min(struct(batch_id, seq)).seq AS seq"))
+        first = messages.groupBy(*MESSAGE_FIELDS).agg(
+            F.expr("min(struct(batch_id, seq)).seq AS seq")
+        )
         append_unseen(change, UNIQUE_MESSAGE, scratch.materialize(first), MESSAGE_FIELDS)
 
     messages = messages_of(valid_reports(reports), *ARRIVAL)
@@ -59,15 +64,17 @@ def monitor_traffic(store: Store, reports: DataFrame, every: str | None = None)
     """
 
     def recount(change: Transaction, rows: DataFrame, scratch: Scratch) -> None:
-        tallies = rows.groupBy(F.window("time", "15 minutes").start.alias("quarter"), "mobile_type", "mmsi")
+        tallies = rows.groupBy(
+            F.window("time", "15 minutes").start.alias("quarter"), "mobile_type", "mmsi"
+        )
         added = change.append(
             _STATION_QUARTER,
-            tallies.agg(*expressions("count(*) AS reports", "count_if(unplaced) AS without_position")),
+            tallies.agg(
+                *expressions("count(*) AS reports", "count_if(unplaced) AS without_position")
+            ),
         )
         touched = added.select("quarter").distinct().selectExpr(_WINDOWS_OF_QUARTER)
-        days = _STATION_QUARTER.days_of(
-            touched.selectExpr("explode(array(window_start, window_start + INTERVAL 45 MINUTES)) AS quarter")
-        )
+        days = _STATION_QUARTER.days_of(touched.selectExpr(_OUTER_QUARTERS))
         windows = (
             change.read(_STATION_QUARTER, days)
             .selectExpr("*", _WINDOWS_OF_QUARTER)
@@ -81,7 +88,9 @@ def monitor_traffic(store: Store, reports: DataFrame, every: str | None = None)
                 )
             )
         )
-        upsert(change, TRAFFIC_WINDOW, scratch.materialize(windows), ["window_start", "mobile_type"])
+        upsert(
+            change, TRAFFIC_WINDOW, scratch.materialize(windows), ["window_start", "mobile_type"]
+        )
 
     timed = normalize_nulls(reports).select(
         evaluated_once(parse_time("report_time")).alias("time"),

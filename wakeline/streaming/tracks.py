@@ -90,7 +90,7 @@ def track_totals(store: Store) -> DataFrame:
 def keep_tracking_sessions(
     store: Store, reports: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``TRACKING_SESSION`` the stretches in which a vessel was heard without long silence."""
+    """Keep in ``TRACKING_SESSION`` each stretch of tracking without a long silence."""
 
     def regroup(change: Transaction, rows: DataFrame, scratch: Scratch) -> None:
         heard = scratch.materialize(rows.distinct())
@@ -101,14 +101,18 @@ def keep_tracking_sessions(
             return
         days = {day for day in change.days(TRACKING_SESSION) if day >= first_day}
         held = change.read(TRACKING_SESSION, days).withColumn("is_new", F.lit(False))
-        new = runs(added, ["mmsi"], reach=UNBROKEN).select("mmsi", *time_span(), "rows", F.lit(True))
+        new = runs(added, ["mmsi"], reach=UNBROKEN).select(
+            "mmsi", *time_span(), "rows", F.lit(True)
+        )
         parts = scratch.materialize(_touching_new_parts(held.union(new)))
         sessions = parts.groupBy("mmsi", "session").agg(
             *expressions(
                 "min(start_time) AS start_time", "max(end_time) AS end_time", "sum(fixes) AS fixes"
             )
         )
-        upsert(change, TRACKING_SESSION, sessions, ["mmsi", "start_time"], parts.where("NOT is_new"))
+        upsert(
+            change, TRACKING_SESSION, sessions, ["mmsi", "start_time"], parts.where("NOT is_new")
+        )
 
     seconds = _dated_positions(reports).select(*_TRACKED_SECOND.columns)
     return follow(seconds, store, TRACKING_SESSION.name, regroup, every)
@@ -120,7 +124,9 @@ def _dated_positions(reports: DataFrame) -> DataFrame:
 
 def _measure_days(fixes: DataFrame) -> DataFrame:
     in_order = over(_VESSEL_DAY, ["m"])
-    legs = with_leg(fixes.selectExpr("*", *(f"lag({c}) {in_order} AS previous_{c}" for c in POSITION)))
+    legs = with_leg(
+        fixes.selectExpr("*", *(f"lag({c}) {in_order} AS previous_{c}" for c in POSITION))
+    )
     return legs.groupBy(*_VESSEL_DAY).agg(
         *expressions("count(*) AS vertices", "coalesce(sum(leg_m), 0) AS length_m"),
         *(F.expr(f"min_by({name}, m) AS start_{name}") for name in POSITION),
@@ -136,7 +142,9 @@ def _touching_new_parts(parts: DataFrame) -> DataFrame:
     by_start = ["mmsi"], ["start_time"]
     earlier = over(*by_start, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     return (
-        parts.selectExpr("*", f"if(start_time - {_SILENCE} <= max(end_time) {earlier}, 0, 1) AS opens")
+        parts.selectExpr(
+            "*", f"if(start_time - {_SILENCE} <= max(end_time) {earlier}, 0, 1) AS opens"
+        )
         .selectExpr("*", f"sum(opens) {over(*by_start)} AS session")
         .selectExpr("*", "max(is_new) OVER (PARTITION BY mmsi, session) AS changes")
         .where("changes")

@@ -86,7 +86,9 @@ def raise_area_alerts(
     """Keep in ``AREA_ALERT`` each day on which a vessel reported from a watched area."""
     alerts = (
         watched.locate(positioned_reports(reports))
-        .groupBy(*expressions("mmsi", "area_id", "area_name"), to_date(DAY_OF_FIX).alias("report_day"))
+        .groupBy(
+            *expressions("mmsi", "area_id", "area_name"), to_date(DAY_OF_FIX).alias("report_day")
+        )
         .agg(
             to_time("min(m)").alias("first_time"),
             to_time("max(m)").alias("last_time"),
