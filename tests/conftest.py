@@ -24,9 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # Tiny inputs repay neither large memory pages nor the optimising compiler.
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         # No result may depend on the zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "Europe/Copenhagen",
         # Small batches cut through the groups that tasks must put together again.

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import HEADERS, MIDNIGHT, feed, report, rows_of, zipped
+from tests.building import HEADERS, MIDNIGHT, country_sheet, feed, report, rows_of, zipped
 from tests.comparing import assert_same_rows
-from wakeline.analytics.stored import store_integrity
+from wakeline.analytics.movement import vessel_voyages
+from wakeline.analytics.stored import store_integrity, stored_fixes
 from wakeline.cli import main
 from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.fixes import fixes_of
 from wakeline.operators.trajectories import assemble_lines
 from wakeline.plans import ingest, loading, summaries
 from wakeline.queries.common import working_store
@@ -233,3 +235,12 @@ def test_archives_committed_one_by_one(store, sheet, landing):
     ingest.ingest_archives(store, str(landing), sheet, batches_per_commit=1)
     assert store.snapshot().version == 2
     assert_holds_both_deliveries(store)
+
+
+def test_analyses_give_the_same_from_a_store_as_from_the_feed(spark, store):
+    reports = feed(spark, (report(1, 600 * i, 55 + i / 100, sog=i % 5 // 3 * 9) for i in range(20)))
+    ingest.ingest_reports(store, reports, country_sheet(spark))
+    fixes = stored_fixes({table.name: store.read(table) for table in tables.CORE_TABLES})
+    expected = vessel_voyages(fixes_of(reports)).collect()
+    assert len(expected) == 3
+    assert_same_rows(vessel_voyages(fixes).collect(), expected)

@@ -78,10 +78,7 @@ def mooring_zones(fixes: DataFrame, cells_per_degree: int = 200, min_vessels: in
             "count(*) AS zone_cells",
         )
     )
-    fleets = visitors.join(cells.select("node", "zone"), "node").groupBy("zone")
-    return (
-        cells.join(
-            zones.join(fleets.agg(F.expr("count(DISTINCT mmsi) AS zone_vessels")), "zone"), "zone"
-        )
-        .select(*CELL, "vessels", "zone_x", "zone_y", "zone_cells", "zone_vessels")
-    )
+    in_zones = visitors.join(cells.select("node", "zone"), "node")
+    fleets = in_zones.groupBy("zone").agg(F.expr("count(DISTINCT mmsi) AS zone_vessels"))
+    described = cells.join(materialize(zones.join(fleets, "zone")), "zone")
+    return described.select(*CELL, "vessels", "zone_x", "zone_y", "zone_cells", "zone_vessels")

@@ -46,14 +46,13 @@ def close_encounters(fixes: DataFrame, metres: float = 300.0, seconds: int = 30)
         ends = (f"floor(({axis} {sign} {reach}D) / {side}D)" for sign in "-+")
         earlier = earlier.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS box_{axis}")
 
+    # Of two fixes in the same second, that of the lower MMSI counts as the earlier.
+    in_time = f"other_m - m BETWEEN if(mmsi < other_mmsi, 0, 1) AND {seconds}"
+    apart = distance_m("latitude", "longitude", "other_latitude", "other_longitude")
     contacts = (
         earlier.join(later, ["slot", *(f"box_{axis}" for axis in _AXES)])
-        .where(
-            f"other_m - m BETWEEN if(mmsi < other_mmsi, 0, 1) AND {seconds} AND mmsi != other_mmsi"
-        )
-        .withColumn(
-            "apart", distance_m("latitude", "longitude", "other_latitude", "other_longitude")
-        )
+        .where(f"mmsi != other_mmsi AND {in_time}")
+        .withColumn("apart", apart)
         .where(f"apart <= {metres}D")
     )
     return contacts.groupBy(

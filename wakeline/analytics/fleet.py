@@ -85,9 +85,9 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     shared = claims.groupBy("kind", "identifier").agg(
         *expressions("min(mmsi) AS target", "max(mmsi) AS highest")
     )
-    links = claims.join(shared.where("target < highest"), ["kind", "identifier"])
+    links = claims.join(materialize(shared.where("target < highest")), ["kind", "identifier"])
     components = connected_components(links.selectExpr("mmsi AS source", "target"))
-    groups = components.join(components.groupBy("component").count(), "component")
+    groups = components.join(materialize(components.groupBy("component").count()), "component")
     vessels = claimed.select("mmsi").distinct().join(groups, F.expr("mmsi = node"), "left")
     return vessels.selectExpr(
         "mmsi", "coalesce(component, mmsi) AS group_id", "coalesce(count, 1) AS group_size"

@@ -22,6 +22,19 @@ MIN_STOP_SECONDS = 900
 
 _IS_STOP = f"still AND end_m - start_m >= {MIN_STOP_SECONDS}"
 
+# What a spell adds to voyages. A stop ends one with its first fix and starts the next with its
+# last; any other spell belongs wholly to the voyage after the latest stop.
+_VOYAGE_PARTS = """
+    if(is_stop,
+       array(struct(stops - 1 AS voyage_no, NULL AS departure, start_m AS arrival, 1 AS fixes,
+                    first_fix.leg_m AS length_m, first_fix.leg_seconds AS longest,
+                    first_fix.declared AS declared),
+             struct(stops AS voyage_no, end_m AS departure, NULL AS arrival, 1 AS fixes,
+                    0 AS length_m, 0 AS longest,
+                    if(last_declared.m = end_m, last_declared, NULL) AS declared)),
+       array(struct(stops AS voyage_no, NULL AS departure, NULL AS arrival, rows AS fixes,
+                    length_m, longest, last_declared AS declared)))"""
+
 
 def time_span() -> list[Column]:
     """``start_time`` and ``end_time`` for the ``start_m`` and ``end_m`` of a run."""
@@ -72,7 +85,8 @@ def position_jumps(fixes: DataFrame) -> DataFrame:
     legs = with_leg(with_adjacent_fixes(fixes.select("mmsi", *POSITION), POSITION, POSITION))
     onward_m = distance_m("latitude", "longitude", "next_latitude", "next_longitude")
     jumps = {
-        "jump_in": is_jump("leg_m", "leg_seconds"), "jump_out": is_jump(onward_m, "next_m - m")
+        "jump_in": is_jump("leg_m", "leg_seconds"),
+        "jump_out": is_jump(onward_m, "next_m - m"),
     }
     stations = (
         legs.withColumns(jumps)
@@ -124,19 +138,7 @@ def voyages(fixes: DataFrame) -> DataFrame:
     counted = with_running_total(
         spells, "stops", ["mmsi"], ["start_m"], f"floor(start_m / {DAY})", "int(is_stop)"
     )
-
-    def part(*values: str) -> str:
-        names = ("voyage_no", "departure", "arrival", "fixes", "length_m", "longest", "declared")
-        return "struct(" + ", ".join(f"{v} AS {name}" for v, name in zip(values, names)) + ")"
-
-    first_leg = ("first_fix.leg_m", "first_fix.leg_seconds", "first_fix.declared")
-    on_leaving = "if(last_declared.m = end_m, last_declared, NULL)"
-    arrival = part("stops - 1", "NULL", "start_m", "1", *first_leg)
-    departure = part("stops", "end_m", "NULL", "1", "0", "0", on_leaving)
-    under_way = part("stops", "NULL", "NULL", "rows", "length_m", "longest", "last_declared")
-    parts = counted.selectExpr(
-        "mmsi", f"inline(if(is_stop, array({arrival}, {departure}), array({under_way})))"
-    )
+    parts = counted.selectExpr("mmsi", f"inline({_VOYAGE_PARTS})")
     summed = parts.groupBy("mmsi", "voyage_no").agg(
         *expressions(
             "max(departure) AS start_m",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.functions.geodesy import is_jump
-from wakeline.functions.times import epoch_seconds, parse_time
+from wakeline.functions.times import epoch_seconds
 from wakeline.operators.areas import AreaIndex
 from wakeline.operators.fixes import POSITION, with_adjacent_fixes, with_leg
 from wakeline.operators.graphs import page_rank, shortest_paths
@@ -32,9 +32,8 @@ def passages(fixes: DataFrame, areas: DataFrame, carried: Sequence[str] = ()) ->
         .agg(*expressions("min(area_id) AS port", *(f"first({name}) AS {name}" for name in kept)))
     )
     moves = with_adjacent_fixes(calls, previous=[*POSITION, "port", *carried])
-    believable = with_leg(moves.where("port != previous_port")).where(
-        ~is_jump("leg_m", "leg_seconds")
-    )
+    legs = with_leg(moves.where("port != previous_port"))
+    believable = legs.where(~is_jump("leg_m", "leg_seconds"))
     return materialize(
         believable.selectExpr(
             *("mmsi", "previous_port AS from_port", "port AS to_port"),
@@ -58,16 +57,15 @@ def eta_accuracy(fixes: DataFrame, areas: DataFrame, on_time_seconds: int = 1_80
     """Per port, how actual arrivals compare with the time declared just before arriving."""
     declaring = with_adjacent_fixes(fixes.select("mmsi", *POSITION, "eta"), previous=["eta"])
     sailed = passages(declaring.withColumnRenamed("previous_eta", "declared"), areas, ["declared"])
-    error = F.expr("arrival_m") - epoch_seconds(parse_time("declared"))
+    error = F.expr("arrival_m") - epoch_seconds("declared")
     errors = sailed.select(F.expr("to_port AS port_id"), error.alias("error")).dropna()
     counts = errors.groupBy("port_id").agg(
         *expressions(
             "count(*) AS arrivals", f"count_if(abs(error) <= {on_time_seconds}) AS on_time"
         )
     )
-    return counts.join(
-        lower_median(errors, ["port_id"], "error", "median_error_seconds"), "port_id"
-    )
+    medians = lower_median(errors, ["port_id"], "error", "median_error_seconds")
+    return counts.join(medians, "port_id")
 
 
 def port_importance(fixes: DataFrame, areas: DataFrame) -> DataFrame:

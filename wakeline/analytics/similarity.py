@@ -74,9 +74,8 @@ def _with_similarity(pairs: DataFrame, visited: DataFrame) -> DataFrame:
     tiles = visited.groupBy(
         *expressions("mmsi", "shiftright(cell_x, 3) AS tile_x", "shiftright(cell_y, 3) AS tile_y")
     ).agg(F.expr("bit_or(shiftleft(1L, (cell_x & 7) * 8 + (cell_y & 7))) AS mask"))
-    distinct = pairs.selectExpr(
-        "a.mmsi AS a", "b.mmsi AS b", "a.cells + b.cells AS cells"
-    ).distinct()
+    sized = pairs.selectExpr("a.mmsi AS a", "b.mmsi AS b", "a.cells + b.cells AS cells")
+    distinct = sized.distinct()
     overlaps = distinct.join(tiles.toDF("a", *_TILE, "mask_a"), "a").join(
         tiles.toDF("b", *_TILE, "mask_b"), ["b", *_TILE]
     )

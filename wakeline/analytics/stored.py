@@ -10,6 +10,7 @@ from wakeline.functions import expressions
 from wakeline.functions.geodesy import interpolate
 from wakeline.functions.times import epoch_seconds
 from wakeline.functions.values import usable_sog
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import DAY_OF_FIX, MAX_SILENCE, with_margin
 from wakeline.operators.lookups import with_country_name, with_dimension_name
 from wakeline.operators.sequences import over
@@ -78,9 +79,7 @@ def locate_messages(messages: DataFrame, vertices: DataFrame) -> DataFrame:
         .withColumn("m", epoch_seconds("report_time"))
         .selectExpr("*", f"{DAY_OF_FIX} AS day")
     )
-    points = sound_vertices(vertices.where(f"abs(m) < {_END_OF_TIME}")).selectExpr(
-        "mmsi", "bigint(m) AS m", "struct(x, y, m) AS vertex"
-    )
+    points = _timed_vertices(vertices).selectExpr("mmsi", "m", "struct(x, y, m) AS vertex")
     padded = with_margin(points, MAX_SILENCE, MAX_SILENCE)
     along = over(["mmsi", "day"], ["m", "messages NULLS FIRST"])
     framed = moments.unionByName(padded, allowMissingColumns=True).selectExpr(
@@ -106,6 +105,28 @@ def locate_messages(messages: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+def stored_fixes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Fixes from a store, so that the movement analyses also run once the raw feed is gone.
+
+    Each sound vertex takes the voyage fields of a message of the same second, and the name and
+    ship type in the registry. Its place in the line stands in for its place in the feed.
+    """
+    voyage = ("sog", "cog", "nav_status_id", "destination", "eta")
+    said = (
+        tables["ais_message"]
+        .groupBy(F.expr("vessel_mmsi AS mmsi"), epoch_seconds("report_time").alias("m"))
+        .agg(F.max(F.struct(*voyage)).alias("said"))
+    )
+    points = _timed_vertices(tables["vessel_trajectory"]).join(said, ["mmsi", "m"], "left")
+    registry = with_dimension_name(tables["vessel"], "ship_type", tables["ship_type"])
+    registry = broadcast_if_small(registry.select("mmsi", "name", "ship_type"))
+    described = points.select("*", "said.*").join(registry, "mmsi", "left")
+    return with_dimension_name(described, "nav_status", tables["nav_status"]).selectExpr(
+        *("vertex_no AS seq", "0L AS batch_id", "mmsi", "m", "y AS latitude", "x AS longitude"),
+        *("sog", "cog", "nav_status", "destination", "eta", "name", "ship_type"),
+    )
+
+
 def traffic_rollup(
     messages: DataFrame, vessels: DataFrame, mid: DataFrame, ship_types: DataFrame
 ) -> DataFrame:
@@ -133,3 +154,9 @@ def traffic_rollup(
         )
     )
     return totals.select("detail_level", *levels, "messages", "vessels", "mean_sog")
+
+
+def _timed_vertices(vertices: DataFrame) -> DataFrame:
+    """The sound vertices, with ``m`` as whole seconds."""
+    on_the_calendar = vertices.where(f"abs(m) < {_END_OF_TIME}")
+    return sound_vertices(on_the_calendar.withColumn("m", F.expr("bigint(m)")))

@@ -43,7 +43,7 @@ def detect_fishing(fixes: DataFrame) -> DataFrame:
         scored = rows.withColumn("fishing_score", F.lit(0.0))
     else:
         labelled = training.selectExpr("*", "double(declared_fishing) AS label")
-        model = fit_forest(labelled, "seq", classes=2, trees=8, depth=6)
+        model = fit_forest(labelled, ["seq", "mmsi"], classes=2, trees=8, depth=6)
         scored = model.transform(rows).withColumn(
             "fishing_score", vector_to_array(F.col("probability"))[1]
         )

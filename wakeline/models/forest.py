@@ -1,5 +1,7 @@
 """Random forests whose fit depends only on the training rows."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 
@@ -8,14 +10,14 @@ from wakeline.operators.distribution import spread
 
 
 def fit_forest(
-    training: DataFrame, key: str, classes: int, trees: int, depth: int
+    training: DataFrame, key: Sequence[str], classes: int, trees: int, depth: int
 ) -> RandomForestClassificationModel:
     """Fit ``label`` on ``features``.
 
     Rows are bootstrapped by their place in a partition, so they are first laid out by their
     unique ``key``. That makes a rerun, or a retried task, draw the same rows.
     """
-    laid_out = spread(training.select(key, "label", "features"), key).sortWithinPartitions(key)
+    laid_out = spread(training.select(*key, "label", "features"), *key).sortWithinPartitions(*key)
     labelled = laid_out.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED

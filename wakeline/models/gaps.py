@@ -104,9 +104,8 @@ def _cell(prefix: str) -> str:
 def _with_map(gaps: DataFrame) -> DataFrame:
     extent = "greatest(abs(longitude - previous_longitude), abs(latitude - previous_latitude))"
     finest = " ".join(f"WHEN {extent} <= {size * _MARGIN} THEN {size}D" for size in _CELL_SIZES)
-    return gaps.selectExpr(
-        "*", f"CASE {finest} ELSE {_CELL_SIZES[-1]}D END AS cell_size"
-    ).selectExpr(
+    sized = gaps.selectExpr("*", f"CASE {finest} ELSE {_CELL_SIZES[-1]}D END AS cell_size")
+    return sized.selectExpr(
         "*",
         f"floor((longitude + previous_longitude) / 2 / cell_size / {_TILE}) AS tile_x",
         f"floor((latitude + previous_latitude) / 2 / cell_size / {_TILE}) AS tile_y",

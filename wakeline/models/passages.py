@@ -10,7 +10,7 @@ from wakeline.functions.values import is_under_way, known
 from wakeline.models import HELD_OUT
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import ALONG_DAY, POSITION, with_margin
-from wakeline.operators.sequences import over
+from wakeline.operators.sequences import lower_median, over
 from wakeline.storage.workspace import materialize
 
 # What is known at departure, from the most telling clue to the least, with the weight of each.
@@ -26,7 +26,10 @@ _NO_CLUE = list(_CLUES).index("''")
 # How long a destination or a speed is remembered when later fixes lack one.
 _MEMORY_SECONDS = 2 * HOUR
 
-# The speed that is assumed when nothing has been learned.
+_ROUTE_NAME = "concat(from_port, '>', to_port)"
+_MIN_EXAMPLES = 3
+
+# The speed that is assumed for a vessel that has not reported one.
 _DEFAULT_KNOTS = 10.0
 
 
@@ -85,14 +88,20 @@ def predict_passage_time(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     speed = F.expr(f"coalesce(previous_knots, {_DEFAULT_KNOTS}D) * {KNOT_M_PER_S}D")
     estimated = sailed.withColumn("estimate", metres / speed)
 
-    training = estimated.where("NOT held_out")
-    ratio = F.expr("percentile_approx(seconds / estimate, 0.5) AS ratio")
-    overall = training.agg(ratio).first()[0] or 1.0
-    per_route = training.groupBy(*ROUTE).agg(ratio, F.expr("count(*) AS examples"))
-    per_route = broadcast_if_small(materialize(per_route.where("examples >= 3")))
-    predicted = estimated.join(per_route, ROUTE, "left").selectExpr(
+    # Every passage teaches its own route and the one that stands for all routes.
+    ratios = estimated.where("NOT held_out").selectExpr(
+        f"explode(array({_ROUTE_NAME}, '')) AS route", "ceil(1000 * seconds / estimate) AS permille"
+    )
+    ratios = materialize(ratios)
+    often_sailed = ratios.groupBy("route").count().where(f"count >= {_MIN_EXAMPLES}")
+    medians = lower_median(ratios, ["route"], "permille", "permille")
+    medians = materialize(medians.join(often_sailed, "route", "semi"))
+    overall = medians.where("route = ''").first()
+    routed = estimated.selectExpr("*", f"{_ROUTE_NAME} AS route")
+    predicted = routed.join(broadcast_if_small(medians), "route", "left").selectExpr(
         *("mmsi", "departure_m", "to_port", "seconds AS actual_seconds", "held_out"),
-        f"estimate * coalesce(ratio, {overall}D) AS predicted_seconds",
+        f"estimate * coalesce(permille, {overall.permille if overall else 1000}) / 1000"
+        " AS predicted_seconds",
     )
     return _with_departure_time(predicted)
 

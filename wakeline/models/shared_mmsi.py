@@ -88,9 +88,10 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
         )
     )
     in_order = tracklets.repartition("mmsi").sortWithinPartitions("mmsi", "first")
-    boats = in_order.mapInPandas(_string_tracklets, "tracklet bigint, boat_no bigint")
+    boats = in_order.mapInPandas(_string_tracklets, "mmsi bigint, tracklet bigint, boat_no bigint")
 
-    shared = strung.join(boats, "tracklet").selectExpr(*fix, "true AS is_shared", "boat_no")
+    numbered = strung.join(boats, ["mmsi", "tracklet"])
+    shared = numbered.selectExpr(*fix, "true AS is_shared", "boat_no")
     others = states.join(shared_days, ["mmsi", "day"], "anti").selectExpr(*fix, "false", "1L")
     return shared.union(others).withColumn("m", to_time("m")).withColumnRenamed("m", "report_time")
 
@@ -176,4 +177,4 @@ def _string_tracklets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 vessel, tracks = piece.mmsi, _Tracks(by_name=True)
             ends = (_State(*end.tolist(), piece.identity) for end in (piece.first, piece.last))
             numbers.append(tracks.extend(*ends))
-        yield batch[["tracklet"]].assign(boat_no=numbers)
+        yield batch[["mmsi", "tracklet"]].assign(boat_no=numbers)

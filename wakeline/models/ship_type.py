@@ -55,7 +55,8 @@ def classify_ship_type(fixes: DataFrame) -> DataFrame:
     else:
         label = F.array_position(F.lit(types), F.col("declared_type")) - 1.0
         labelled = training.withColumn("label", label).where("label >= 0")
-        predicted = fit_forest(labelled, "mmsi", len(types), trees=40, depth=8).transform(vessels)
+        model = fit_forest(labelled, ["mmsi"], len(types), trees=40, depth=8)
+        predicted = model.transform(vessels)
     name = F.get(F.lit(types).cast("array<string>"), F.expr("int(prediction)"))
     return predicted.select(
         *expressions("mmsi", "declared_type", "held_out"), name.alias("predicted_type")

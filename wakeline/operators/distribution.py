@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from wakeline.storage.workspace import is_local
+
 BROADCAST_SETTING = "spark.wakeline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
@@ -32,8 +34,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but costly, which Spark would otherwise pack into few tasks."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may still be growing.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable) -> list:

@@ -28,12 +28,16 @@ ALONG_DAY = over(["mmsi", "day"], ["m"])
 
 
 def positioned_reports(reports: DataFrame) -> DataFrame:
-    """The raw reports with an MMSI, a valid time and a position on the globe, normalised."""
+    """The raw reports with an MMSI, a valid time and a position on the globe.
+
+    They are normalised, with ``m`` in place of ``report_time`` and an invalid ``eta`` as null.
+    """
     placed = reports.where(
         "mmsi IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
     )
     timed = placed.withColumn("m", evaluated_once(epoch_seconds(parse_time("report_time"))))
-    return normalize_nulls(timed.where("m IS NOT NULL").drop("report_time"))
+    normalised = normalize_nulls(timed.where("m IS NOT NULL").drop("report_time"))
+    return normalised.withColumn("eta", parse_time("eta"))
 
 
 def first_per_second(positioned: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
     if not merges:
         return materialize(labels)
-    lowest = labels.groupBy("component").agg(F.expr("min(node) AS lowest"))
+    lowest = materialize(labels.groupBy("component").agg(F.expr("min(node) AS lowest")))
     return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
 
 

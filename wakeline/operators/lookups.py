@@ -20,10 +20,8 @@ def unseen_names(reports: DataFrame, dimension: str, held: DataFrame) -> DataFra
     Ids rise by batch and then by name, above every held id, so a load of several batches gives
     the same ids as loading them one by one. The null name is a member like any other.
     """
-    held_names = held.selectExpr("name AS held_name")
-    unseen = distinct_names(reports, dimension).join(
-        held_names, F.expr("name <=> held_name"), "anti"
-    )
+    names, held_names = distinct_names(reports, dimension), held.selectExpr("name AS held_name")
+    unseen = names.join(held_names, F.expr("name <=> held_name"), "anti")
     highest = held.selectExpr("coalesce(max(id), 0)").first()[0]
     return with_rising_ids(unseen, "id", order=["batch_id", "name"], above=highest)
 

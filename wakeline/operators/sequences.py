@@ -104,41 +104,35 @@ def runs(
         "rows": ("sum", "1"),
         **(totals or {}),
     }
-
-    def numbered(parts: DataFrame, lane: str, order: list[str], end: str, *more: str) -> DataFrame:
-        window = over([*keys, lane], order)
-        goes_on = [f"lag({end}) {window} >= _reach"]
-        goes_on += [f"lag({label}) {window} <=> {label}" for label in labels]
-        goes_on += [condition.format(window=window) for condition in more]
-        marked = parts.selectExpr(
-            "*",
-            f"if({' AND '.join(goes_on)}, 0, 1) AS _opens",
-            f"lag(false, 1, true) {window} OR lead(false, 1, true) {window} AS _rim",
-        )
-        so_far = over([*keys, lane], order, "ROWS UNBOUNDED PRECEDING")
-        return marked.selectExpr("*", f"sum(_opens) {so_far} AS _run")
+    same_labels = [f"_before.{label} <=> {label}" for label in labels]
 
     blocked = rows.selectExpr(
         "*", f"floor(m / {block_seconds}) AS _block", f"{reach or -(2**62)} AS _reach"
     )
-    pieces = (
-        numbered(blocked, "_block", ["m", *ties], "m")
-        .groupBy(*keys, "_block", F.expr("_run AS run_no"), *labels)
-        .agg(
-            # Pieces at the rim of a block share a lane, in which they can join up.
-            *expressions("if(max(_rim), NULL, _block) AS _lane", "min(_reach) AS _reach"),
-            *(F.expr(f"{fold}({value}) AS {name}") for name, (fold, value) in totals.items()),
-        )
+    inside = _with_run_number(
+        blocked,
+        partition=[*keys, "_block"],
+        order=["m", *ties],
+        compared=["m", *labels],
+        goes_on=["_before.m >= _reach", *same_labels],
+    )
+    # Only the pieces at the rim of a block can join up. They share a lane; the others stay apart.
+    pieces = inside.groupBy(*keys, "_block", F.expr("_run AS run_no"), *labels).agg(
+        *expressions("if(max(_rim), NULL, _block) AS _lane", "min(_reach) AS _reach"),
+        *(F.expr(f"{fold}({value}) AS {name}") for name, (fold, value) in totals.items()),
+    )
+    across = _with_run_number(
+        pieces,
+        partition=[*keys, "_lane"],
+        order=["_block", "run_no"],
+        compared=["_block", "end_m", *labels],
+        goes_on=["_before._block < _block", "_before.end_m >= _reach", *same_labels],
     )
-    return (
-        numbered(pieces, "_lane", ["_block", "run_no"], "end_m", "lag(_block) {window} < _block")
-        .groupBy(*keys, "_lane", "_run", *labels)
-        .agg(
-            F.expr("min_by(run_no, _block) AS run_no"),
-            *(F.expr(f"{fold}({name}) AS {name}") for name, (fold, _) in totals.items()),
-        )
-        .drop("_lane", "_run")
+    whole = across.groupBy(*keys, "_lane", "_run", *labels).agg(
+        F.expr("min_by(run_no, _block) AS run_no"),
+        *(F.expr(f"{fold}({name}) AS {name}") for name, (fold, _) in totals.items()),
     )
+    return whole.drop("_lane", "_run")
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -150,3 +144,24 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         "2 * (_rank - _count) < _size AND _size <= 2 * _rank"
     )
     return middle.selectExpr(*keys, f"{value} AS {name}")
+
+
+def _with_run_number(
+    rows: DataFrame, partition: list[str], order: list[str], compared: list[str], goes_on: list[str]
+) -> DataFrame:
+    """Add ``_run``, which rises at each row that fails ``goes_on``, and ``_rim`` at both ends.
+
+    The conditions see the ``compared`` columns of the row before as the struct ``_before``.
+    """
+    window = over(partition, order)
+    paired = rows.selectExpr(
+        "*",
+        f"lag(struct({', '.join(compared)})) {window} AS _before",
+        f"lead(false, 1, true) {window} AS _last",
+    )
+    so_far = over(partition, order, "ROWS UNBOUNDED PRECEDING")
+    return paired.selectExpr(
+        *rows.columns,
+        "_before IS NULL OR _last AS _rim",
+        f"sum(if({' AND '.join(goes_on)}, 0, 1)) {so_far} AS _run",
+    )

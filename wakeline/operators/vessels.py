@@ -45,11 +45,27 @@ def latest_vessel_attributes(clean: DataFrame) -> DataFrame:
     """Per ``mmsi``, its first ``batch_id`` and its latest known attributes."""
     sizes = [name for name in REFRESHED if name in SIZES]
     values = clean.withColumns({name: known(name) for name in REFRESHED if name not in sizes})
-    latest = values.selectExpr("*", "struct(report_time, batch_id, seq) AS heard").groupBy("mmsi")
-    return latest.agg(
-        *expressions("min(batch_id) AS batch_id"),
-        *(
-            F.expr(f"max_by({name}, if({name} IS NULL, NULL, heard)) AS {name}")
-            for name in REFRESHED
-        ),
-    ).withColumns({name: truncate_to_int(name) for name in sizes})
+    timed = values.selectExpr("*", "struct(report_time, batch_id, seq) AS heard")
+    latest = (f"max_by({name}, nvl2({name}, heard, NULL)) AS {name}" for name in REFRESHED)
+    chosen = timed.groupBy("mmsi").agg(*expressions("min(batch_id) AS batch_id", *latest))
+    return chosen.withColumns({name: truncate_to_int(name) for name in sizes})
+
+
+def refreshed_vessels(held: DataFrame, latest: DataFrame) -> DataFrame:
+    """Registry rows, with ``ship_type`` by name, overwritten by the non-null ``latest`` values.
+
+    Other columns of ``latest`` apply only to new vessels. Adds the ``outcome`` (inserted, updated
+    or unchanged), and ``retyped`` where ``ship_type_id`` no longer matches the name.
+    """
+    values = {name: f"held.{name}" for name in held.columns}
+    values |= {name: f"if(held IS NULL, new.{name}, held.{name})" for name in latest.columns}
+    values |= {name: f"coalesce(new.{name}, held.{name})" for name in REFRESHED}
+    same = " AND ".join(f"{values[name]} <=> held.{name}" for name in REFRESHED)
+    paired = held.selectExpr("mmsi", "struct(*) AS held").join(
+        latest.selectExpr("mmsi", "struct(*) AS new"), "mmsi", "full"
+    )
+    return paired.selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items()),
+        f"held IS NULL OR NOT {values['ship_type']} <=> held.ship_type AS retyped",
+        f"if(held IS NULL, 'inserted', if({same}, 'unchanged', 'updated')) AS outcome",
+    )

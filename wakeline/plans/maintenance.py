@@ -58,7 +58,7 @@ def expire_history(store: Store, cutoff: datetime) -> DataFrame:
     seconds = (cutoff - datetime(1970, 1, 1)).total_seconds()
     cutoff_day = cutoff.date().isoformat()
     with store.transaction() as change:
-        before = _holdings(change, "before")
+        before = _holdings(change, kept=False)
         days = {day for day in change.days(tables.MESSAGE) if day <= cutoff_day}
         rest_of_day = change.read(tables.MESSAGE, {cutoff_day}).where(
             f"report_time >= TIMESTAMP_NTZ '{cutoff.isoformat()}'"
@@ -70,13 +70,13 @@ def expire_history(store: Store, cutoff: datetime) -> DataFrame:
             lambda: _replace_lines(change, recent),
         )
     counts = expressions(
-        "count_if(is_message AND stage = 'after') AS messages_kept",
-        "sum(if(is_message, if(stage = 'after', -1, 1), 0)) AS messages_deleted",
-        "count_if(vertex_no > 0 AND stage = 'after') AS vertices_kept",
-        "sum(if(vertex_no > 0, if(stage = 'after', -1, 1), 0)) AS vertices_deleted",
-        "min_by(m, vertex_no) FILTER (WHERE vertex_no > 0 AND stage = 'after') AS first_m",
+        "count_if(is_message AND kept) AS messages_kept",
+        "count_if(is_message AND NOT kept) - count_if(is_message AND kept) AS messages_deleted",
+        "count_if(is_vertex AND kept) AS vertices_kept",
+        "count_if(is_vertex AND NOT kept) - count_if(is_vertex AND kept) AS vertices_deleted",
+        "min_by(m, vertex_no) FILTER (WHERE is_vertex AND kept) AS first_m",
     )
-    return before.union(_holdings(change, "after")).groupBy("mmsi").agg(*counts)
+    return before.union(_holdings(change, kept=True)).groupBy("mmsi").agg(*counts)
 
 
 def upsert_vessels(
@@ -88,30 +88,13 @@ def upsert_vessels(
     refreshed attributes of every vessel and its ``outcome``: inserted, updated or unchanged.
     """
     latest = vessels.latest_vessel_attributes(clean_reports(reports, vessels.REFRESHED))
-    inserted_only = ["batch_id"]
     if country_sheet is not None:
-        latest = lookups.with_flag(latest, country_sheet)
-        inserted_only.append("country_id")
-    values = {name: f"held.{name}" for name in tables.VESSEL.columns if name != "mmsi"}
-    values |= {name: f"if(held IS NULL, new.{name}, held.{name})" for name in inserted_only}
-    values |= {name: f"coalesce(new.{name}, held.{name})" for name in vessels.REFRESHED}
-    same = " AND ".join(f"{values[name]} <=> held.{name}" for name in vessels.REFRESHED)
-
+        latest = lookups.with_flag(latest, country_sheet).drop("prefix", "country")
     with store.transaction() as change:
         held = lookups.with_dimension_name(
             change.read(tables.VESSEL), "ship_type", change.read(tables.SHIP_TYPE)
         )
-        paired = held.selectExpr("mmsi", "struct(*) AS held").join(
-            latest.selectExpr("mmsi", "struct(*) AS new"), "mmsi", "full"
-        )
-        merged = materialize(
-            paired.selectExpr(
-                "mmsi",
-                *(f"{value} AS {name}" for name, value in values.items()),
-                f"held IS NULL OR NOT {values['ship_type']} <=> held.ship_type AS retyped",
-                f"if(held IS NULL, 'inserted', if({same}, 'unchanged', 'updated')) AS outcome",
-            )
-        )
+        merged = materialize(vessels.refreshed_vessels(held, latest))
         retyped = merged.where("retyped").drop("ship_type_id")
         load_dimension(change, tables.SHIP_TYPE, retyped)
         retyped = lookups.with_dimension_id(retyped, "ship_type", change.read(tables.SHIP_TYPE))
@@ -146,11 +129,11 @@ def _replace_lines(change: Transaction, vertices: DataFrame) -> None:
     )
 
 
-def _holdings(change: Transaction, stage: str) -> DataFrame:
+def _holdings(change: Transaction, kept: bool) -> DataFrame:
     """One narrow row per message and per trajectory row that the store now holds."""
     messages = change.read(tables.MESSAGE).selectExpr("vessel_mmsi AS mmsi", "true AS is_message")
     vertices = change.read(tables.TRAJECTORY).selectExpr(
-        "mmsi", "false AS is_message", "vertex_no", "m"
+        "mmsi", "vertex_no > 0 AS is_vertex", "vertex_no", "m"
     )
     rows = messages.unionByName(vertices, allowMissingColumns=True)
-    return rows.withColumn("stage", F.lit(stage))
+    return rows.withColumn("kept", F.lit(kept))

@@ -102,9 +102,8 @@ def imo_or_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def mmsi_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """The would-be country code in each report's MMSI."""
-    return Dataset(spark, folder).reports().select(
-        "seq", values.mmsi_prefix("mmsi").alias("prefix")
-    )
+    prefix = values.mmsi_prefix("mmsi").alias("prefix")
+    return Dataset(spark, folder).reports().select("seq", prefix)
 
 
 def truncate_to_int(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +120,8 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's time in seconds since 1970."""
-    return parse_timestamps(spark, folder).select(
-        "seq", times.epoch_seconds("report_time").alias("m")
-    )
+    seconds = times.epoch_seconds("report_time").alias("m")
+    return parse_timestamps(spark, folder).select("seq", seconds)
 
 
 def make_point_m(spark: SparkSession, folder: str) -> DataFrame:

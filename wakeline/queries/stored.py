@@ -15,9 +15,12 @@ from wakeline.storage import tables
 
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows that fail each of twelve consistency checks."""
-    data = Dataset(spark, folder)
-    held = {name: data.stored(name) for name in RELATIONAL_SCHEMAS}
-    return stored.store_integrity(held | {"vessel_trajectory": _vertices(data)})
+    return stored.store_integrity(_tables(Dataset(spark, folder)))
+
+
+def stored_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lines and messages put together as fixes, the input of the traffic analyses."""
+    return stored.stored_fixes(_tables(Dataset(spark, folder)))
 
 
 def compact_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +68,8 @@ def trajectories_crossing_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vertices(data: Dataset) -> DataFrame:
     return explode_lines(data.stored("vessel_trajectory"))
+
+
+def _tables(data: Dataset) -> dict[str, DataFrame]:
+    held = {name: data.stored(name) for name in RELATIONAL_SCHEMAS}
+    return held | {"vessel_trajectory": _vertices(data)}

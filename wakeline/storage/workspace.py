@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table outlives any executor, and unlike an RDD checkpoint it is compressed and lets
-each reader scan only the columns it needs.
+each reader scan only the columns it needs. As a join side it has a known size, and adaptive
+execution can split the join's hot keys, which it cannot do right on top of an aggregation.
 """
 
 import functools

@@ -100,11 +100,11 @@ def keep_tracking_sessions(
         if first_day is None:
             return
         days = {day for day in change.days(TRACKING_SESSION) if day >= first_day}
-        held = change.read(TRACKING_SESSION, days).withColumn("is_new", F.lit(False))
+        held = change.read(TRACKING_SESSION, days).selectExpr("*", "false AS is_new")
         new = runs(added, ["mmsi"], reach=UNBROKEN).select(
-            "mmsi", *time_span(), "rows", F.lit(True)
+            "mmsi", *time_span(), *expressions("rows AS fixes", "true AS is_new")
         )
-        parts = scratch.materialize(_touching_new_parts(held.union(new)))
+        parts = scratch.materialize(_touching_new_parts(held.unionByName(new)))
         sessions = parts.groupBy("mmsi", "session").agg(
             *expressions(
                 "min(start_time) AS start_time", "max(end_time) AS end_time", "sum(fixes) AS fixes"
