@@ -207,6 +207,18 @@ def test_next_ports_and_passage_times(fleet, chart):
     assert error < 0.3 * (times.actual_seconds - times.actual_seconds.median()).abs().median()
 
 
+@pytest.mark.parametrize("model", [forecast_positions, predict_next_port, predict_passage_time])
+def test_predictions_know_nothing_of_the_future_of_held_out_vessels(fleet, chart, model):
+    def predictions(fixes):
+        result = model(fixes) if model is forecast_positions else model(fixes, chart)
+        return {row[:2]: row for row in result.collect()}
+
+    full = predictions(fleet)
+    cut_short = predictions(fleet.where(f"mmsi % 5 != 1 OR m < {MIDNIGHT + 5_000}"))
+    assert any(row.held_out for row in cut_short.values()) and len(cut_short) < len(full)
+    assert_same_rows(list(cut_short.values()), [full[key] for key in cut_short])
+
+
 def test_clusters_are_tight_and_follow_the_types(fleet):
     result = cluster_behaviour(fleet, groups=3).toPandas()
     assert len(set(zip(result.cluster_id, result.mmsi % 3))) == result.cluster_id.nunique() == 3

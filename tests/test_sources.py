@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.building import csv_text, frame, report, rows_of, zipped
 from tests.comparing import assert_same_rows
+from wakeline.queries.feed import validate_archives
 from wakeline.sources import unzip
 from wakeline.sources.archives import VERDICTS, list_archives, number_archives, read_archives
 from wakeline.sources.countries import read_country_sheet
@@ -32,6 +33,7 @@ def test_archives_read_like_the_csv_module(spark, folder):
         place = {"archive_id": archive["archive_id"]}
         records += [place | {"row_no": row_no} | row for row_no, row in enumerate(rows, 1)]
     scan = read_archives(Dataset(spark, folder).archives())
+    assert_same_rows(validate_archives(spark, folder).toArrow().to_pylist(), verdicts)
     assert_same_rows(scan.verdicts.toArrow().to_pylist(), verdicts)
     assert_same_rows(scan.records.toArrow().to_pylist(), records)
 
@@ -65,8 +67,11 @@ def test_a_folder_of_archives_keeps_name_and_record_order(spark, tmp_path):
 @pytest.mark.parametrize(
     "compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
 )
-def test_no_damage_to_an_archive_fails_the_task(tmp_path, compression):
-    sound = zipped(csv_text([report(1, 0)]), compression=compression)
+@pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, -1])
+def test_no_damage_to_an_archive_fails_the_task(tmp_path, monkeypatch, compression, zip64_from):
+    with monkeypatch.context() as patch:
+        patch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
+        sound = zipped(csv_text([report(1, 0)]), compression=compression)
     flipped = (
         sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :]
         for at in range(len(sound))

@@ -46,4 +46,6 @@ def build_messages(
     reports: DataFrame, mobile_types: DataFrame, nav_statuses: DataFrame
 ) -> DataFrame:
     """Fact rows for the distinct messages of each batch."""
-    return with_message_keys(distinct_messages(reports), mobile_types, nav_statuses)
+    # Names become ids first, which leaves less to shuffle.
+    keyed = with_message_keys(messages_of(reports, "batch_id"), mobile_types, nav_statuses)
+    return keyed.distinct()

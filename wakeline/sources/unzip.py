@@ -7,6 +7,7 @@ typing and checking the records is left to Spark.
 import io
 import lzma
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -35,7 +36,17 @@ BLOCK_CHARACTERS = 1 << 18
 _BLOCKS_PER_BATCH = 32
 
 # How zipfile and its decompressors report damaged, encrypted or unsupported content.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 def unzip(archives: DataFrame) -> DataFrame:
@@ -80,8 +91,8 @@ def _unzip_file(file: BinaryIO) -> Iterator[dict]:
     try:
         with zipfile.ZipFile(file) as archive:
             members = archive.infolist()
-            if any(member.header_offset < 0 for member in members):
-                raise zipfile.BadZipFile("A member starts before the file does.")
+            if not all(0 <= member.header_offset < archive.start_dir for member in members):
+                raise zipfile.BadZipFile("A member lies outside the file.")
             fault = "member_count"
             if len(members) == 1:
                 try:
@@ -94,7 +105,7 @@ def _unzip_file(file: BinaryIO) -> Iterator[dict]:
     except _DAMAGE:
         yield {"fault": "unreadable"}
     except OSError as error:
-        if str(error) != "Invalid data stream":
+        if str(error) != _BZIP2_DAMAGE:
             raise
         yield {"fault": "unreadable"}
 

@@ -91,7 +91,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Uncommitted changes to a store. Reads see the transaction's own writes."""
+    """Uncommitted changes to a store. Reads see the transaction's own writes.
+
+    Different tables may be written at the same time from different threads.
+    """
 
     def __init__(self, base: Snapshot, files: FileSystem):
         state = {"folders": dict(base.folders), "progress": dict(base.progress)}
