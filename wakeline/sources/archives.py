@@ -14,7 +14,7 @@ from wakeline.sources.records import parse_records, with_layout
 from wakeline.sources.unzip import unzip
 from wakeline.storage.workspace import Scratch, materialize
 
-ARCHIVE_GLOB = "*.[zZ][iI][pP]"
+LISTING_OPTIONS = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": "true"}
 
 # An archive gets the first verdict that applies.
 VERDICTS = (
@@ -49,7 +49,7 @@ class ArchiveScan:
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` of each ZIP file at ``path``, which is a file, a folder or a glob."""
     # Spark's listing is used rather than its scan, which passes over files of zero bytes.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_GLOB).load(path)
+    files = spark.read.format("binaryFile").load(path, **LISTING_OPTIONS)
     return spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
 
 

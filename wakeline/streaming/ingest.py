@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.ingest import load_archives
-from wakeline.sources.archives import ARCHIVE_GLOB
+from wakeline.sources.archives import LISTING_OPTIONS
 from wakeline.sources.countries import read_country_sheet
 from wakeline.storage.store import Store, Transaction
 from wakeline.storage.workspace import Scratch
@@ -22,7 +22,7 @@ def follow_archives(
     the archive log with its verdict. Spark's file source passes over files of zero bytes.
     """
     files = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = files.load(folder, pathGlobFilter=ARCHIVE_GLOB, recursiveFileLookup=True)
+    files = files.load(folder, **LISTING_OPTIONS)
 
     def load(change: Transaction, paths: DataFrame, _: Scratch) -> None:
         load_archives(change, paths, read_country_sheet(store.spark, country_sheet))
