@@ -1,4 +1,4 @@
-"""Graph algorithms, both inside tasks and by iterated joins."""
+"""Graph algorithms, with broadcast joins and with shuffle joins."""
 
 from itertools import pairwise
 from random import Random
@@ -13,9 +13,9 @@ from wakeline.queries import sql
 from wakeline.queries.traffic import port_importance
 
 
-@pytest.fixture(params=["in_tasks", "by_joins"])
+@pytest.fixture(params=["broadcast", "shuffled"])
 def either_way(request):
-    if request.param == "by_joins":
+    if request.param == "shuffled":
         request.getfixturevalue("nothing_is_small")
 
 
@@ -47,8 +47,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, either_way):
 def test_page_rank_with_a_dead_end(spark, either_way):
     links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 1, 2)]
     edges = frame(spark, links, "source bigint, target bigint, weight bigint")
-    scores = dict(page_rank(edges, damping=0.5, tolerance=1e-4).collect())
-    assert scores == pytest.approx(stationary(links, 0.5), abs=1e-4)
+    scores = dict(page_rank(edges).collect())
+    assert scores == pytest.approx(stationary(links, 0.85), abs=1e-10)
 
 
 def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, either_way):

@@ -1,131 +1,99 @@
 """Graph algorithms over an edge table with integer nodes ``source`` and ``target``.
 
-Each iterates with joins, writing every step to the shared folder. An iteration costs the same
-scheduling however few edges there are, so a graph that measures small enough to broadcast is
-finished inside tasks instead.
+Each iterates with joins, at every size, and writes its progress to the shared folder.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import expressions
-from wakeline.operators.distribution import is_small, spread
-from wakeline.storage.workspace import materialize
+from wakeline.operators.distribution import broadcast_if_small
+from wakeline.storage.workspace import Scratch, materialize
+
+_WALK_STEPS_PER_WRITE = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, the lowest node of its ``component``.
 
-    Each step merges every node into the neighbour with the lowest hash. That shrinks any graph,
-    long chains too, by a constant factor (Boegeholz, Brand and Todor, ICDE 2020).
+    Each step merges every node into the one with the lowest hash within two links. That shrinks
+    any graph, long chains too, by a constant factor, and a star or a clique at once (Lacki,
+    Mirrokni and Wlodarczyk, "Connected components at scale via local contractions", 2018).
     """
-    merges = []
-    edges = materialize(_simple(edges))
-    while not is_small(edges):
-        ends = edges.selectExpr(
-            "explode(array(source, target)) AS node",
-            f"least({_ranked('source', len(merges))}, {_ranked('target', len(merges))}) AS best",
-        )
-        leaders = materialize(ends.groupBy("node").agg(F.expr("min(best).node AS leader")))
-        for end in ("source", "target"):
-            merged = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = merged.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simple(edges))
-        merges.append(leaders)
-
-    labels = edges.groupBy().applyInPandas(_label_components, "node bigint, component bigint")
-    for leaders in reversed(merges):
-        led = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
-    if not merges:
-        return materialize(labels)
-    lowest = materialize(labels.groupBy("component").agg(F.expr("min(node) AS lowest")))
-    return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    with Scratch(edges.sparkSession) as scratch:
+        merges = []
+        edges = scratch.materialize(_simple(edges))
+        while not merges or not edges.isEmpty():
+            leaders = _leaders(edges, len(merges), scratch)
+            for end in ("source", "target"):
+                merged = edges.join(leaders.withColumnRenamed("node", end), end)
+                edges = merged.drop(end).withColumnRenamed("leader", end)
+            edges = scratch.materialize(_simple(edges))
+            merges.append(leaders)
+
+        labels = merges.pop()
+        for leaders in reversed(merges):
+            led = leaders.join(labels.toDF("leader", "root"), "leader", "left")
+            labels = scratch.materialize(led.selectExpr("node", "coalesce(root, leader) AS leader"))
+        lowest = scratch.materialize(labels.groupBy("leader").agg(F.expr("min(node) AS component")))
+        return materialize(labels.join(lowest, "leader").select("node", "component"))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The long-run share (``score``) of each ``node`` in a walk along edges by their ``weight``.
 
     The walk jumps to a uniformly chosen node with probability ``1 - damping``, and always from a
     node without edges. It stops once the scores move by less than ``tolerance`` in all.
-    """
 
-    def solve(links: pd.DataFrame) -> pd.DataFrame:
-        nodes, source, target = _numbered(links)
-        weight = links["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        scores, moved = np.full(len(nodes), 1 / len(nodes)), 1.0
-        while moved >= tolerance:
-            walked = damping * np.bincount(target, scores[source] * share, len(nodes))
-            walked += (1 - walked.sum()) / len(nodes)
-            scores, moved = walked, np.abs(walked - scores).sum()
-        return pd.DataFrame({"node": nodes, "score": scores})
-
-    if is_small(edges):
-        return edges.groupBy().applyInPandas(solve, "node bigint, score double")
-
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    shares = materialize(
-        edges.join(outgoing, "source").selectExpr(
-            "source AS node", "target", "weight / outgoing AS share"
-        )
-    )
-    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, walks)")
-    nodes = materialize(ends.groupBy("node").agg(F.expr("max(walks) AS walks")))
-    count = nodes.count()
-    scores = nodes.selectExpr("*", f"1D / {count} AS score", "1D AS moved")
-    while True:
-        walking, moved = scores.selectExpr("sum(if(walks, score, 0))", "sum(moved)").first()
-        if moved < tolerance:
-            return scores.select("node", "score")
-        inflow = shares.join(scores, "node").groupBy(F.expr("target AS node"))
-        score = f"{damping}D * coalesce(inflow, 0) + {(1 - damping * walking) / count}D"
-        stepped = scores.join(inflow.agg(F.expr("sum(score * share) AS inflow")), "node", "left")
-        scores = materialize(
-            stepped.selectExpr(
-                "node", "walks", f"abs({score} - score) AS moved", f"{score} AS score"
-            )
+    The amount that jumps only scales the solution. It is therefore held fixed for a dozen steps,
+    which run as one job, and the scores are normalised in between.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
+        nodes = scratch.materialize(ends.groupBy("node").agg(F.expr("sum(weight) AS outgoing")))
+        onward = edges.join(nodes, F.expr("source = node")).selectExpr(
+            "node", "target", f"{damping}D * try_divide(weight, outgoing) AS share"
         )
+        # An idle loop keeps the row of a node that nothing leads to.
+        idle = nodes.selectExpr("node", "node", "0D")
+        shares = broadcast_if_small(scratch.materialize(onward.union(idle)))
+
+        count, walking = nodes.selectExpr("count(*)", "count_if(outgoing > 0)").first()
+        scores, total, moved = nodes.withColumn("score", F.lit(1.0)), count, count
+        while moved > tolerance * total:
+            inflow = F.expr(f"sum(score * share) + {(total - damping * walking) / count}D AS score")
+            walked = scores
+            for _ in range(_WALK_STEPS_PER_WRITE):
+                walked = walked.join(shares, "node").groupBy(F.expr("target AS node")).agg(inflow)
+            before = scores.selectExpr("node", "outgoing", "score AS before")
+            scores = scratch.materialize(walked.join(before, "node"))
+            total, walking, moved = scores.selectExpr(
+                "sum(score)", "sum(if(outgoing > 0, score, 0))", "sum(abs(score - before))"
+            ).first()
+        return materialize(scores.selectExpr("node", f"try_divide(score, {total}D) AS score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For every two connected nodes, the lowest total ``cost`` and the fewest ``hops`` with it."""
-    edges = materialize(edges.select("source", "target", "cost"))
-    if is_small(edges):
-        graph = edges.sparkSession.sparkContext.broadcast(edges.toArrow().to_pydict())
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            outgoing = defaultdict(list)
-            for source, target, cost in zip(*graph.value.values()):
-                outgoing[source].append((target, cost))
-            for batch in batches:
-                for source in batch["source"].tolist():
-                    yield _paths_from(source, outgoing)
-
-        sources = spread(edges.select("source"), "source").distinct()
-        return sources.mapInPandas(search, "source bigint, target bigint, cost bigint, hops int")
-
-    onward = edges.selectExpr("source AS target", "target AS beyond", "cost AS step")
-    paths = edges.where("source != target").selectExpr("*", "1 AS hops", "true AS improved")
-    while not paths.where("improved").isEmpty():
-        longer = (
-            paths.where("improved")
-            .join(onward, "target")
-            .where("beyond != source")
-            .selectExpr("source", "beyond", "cost + step", "hops + 1", "true")
-        )
-        candidates = paths.withColumn("improved", F.lit(False)).union(longer)
-        best = candidates.groupBy("source", "target").agg(
-            *expressions("min(struct(cost, hops, improved)) AS best")
-        )
-        paths = materialize(best.select("source", "target", "best.*"))
-    return paths.drop("improved")
+    """For every two connected nodes, the lowest total ``cost`` and the fewest ``hops`` with it.
+
+    Each step extends, by one edge, only the paths that the step before improved.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.materialize(edges.select("source", "target", "cost"))
+        onward = broadcast_if_small(edges.toDF("target", "beyond", "step"))
+        paths = edges.where("source != target").selectExpr("*", "1 AS hops", "true AS improved")
+        while not paths.where("improved").isEmpty():
+            longer = (
+                paths.where("improved")
+                .join(onward, "target")
+                .where("beyond != source")
+                .selectExpr("source", "beyond", "cost + step", "hops + 1", "true")
+            )
+            candidates = paths.withColumn("improved", F.lit(False)).union(longer)
+            best = candidates.groupBy("source", "target").agg(
+                F.expr("min(struct(cost, hops, improved)) AS best")
+            )
+            paths = scratch.materialize(best.select("source", "target", "best.*"))
+        return materialize(paths.drop("improved"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -135,33 +103,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("source != target").distinct()
 
 
-def _ranked(node: str, step: int) -> str:
-    return f"named_struct('rank', xxhash64({step}, {node}), 'node', {node})"
-
-
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted nodes, and each edge's two ends as places among them."""
-    nodes, places = np.unique(np.r_[edges["source"], edges["target"]], return_inverse=True)
-    return nodes, places[: len(edges)], places[len(edges) :]
-
-
-def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, a, b = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
-def _paths_from(source: int, outgoing: dict[int, list[tuple[int, int]]]) -> pd.DataFrame:
-    settled, frontier = {}, [(0, 0, source)]
-    while frontier:
-        cost, hops, node = heapq.heappop(frontier)
-        if node not in settled:
-            settled[node] = (source, node, cost, hops)
-            for target, step in outgoing[node]:
-                heapq.heappush(frontier, (cost + step, hops + 1, target))
-    del settled[source]
-    return pd.DataFrame(settled.values(), columns=["source", "target", "cost", "hops"])
+def _leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """For each ``node``, the ``leader`` with the lowest hash within two links of it."""
+    links = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    ranked = (
+        f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
+        for end in ("node", "neighbour")
+    )
+    near = links.groupBy("neighbour").agg(F.expr(f"min(least({', '.join(ranked)})) AS best"))
+    far = links.join(scratch.materialize(near), "neighbour").groupBy("node")
+    return scratch.materialize(far.agg(F.expr("min(best).node AS leader")))

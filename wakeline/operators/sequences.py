@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.functions.times import DAY
+from wakeline.storage.workspace import materialize
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -72,11 +73,23 @@ def with_running_total(
 
 
 def with_rising_ids(rows: DataFrame, name: str, order: Sequence[str], above: int) -> DataFrame:
-    """Add unique ids that rise with ``order``. Write the result once before relying on them.
+    """Add the consecutive ids ``above + 1``, ``above + 2`` and so on, by the SQL terms ``order``.
 
-    The ids are consecutive as long as the rows fit in one partition, and have gaps otherwise.
+    Rows are numbered within range partitions, and each partition's offset is added, so the ids
+    do not depend on where the partitions are cut. Only one count per partition is collected.
     """
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + (above + 1))
+    placed = materialize(
+        rows.orderBy(*expressions(*order)).selectExpr(
+            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"
+        )
+    )
+    parts = placed.groupBy("_part").agg(*expressions("min(_place)", "count(*)")).collect()
+    shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
+    for part, first_place, count in sorted(parts):
+        shifts[part] = above + 1 - first_place
+        above += count
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
+    return placed.selectExpr(*rows.columns, f"_place + {shift} AS {name}")
 
 
 def runs(
