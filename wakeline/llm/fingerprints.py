@@ -30,6 +30,8 @@ _TERMS = np.round([16 * n * np.log2(max(n, 1)) for n in range(WINDOW_BYTES + 1)]
 _CLASSES = int(_TERMS[-1]) + 1
 # Windows with under a quarter of the full entropy, such as rulers, are rare but say nothing.
 _DULL_FROM = 3 * _CLASSES // 4
+# An overlap counts only this far above chance, in units of the square root of that chance.
+_NOISE_DEVIATIONS = 2.5
 _PLACE_BITS = 18
 _STRETCH_BYTES = 1 << 17
 _GAP = "\0" * NEIGHBOURHOOD
@@ -106,8 +108,9 @@ def with_fingerprints(docs: DataFrame, digester: Digester | None = None) -> Data
 def likeness(first: Column, second: Column) -> Column:
     """How much of two fingerprints is common to both: 1 if equal, near 0 if unrelated.
 
-    Each filter is matched with the filter of the other digest that overlaps it most, after the
-    overlap expected by chance is taken off. The result is null if a fingerprint is.
+    Each filter is looked for in the two neighbouring filters of the other digest that overlap it
+    most, since edits shift features along the chain. The overlap that chance explains is taken
+    off. The result is null if a fingerprint is.
     """
 
     def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -151,10 +154,14 @@ def _likeness(first: str, second: str) -> float:
         for digest in sorted((first, second), key=len)
     )
     our_bits, their_bits = (np.bitwise_count(side).sum(axis=1) for side in (ours, theirs))
-    found, their_best = 0.0, np.zeros(len(theirs))
+    found, their_best, their_previous = 0.0, np.zeros(len(theirs)), 0.0
     for bloom, bits in zip(ours, our_bits.tolist()):
         chance = their_bits * (bits / FILTER_BITS)
         excess = np.bitwise_count(bloom & theirs).sum(axis=1) - chance
-        found += bits * (excess / (bits - chance)).max(initial=0)
-        np.maximum(their_best, excess / (their_bits - chance), out=their_best)
-    return (found + their_best @ their_bits) / (our_bits.sum() + their_bits.sum())
+        excess[excess < _NOISE_DEVIATIONS * np.sqrt(np.maximum(chance, 1))] = 0
+        our_shares, their_shares = excess / (bits - chance), excess / (their_bits - chance)
+        our_shares[1:] += our_shares[:-1]
+        found += bits * min(our_shares.max(), 1)
+        their_best = np.maximum(their_best, their_previous + their_shares)
+        their_previous = their_shares
+    return (found + np.minimum(their_best, 1) @ their_bits) / (our_bits.sum() + their_bits.sum())
