@@ -3,10 +3,13 @@
 from itertools import groupby, pairwise
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.brute_force import distance_m
 from tests.building import feed, moment, report, rows_of
+from wakeline.analytics import simplify
 from wakeline.analytics.reachability import judge_reachability
 from wakeline.analytics.simplify import simplify_tracks
 from wakeline.operators.fixes import fixes_of
@@ -85,3 +88,29 @@ def test_simplified_tracks_stay_within_the_tolerance_with_few_fixes(fixes):
         matched += len(places)
         needed += greedy_count(track)
     assert len(kept) == matched <= 1.05 * needed
+
+
+@pytest.mark.parametrize(("crossing", "rest"), [(60, 540), (120, 480), (90, 300)])
+def test_a_ferry_keeps_no_more_than_the_greedy_rule(spark, crossing, rest):
+    def latitude(seconds):
+        trip, since = divmod(seconds, crossing + rest)
+        sailed = 0.0036 * min(since / crossing, 1)
+        return 55 + (0.0036 - sailed if trip % 2 else sailed)
+
+    fixes = fixes_of(feed(spark, (report(1, at, latitude(at)) for at in range(0, 86_400, 10))))
+    assert simplify_tracks(fixes).count() <= 1.05 * greedy_count(fixes.orderBy("m").collect())
+
+
+def test_an_erratic_day_takes_little_work(monkeypatch):
+    latitudes = np.random.default_rng(0).choice([55.0, 56.0], 86_400)
+    day = pd.DataFrame({"mmsi": 1, "m": range(86_400), "latitude": latitudes, "longitude": 12.0})
+    distance, measured = simplify.array_distance_m, []
+
+    def counting(*coordinates):
+        measured.append(len(coordinates[0]))
+        return distance(*coordinates)
+
+    monkeypatch.setattr(simplify, "array_distance_m", counting)
+    kept = simplify._simplify(day, np.array([0, len(day)]), 100.0)
+    assert sum(measured) < 2 * len(day)
+    assert np.array_equal(np.interp(day.m, kept.m, kept.latitude), latitudes)

@@ -10,16 +10,16 @@ from wakeline.functions.geodesy import array_distance_m
 from wakeline.functions.times import to_time
 from wakeline.operators.fixes import DAY_OF_FIX, POSITION, map_vessel_days
 
-# On an erratic track the worst fix tends to lie next to an end, which would take one pass per
-# fix. After this many passes, a stretch is cut at the worst fix of its middle half instead.
-_FREE_PASSES = 32
-
 
 def simplify_tracks(fixes: DataFrame, tolerance_m: float = 100.0) -> DataFrame:
     """Keep enough fixes of each vessel-day to place the others within ``tolerance_m``.
 
     This is Douglas-Peucker with the error taken against the position interpolated for the same
     moment (Meratnia and de By, EDBT 2004), so stops and changes of speed survive.
+
+    It starts from the fixes that no answer can do without: the day's two ends, and every fix over
+    twice the tolerance off the line between its neighbours, since no one line can pass close to
+    all three. An erratic track consists of such fixes, and would otherwise take a pass for each.
     """
     days = fixes.selectExpr("mmsi", f"{DAY_OF_FIX} AS day", *POSITION)
     schema = "mmsi bigint, m bigint, latitude double, longitude double"
@@ -30,29 +30,31 @@ def simplify_tracks(fixes: DataFrame, tolerance_m: float = 100.0) -> DataFrame:
 def _simplify(fixes: pd.DataFrame, starts: np.ndarray, tolerance_m: float) -> pd.DataFrame:
     """Each pass cuts all stretches of the chunk that still have too great an error."""
     m, latitude, longitude = (fixes[name].to_numpy() for name in POSITION)
+
+    def error_of(inner: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        share = (m[inner] - m[a]) / (m[b] - m[a])
+        return array_distance_m(
+            latitude[inner],
+            longitude[inner],
+            latitude[a] + (latitude[b] - latitude[a]) * share,
+            longitude[a] + (longitude[b] - longitude[a]) * share,
+        )
+
     keep = np.zeros(len(fixes), bool)
-    left, right = starts[:-1], starts[1:] - 1
-    keep[left] = keep[right] = True
-    passes = 0
+    keep[starts[:-1]] = keep[starts[1:] - 1] = True
+    inner = np.flatnonzero(~keep)
+    keep[inner] = error_of(inner, inner - 1, inner + 1) > 2 * tolerance_m
+    left, right = np.flatnonzero(keep)[:-1], np.flatnonzero(keep)[1:]
     while (has_inner := right - left > 1).any():
         left, right = left[has_inner], right[has_inner]
         sizes = right - left - 1
         offsets = np.cumsum(sizes) - sizes
         a, b = np.repeat(left, sizes), np.repeat(right, sizes)
         inner = a + 1 + np.arange(len(a)) - np.repeat(offsets, sizes)
-        share = (m[inner] - m[a]) / (m[b] - m[a])
-        error = array_distance_m(
-            latitude[inner],
-            longitude[inner],
-            latitude[a] + (latitude[b] - latitude[a]) * share,
-            longitude[a] + (longitude[b] - longitude[a]) * share,
-        )
-        too_far = np.maximum.reduceat(error, offsets) > tolerance_m
-        if passes >= _FREE_PASSES:
-            error[4 * np.minimum(inner - a, b - inner) < b - a] = -1
-        is_worst = error == np.repeat(np.maximum.reduceat(error, offsets), sizes)
-        cuts = np.minimum.reduceat(np.where(is_worst, inner, len(fixes)), offsets)[too_far]
+        error = error_of(inner, a, b)
+        worst = np.maximum.reduceat(error, offsets)
+        at_worst = np.where(error == np.repeat(worst, sizes), inner, len(fixes))
+        cuts = np.minimum.reduceat(at_worst, offsets)[worst > tolerance_m]
         keep[cuts] = True
         left, right = np.r_[left[too_far], cuts], np.r_[cuts, right[too_far]]
-        passes += 1
     return fixes.loc[keep, ["mmsi", *POSITION]]
