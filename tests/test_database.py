@@ -4,7 +4,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.building import rows_of
+from tests.comparing import assert_same_rows
+from wakeline.operators.trajectories import lines_as_ewkt
+from wakeline.plans.ingest import ingest_reports
+from wakeline.plans.publish import adopt_database, publish, publish_increments
+from wakeline.schema import RELATIONAL_SCHEMAS
 from wakeline.sinks.jdbc import Database, configured_database
+from wakeline.sources.dataset import Dataset
+from wakeline.storage import tables
 
 
 @pytest.fixture
@@ -41,3 +48,25 @@ def test_a_refused_table_undoes_the_others(spark, database):
         database.append({"numbers": spark.range(3), "positives": spark.range(3)})
     assert database.read(spark, "numbers").isEmpty()
     assert table_names(spark, database) == ["NUMBERS", "POSITIVES"]
+
+
+def test_increments_add_up_to_one_full_delivery(spark, awkward_folder, store, database):
+    data = Dataset(spark, awkward_folder)
+    stored = {name: data.stored(name) for name in RELATIONAL_SCHEMAS}
+    with configured_database(spark, "ais_message.report_time=timestamp") as existing:
+        publish(stored, existing)
+        assert "timestamp" in Database(existing.url).read(spark, "ais_message").columns
+        adopt_database(store, existing)
+        assert rows_of(store.read(tables.SHIP_TYPE), "id", "name") == rows_of(stored["ship_type"])
+
+        for reports in (data.reports().where("batch_id < 0"), data.reports(), data.reports()):
+            ingest_reports(store, reports, data.country_sheet())
+            publish_increments(store.snapshot(), existing, batches_per_commit=2)
+        publish_increments(store.snapshot(), database, batches_per_commit=100)
+
+        for name in RELATIONAL_SCHEMAS:
+            assert_same_rows(*(each.read(spark, name).collect() for each in (existing, database)))
+        lines = dict(existing.read(spark, "vessel_trajectory").dropna().collect())
+        whole = dict(lines_as_ewkt(store.read(tables.TRAJECTORY)).drop("vertices").collect())
+        assert lines.items() <= whole.items() and len(lines) >= len(whole) - 1
+        assert existing.read(spark, "ais_message").count() == store.read(tables.MESSAGE).count()

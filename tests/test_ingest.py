@@ -5,16 +5,28 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import HEADERS, MIDNIGHT, country_sheet, feed, report, rows_of, zipped
+from tests.building import (
+    HEADERS,
+    MIDNIGHT,
+    country_sheet,
+    feed,
+    report,
+    rows_of,
+    write_dataset,
+    zipped,
+)
 from tests.comparing import assert_same_rows
 from wakeline.analytics.movement import vessel_voyages
 from wakeline.analytics.stored import store_integrity, stored_fixes
 from wakeline.cli import main
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.fixes import fixes_of
+from wakeline.operators.lookups import with_dimension_name
 from wakeline.operators.trajectories import assemble_lines
 from wakeline.plans import ingest, loading, summaries
+from wakeline.plans.maintenance import withdraw_batch
 from wakeline.queries.common import working_store
+from wakeline.queries.loading import retract_batch
 from wakeline.sinks.jdbc import configured_database
 from wakeline.sources.dataset import Dataset
 from wakeline.storage import tables
@@ -127,7 +139,8 @@ def test_from_archives_to_a_database_on_the_command_line(spark, store, sheet, la
     assert "|repeated_message|1|" in capsys.readouterr().out.replace(" ", "")
 
     with configured_database(spark) as database:
-        main(["publish", "--store", store.root, "--url", database.url])
+        for _ in range(2):
+            main(["publish", "--store", store.root, "--url", database.url])
         messages = database.read(spark, "ais_message", split_by="report_time")
         assert_same_rows(messages.collect(), store.read(tables.MESSAGE).drop("batch_id").collect())
         assert rows_of(messages, "destination", "eta")[-1] == (
@@ -155,6 +168,75 @@ def test_a_followed_folder_picks_up_where_a_single_load_left_off(store, sheet, l
     ]
 
 
+@pytest.mark.parametrize("followed", [False, True])
+def test_new_content_under_an_old_name_is_a_new_delivery(store, sheet, landing, followed):
+    def load():
+        if followed:
+            follow_archives(store, str(landing), sheet).awaitTermination()
+        else:
+            ingest.ingest_archives(store, str(landing), sheet)
+
+    (landing / "today.zip").touch()
+    load()
+    for records in (FIRST, SECOND):
+        deliver(landing / "today.zip", records)
+        load()
+    load()
+    assert store.snapshot().version == 3
+    assert rows_of(store.read(tables.ARCHIVE_LOG), "batch_id", "verdict") == [
+        (1, "unreadable"), (2, "ok"), (3, "ok")
+    ]
+    assert_holds_both_deliveries(store)
+
+
+def test_archives_and_feeds_may_use_the_same_batch_ids(spark, store, sheet, landing):
+    deliver(landing / "a.zip", FIRST)
+    ingest.ingest_archives(store, str(landing), sheet)
+    reports = feed(spark, (report(7, second) for second in range(7)))
+    for name in ("coast", "coast", "satellite"):
+        ingest.ingest_reports(store, reports, country_sheet(spark), feed=name)
+    log = rows_of(store.read(tables.BATCH_LOG), "batch_id", "feed", "feed_batch_id", "ais_message")
+    assert log == [(1, None, None, 4), (2, "coast", 1, 7), (3, "satellite", 1, 7)]
+
+
+def test_a_withdrawn_batch_leaves_what_a_load_without_it_gives(data):
+    reports, sheet = data.reports(), data.country_sheet()
+    _, (second,), *_, (last,) = rows_of(reports.select("batch_id").distinct())
+    store, without = (working_store(data, *tables.CORE_TABLES) for _ in range(2))
+    ingest.ingest_reports(store, reports, sheet)
+    ingest.ingest_reports(without, reports.where(f"batch_id != {second}"), sheet)
+
+    with pytest.raises(ValueError, match="all loaded after it"):
+        withdraw_batch(store, second, reports.where(f"batch_id < {last}"), sheet)
+    withdraw_batch(store, second, reports, sheet)
+    version = store.snapshot().version
+    withdraw_batch(store, second, reports, sheet)
+    ingest.ingest_reports(store, reports, sheet)
+    assert store.snapshot().version == version
+
+    def with_names(source, table):
+        rows = source.read(table)
+        for lookup in tables.DIMENSION_TABLES:
+            if f"{lookup.name}_id" in table.columns:
+                rows = with_dimension_name(rows, lookup.name, source.read(lookup))
+        return rows.drop(*(f"{lookup.name}_id" for lookup in tables.DIMENSION_TABLES)).collect()
+
+    for table in (tables.VESSEL, tables.MESSAGE, tables.TRAJECTORY, tables.LINE_END):
+        assert_same_rows(with_names(store, table), with_names(without, table))
+
+
+def test_what_a_withdrawal_makes_of_each_vessel(spark, tmp_path):
+    reports = [report(1, 1, name="A"), report(1, 2, 56.0, batch_id=2), report(1, 3, batch_id=3)]
+    reports += [report(2, 2, batch_id=2, name="B"), report(2, 3, batch_id=3, name="C")]
+    reports += [report(3, 2, batch_id=2, name="D")]
+    folder = write_dataset(tmp_path, ais_reports=[{"seq": n} | r for n, r in enumerate(reports)])
+    assert rows_of(retract_batch(spark, folder)) == [
+        (1, "kept", "A", None, 2, 1, MIDNIGHT + 1),
+        (2, "reregistered", "C", None, 1, 1, MIDNIGHT + 3),
+        (3, "removed", None, None, 0, 0, None),
+    ]
+
+
 def test_a_strict_load_refuses_a_faulty_archive_before_writing(store, sheet, landing):
     deliver(landing / "a.zip", FIRST)
     deliver(landing / "b.zip", [SECOND[0].replace("01/02", "31/02")])

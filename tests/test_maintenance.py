@@ -55,6 +55,16 @@ def test_expiry_within_a_day(data):
     assert again.where("messages_deleted + vertices_deleted > 0").isEmpty()
 
 
+def test_expiry_leaves_later_days_alone_and_finds_the_new_end(spark, store):
+    reports = [report(1, -10, 54.0), report(1, 10, 55.0), report(1, -20, 56.0, batch_id=2)]
+    with store.transaction() as change:
+        loading.load_trajectories(change, clean_reports(feed(spark, reports)))
+    files = set(store.read(tables.TRAJECTORY).inputFiles())
+    maintenance.expire_history(store, datetime(2024, 3, 31))
+    assert set(store.read(tables.TRAJECTORY).inputFiles()) == {f for f in files if "03-30/" not in f}
+    assert rows_of(store.read(tables.LINE_END)) == [(1, 2, 12.0, 55.0)]
+
+
 def test_a_line_that_has_expired_starts_afresh(spark, store):
     for seconds in (0, 600):
         with store.transaction() as change:

@@ -1,6 +1,7 @@
 """Models on a made-up fleet whose habits are known, judged on the vessels held out of fitting."""
 
 import math
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import MIDNIGHT, feed, frame, report, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from wakeline.functions.geodesy import DEGREE_M, KNOT_M_PER_S, array_distance_m
+from wakeline.models import shared_mmsi
 from wakeline.models.anomalies import score_voyages
 from wakeline.models.behaviour import cluster_behaviour
 from wakeline.models.fishing import detect_fishing
@@ -19,8 +21,9 @@ from wakeline.models.lanes import shipping_lanes
 from wakeline.models.passages import predict_next_port, predict_passage_time
 from wakeline.models.shared_mmsi import split_shared_mmsi
 from wakeline.models.ship_type import classify_ship_type
-from wakeline.operators.fixes import fixes_of
+from wakeline.operators.fixes import POSITION, fixes_of
 from wakeline.queries import learning, sql
+from wakeline.queries.common import read_fixes
 from wakeline.schema import AREA_SCHEMA
 from wakeline.storage.workspace import materialize
 
@@ -175,6 +178,13 @@ def test_ship_types_with_one_type_or_none_to_learn_from(spark):
     assert predicted(*no_lesson, report(3, 0, ship_type="Tug")) == ["Tug"] * 3
 
 
+def test_every_one_of_many_ship_types_is_learned(spark):
+    common = [report(5 * n, 0, sog=5.0, ship_type=f"Type {n % 110}") for n in range(1_320)]
+    rarest = [report(-5 * n, 0, sog=40.0, ship_type="Hydrofoil") for n in range(1, 11)]
+    fixes = fixes_of(feed(spark, [*common, *rarest, report(1, 0, sog=40.0)]))
+    assert classify_ship_type(fixes).where("held_out").first().predicted_type == "Hydrofoil"
+
+
 def test_fishing_is_learned_without_the_held_out_labels(fleet):
     result = held_out(detect_fishing(fleet))
     flagged, declared = result.fishing_score >= 0.5, result.declared_fishing
@@ -250,6 +260,28 @@ def test_boats_on_one_mmsi_are_told_apart(spark, named):
     assert [row[1:] for row in result] == [numbers[row["boat"]] for row in reports]
 
 
+def test_thousands_of_unnamed_boats_take_work_in_proportion(spark, monkeypatch):
+    def flotilla(boats):
+        """An MMSI has one fix a second, so 250 boats at a time take turns for twenty minutes."""
+        for boat, step in product(range(boats), range(5)):
+            shift, turn = divmod(boat, 250)
+            sailed, course = 250 * step * 8 * KNOT_M_PER_S / DEGREE_M, Random(boat).uniform(0, 6.28)
+            x, y = boat % 50 / 5 + sailed * math.sin(course), boat // 50 / 5 + sailed * math.cos(course)
+            yield report(77, 1_250 * shift + 250 * step + turn, y, x, sog=8, cog=math.degrees(course))
+
+    candidate_links, compared = shared_mmsi.candidate_links, []
+
+    def counting(states):
+        compared.append(candidate_links(states).count())
+        return candidate_links(states)
+
+    monkeypatch.setattr(shared_mmsi, "candidate_links", counting)
+    for boats in (1_000, 4_000):
+        result = split_shared_mmsi(fixes_of(feed(spark, flotilla(boats))))
+        assert rows_of(result, "seq", "boat_no") == [(n + 1, n // 5 + 1) for n in range(5 * boats)]
+    assert compared[1] <= 4.4 * compared[0]
+
+
 def test_three_lanes_meet_at_the_buoy(fleet):
     lanes = shipping_lanes(fleet).collect()
     assert [sorted([lane.lanes_at_a, lane.lanes_at_b]) for lane in lanes] == [[1, 3]] * 3
@@ -297,3 +329,26 @@ def test_a_gap_is_filled_by_way_of_the_buoy(spark, fleet):
         np.interp(when, m, y), np.interp(when, m, x), np.array(true_y), np.array(true_x)
     )
     assert missed.max() < 2_500
+
+
+def hidden_hour_errors(spark, folder, vessels):
+    """The typical error in each hour hidden from ``vessels``: of the route and of a straight line."""
+    fixes = materialize(read_fixes(spark, folder).select("mmsi", *POSITION, "sog", "cog"))
+    is_hidden = f"({vessels}) AND floor(m / 3600) % 3 = 0"
+    truth = dict(iter(fixes.where(is_hidden).toPandas().groupby("mmsi")))
+    errors = []
+    for gap in fill_gaps(fixes.where(f"NOT ({is_hidden})")).where("method != 'jump'").collect():
+        route = np.array(gap.route)
+        if gap.mmsi in truth and route[-1, 2] - route[0, 2] < 7_200:
+            true = truth[gap.mmsi][truth[gap.mmsi].m.between(*route[[0, -1], 2])]
+            for x, y, m in (route.T, route[[0, -1]].T) if len(true) else ():
+                guess = np.interp(true.m, m, y), np.interp(true.m, m, x)
+                errors.append(array_distance_m(*guess, true.latitude, true.longitude).median())
+    return np.reshape(errors, (-1, 2)).T
+
+
+def test_filled_gaps_beat_a_straight_line(spark, data_dir):
+    # The rules were chosen on vessels with even numbers.
+    filled, straight = hidden_hour_errors(spark, str(data_dir / "sf0.1"), "mmsi % 2 = 1")
+    assert len(filled) > 500
+    assert filled.mean() < 0.9 * straight.mean() and np.median(filled) < np.median(straight)

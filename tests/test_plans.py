@@ -7,9 +7,10 @@ import pytest
 from tests.building import feed, report
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
-from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.cleaning import clean_reports, valid_reports
 from wakeline.operators.fixes import fixes_of, with_adjacent_fixes, with_nearby_fixes
-from wakeline.operators.sequences import with_running_total
+from wakeline.operators.messages import build_messages
+from wakeline.operators.sequences import with_rising_ids, with_running_total
 from wakeline.queries.catalog import all_queries
 from wakeline.storage import tables
 
@@ -63,6 +64,18 @@ def test_filters_and_columns_reach_the_scan(final_plan):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_ids_do_not_depend_on_partitioning(spark, uncoalesced):
+    rows = spark.range(500, numPartitions=7).selectExpr("nullif(id * 37 % 500, 0) AS name")
+    numbered = with_rising_ids(rows, "id", ["name"], above=9)
+    assert rows_of(numbered) == [(name or None, name + 10) for name in range(500)]
+
+
+def test_messages_are_shuffled_once(spark, store, capsys):
+    lookups = (store.read(table) for table in (tables.MOBILE_TYPE, tables.NAV_STATUS))
+    build_messages(valid_reports(feed(spark, [report(1, 0)])), *lookups).explain()
+    assert len(re.findall(r"- Exchange ", capsys.readouterr().out)) == 1
+
+
 def test_one_vessel_is_shared_out_among_tasks(spark, store, uncoalesced):
     reports = feed(spark, (report(1, hour * 3_600, nav_status=str(hour)) for hour in range(2_400)))
     fixes, points = fixes_of(reports), trajectories.track_points(clean_reports(reports))

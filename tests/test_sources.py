@@ -1,8 +1,10 @@
 """Archives, plain CSV files and the country sheet. The damaged files are made up for the tests."""
 
 import io
+import tracemalloc
 import zipfile
 from collections import defaultdict
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -92,7 +94,21 @@ def test_no_damage_to_an_archive_fails_the_task(tmp_path, monkeypatch, compressi
 def test_records_end_where_a_csv_writer_ended_them(names, line_end):
     texts = [csv_text([{"name": name}], ["mmsi", "name"], line_end) for name in names]
     records = [text.removeprefix(f"MMSI,Name{line_end}").removesuffix(line_end) for text in texts]
-    assert list(unzip._records(io.StringIO(line_end.join(records), newline="\n"))) == records
+    text = line_end.join(records)
+    assert list(unzip._records(lambda: io.StringIO(text, newline="\n"))) == records
+
+
+@pytest.mark.parametrize("ending", [[], ['1,"quoted",2\n']])
+def test_a_stray_quote_does_not_fill_the_memory(ending):
+    def lines():
+        return chain(['1,"stray\n'], (f"{number},plain\n" for number in range(100_000)), ending)
+
+    tracemalloc.start()
+    try:
+        assert list(unzip._records(lines)) == ['1,"stray']
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
 
 
 def test_quoting(spark):

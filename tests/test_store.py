@@ -1,13 +1,15 @@
 """Transactions, days and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.building import MIDNIGHT, frame, moment, rows_of
 from wakeline.operators.distribution import concurrently, is_small
+from wakeline.storage.files import FileSystem
 from wakeline.storage.store import ConcurrentWriteError, Store, Table
-from wakeline.storage.workspace import Scratch
+from wakeline.storage.workspace import Scratch, materialize, new_folder, tidy
 
 PLAIN = Table("plain", "id bigint")
 DATED = Table("dated", "id bigint, time timestamp_ntz", dated_by="time")
@@ -49,6 +51,30 @@ def test_replacing_a_day_leaves_the_others_and_older_readers_alone(spark, store)
     assert not any(obsolete in file for file in store.read(DATED).inputFiles())
 
 
+def test_a_period_reads_only_its_days(spark, store):
+    with store.transaction() as change:
+        change.append(DATED, dated(spark, (1, 0), (2, 1), (3, 5)))
+    rows = store.snapshot().read_period(DATED, moment(MIDNIGHT + 1), moment(MIDNIGHT + 90_000))
+    assert rows_of(rows, "id") == [(2,)] and len(rows.inputFiles()) == 2
+
+
+def test_the_latest_commit_is_found_with_few_probes(store, monkeypatch):
+    for number in range(70):
+        with store.transaction() as change:
+            assert change.version == number + 1
+            change.progress["step"] = number
+    exists, probes = FileSystem.exists, []
+    monkeypatch.delattr(FileSystem, "names")
+    monkeypatch.setattr(FileSystem, "exists", lambda *call: probes.append(call) or exists(*call))
+    assert store.snapshot().progress == {"step": 69} and len(probes) < 16
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
 def test_the_second_of_two_writers_fails(spark, store):
     with pytest.raises(ConcurrentWriteError), store.transaction() as slow:
         slow.append(PLAIN, spark.range(5))
@@ -65,6 +91,19 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     assert not file.parent.exists()
 
 
+def test_a_tidy_job_leaves_only_its_result(spark):
+    files = []
+
+    @tidy
+    def job(rows):
+        written = materialize(rows)
+        files.extend(written.inputFiles())
+        return written
+
+    assert job(spark.range(3)).count() == 3
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_size_is_measured_uncompressed(spark):
     assert is_small(spark.range(100).selectExpr("repeat('x', 1000) AS text"))
     assert not is_small(

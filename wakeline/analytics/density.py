@@ -11,7 +11,7 @@ from wakeline.functions.times import to_date
 from wakeline.functions.values import is_still, usable_sog
 from wakeline.operators.fixes import DAY_OF_FIX, positioned_reports, with_nearby_fixes
 from wakeline.operators.graphs import connected_components
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 CELL = ["cell_x", "cell_y"]
 
@@ -54,6 +54,7 @@ def vessels_per_cell(
     return groups.agg(F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), 1) AS vessels"))
 
 
+@tidy
 def mooring_zones(fixes: DataFrame, cells_per_degree: int = 200, min_vessels: int = 2) -> DataFrame:
     """Berths and anchorages: touching cells in each of which several vessels have lain still."""
     # A cell's number orders cells by x and then y. Spare rows keep the two poles from touching.

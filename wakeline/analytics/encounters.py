@@ -1,26 +1,20 @@
-"""Vessels that came close to each other while under way."""
+"""Vessels that came close to each other, under way or lying still."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.analytics.movement import stop_places, time_span
 from wakeline.functions import expressions
-from wakeline.functions.geodesy import EARTH_RADIUS_M, distance_m
-from wakeline.functions.times import day_number, to_date, to_time
+from wakeline.functions.geodesy import distance_m
+from wakeline.functions.times import HOUR, day_number, to_date, to_time
 from wakeline.functions.values import is_under_way
+from wakeline.operators.areas import AreaIndex
 from wakeline.operators.fixes import POSITION
-from wakeline.storage.workspace import materialize
+from wakeline.operators.proximity import BOX, in_nearby_boxes, in_own_box
+from wakeline.storage.workspace import materialize, tidy
 
-# A position in metres from the Earth's centre. Cubes in this space have no seam at the poles or
-# the date line, and no two points are further apart along an axis than along the surface.
-_AXES = {
-    "x": f"{EARTH_RADIUS_M}D * cos(radians(latitude)) * cos(radians(longitude))",
-    "y": f"{EARTH_RADIUS_M}D * cos(radians(latitude)) * sin(radians(longitude))",
-    "z": f"{EARTH_RADIUS_M}D * sin(radians(latitude))",
-}
-
-# Larger boxes shuffle fewer copies of a fix, smaller ones compare fewer strangers.
-_BOX_IN_RADII = 6
-_BOX_IN_WINDOWS = 3
+_SLOT_IN_WINDOWS = 3
+_STOP_SLOT_SECONDS = 3 * HOUR
 
 
 def close_encounters(fixes: DataFrame, metres: float = 300.0, seconds: int = 30) -> DataFrame:
@@ -30,27 +24,19 @@ def close_encounters(fixes: DataFrame, metres: float = 300.0, seconds: int = 30)
     within its reach. A busy port is thus many small join keys, and no contact is missed.
     """
     moving = materialize(fixes.where(is_under_way()).select("mmsi", *POSITION))
-    placed = moving.selectExpr("*", *(f"{value} AS {axis}" for axis, value in _AXES.items()))
-    reach = metres + 0.001
-    side, slot = reach * _BOX_IN_RADII, max(seconds, 1) * _BOX_IN_WINDOWS
-
-    later = placed.selectExpr(
-        *(f"{name} AS other_{name}" for name in moving.columns),
-        *(f"floor({axis} / {side}D) AS box_{axis}" for axis in _AXES),
-        f"floor(m / {slot}) AS slot",
+    slot = max(seconds, 1) * _SLOT_IN_WINDOWS
+    later = in_own_box(moving, metres).selectExpr(
+        *(f"{name} AS other_{name}" for name in moving.columns), *BOX, f"floor(m / {slot}) AS slot"
     )
-    earlier = placed.selectExpr(
+    earlier = in_nearby_boxes(moving, metres).selectExpr(
         "*", f"explode(sequence(floor(m / {slot}), floor((m + {seconds}) / {slot}))) AS slot"
     )
-    for axis in _AXES:
-        ends = (f"floor(({axis} {sign} {reach}D) / {side}D)" for sign in "-+")
-        earlier = earlier.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS box_{axis}")
 
     # Of two fixes in the same second, that of the lower MMSI counts as the earlier.
     in_time = f"other_m - m BETWEEN if(mmsi < other_mmsi, 0, 1) AND {seconds}"
     apart = distance_m("latitude", "longitude", "other_latitude", "other_longitude")
     contacts = (
-        earlier.join(later, ["slot", *(f"box_{axis}" for axis in _AXES)])
+        earlier.join(later, ["slot", *BOX])
         .where(f"mmsi != other_mmsi AND {in_time}")
         .withColumn("apart", apart)
         .where(f"apart <= {metres}D")
@@ -64,3 +50,38 @@ def close_encounters(fixes: DataFrame, metres: float = 300.0, seconds: int = 30)
         to_time("max(m)").alias("last_time"),
         F.expr("min(apart) AS min_distance_m"),
     )
+
+
+@tidy
+def transfers_at_sea(
+    fixes: DataFrame, areas: DataFrame, metres: float = 200.0, seconds: int = 1_800
+) -> DataFrame:
+    """Two vessels' stops, outside ports and anchorages, within ``metres`` for at least ``seconds``.
+
+    Stops meet in boxes of space and slots of a few hours, and a pair is given only in the slot in
+    which its overlap starts. The place is that of ``mmsi_a``, the lower of the two.
+    """
+    stops = materialize(stop_places(fixes))
+    harbours = AreaIndex(areas.where("kind IN ('port', 'anchorage')").select("area_id", "ring"))
+    first, last = (f"floor({end} / {_STOP_SLOT_SECONDS})" for end in ("start_m", "end_m"))
+    at_sea = (
+        stops.where(f"end_m - start_m >= {seconds}")
+        .join(harbours.locate(stops).select("mmsi", "start_m"), ["mmsi", "start_m"], "anti")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
+    )
+    a, b = (
+        boxed(at_sea, metres).selectExpr("slot", *BOX, f"struct({', '.join(stops.columns)}) {side}")
+        for side, boxed in (("a", in_nearby_boxes), ("b", in_own_box))
+    )
+    pairs = a.join(b, ["slot", *BOX]).withColumns(
+        {
+            "start_m": F.greatest("a.start_m", "b.start_m"),
+            "end_m": F.least("a.end_m", "b.end_m"),
+            "distance_m": distance_m("a.latitude", "a.longitude", "b.latitude", "b.longitude"),
+        }
+    )
+    close = f"end_m - start_m >= {seconds} AND distance_m <= {metres}D"
+    return pairs.where(f"a.mmsi < b.mmsi AND slot = {first} AND {close}").select(
+        *expressions("a.mmsi AS mmsi_a", "b.mmsi AS mmsi_b"),
+        *(*time_span(), "a.latitude", "a.longitude", "distance_m"),
+    )

@@ -14,7 +14,7 @@ from wakeline.operators.graphs import connected_components
 from wakeline.operators.lookups import with_flag
 from wakeline.operators.sequences import over, runs, with_neighbours, with_running_total
 from wakeline.schema import ARRIVAL, DIMENSIONS
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 TRACKED_ATTRIBUTES = ("name", "imo", "call_sign", "ship_type")
 IDENTIFIERS = ("imo", "call_sign")
@@ -71,6 +71,7 @@ def attribute_history(reports: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def identity_groups(reports: DataFrame) -> DataFrame:
     """MMSIs that may be one ship, being chained together by shared hull numbers or call signs.
 

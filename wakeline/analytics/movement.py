@@ -8,6 +8,7 @@ from wakeline.functions.geodesy import distance_m, interpolate, is_jump
 from wakeline.functions.times import DAY, to_date, to_time
 from wakeline.functions.values import is_still, known
 from wakeline.operators.fixes import (
+    DAY_OF_FIX,
     MAX_SILENCE,
     POSITION,
     UNBROKEN,
@@ -15,7 +16,7 @@ from wakeline.operators.fixes import (
     with_leg,
     with_nearby_fixes,
 )
-from wakeline.operators.sequences import runs, with_running_total
+from wakeline.operators.sequences import lower_median, runs, with_running_total
 from wakeline.storage.workspace import materialize
 
 MIN_STOP_SECONDS = 900
@@ -118,6 +119,19 @@ def vessel_stops(fixes: DataFrame) -> DataFrame:
     return stops.select("mmsi", *time_span(), F.expr("rows AS fixes"), *means)
 
 
+def stop_places(fixes: DataFrame) -> DataFrame:
+    """Each stop with its median ``latitude`` and ``longitude``, which stray fixes do not shift."""
+    track = materialize(fixes.select("mmsi", *POSITION, "sog"))
+    stop = ["mmsi", "start_m", "end_m"]
+    days = f"explode(sequence(floor(start_m / {DAY}), floor(end_m / {DAY}))) AS day"
+    stop_days = _spells(track, {}).where(_IS_STOP).selectExpr(*stop, days)
+    still = track.where(is_still()).selectExpr("*", f"{DAY_OF_FIX} AS day")
+    during = still.join(stop_days, ["mmsi", "day"]).where("m BETWEEN start_m AND end_m")
+    coordinates = materialize(during.unpivot(stop, ["latitude", "longitude"], "axis", "degrees"))
+    medians = lower_median(coordinates, [*stop, "axis"], "degrees", "median")
+    return medians.groupBy(*stop).pivot("axis", ["latitude", "longitude"]).max("median")
+
+
 def voyages(fixes: DataFrame) -> DataFrame:
     """Each vessel's track cut into voyages, from the last fix of a stop to the first of the next.
 

@@ -1,36 +1,69 @@
-"""Passages between ports, and the network that they form."""
+"""Calls at ports, passages between them, and the network that they form."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.analytics.movement import MIN_STOP_SECONDS
 from wakeline.functions import expressions
 from wakeline.functions.geodesy import is_jump
-from wakeline.functions.times import epoch_seconds
+from wakeline.functions.times import epoch_seconds, to_time
 from wakeline.operators.areas import AreaIndex
 from wakeline.operators.fixes import POSITION, with_adjacent_fixes, with_leg
 from wakeline.operators.graphs import page_rank, shortest_paths
-from wakeline.operators.sequences import lower_median
-from wakeline.storage.workspace import materialize
+from wakeline.operators.sequences import lower_median, runs
+from wakeline.storage.workspace import materialize, tidy
 
 ROUTE = ["from_port", "to_port"]
 
 
+def fixes_in_port(fixes: DataFrame, areas: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """``mmsi``, ``m`` and the columns ``kept`` of the fixes in a ``port``, the lowest of several."""
+    ports = AreaIndex(areas.where("kind = 'port'").select("area_id", "ring"))
+    return (
+        ports.locate(fixes.select(*dict.fromkeys(["mmsi", *POSITION, *kept])))
+        .groupBy("m", "mmsi")
+        .agg(*expressions("min(area_id) AS port", *(f"first({name}) AS {name}" for name in kept)))
+    )
+
+
+def draught_changes(fixes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each port call with the draughts at its two ends; a rise suggests that cargo was loaded.
+
+    A call is a run of fixes in one port, whatever the silences. Crews often enter the new draught
+    only on leaving, so the first fix after the call counts too.
+    """
+    drawing = fixes.selectExpr("mmsi", *POSITION, "if(draught > 0, struct(m, draught), NULL) drawn")
+    linked = with_adjacent_fixes(drawing, previous=["m"], following=["drawn"])
+    calls = runs(
+        fixes_in_port(linked, areas, ["previous_m", "drawn", "next_drawn"]),
+        ["mmsi"],
+        ["port"],
+        reach="coalesce(previous_m, m)",
+        totals={
+            "earliest": ("min", "coalesce(drawn, next_drawn)"),
+            "latest": ("max", "coalesce(next_drawn, drawn)"),
+        },
+    )
+    return calls.where(f"end_m - start_m >= {MIN_STOP_SECONDS}").select(
+        *expressions("mmsi", "port AS port_id"),
+        *(to_time("start_m").alias("arrival_time"), to_time("end_m").alias("departure_time")),
+        *expressions(
+            "if(earliest.m < latest.m, earliest.draught, NULL) AS draught_in",
+            "if(earliest.m < latest.m, latest.draught, NULL) AS draught_out",
+            "if(earliest.m < latest.m, latest.draught - earliest.draught, NULL) AS change_m",
+        ),
+    )
+
+
 def passages(fixes: DataFrame, areas: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each believable move of a vessel from its last fix in one port to its first in another.
 
     Gives ``mmsi``, ``from_port``, ``to_port``, ``departure_m``, ``arrival_m`` and ``seconds``. A
     ``carried`` column comes from the arrival, and as ``previous_<column>`` from the departure.
-    Where ports overlap, the one with the lowest id counts.
     """
-    ports = AreaIndex(areas.where("kind = 'port'").select("area_id", "ring"))
-    kept = ["latitude", "longitude", *carried]
-    calls = (
-        ports.locate(fixes.select("mmsi", "m", *kept))
-        .groupBy("m", "mmsi")
-        .agg(*expressions("min(area_id) AS port", *(f"first({name}) AS {name}" for name in kept)))
-    )
+    calls = fixes_in_port(fixes, areas, ["latitude", "longitude", *carried])
     moves = with_adjacent_fixes(calls, previous=[*POSITION, "port", *carried])
     legs = with_leg(moves.where("port != previous_port"))
     believable = legs.where(~is_jump("leg_m", "leg_seconds"))
@@ -68,6 +101,7 @@ def eta_accuracy(fixes: DataFrame, areas: DataFrame, on_time_seconds: int = 1_80
     return counts.join(medians, "port_id")
 
 
+@tidy
 def port_importance(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """Each port's departures, arrivals and PageRank ``score`` in the network of passages."""
     routes = passages(fixes, areas).groupBy(
@@ -83,6 +117,7 @@ def port_importance(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     return traffic.join(page_rank(links), "node").withColumnRenamed("node", "port_id")
 
 
+@tidy
 def fastest_routes(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """The quickest chain of observed routes between every two ports, by median sailing times."""
     links = lower_median(passages(fixes, areas), ROUTE, "seconds", "cost")

@@ -12,7 +12,7 @@ from wakeline.plans import ingest, loading, maintenance, publish, summaries
 from wakeline.queries.catalog import all_queries
 from wakeline.schema import REPORT_SCHEMA
 from wakeline.session import build_session
-from wakeline.sinks.jdbc import URL_SETTING, Database
+from wakeline.sinks.jdbc import COLUMNS_SETTING, URL_SETTING, Database, column_mapping
 from wakeline.sources.countries import read_country_sheet
 from wakeline.sources.dataset import Dataset
 from wakeline.storage import tables
@@ -29,10 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a store from the seven tables of an earlier database, exported as Parquet."""
-    data = Dataset(spark, options.dataset)
-    exported = {table.name: data.stored(table.name) for table in tables.CORE_TABLES}
-    loading.adopt_tables(Store(spark, options.store), exported)
+    """Start a store from the seven tables of a database, or from their export as Parquet."""
+    store = Store(spark, options.store)
+    if options.dataset:
+        data = Dataset(spark, options.dataset)
+        loading.adopt_tables(store, {t.name: data.stored(t.name) for t in tables.CORE_TABLES})
+    else:
+        publish.adopt_database(store, _database(spark, options))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,9 +57,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     store, sheet = Store(spark, options.store), read_country_sheet(spark, options.countries)
     reports = spark.read.schema(REPORT_SCHEMA).parquet(options.reports)
     if options.as_one_batch:
-        ingest.backfill(store, reports, sheet)
+        ingest.backfill(store, reports, sheet, options.feed)
     else:
-        ingest.ingest_reports(store, reports, sheet, options.batches_per_commit)
+        ingest.ingest_reports(store, reports, sheet, options.batches_per_commit, options.feed)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a batch of a Parquet feed out of a store again."""
+    store, sheet = Store(spark, options.store), read_country_sheet(spark, options.countries)
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(options.reports)
+    maintenance.withdraw_batch(store, options.batch, reports, sheet, options.feed)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,9 +103,9 @@ def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append a store's seven tables to a relational database."""
-    database = Database(options.url or spark.conf.get(URL_SETTING), connections=options.connections)
-    publish.publish(publish.relational_tables(Store(spark, options.store).snapshot()), database)
+    """Deliver to a relational database what it does not have yet."""
+    snapshot, database = Store(spark, options.store).snapshot(), _database(spark, options)
+    publish.publish_increments(snapshot, database, options.batches_per_commit, options.join_lines)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +113,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     all_queries()[options.name](spark, options.dataset).write.parquet(options.output)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    columns = column_mapping(options.columns or spark.conf.get(COLUMNS_SETTING, ""))
+    url = options.url or spark.conf.get(URL_SETTING)
+    return Database(url, connections=options.connections, columns=columns)
+
+
+def _add_database_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--url", help=f"a JDBC URL; by default the setting {URL_SETTING}")
+    parser.add_argument("--columns", help="other names, as in ais_message.report_time=timestamp")
+    parser.add_argument("--connections", type=int, default=8, help="per table being copied")
+    return parser
+
+
+def _add_feed_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("reports", help="the Parquet table")
+    parser.add_argument("--feed", default=ingest.DEFAULT_FEED, help="whose batch ids these are")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description="Ship-tracking reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -120,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--countries", required=True, help="the sheet of country codes")
         return added
 
-    command(_adopt).add_argument("dataset", help="the folder with the stored_*.parquet files")
+    added = _add_database_options(command(_adopt))
+    added.add_argument("dataset", nargs="?", help="a folder with the stored_*.parquet files")
 
     added = command(_ingest, countries=True)
     added.add_argument("archives", help="a ZIP file, a folder or a glob")
@@ -131,8 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("archives", help="the folder to follow")
     added.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
 
-    added = command(_load, countries=True)
-    added.add_argument("reports", help="the Parquet table")
+    added = _add_feed_options(command(_withdraw, countries=True))
+    added.add_argument("--batch", required=True, type=int, help="its batch_id in the feed")
+
+    added = _add_feed_options(command(_load, countries=True))
     batching = added.add_mutually_exclusive_group()
     batching.add_argument("--batches-per-commit", type=int, help="by default, all in one commit")
     batching.add_argument("--as-one-batch", action="store_true", help="ignore batch boundaries")
@@ -143,9 +175,11 @@ def _parser() -> argparse.ArgumentParser:
         "--before", required=True, type=datetime.fromisoformat, help="such as 2024-03-27"
     )
 
-    added = command(_publish)
-    added.add_argument("--url", help=f"a JDBC URL; by default the setting {URL_SETTING}")
-    added.add_argument("--connections", type=int, default=8, help="per table being copied")
+    added = _add_database_options(command(_publish))
+    added.add_argument("--batches-per-commit", type=int, default=1, help="per transaction")
+    added.add_argument(
+        "--join-lines", default=publish.JOIN_TEXT_LINES, help="SQL that joins {held} and {new}"
+    )
 
     queries = all_queries()
     listing = "\n".join(f"  {name:30}{run.__doc__}" for name, run in sorted(queries.items()))

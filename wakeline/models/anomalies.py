@@ -10,7 +10,7 @@ from wakeline.operators.areas import AreaIndex
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import DAY_OF_FIX, POSITION
 from wakeline.operators.sequences import with_running_total
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 _VOYAGE = ["mmsi", "voyage_no"]
 _SQUARE = "floor(longitude * 10), floor(latitude * 10)"
@@ -31,6 +31,7 @@ ASPECTS = (*_OPEN_WATER_ASPECTS, *_AREA_ASPECTS)
 _PRIOR_FIXES = 5
 
 
+@tidy
 def score_voyages(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """Every voyage with its anomaly ``score``, its ``place`` by that score and the main ``reason``.
 

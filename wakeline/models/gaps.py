@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.functions.geodesy import array_distance_m, is_jump
+from wakeline.functions.geodesy import KNOT_M_PER_S, array_distance_m, is_jump
 from wakeline.functions.times import to_time
-from wakeline.functions.values import is_under_way
+from wakeline.functions.values import STILL_SOG, UNDER_WAY_SOG, is_under_way, usable_sog
 from wakeline.operators.distribution import broadcast_if_small, spread
 from wakeline.operators.fixes import MAX_SILENCE, POSITION, with_adjacent_fixes, with_leg
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 # Cell sizes in degrees. A gap takes the finest at which it spans at most _MARGIN cells.
 _CELL_SIZES = (1 / 32, 1 / 4, 2.0)
@@ -36,23 +36,30 @@ _OFF_COURSE_COST = 2.0
 _OFF_COURSE = 0.3
 # A route that costs more than this many times the direct way explains nothing.
 _MAX_COST = 3.0
+# Nor does one that needs this many times the higher of the speeds before and after the gap.
+_MAX_HASTE = 1.2
 
 _Point = tuple[float, float]
 _ROUTE_SCHEMA = (
-    "mmsi bigint, previous_m bigint, length_m double, via array<struct<x:double,y:double,m:double>>"
+    "mmsi bigint, previous_m bigint, length_m double, "
+    "via array<struct<x:double,y:double,share:double>>"
 )
 
 
+@tidy
 def fill_gaps(fixes: DataFrame) -> DataFrame:
     """Every long silence with a time-stamped ``route`` from its start to its end.
 
     ``method`` is ``traffic`` where the route follows other vessels. Otherwise the route is the
     straight line, because the vessel stayed put (``stayed``), was heading along that line
     (``on_course``), no sailed way fits (``direct``) or no vessel is that fast (``jump``).
+
+    A vessel that lies still at one end is taken to sail at its speed at the other end, and to
+    spend the rest of the time where it lies.
     """
     course = F.when(is_under_way() & F.expr("cog >= 0 AND cog < 360"), F.radians("cog"))
-    track = fixes.select("mmsi", *POSITION, course.alias("course"))
-    legs = with_leg(with_adjacent_fixes(track, previous=[*POSITION, "course"]))
+    track = fixes.select("mmsi", *POSITION, course.alias("course"), usable_sog().alias("sog"))
+    legs = with_leg(with_adjacent_fixes(track, previous=[*POSITION, "course", "sog"]))
     legs = materialize(legs.withColumn("jump", is_jump("leg_m", "leg_seconds")))
     gaps = _with_plain_reason(legs.where(f"leg_seconds > {MAX_SILENCE}"))
 
@@ -69,19 +76,34 @@ def fill_gaps(fixes: DataFrame) -> DataFrame:
     asked, known = (spread(side.toDF(*side.columns), *task).groupBy(*task) for side in sides)
     routes = asked.cogroup(known).applyInPandas(_route_gaps, _ROUTE_SCHEMA)
 
-    def end(fix: str) -> str:
-        return f"array(struct({fix}longitude AS x, {fix}latitude AS y, double({fix}m) AS m))"
-
-    return gaps.join(routes, ["mmsi", "previous_m"], "left").select(
+    routed = gaps.join(routes, ["mmsi", "previous_m"], "left")
+    return _with_timed_route(routed.withColumn("length_m", F.coalesce("length_m", "leg_m"))).select(
         "mmsi",
         to_time("previous_m").alias("start_time"),
         to_time("m").alias("end_time"),
-        *expressions(
-            "coalesce(reason, nvl2(via, 'traffic', 'direct')) AS method",
-            "coalesce(length_m, leg_m) AS length_m",
-            f"concat({end('previous_')}, coalesce(via, array()), {end('')}) AS route",
-        ),
+        F.expr("coalesce(reason, nvl2(via, 'traffic', 'direct')) AS method"),
+        *("length_m", "route"),
+    )
+
+
+def _with_timed_route(gaps: DataFrame) -> DataFrame:
+    """Add the ``route``: both ends, any wait at one of them, and the points ``via`` in between."""
+
+    def wait(lying: str, sailing: str) -> str:
+        spare = f"leg_seconds - ceil(length_m / ({sailing}sog * {KNOT_M_PER_S}D))"
+        waits = f"{lying}sog <= {STILL_SOG} AND {sailing}sog >= {UNDER_WAY_SOG}"
+        return f"if({waits}, greatest({spare}, 0), 0)"
+
+    def end(fix: str, *moments: str) -> str:
+        points = (f"struct({fix}longitude x, {fix}latitude y, double({m}) m)" for m in moments)
+        return f"array_distinct(array({', '.join(points)}))"
+
+    timed = gaps.selectExpr(
+        "*", f"previous_m + {wait('previous_', '')} AS leaves", f"m - {wait('', 'previous_')} arrives"
     )
+    via = "transform(via, p -> struct(p.x x, p.y y, round(leaves + (arrives - leaves) * p.share) m))"
+    start, goal = end("previous_", "previous_m", "leaves"), end("", "arrives", "m")
+    return timed.selectExpr("*", f"concat({start}, coalesce({via}, array()), {goal}) AS route")
 
 
 def _with_plain_reason(gaps: DataFrame) -> DataFrame:
@@ -145,14 +167,32 @@ def _route_gaps(gaps: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
     routes = []
     for gap in gaps.itertuples(index=False):
         if path := _cheapest_path(gap, onward):
-            x, y = np.array(path).T
+            x, y = np.array(_sharpened(gap, path)).T
             sailed = np.cumsum(array_distance_m(y[:-1], x[:-1], y[1:], x[1:]))
-            m = np.rint(gap.previous_m + gap.leg_seconds * sailed / sailed[-1])
-            via = [{"x": x[i], "y": y[i], "m": m[i - 1]} for i in range(1, len(path) - 1)]
+            knots = np.fmax(gap.sog, gap.previous_sog)
+            if UNDER_WAY_SOG <= knots < sailed[-1] / gap.leg_seconds / KNOT_M_PER_S / _MAX_HASTE:
+                continue
+            inner = zip(x[1:-1], y[1:-1], sailed / sailed[-1])
+            via = [dict(zip(("x", "y", "share"), point)) for point in inner]
             routes.append((gap.mmsi, gap.previous_m, sailed[-1], via))
     return pd.DataFrame(routes, columns=["mmsi", "previous_m", "length_m", "via"])
 
 
+def _sharpened(gap: tuple, path: tuple[_Point, ...]) -> tuple[_Point, ...]:
+    """The way round the corner where the courses before and after meet, if ``path`` passes it.
+
+    A path is only as exact as its cells, and the vessel's own courses are far more so.
+    """
+    scale, courses = np.array([gap.squeeze, 1]), [gap.previous_course, gap.course]
+    headings = np.array([np.sin(courses), np.cos(courses)])
+    if not abs(math.sin(gap.course - gap.previous_course)) > _OFF_COURSE / 3:
+        return path
+    before, after = np.linalg.solve(headings, np.subtract(path[-1], path[0]) * scale)
+    corner = path[0] + before * headings[:, 0] / scale
+    passes = np.hypot(*((path - corner) * scale).T).min() <= gap.cell_size
+    return (path[0], tuple(corner), path[-1]) if min(before, after) > 0 and passes else path
+
+
 def _cheapest_path(gap: tuple, onward: dict[int, list[tuple]]) -> tuple[_Point, ...]:
     """A* search over the moves of other vessels; empty if they offer no reasonable way."""
     start, goal = (gap.previous_longitude, gap.previous_latitude), (gap.longitude, gap.latitude)

@@ -15,7 +15,7 @@ from wakeline.models.features import motion
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import with_nearby_fixes
 from wakeline.operators.sequences import runs
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 _CELL = ["cell_x", "cell_y"]
 _ENDS = ["junction_a", "junction_b"]
@@ -33,6 +33,7 @@ _MAX_DETOUR = 1.15
 _STATIONS = 8
 
 
+@tidy
 def shipping_lanes(fixes: DataFrame, cells_per_degree: int = 64, min_vessels: int = 3) -> DataFrame:
     """One row per lane, in either direction, between ``junction_a`` and ``junction_b``.
 

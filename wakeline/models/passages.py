@@ -11,7 +11,7 @@ from wakeline.models import HELD_OUT
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.fixes import ALONG_DAY, POSITION, with_margin
 from wakeline.operators.sequences import lower_median, over
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import materialize, tidy
 
 # What is known at departure, from the most telling clue to the least, with the weight of each.
 _CLUES = {
@@ -33,6 +33,7 @@ _MIN_EXAMPLES = 3
 _DEFAULT_KNOTS = 10.0
 
 
+@tidy
 def predict_next_port(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """The ``predicted_port`` of every passage, from the port left and the declared destination.
 
@@ -69,6 +70,7 @@ def predict_next_port(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     return _with_departure_time(chosen)
 
 
+@tidy
 def predict_passage_time(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     """The ``predicted_seconds`` of every passage, from its two ports and the speed at departure.
 

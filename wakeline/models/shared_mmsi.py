@@ -1,28 +1,24 @@
-"""Untangling an MMSI that several boats use at once, such as a factory setting."""
+"""Untangling an MMSI that several boats use at once, such as a factory setting.
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+Every step is a join or a grouping on a name, a day or a small box of space and time, so no task
+gets a whole MMSI and the work grows with the number of fixes, not with that of pairs of boats.
+"""
+
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.functions.geodesy import DEGREE_M, KNOT_M_PER_S, MAX_KNOTS, is_jump
-from wakeline.functions.times import to_time
+from wakeline.functions.geodesy import DEGREE_M, KNOT_M_PER_S, is_jump, wrapped_degrees
+from wakeline.functions.times import HOUR, to_time
 from wakeline.functions.values import known, usable_sog
-from wakeline.operators.fixes import (
-    MAX_SILENCE,
-    POSITION,
-    map_vessel_days,
-    with_leg,
-    with_nearby_fixes,
-)
-from wakeline.storage.workspace import materialize
+from wakeline.operators.distribution import broadcast_if_small
+from wakeline.operators.fixes import DAY_OF_FIX, MAX_SILENCE, POSITION, with_leg
+from wakeline.operators.graphs import connected_components
+from wakeline.operators.proximity import BOX, in_nearby_boxes, in_own_box
+from wakeline.operators.sequences import over, with_running_total
+from wakeline.storage.workspace import Scratch, materialize
 
 # Boats that take turns jump on half their legs or more, a faulty receiver on far fewer.
 MIN_JUMPS_A_DAY = 10
@@ -30,151 +26,137 @@ MIN_JUMP_SHARE = 0.4
 
 _POSITION_NOISE_M = 150.0
 _UNKNOWN_KNOTS = 20.0
-
-
-class _State(NamedTuple):
-    """A boat at one moment. Speeds are in m/s; ``identity`` is 0 without a name."""
-
-    m: float
-    latitude: float
-    longitude: float
-    east: float
-    north: float
-    speed: float
-    identity: float
+# Two fixes are compared if dead reckoning brings them this close at a tick of a common clock.
+_TICK_SECONDS = 300
+_REACH_M = 2_500.0
+# A second of silence counts as missing by this many metres, which favours a boat's very next fix.
+_METRES_PER_SECOND = 4.0
+_MATCHING_ROUNDS = 3
+_STATE = ("node", *POSITION, "east", "north", "speed", "name")
 
 
 def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
     """Every fix with a ``boat_no``, so that ``mmsi`` and ``boat_no`` name one plausible track.
 
-    The fixes of a shared MMSI are first strung into tracklets, day by day in parallel, by dead
-    reckoning. The tracklets alone are then strung into boats, across midnight by dead reckoning
-    and across silences by name. Any other MMSI is boat 1 throughout.
+    Within a shared MMSI, a name is one boat, unless that name jumps about too. Other fixes are
+    strung into tracklets by dead reckoning, and a tracklet joins the named boat that it continues
+    or else is a boat of its own. Boats are numbered as they appear. Any other MMSI is boat 1.
     """
-    legs = with_leg(with_nearby_fixes(fixes, previous=POSITION))
-    name = F.upper(F.trim(known("name")))
-    states = materialize(
-        legs.withColumns({"speed": usable_sog() * KNOT_M_PER_S, "name": name}).select(
-            *expressions("seq", "mmsi", "day", *POSITION),
-            *expressions(
-                "coalesce(speed * sin(radians(nullif(cog, 360))), 0) AS east",
-                "coalesce(speed * cos(radians(nullif(cog, 360))), 0) AS north",
-                f"coalesce(speed, {_UNKNOWN_KNOTS * KNOT_M_PER_S}D) AS speed",
-                "double(nvl2(name, xxhash64(name), 0)) AS identity",
-            ),
-            is_jump("leg_m", "leg_seconds").alias("jump"),
-        )
-    )
-    too_many = f"greatest({MIN_JUMPS_A_DAY}, {MIN_JUMP_SHARE} * count(jump))"
-    days = states.groupBy("mmsi", "day").agg(F.expr(f"count_if(jump) >= {too_many} AS jumpy"))
-    shared_days = days.selectExpr("mmsi", "day", "max(jumpy) OVER (PARTITION BY mmsi) AS is_shared")
-    shared_days = materialize(shared_days.where("is_shared"))
-
     fix = ["seq", "mmsi", *POSITION]
-    strung = materialize(
-        map_vessel_days(
-            states.join(shared_days, ["mmsi", "day"], "semi").drop("jump"),
-            _string_fixes,
-            "seq bigint, mmsi bigint, m bigint, latitude double, longitude double, east double, "
-            "north double, speed double, identity double, tracklet bigint",
-        )
+    with Scratch(fixes.sparkSession) as scratch:
+        states = scratch.materialize(_states(fixes))
+        shared_mmsis = broadcast_if_small(scratch.materialize(_jumpy(states, ["mmsi"])))
+        shared = states.join(shared_mmsis, "mmsi", "semi")
+        common = _jumpy(shared.where("name IS NOT NULL"), ["mmsi", "name"])
+        common = broadcast_if_small(scratch.materialize(common.selectExpr("*", "true AS common")))
+        shared = shared.join(common, ["mmsi", "name"], "left")
+        shared = scratch.materialize(shared.withColumn("name", F.expr("if(common, NULL, name)")))
+
+        links = _mutual_best(scratch.materialize(candidate_links(shared)), scratch)
+        labelled = scratch.materialize(_with_boat(shared, links))
+        boats = labelled.groupBy("mmsi", "boat").agg(F.expr("min(m) AS since"))
+        numbers = with_running_total(boats, "boat_no", ["mmsi"], ["since"], f"since DIV {HOUR}")
+        numbered = labelled.join(scratch.materialize(numbers), ["mmsi", "boat"])
+        others = states.join(shared_mmsis, "mmsi", "anti").selectExpr(*fix, "false", "1L")
+        split = numbered.selectExpr(*fix, "true AS is_shared", "boat_no").union(others)
+        return materialize(split.withColumn("m", to_time("m")).withColumnRenamed("m", "report_time"))
+
+
+def candidate_links(states: DataFrame) -> DataFrame:
+    """The ``cost`` of each way in which a fix ``source`` could be followed by a fix ``target``."""
+    nearest = f"floor(m / {_TICK_SECONDS} + 0.5)"
+    ticks = f"sequence({nearest}, {nearest} + {MAX_SILENCE // _TICK_SECONDS})"
+    ahead = in_nearby_boxes(_reckoned(states, f"explode({ticks})"), _REACH_M)
+    there = in_own_box(_reckoned(states, nearest), _REACH_M)
+    meeting = ["mmsi", "tick", *BOX]
+    pairs = (
+        ahead.selectExpr(*meeting, "state AS a")
+        .join(there.selectExpr(*meeting, "state AS b"), meeting)
+        .where(f"b.m - a.m BETWEEN 1 AND {MAX_SILENCE} AND (a.name != b.name) IS NOT TRUE")
     )
-    state = f"array({', '.join(_State._fields[:-1])})"
-    tracklets = strung.groupBy("mmsi", "tracklet").agg(
-        *expressions(
-            f"min({state}) AS first",
-            f"max({state}) AS last",
-            "coalesce(max(nullif(identity, 0)), 0) AS identity",
-        )
+    east = wrapped_degrees("b.longitude - a.longitude") * F.expr("cos(radians(a.latitude))")
+    moves = pairs.withColumns(
+        {
+            "seconds": F.expr("b.m - a.m"),
+            "east": east * DEGREE_M,
+            "north": F.expr("b.latitude - a.latitude") * DEGREE_M,
+        }
+    )
+    off = (f"{axis} - (a.{axis} + b.{axis}) / 2 * seconds" for axis in ("east", "north"))
+    plausible = (
+        moves.where(~is_jump("hypot(east, north)", "seconds"))
+        .withColumn("miss", F.expr(f"hypot({', '.join(off)})"))
+        .where(f"miss < {_POSITION_NOISE_M} + greatest(a.speed, b.speed) * seconds")
+    )
+    return plausible.selectExpr(
+        *("a.node AS source", "b.node AS target", "a.name AS source_name", "b.name AS target_name"),
+        f"if(a.name = b.name, 0, miss) + {_METRES_PER_SECOND}D * seconds AS cost",
     )
-    in_order = tracklets.repartition("mmsi").sortWithinPartitions("mmsi", "first")
-    boats = in_order.mapInPandas(_string_tracklets, "mmsi bigint, tracklet bigint, boat_no bigint")
-
-    numbered = strung.join(boats, ["mmsi", "tracklet"])
-    shared = numbered.selectExpr(*fix, "true AS is_shared", "boat_no")
-    others = states.join(shared_days, ["mmsi", "day"], "anti").selectExpr(*fix, "false", "1L")
-    return shared.union(others).withColumn("m", to_time("m")).withColumnRenamed("m", "report_time")
 
 
-class _Tracks:
-    """Tracks that grow by pieces given in the order of their start.
+def _states(fixes: DataFrame) -> DataFrame:
+    """Each fix as a graph ``node``, with its speeds in m/s and its name, if it has one."""
+    moving = fixes.withColumn("speed", usable_sog() * KNOT_M_PER_S)
+    return moving.select(
+        *expressions("seq", "mmsi", *POSITION, f"{DAY_OF_FIX} AS day", "seq AS node"),
+        *expressions(
+            "coalesce(speed * sin(radians(nullif(cog, 360))), 0) AS east",
+            "coalesce(speed * cos(radians(nullif(cog, 360))), 0) AS north",
+            f"coalesce(speed, {_UNKNOWN_KNOTS * KNOT_M_PER_S}D) AS speed",
+        ),
+        F.upper(F.trim(known("name"))).alias("name"),
+    )
 
-    Only the end of each track is kept, filed by name, and only while something can follow it.
-    """
 
-    def __init__(self, by_name: bool):
-        self._by_name = by_name
-        self._ends: dict[float, dict[int, _State]] = defaultdict(dict)
-        self._started = 0
-
-    def extend(self, first: _State, last: _State) -> int:
-        """Add a piece to the track that it continues best, or to a new one; return its number."""
-        if first.identity:
-            match = self._best(first, [first.identity]) or self._best(first, [0])
-        else:
-            match = self._best(first, list(self._ends))
-        if match:
-            _, number, identity = match
-            del self._ends[identity][number]
-        else:
-            self._started += 1
-            number, identity = self._started, 0
-        self._ends[last.identity or identity][number] = last
-        return number
-
-    def _best(self, first: _State, identities: list[float]) -> tuple[float, int, float] | None:
-        options = []
-        for identity in identities:
-            outlasts_silence = self._by_name and identity
-            for number, end in list(self._ends[identity].items()):
-                seconds = first.m - end.m
-                if outlasts_silence and identity == first.identity:
-                    leeway = math.inf
-                elif seconds <= MAX_SILENCE:
-                    leeway = _POSITION_NOISE_M + max(end.speed, first.speed) * seconds
-                else:
-                    if not outlasts_silence:
-                        del self._ends[identity][number]
-                    continue
-                if seconds > 0 and (miss := _miss_m(end, first)) < leeway:
-                    options.append((miss, number, identity))
-            if not self._ends[identity]:
-                del self._ends[identity]
-        return min(options, default=None)
-
-
-def _miss_m(end: _State, start: _State) -> float:
-    """How far ``start`` is from where dead reckoning puts it; infinite if it is out of reach."""
-    seconds = start.m - end.m
-    north = (start.latitude - end.latitude) * DEGREE_M
-    east = ((start.longitude - end.longitude + 180) % 360 - 180) * DEGREE_M
-    east *= math.cos(math.radians(min(abs(start.latitude), abs(end.latitude))))
-    if math.hypot(east, north) > seconds * MAX_KNOTS * KNOT_M_PER_S:
-        return math.inf
-    return math.hypot(
-        east - (end.east + start.east) / 2 * seconds,
-        north - (end.north + start.north) / 2 * seconds,
+def _jumpy(states: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` whose fixes, on some day, jump too often to be those of one boat."""
+    along = over([*keys, "day"], ["m"])
+    legs = with_leg(states.selectExpr("*", *(f"lag({x}) {along} previous_{x}" for x in POSITION)))
+    judged = legs.where(f"leg_seconds <= {MAX_SILENCE}").withColumn(
+        "jump", is_jump("leg_m", "leg_seconds")
+    )
+    too_many = f"greatest({MIN_JUMPS_A_DAY}, {MIN_JUMP_SHARE} * count(*))"
+    days = judged.groupBy(*keys, "day").agg(F.expr(f"count_if(jump) >= {too_many} AS jumpy"))
+    return days.where("jumpy").select(*keys).distinct()
+
+
+def _reckoned(states: DataFrame, ticks: str) -> DataFrame:
+    """Each ``state`` with the place at which its course and speed put it at a ``tick``."""
+    degrees = f"(tick * {_TICK_SECONDS} - m) / {DEGREE_M}D"
+    return states.selectExpr("*", f"{ticks} AS tick").selectExpr(
+        *("mmsi", "tick", f"struct({', '.join(_STATE)}) AS state"),
+        f"latitude + north * {degrees} AS latitude",
+        f"longitude + east * {degrees} / cos(radians(latitude)) AS longitude",
     )
 
 
-def _string_fixes(fixes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """Name each fix's tracklet by the ``seq`` of that tracklet's first fix."""
-    states = list(map(_State._make, fixes[list(_State._fields)].to_numpy(float).tolist()))
-    seqs, tracklets = fixes["seq"].tolist(), []
-    for start, end in pairwise(starts):
-        tracks, names = _Tracks(by_name=False), {}
-        for state, seq in zip(states[start:end], seqs[start:end]):
-            tracklets.append(names.setdefault(tracks.extend(state, state), seq))
-    return fixes[["seq", "mmsi", *_State._fields]].assign(tracklet=tracklets)
-
-
-def _string_tracklets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    vessel = tracks = None
-    for batch in batches:
-        numbers = []
-        for piece in batch.itertuples(index=False):
-            if piece.mmsi != vessel:
-                vessel, tracks = piece.mmsi, _Tracks(by_name=True)
-            ends = (_State(*end.tolist(), piece.identity) for end in (piece.first, piece.last))
-            numbers.append(tracks.extend(*ends))
-        yield batch[["mmsi", "tracklet"]].assign(boat_no=numbers)
+def _mutual_best(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links that are the cheapest for both their ends; the ends left over then try again."""
+    rounds = []
+    for _ in range(_MATCHING_ROUNDS):
+        offers = candidates.selectExpr(
+            "posexplode(array(source, target)) AS (side, node)",
+            "struct(cost, source, target, source_name, target_name) AS link",
+        )
+        best = offers.groupBy("side", "node").agg(F.expr("min(link) AS link"))
+        agreed = best.groupBy("link").count().where("count = 2").select("link.*")
+        rounds.append(scratch.materialize(agreed))
+        for end in ("source", "target"):
+            candidates = candidates.join(rounds[-1].select(end), end, "anti")
+    return reduce(DataFrame.union, rounds)
+
+
+def _with_boat(states: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``boat``: the name of the fix or of its tracklet, else the tracklet itself."""
+    strung = connected_components(links.where("source_name IS NULL AND target_name IS NULL"))
+    pieces = states.join(strung, "node", "left").selectExpr(
+        *states.columns, "coalesce(component, node) AS tracklet"
+    )
+    joints = links.where("isnull(source_name) != isnull(target_name)").selectExpr(
+        "nvl2(source_name, target, source) AS node",
+        "struct(cost, coalesce(source_name, target_name) AS name) AS joint",
+    )
+    adopted = pieces.join(joints, "node").groupBy("tracklet").agg(F.expr("min(joint) AS joint"))
+    return pieces.join(adopted, "tracklet", "left").selectExpr(
+        *states.columns, "coalesce('+' || coalesce(name, joint.name), '#' || tracklet) AS boat"
+    )

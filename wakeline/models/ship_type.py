@@ -8,10 +8,9 @@ from wakeline.functions.values import STILL_SOG, UNDER_WAY_SOG, known
 from wakeline.models import HELD_OUT
 from wakeline.models.features import motion, with_features
 from wakeline.models.forest import fit_forest
-from wakeline.storage.workspace import materialize
-
-# A forest tells at most this many classes apart; the commonest types are learned.
-MAX_TYPES = 100
+from wakeline.operators.distribution import broadcast_if_small
+from wakeline.operators.sequences import with_rising_ids
+from wakeline.storage.workspace import materialize, tidy
 
 _CRUISE = f"if(sog >= {UNDER_WAY_SOG}, sog, NULL)"
 _SPEED_BANDS = (0, STILL_SOG, 2, 4, 6, 8, 10, 13, 16, 20, 30, 103)
@@ -35,6 +34,7 @@ _PROFILE = (
 )
 
 
+@tidy
 def classify_ship_type(fixes: DataFrame) -> DataFrame:
     """Each vessel's ``declared_type``, if any, and the ``predicted_type`` from its movement."""
     moving = motion(fixes.withColumn("ship_type", known("ship_type"))).where("own")
@@ -48,16 +48,14 @@ def classify_ship_type(fixes: DataFrame) -> DataFrame:
     vessels = with_features(materialize(profiles).selectExpr("*", HELD_OUT), features)
 
     training = vessels.where("NOT held_out AND declared_type IS NOT NULL")
-    by_use = training.groupBy("declared_type").count().orderBy(F.desc("count"), "declared_type")
-    types = [row.declared_type for row in by_use.take(MAX_TYPES)]
-    if len(types) < 2:
-        predicted = vessels.withColumn("prediction", F.lit(0))
+    by_use = training.groupBy("declared_type").count()
+    types = with_rising_ids(by_use, "label", ["-count", "declared_type"], above=-1)
+    types = broadcast_if_small(types.selectExpr("declared_type", "double(label) AS label"))
+    classes = types.count()
+    if classes < 2:
+        predicted = vessels.withColumn("prediction", F.lit(0.0))
     else:
-        label = F.array_position(F.lit(types), F.col("declared_type")) - 1.0
-        labelled = training.withColumn("label", label).where("label >= 0")
-        model = fit_forest(labelled, ["mmsi"], len(types), trees=40, depth=8)
-        predicted = model.transform(vessels)
-    name = F.get(F.lit(types).cast("array<string>"), F.expr("int(prediction)"))
-    return predicted.select(
-        *expressions("mmsi", "declared_type", "held_out"), name.alias("predicted_type")
-    )
+        labelled = training.join(types, "declared_type")
+        predicted = fit_forest(labelled, ["mmsi"], classes, trees=40, depth=8).transform(vessels)
+    named = predicted.join(types.toDF("predicted_type", "prediction"), "prediction", "left")
+    return named.select("mmsi", "declared_type", "held_out", "predicted_type")

@@ -5,6 +5,7 @@ A fix carries its time as epoch seconds ``m``. However many rows an MMSI has, it
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,15 @@ def fixes_of(reports: DataFrame) -> DataFrame:
     return first_per_second(positioned_reports(reports))
 
 
+def as_one_feed(*feeds: DataFrame) -> DataFrame:
+    """Raw reports of several feeds. Of two with the same arrival, the earlier feed's is first."""
+    ranked = (
+        feed.withColumn("seq", F.expr(f"struct(seq, {place} AS feed)"))
+        for place, feed in enumerate(feeds)
+    )
+    return reduce(DataFrame.unionByName, ranked)
+
+
 def with_margin(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
     """File each row under its ``day``, and copy it to a day that looks that many seconds out.
 

@@ -45,7 +45,10 @@ def with_message_keys(
 def build_messages(
     reports: DataFrame, mobile_types: DataFrame, nav_statuses: DataFrame
 ) -> DataFrame:
-    """Fact rows for the distinct messages of each batch."""
+    """Fact rows for the distinct messages of each batch.
+
+    One shuffle, by ranges of time, both brings repeats together and lays the rows out for writing.
+    """
     # Names become ids first, which leaves less to shuffle.
     keyed = with_message_keys(messages_of(reports, "batch_id"), mobile_types, nav_statuses)
-    return keyed.distinct()
+    return keyed.repartitionByRange("report_time", "vessel_mmsi", "batch_id").distinct()

@@ -149,7 +149,7 @@ def runs(
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of an integer column per key, the lower middle value for an even count."""
+    """The exact median of a numeric column per key, the lower middle value for an even count."""
     counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS _count"))
     ranked = with_running_total(counts, "_rank", keys, [value], f"floor({value} / 4096)", "_count")
     sizes = counts.groupBy(*keys).agg(F.expr("sum(_count) AS _size"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.functions.lines import ewkt, make_point_m, vertex_text
-from wakeline.functions.times import DAY, HOUR, epoch_seconds
+from wakeline.functions.times import DAY, HOUR, day_number, epoch_seconds, to_date
 from wakeline.operators.sequences import over, with_neighbours, with_running_total
 
 ON_THE_GLOBE = "x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90"
@@ -32,10 +32,15 @@ def track_points(clean: DataFrame) -> DataFrame:
 
 
 def sorted_vertices(points: DataFrame) -> DataFrame:
-    """Each vessel's points as vertex rows in time order, so that late ones fall into place."""
+    """Each vessel's points as vertex rows in time order, so that late ones fall into place.
+
+    A vessel without any ``x`` has an empty line: one row with ``vertex_no`` 0.
+    """
     placed = points.where("x IS NOT NULL")
     numbered = with_running_total(placed, "vertex_no", ["mmsi"], _BY_TIME, _HOUR_BLOCK)
-    return numbered.selectExpr("mmsi", "vertex_no", "x", "y", "double(m) AS m")
+    vertices = numbered.selectExpr("mmsi", "vertex_no", "x", "y", "double(m) AS m")
+    unplaced = points.groupBy("mmsi").agg(F.expr("count(x) AS points")).where("points = 0")
+    return vertices.union(unplaced.selectExpr("mmsi", *_HEAD))
 
 
 def build_pieces(points: DataFrame) -> DataFrame:
@@ -46,21 +51,32 @@ def build_pieces(points: DataFrame) -> DataFrame:
 def tracks_as_ewkt(points: DataFrame, keys: Sequence[str] = ("mmsi",)) -> DataFrame:
     """One time-sorted line per key as ``ewkt`` text, with its number of ``vertices``.
 
-    A value holds at most 2 GB, or some 60 million vertices. For longer histories, add a column
-    such as the month to ``points`` and to ``keys``.
+    A value holds at most 2 GB, or some 60 million vertices. For longer histories, see
+    :func:`daily_tracks`.
     """
-    stretches = _stretches(points, keys, _HOUR_BLOCK, _BY_TIME, vertex_text("x", "y", "m"))
-    texts = stretches.selectExpr(
-        *keys, "block", "size(items) AS vertices", "array_join(items, ',') AS text"
-    )
-    lines = texts.groupBy(*keys).agg(
-        F.expr("sum(vertices) AS vertices"),
-        F.expr(
-            "sort_array(collect_list(if(vertices > 0, struct(block, text), NULL))).text AS texts"
-        ),
+    return _as_ewkt(points, keys, _HOUR_BLOCK, _BY_TIME)
+
+
+def daily_tracks(points: DataFrame, part_vertices: int = 500) -> DataFrame:
+    """Each vessel's ``report_day`` as ``ewkt`` lines of ``part_vertices``, numbered ``part_no``.
+
+    Only a day's last part is shorter, and a day without any ``x`` has one empty part.
+    """
+    day = ["mmsi", "report_day"]
+    dated = points.withColumn("report_day", to_date(day_number("m")))
+    counted = with_running_total(dated, "place", day, _BY_TIME, _HOUR_BLOCK, "int(x IS NOT NULL)")
+    parts = counted.selectExpr("*", f"(greatest(place, 1) - 1) DIV {part_vertices} + 1 AS part_no")
+    texts = _stretches(parts, day, "part_no", ["place"], vertex_text("x", "y", "m"))
+    return texts.select(
+        *day,
+        *expressions("block AS part_no", "bigint(size(items)) AS vertices"),
+        ewkt("array_join(items, ',')").alias("ewkt"),
     )
-    joined = lines.selectExpr(*keys, "vertices", "array_join(texts, ',') AS ewkt")
-    return joined.withColumn("ewkt", ewkt("ewkt"))
+
+
+def lines_as_ewkt(vertices: DataFrame) -> DataFrame:
+    """Vertex rows as one ``ewkt`` text per ``mmsi``, with its number of ``vertices``."""
+    return _as_ewkt(vertices, ["mmsi"], _VERTEX_BLOCK, ["vertex_no"])
 
 
 def assemble_lines(vertices: DataFrame) -> DataFrame:
@@ -97,34 +113,32 @@ def with_previous_vertex(vertices: DataFrame, *columns: str) -> DataFrame:
 
 
 def plan_extension(points: DataFrame, ends: DataFrame) -> DataFrame:
-    """Work out where on its line each hour of each batch goes, without sorting the points.
+    """Work out where on its line each batch goes, without sorting the points.
 
     Batches are appended in order and never merged, so late points make ``m`` run backwards. A
     batch's first point is skipped where it repeats the ``x`` and ``y`` at the end of the line.
     Skipping leaves that end in the same place, so all batches can be planned at once.
     """
     vertex = "if(x IS NULL, NULL, struct(m, seq, x, y))"
-    hours = points.groupBy("mmsi", "batch_id", F.expr(f"{_HOUR_BLOCK} AS hour")).agg(
+    pieces = points.groupBy("mmsi", "batch_id").agg(
         *expressions("count(x) AS points", f"min({vertex}) AS first", f"max({vertex}) AS last")
     )
-    hours = hours.selectExpr(
-        *("mmsi", "batch_id", "hour", "points"),
+    pieces = pieces.selectExpr(
+        *("mmsi", "batch_id", "points"),
         *("first.x AS first_x", "first.y AS first_y", "last.x", "last.y"),
     )
     held = ends.selectExpr("mmsi", "vertex_no AS points", "x", "y")
 
-    along = ["mmsi"], ["batch_id NULLS FIRST", "hour"]
+    along = ["mmsi"], ["batch_id NULLS FIRST"]
     so_far = over(*along, "ROWS UNBOUNDED PRECEDING")
-    tails = hours.unionByName(held, allowMissingColumns=True).selectExpr(
-        "*", f"last(if(x IS NULL, NULL, struct(batch_id, x, y)), true) {so_far} AS tail"
+    tails = pieces.unionByName(held, allowMissingColumns=True).selectExpr(
+        "*", f"last(if(x IS NULL, NULL, struct(x, y)), true) {so_far} AS tail"
     )
     seams = tails.selectExpr("*", f"lag(tail) {over(*along)} AS seam").selectExpr(
-        "*",
-        """if(NOT seam.batch_id <=> batch_id AND seam.x = first_x AND seam.y = first_y, 1, 0)
-           AS skipped""",
+        "*", "if(seam.x = first_x AND seam.y = first_y, 1, 0) AS skipped"
     )
     return seams.selectExpr(
-        *("mmsi", "batch_id", "hour", "points", "skipped", "tail.x", "tail.y"),
+        *("mmsi", "batch_id", "points", "skipped", "tail.x", "tail.y"),
         f"sum(points - skipped) {so_far} AS vertex_no",
         f"lag(false, 1, true) {over(*along)} AND batch_id IS NOT NULL AS starts_line",
         f"lead(false, 1, true) {over(*along)} AS ends_line",
@@ -133,14 +147,21 @@ def plan_extension(points: DataFrame, ends: DataFrame) -> DataFrame:
 
 def planned_vertices(points: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows that a plan appends: numbered vertices, and a head row for each new line."""
-    block = ["mmsi", "batch_id", "hour"]
+    piece = ["mmsi", "batch_id"]
+    block = [*piece, "hour"]
     placed = points.where("x IS NOT NULL").selectExpr("*", f"{_HOUR_BLOCK} AS hour")
     ranked = placed.selectExpr("*", f"row_number() {over(block, ['m', 'seq'])} AS place")
-    offsets = plan.selectExpr(*block, "skipped", "vertex_no - points AS offset")
+    hours = placed.groupBy(*block).count().join(plan, piece)
+    offsets = hours.selectExpr(
+        *block,
+        *("skipped", "vertex_no - points AS offset"),
+        f"sum(count) {over(piece, ['hour'])} - count AS earlier",
+    )
     vertices = (
         ranked.join(offsets, block)
-        .where("place > skipped")
-        .selectExpr("mmsi", "offset + place AS vertex_no", "x", "y", "double(m) AS m", "batch_id")
+        .where("earlier + place > skipped")
+        .withColumn("vertex_no", F.expr("offset + earlier + place"))
+        .selectExpr("mmsi", "vertex_no", "x", "y", "double(m) AS m", "batch_id")
     )
     return vertices.unionByName(plan.where("starts_line").selectExpr("mmsi", *_HEAD, "batch_id"))
 
@@ -164,6 +185,21 @@ def repair_lines(vertices: DataFrame) -> DataFrame:
     return renumbered.unionByName(vertices.where("vertex_no = 0"), allowMissingColumns=True)
 
 
+def _as_ewkt(points: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]) -> DataFrame:
+    stretches = _stretches(points, keys, block, order, vertex_text("x", "y", "m"))
+    texts = stretches.selectExpr(
+        *keys, "block", "size(items) AS vertices", "array_join(items, ',') AS text"
+    )
+    lines = texts.groupBy(*keys).agg(
+        F.expr("sum(vertices) AS vertices"),
+        F.expr(
+            "sort_array(collect_list(if(vertices > 0, struct(block, text), NULL))).text AS texts"
+        ),
+    )
+    joined = lines.selectExpr(*keys, "vertices", "array_join(texts, ',') AS ewkt")
+    return joined.withColumn("ewkt", ewkt("ewkt"))
+
+
 def _as_arrays(
     points: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]
 ) -> DataFrame:

@@ -22,6 +22,7 @@ def adopt_tables(store: Store, exported: Mapping[str, DataFrame]) -> None:
     known = {table.name: table for table in tables.CORE_TABLES}
     contents = {known[name]: rows for name, rows in exported.items()}
     if tables.TRAJECTORY in contents:
+        contents[tables.NULL_LINE] = contents[tables.TRAJECTORY].where("trajectory IS NULL")
         contents[tables.TRAJECTORY] = trajectories.explode_lines(contents[tables.TRAJECTORY])
         contents[tables.LINE_END] = trajectories.line_ends(contents[tables.TRAJECTORY])
     with store.transaction() as change:
@@ -64,7 +65,7 @@ def load_messages(change: Transaction, reports: DataFrame) -> DataFrame:
     """Append each batch's distinct messages, once their lookups are loaded; return the new rows."""
     mobile_types, nav_statuses = change.read(tables.MOBILE_TYPE), change.read(tables.NAV_STATUS)
     rows = messages.build_messages(reports, mobile_types, nav_statuses)
-    return change.append(tables.MESSAGE, tables.MESSAGE.laid_out(rows))
+    return change.append(tables.MESSAGE, rows)
 
 
 def load_trajectories(change: Transaction, clean: DataFrame) -> DataFrame:
@@ -73,9 +74,10 @@ def load_trajectories(change: Transaction, clean: DataFrame) -> DataFrame:
     with Scratch(change.spark) as scratch:
         plan = trajectories.plan_extension(points, change.read(tables.LINE_END))
         plan = scratch.materialize(plan)
+        vertices = tables.TRAJECTORY.laid_out(trajectories.planned_vertices(points, plan))
         added, _ = concurrently(
             change.spark,
-            lambda: change.append(tables.TRAJECTORY, trajectories.planned_vertices(points, plan)),
+            lambda: change.append(tables.TRAJECTORY, vertices),
             lambda: change.replace(tables.LINE_END, trajectories.planned_ends(plan)),
         )
     return added
@@ -87,7 +89,7 @@ def load_batches(
     """Load clean reports into all seven tables and log ``batches`` as finished.
 
     ``clean`` is read once per table, so it should be a written table. ``batches`` lists the
-    ``batch_id`` of every batch, also of those without a clean report.
+    ``batch_id``, ``feed`` and ``feed_batch_id`` of every batch, also of one without a clean report.
     """
     first_batch = batches.selectExpr("min(batch_id)").first()[0]
     if first_batch is None:
@@ -110,7 +112,7 @@ def load_batches(
         tables.TRAJECTORY.name: new_vertices.where("vertex_no = 0"),
         "vertices": new_vertices.where("vertex_no > 0"),
     }
-    change.append(tables.BATCH_LOG, count_by_batch(added, batches))
+    change.append(tables.BATCH_LOG, count_by_batch(added, batches).join(batches, "batch_id"))
 
 
 def count_by_batch(counted: Mapping[str, DataFrame], batches: DataFrame) -> DataFrame:

@@ -3,17 +3,18 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.operators import lookups, trajectories, vessels
-from wakeline.operators.cleaning import clean_reports, removed_reports
-from wakeline.operators.distribution import concurrently
-from wakeline.plans.loading import load_dimension
+from wakeline.operators.cleaning import clean_reports, removed_reports, valid_reports
+from wakeline.operators.distribution import broadcast_if_small, concurrently
+from wakeline.plans.ingest import DEFAULT_FEED, feed_batches
+from wakeline.plans.loading import load_dimension, load_trajectories, load_vessels
 from wakeline.storage import tables
 from wakeline.storage.store import Store, Table, Transaction
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import Scratch, materialize
 
 
 def compact_messages(store: Store) -> DataFrame:
@@ -52,31 +53,80 @@ def repair_trajectories(store: Store) -> DataFrame:
 def expire_history(store: Store, cutoff: datetime) -> DataFrame:
     """Delete the messages and vertices from before a zoneless ``cutoff``.
 
-    Earlier days of messages are dropped without being rewritten. Returns, per ``mmsi``, what was
-    kept and deleted, and the ``first_m`` of its line afterwards.
+    Earlier days are dropped whole, later ones are left alone, and only the day of the cutoff is
+    rewritten. Returns, per ``mmsi``, what was kept and deleted, and the ``first_m`` of its line
+    afterwards.
     """
-    seconds = (cutoff - datetime(1970, 1, 1)).total_seconds()
     cutoff_day = cutoff.date().isoformat()
+
+    def expire(change: Transaction, table: Table) -> DataFrame:
+        is_old = F.expr(f"{table.dated_by} < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
+        days = {day for day in change.days(table) if f"{day}T00:00:00" < cutoff.isoformat()}
+        deleted = change.read(table, days).where(is_old)
+        if days:
+            change.replace(table, change.read(table, days & {cutoff_day}).where(~is_old), days)
+        return deleted
+
+    dated = (tables.MESSAGE, tables.TRAJECTORY)
     with store.transaction() as change:
-        before = _holdings(change, kept=False)
-        days = {day for day in change.days(tables.MESSAGE) if day <= cutoff_day}
-        rest_of_day = change.read(tables.MESSAGE, {cutoff_day}).where(
-            f"report_time >= TIMESTAMP_NTZ '{cutoff.isoformat()}'"
-        )
-        recent = change.read(tables.TRAJECTORY).where(f"vertex_no = 0 OR m >= {seconds}D")
-        concurrently(
-            store.spark,
-            lambda: change.replace(tables.MESSAGE, rest_of_day, days),
-            lambda: _replace_lines(change, recent),
-        )
+        messages, vertices = concurrently(store.spark, *(partial(expire, change, t) for t in dated))
+        shortened = change.read(tables.LINE_END).join(vertices, ["mmsi", "vertex_no"], "semi")
+        _find_line_ends(change, materialize(shortened.select("mmsi")))
     counts = expressions(
         "count_if(is_message AND kept) AS messages_kept",
-        "count_if(is_message AND NOT kept) - count_if(is_message AND kept) AS messages_deleted",
+        "count_if(is_message AND NOT kept) AS messages_deleted",
         "count_if(is_vertex AND kept) AS vertices_kept",
-        "count_if(is_vertex AND NOT kept) - count_if(is_vertex AND kept) AS vertices_deleted",
+        "count_if(is_vertex AND NOT kept) AS vertices_deleted",
         "min_by(m, vertex_no) FILTER (WHERE is_vertex AND kept) AS first_m",
     )
-    return before.union(_holdings(change, kept=True)).groupBy("mmsi").agg(*counts)
+    rows = _holdings(messages, vertices, False).union(_holdings(*map(change.read, dated), True))
+    return rows.groupBy("mmsi").agg(*counts)
+
+
+def withdraw_batch(
+    store: Store,
+    batch_id: int,
+    reports: DataFrame,
+    country_sheet: DataFrame,
+    feed: str = DEFAULT_FEED,
+) -> None:
+    """Make vessels, messages and lines what they would be had a feed's batch never been loaded.
+
+    The batch's messages go. Its vessels lose what it and later batches gave their lines, and their
+    registry row if it added that. Their later ``reports`` are then loaded again, so the raw feed
+    must still hold this batch and all later ones, none of them part of a backfill. Lookup rows and
+    other vessels stay as they are, and withdrawing a batch again changes nothing.
+    """
+    with store.transaction() as change, Scratch(store.spark) as scratch:
+        withdrawn = change.read(tables.WITHDRAWN)
+        loaded = feed_batches(change, feed).join(withdrawn, "batch_id", "anti")
+        batch = loaded.where(F.col("feed_batch_id") == batch_id).select("batch_id")
+        if (found := batch.first()) is None:
+            return
+        own, onward = F.expr(f"batch_id <=> {found[0]}"), F.expr(f"batch_id >= {found[0]}")
+
+        raw = reports.withColumnRenamed("batch_id", "feed_batch_id")
+        raw = raw.join(broadcast_if_small(loaded.where(onward)), "feed_batch_id")
+        needed = change.read(tables.BATCH_LOG).where(onward).join(withdrawn, "batch_id", "anti")
+        if not needed.join(raw.select("batch_id").distinct(), "batch_id", "anti").isEmpty():
+            raise ValueError(f"The reports must hold batch {batch_id} and all loaded after it.")
+        heard = valid_reports(raw.where(own).drop("feed_batch_id")).select("mmsi").distinct()
+        heard = broadcast_if_small(scratch.materialize(heard))
+        later = raw.where(~own).drop("feed_batch_id").join(heard, "mmsi", "semi")
+        later = scratch.materialize(clean_reports(later))
+
+        def redo_vessels() -> None:
+            change.replace(tables.VESSEL, change.read(tables.VESSEL).where(~own))
+            load_vessels(change, later, country_sheet)
+
+        def redo_lines() -> None:
+            _delete(change, tables.TRAJECTORY, onward, heard)
+            _find_line_ends(change, heard)
+            load_trajectories(change, later)
+
+        drop_messages = partial(_delete, change, tables.MESSAGE, own, heard.toDF("vessel_mmsi"))
+        concurrently(store.spark, redo_vessels, redo_lines, drop_messages)
+        change.append(tables.WITHDRAWN, batch)
 
 
 def upsert_vessels(
@@ -129,11 +179,25 @@ def _replace_lines(change: Transaction, vertices: DataFrame) -> None:
     )
 
 
-def _holdings(change: Transaction, kept: bool) -> DataFrame:
-    """One narrow row per message and per trajectory row that the store now holds."""
-    messages = change.read(tables.MESSAGE).selectExpr("vessel_mmsi AS mmsi", "true AS is_message")
-    vertices = change.read(tables.TRAJECTORY).selectExpr(
-        "mmsi", "vertex_no > 0 AS is_vertex", "vertex_no", "m"
-    )
+def _delete(change: Transaction, table: Table, condition: Column, senders: DataFrame) -> None:
+    """Delete those rows of ``senders`` that meet ``condition``, rewriting only their days."""
+    (key,) = senders.columns
+    doomed = condition & F.expr(f"{key} = _mmsi")
+    days = table.days_of(change.read(table).join(senders.toDF("_mmsi"), doomed, "semi"))
+    change.replace(table, change.read(table, days).join(senders.toDF("_mmsi"), doomed, "anti"), days)
+
+
+def _find_line_ends(change: Transaction, shortened: DataFrame) -> None:
+    """Look up anew where the lines of some vessels end."""
+    if not shortened.isEmpty():
+        found = trajectories.line_ends(change.read(tables.TRAJECTORY).join(shortened, "mmsi", "semi"))
+        others = change.read(tables.LINE_END).join(shortened, "mmsi", "anti")
+        change.replace(tables.LINE_END, others.unionByName(found))
+
+
+def _holdings(messages: DataFrame, vertices: DataFrame, kept: bool) -> DataFrame:
+    """One narrow row per message and per trajectory row."""
+    messages = messages.selectExpr("vessel_mmsi AS mmsi", "true AS is_message")
+    vertices = vertices.selectExpr("mmsi", "vertex_no > 0 AS is_vertex", "vertex_no", "m")
     rows = messages.unionByName(vertices, allowMissingColumns=True)
     return rows.withColumn("kept", F.lit(kept))

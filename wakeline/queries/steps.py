@@ -140,8 +140,9 @@ def line_to_ewkt(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ship type, mobile type and status of the valid reports, with its first batch."""
-    named = _valid(spark, folder).unpivot("batch_id", DIMENSIONS, "dimension", "name")
+    """Every ship type, mobile type, status and MMSI of the valid reports, with its first batch."""
+    reports = _valid(spark, folder).withColumn("mmsi", F.expr("string(mmsi)"))
+    named = reports.unpivot("batch_id", [*DIMENSIONS, "mmsi"], "dimension", "name")
     return named.groupBy("dimension", "name").agg(F.expr("min(batch_id) AS batch_id"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics import (
     density,
+    destinations,
     encounters,
     movement,
     ports,
@@ -12,6 +13,7 @@ from wakeline.analytics import (
     simplify,
     visits,
 )
+from wakeline.operators.fixes import as_one_feed, fixes_of
 from wakeline.queries.common import read_fixes
 from wakeline.sources.dataset import Dataset
 from wakeline.storage.workspace import new_folder
@@ -67,6 +69,13 @@ def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.close_encounters(read_fixes(spark, folder))
 
 
+def ship_to_ship_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """The vessels that lay still side by side at sea, in the main and the satellite feed."""
+    data = Dataset(spark, folder)
+    fixes = fixes_of(as_one_feed(data.reports(), data.offshore_reports()))
+    return encounters.transfers_at_sea(fixes, data.areas())
+
+
 def similar_routes(spark: SparkSession, folder: str) -> DataFrame:
     """For each vessel, another that sails nearly the same waters."""
     return similarity.similar_routes(read_fixes(spark, folder))
@@ -106,6 +115,17 @@ def port_flows(spark: SparkSession, folder: str) -> DataFrame:
     return ports.port_flows(read_fixes(spark, folder), Dataset(spark, folder).areas())
 
 
+def port_draught_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the draught changed over each port call."""
+    return ports.draught_changes(read_fixes(spark, folder), Dataset(spark, folder).areas())
+
+
+def resolve_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """The port that each typed destination means."""
+    data = Dataset(spark, folder)
+    return destinations.resolve_destinations(data.reports(), data.areas())
+
+
 def eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How well declared arrival times hold, per port."""
     return ports.eta_accuracy(read_fixes(spark, folder), Dataset(spark, folder).areas())

@@ -6,6 +6,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from wakeline.operators.distribution import concurrently
 from wakeline.storage.workspace import is_local
 
 URL_SETTING = "spark.wakeline.jdbc.url"
+# Columns that the database names differently, such as "ais_message.report_time=timestamp,...".
+COLUMNS_SETTING = "spark.wakeline.jdbc.columns"
 
 _COPY_ATTEMPTS = 3
 
@@ -20,58 +23,111 @@ _COPY_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How rows meet a table that may hold their ``key``: only unseen keys are inserted.
+
+    With a ``column``, held rows get there the value of the SQL ``combine``, in which ``{held}`` and
+    ``{new}`` stand for the two values. Without one, they are left alone.
+    """
+
+    key: str
+    column: str | None = None
+    combine: str = "{new}"
+
+
 @dataclass(frozen=True)
 class Database:
-    """Where to connect, with at most ``connections`` sessions per table being copied."""
+    """Where to connect, with at most ``connections`` sessions per table being copied.
+
+    ``columns`` maps ``table.column`` to the database's own name for it, where the two differ.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_insert: int = 10_000
+    columns: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Insert rows into tables exactly once, in the order given and in one transaction.
+    def append(
+        self, tables: Mapping[str, DataFrame], merges: Mapping[str, Merge] | None = None
+    ) -> None:
+        """Add rows to tables exactly once, in the order given and in one transaction.
 
-        Tasks copy the rows to staging tables, from which the database takes them over. Target
-        tables are created if need be.
+        Tasks copy the rows to staging tables, from which the database takes them over, by a plain
+        insert or as ``merges`` says for the table. Target tables are created if need be.
         """
         spark = next(iter(tables.values())).sparkSession
-        copies, inserts, drops = [], [], []
+        copies, transfers, drops = [], [], []
         try:
             for name, rows in tables.items():
                 staging = f"staging_{uuid.uuid4().hex}"
+                rows = rows.withColumnsRenamed(self._names(name))
                 for created in (name, staging):
                     self._copy(created, rows.where("false"), tasks=1)
-                columns = ", ".join(f'"{column}"' for column in rows.columns)
                 copies.append(partial(self._stage, staging, rows))
-                inserts.append(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+                transfers += self._transfer(name, staging, rows.columns, (merges or {}).get(name))
                 drops.append(f"DROP TABLE {staging}")
             concurrently(spark, *copies)
-            self._execute(spark, inserts)
+            self._execute(spark, transfers)
         finally:
             if drops:
                 self._execute(spark, drops)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, fetched over several connections by ranges of an integer or time column."""
+        names = self._names(table)
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000"} | dict(self.properties)
-        whole = spark.read.jdbc(self.url, table, properties=options)
-        if split_by is None or self.connections == 1:
-            return whole
-        column = f'"{split_by}"'
+        ranges = split_by and self._ranges(spark, table, self._quoted(table, split_by))
+        rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in names.items()})
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists, in whichever case the database keeps its name."""
+        with closing(self._connect(spark)) as connection:
+            catalogue, schema = connection.getMetaData(), connection.getSchema()
+            spellings = {table, table.upper()}
+            return any(catalogue.getTables(None, schema, name, None).next() for name in spellings)
+
+    def _names(self, table: str) -> dict[str, str]:
+        pairs = ((*ours.split("."), theirs) for ours, theirs in self.columns.items())
+        return {ours: theirs for owner, ours, theirs in pairs if owner == table}
+
+    def _quoted(self, table: str, column: str) -> str:
+        return f'"{self._names(table).get(column, column)}"'
+
+    def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
         extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
-        low, high = spark.read.jdbc(self.url, extremes, properties=options).first()
-        if low == high:
-            return whole
+        low, high = self.read(spark, extremes).first()
+        if low == high or self.connections == 1:
+            return None
         cuts = [low + (high - low) // self.connections * i for i in range(1, self.connections)]
         if not isinstance(low, int):
             cuts = [f"{{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in cuts]
-        ranges = [
+        return [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])),
             f"{column} >= {cuts[-1]}",
         ]
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def _transfer(self, table: str, staging: str, names: list[str], merge: Merge | None) -> list[str]:
+        """The statements by which a table takes over the staged rows."""
+        columns = ", ".join(f'"{name}"' for name in names)
+        insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+        if merge is None:
+            return [insert]
+        key = self._quoted(table, merge.key)
+        statements = [f"CREATE INDEX {staging}_key ON {staging} ({key})"]
+        if merge.column:
+            column = self._quoted(table, merge.column)
+            value = merge.combine.format(held=f"{table}.{column}", new=f"{staging}.{column}")
+            statements.append(
+                f"UPDATE {table} SET {column} = "
+                f"(SELECT {value} FROM {staging} WHERE {staging}.{key} = {table}.{key}) "
+                f"WHERE {key} IN (SELECT {key} FROM {staging})"
+            )
+        held = f"DELETE FROM {staging} WHERE {key} IN (SELECT {key} FROM {table})"
+        return [*statements, held, insert]
 
     def _stage(self, staging: str, rows: DataFrame) -> None:
         """Fill a staging table.
@@ -99,10 +155,7 @@ class Database:
 
     def _execute(self, spark: SparkSession, statements: list[str]) -> None:
         """Run statements as one transaction."""
-        java = spark.sparkContext._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect(spark)) as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
@@ -111,17 +164,29 @@ class Database:
             finally:
                 connection.rollback()
 
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def column_mapping(text: str) -> dict[str, str]:
+    """``Database.columns`` from the form in which a setting or an option gives it."""
+    return dict(pair.strip().split("=") for pair in text.split(",") if pair.strip())
+
 
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``spark.wakeline.jdbc.url`` names.
+def configured_database(spark: SparkSession, columns: str = "") -> Iterator[Database]:
+    """The database that ``spark.wakeline.jdbc.url`` names, with the set or the given ``columns``.
 
     Without that setting, a single-process session gets a throwaway in-memory database for the
     length of the ``with`` block, in which a delivery can be rehearsed.
     """
     url = spark.conf.get(URL_SETTING, None)
+    mapping = column_mapping(spark.conf.get(COLUMNS_SETTING, columns))
     if url:
-        yield Database(url)
+        yield Database(url, columns=mapping)
         return
     if not is_local(spark):
         raise ValueError(f"Set {URL_SETTING} to a database that every executor can reach.")
@@ -133,7 +198,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         # More writers would only queue for Derby's locks.
-        yield Database(url, connections=2)
+        yield Database(url, connections=2, columns=mapping)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

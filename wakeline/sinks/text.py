@@ -1,16 +1,17 @@
 """Lines as tab-separated text, which spatial databases bulk-load and map tools open."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_ewkt(lines: DataFrame, folder: str) -> None:
-    """Write ``mmsi``, ``vertices`` and ``ewkt``, one line per row, to a new folder."""
-    lines.selectExpr(r"concat_ws('\t', mmsi, vertices, ewkt)").write.text(folder)
+    """Write each row, such as ``mmsi``, ``vertices`` and ``ewkt``, as a line in a new folder."""
+    lines.selectExpr(rf"concat_ws('\t', {', '.join(lines.columns)})").write.text(folder)
 
 
-def read_ewkt(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`write_ewkt` wrote."""
-    fields = spark.read.text(folder).selectExpr(r"split(value, '\t', 3) AS fields")
-    return fields.selectExpr(
-        "bigint(fields[0]) AS mmsi", "bigint(fields[1]) AS vertices", "fields[2] AS ewkt"
+def read_ewkt(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_ewkt` wrote from a table with this schema."""
+    fields = spark.read.text(folder).selectExpr(r"split(value, '\t') AS fields")
+    return fields.select(
+        *(fields.fields[at].cast(each.dataType).alias(each.name) for at, each in enumerate(schema))
     )

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from wakeline.operators.sequences import with_rising_ids
 from wakeline.schema import FIELD_NAMES
 from wakeline.sources.records import parse_records, with_layout
 from wakeline.sources.unzip import unzip
+from wakeline.storage.files import input_files
 from wakeline.storage.workspace import Scratch, materialize
 
 LISTING_OPTIONS = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": "true"}
@@ -47,10 +47,19 @@ class ArchiveScan:
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of each ZIP file at ``path``, which is a file, a folder or a glob."""
-    # Spark's listing is used rather than its scan, which passes over files of zero bytes.
+    """Each ZIP file at ``path``, a file, folder or glob: its ``path``, ``bytes`` and ``modified``.
+
+    No content is read. Spark's scan passes over files of zero bytes, so those are taken from its
+    listing, and have no time.
+    """
     files = spark.read.format("binaryFile").load(path, **LISTING_OPTIONS)
-    return spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    # The listing spells a URI without a host as scheme:///path, the scan as scheme:/path.
+    uri = r"regexp_replace({}, r'^(\w+):///', '$1:/') AS path".format
+    scanned = files.selectExpr(
+        uri("_metadata.file_path"), "length AS bytes", "unix_millis(modificationTime) AS modified"
+    )
+    listed = input_files(files).selectExpr(uri("value"))
+    return listed.join(scanned, "path", "left").fillna(0, ["bytes"])
 
 
 def number_archives(paths: DataFrame, above: int = 0) -> DataFrame:
@@ -80,7 +89,7 @@ def _checked_records(archives: DataFrame) -> DataFrame:
     """Typed records with their ``fault``; a block without records gives a null ``row_no``."""
     archives = spread(archives, "archive_id") if "content" in archives.columns else spread(archives)
     # One task has to inflate a whole archive, but all tasks share the far costlier parsing.
-    blocks = with_layout(spread(unzip(archives), "archive_id", "rows_before"))
+    blocks = with_layout(unzip(archives).hint("rebalance", "archive_id", "rows_before"))
     rows = blocks.selectExpr(
         "archive_id", "rows_before", "layout", "fault", "posexplode_outer(records) AS (at, record)"
     )

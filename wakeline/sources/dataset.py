@@ -20,6 +20,7 @@ _EXPORT_FILES = {
 
 FILE_SCHEMAS = {
     "ais_reports": REPORT_SCHEMA,
+    "offshore_reports": REPORT_SCHEMA,
     "report_archives": "archive_id bigint, file_name string, content binary",
     "report_lines": "line_id bigint, file_name string, line string",
     "sea_areas": AREA_SCHEMA,
@@ -40,6 +41,10 @@ class Dataset:
         """Raw reports, split into fields but not cleaned."""
         return self._read("ais_reports")
 
+    def offshore_reports(self) -> DataFrame:
+        """Raw reports from a satellite feed, which supplements the main one."""
+        return self._read("offshore_reports")
+
     def archives(self) -> DataFrame:
         """Zipped CSV files as delivered, one per row."""
         return self._read("report_archives")

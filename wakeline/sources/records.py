@@ -14,6 +14,8 @@ from wakeline.schema import FIELD_NAMES, REPORT_FIELDS
 # A field that starts with a quote runs to its closing quote; any other quote is plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 QUOTES_CLOSED = rf'(?:[^"]++|(?<=[^,])"|{_QUOTED})*+'
+# A line that goes on inside a quoted field, and has no text right after that field's end.
+CONTINUES_QUOTE = r'(?:[^"]++|"")*+(?:\Z|"(?:,|\r?\n?\Z))'
 _WELL_QUOTED = rf'\A(?:[^"]++|(?<=[^,])"|{_QUOTED}(?![^,]))*+\z'
 _FIELD = f"({_QUOTED}|[^,]*+),"
 

@@ -10,7 +10,9 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from wakeline.sources.records import QUOTES_CLOSED
+from wakeline.sources.records import CONTINUES_QUOTE, QUOTES_CLOSED
 
 BLOCK_SCHEMA = (
     "archive_id bigint, header string, rows_before bigint, records array<string>, fault string"
@@ -96,8 +98,7 @@ def _unzip_file(file: BinaryIO) -> Iterator[dict]:
             fault = "member_count"
             if len(members) == 1:
                 try:
-                    text = io.TextIOWrapper(archive.open(members[0]), "utf-8-sig", newline="\n")
-                    yield from _blocks(_records(text))
+                    yield from _blocks(_records(partial(_lines, archive, members[0])))
                     return
                 except UnicodeDecodeError:
                     fault = "bad_encoding"
@@ -110,21 +111,30 @@ def _unzip_file(file: BinaryIO) -> Iterator[dict]:
         yield {"fault": "unreadable"}
 
 
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines of multi-line records, and drop line ends and empty lines."""
-    is_closed, open_record = re.compile(QUOTES_CLOSED).fullmatch, []
-    for line in lines:
-        if open_record or '"' in line:
-            still_open = not is_closed('"' + line if open_record else line)
-            open_record.append(line)
-            if still_open:
-                continue
-            line, open_record = "".join(open_record), []
+def _lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
+    yield from io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="\n")
+
+
+def _records(read_lines: Callable[[], Iterator[str]]) -> Iterator[str]:
+    """Join the lines of multi-line records, and drop line ends and empty lines.
+
+    The end of an open quote is looked for without keeping any lines. If it closes properly, a
+    second reader fetches the record. A stray quote gives only its own line, which is malformed.
+    """
+    is_closed, continues = re.compile(QUOTES_CLOSED).fullmatch, re.compile(CONTINUES_QUOTE).match
+    ahead, behind, passed = enumerate(read_lines()), read_lines(), 0
+    for first, line in ahead:
+        if '"' in line and not is_closed(line):
+            for last, further in ahead:
+                if not continues(further):
+                    break
+                if is_closed('"' + further):
+                    line = "".join(islice(behind, first - passed, last + 1 - passed))
+                    passed = last + 1
+                    break
         record = line[:-2] if line.endswith("\r\n") else line.removesuffix("\n")
         if record:
             yield record
-    if open_record:
-        yield open_record[0]
 
 
 def _blocks(records: Iterator[str]) -> Iterator[dict]:

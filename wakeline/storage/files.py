@@ -1,6 +1,15 @@
 """The handful of file operations that DataFrames lack, through Spark's own Hadoop client."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The files behind ``rows`` as the column ``value``, without a detour through Python."""
+    spark = rows.sparkSession
+    java = spark.sparkContext._jvm
+    names = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
 
 
 class FileSystem:

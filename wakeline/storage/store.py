@@ -7,9 +7,11 @@ deleted, so a job that stops at any point leaves the last committed state intact
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from wakeline.schema import column_names
 from wakeline.storage.files import FileSystem
 
 _DAY_MARK = "/day="
+# What rows without a date are filed under. It sorts after every day.
+UNDATED = "undated"
 
 # A day is written by up to this many tasks, unless it is so large that Spark splits it further.
 _SHARES_OF_A_DAY = 8
@@ -29,7 +33,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. With ``dated_by``, its files are grouped by that column's day."""
+    """A table's name and schema. With the SQL term ``dated_by``, its files are grouped by day."""
 
     name: str
     schema: str
@@ -42,7 +46,7 @@ class Table:
     @property
     def day(self) -> Column:
         """The ISO date under which a row is filed."""
-        return F.expr(f"string(date({self.dated_by}))")
+        return F.expr(f"coalesce(string(date({self.dated_by})), '{UNDATED}')")
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that they make few files of a good size.
@@ -78,6 +82,13 @@ class Snapshot:
             folders = [folder for folder in folders if _day_of(folder) in days]
         return self._scan(table, folders)
 
+    def read_period(self, table: Table, start: datetime, end: datetime) -> DataFrame:
+        """The rows from ``start`` up to ``end``. The files of other days are not even listed."""
+        first, last = start.date().isoformat(), end.date().isoformat()
+        rows = self.read(table, {day for day in self.days(table) if first <= day <= last})
+        since, until = (f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in (start, end))
+        return rows.where(f"{table.dated_by} >= {since} AND {table.dated_by} < {until}")
+
     def days(self, table: Table) -> set[str]:
         """The days on which a dated table has rows."""
         return {_day_of(folder) for folder in self.folders.get(table.name, [])}
@@ -139,11 +150,9 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state, for reading several tables consistently."""
-        commits = [name for name in self._files.names(self._commits) if name.endswith(".json")]
-        if not commits:
-            return Snapshot(self.spark, self.root, 0, {})
-        state = json.loads(self._files.read_text(f"{self._commits}/{commits[-1]}"))
-        return Snapshot(self.spark, self.root, int(commits[-1].removesuffix(".json")), state)
+        version = self._latest_version()
+        state = json.loads(self._files.read_text(self._commit_file(version))) if version else {}
+        return Snapshot(self.spark, self.root, version, state)
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The committed rows of one table."""
@@ -172,11 +181,25 @@ class Store:
                 obsolete += [f"{self.root}/{table}/{name}" for name in unused]
         return sorted(obsolete)
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self._commits}/{version:08d}.json"
+
     def _commit(self, change: Transaction) -> None:
         draft = f"{self._commits}/{uuid.uuid4().hex}.draft"
         state = {"folders": change.folders, "progress": change.progress}
         self._files.write_text(draft, json.dumps(state, indent=1, sort_keys=True))
-        if not self._files.rename_if_absent(draft, f"{self._commits}/{change.version:08d}.json"):
+        if not self._files.rename_if_absent(draft, self._commit_file(change.version)):
             raise ConcurrentWriteError(f"{self.root} has changed since this transaction began.")
 
 

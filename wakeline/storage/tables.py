@@ -1,12 +1,16 @@
 """The tables of a vessel store.
 
-``batch_id`` names the batch that added a row, and is null for rows taken over from an earlier
-database.
+``batch_id`` names the batch that added a row, and rises in the order of loading. It is null for
+rows taken over from an earlier database.
 """
 
 from wakeline.schema import DIMENSIONS, RELATIONAL_SCHEMAS, REPORT_SCHEMA
 from wakeline.storage.store import Table
 
+# The moment of a vertex, held within the years 1 to 9999; null for the head of a line.
+_VERTEX_TIME = """(TIMESTAMP_NTZ '1970-01-01 00:00:00' + cast(bigint(
+    nvl2(m, least(greatest(m, -62135596800), 253402300799), NULL)) AS INTERVAL SECOND))"""
+
 
 def _with_batch(name: str, dated_by: str | None = None) -> Table:
     return Table(name, f"{RELATIONAL_SCHEMAS[name]}, batch_id bigint", dated_by)
@@ -22,6 +26,7 @@ MESSAGE = _with_batch("ais_message", dated_by="report_time")
 TRAJECTORY = Table(
     "vessel_trajectory",
     "mmsi bigint, vertex_no bigint, x double, y double, m double, batch_id bigint",
+    dated_by=_VERTEX_TIME,
 )
 
 CORE_TABLES = (*DIMENSION_TABLES, MID, VESSEL, MESSAGE, TRAJECTORY)
@@ -29,15 +34,26 @@ CORE_TABLES = (*DIMENSION_TABLES, MID, VESSEL, MESSAGE, TRAJECTORY)
 # The last row of every line: all that a load needs to know in order to extend it.
 LINE_END = Table("trajectory_end", "mmsi bigint, vertex_no bigint, x double, y double")
 
+# The lines that an earlier database held as null. They count as empty once their vessel reports.
+NULL_LINE = Table("trajectory_null", "mmsi bigint")
+
 # Raw reports that were set aside. kept_seq names the report that a duplicate repeats.
 QUARANTINE = Table("quarantine", f"{REPORT_SCHEMA}, reason string, kept_seq bigint")
 
 # One row per finished batch, with the rows it added to each core table (lines, for
-# vessel_trajectory) and the vertices it added.
+# vessel_trajectory) and the vertices it added. A batch from a feed also has its id in that feed.
 BATCH_LOG = Table(
     "batch_log",
-    ", ".join(f"{name} bigint" for name in ("batch_id", *RELATIONAL_SCHEMAS, "vertices")),
+    ", ".join(f"{name} bigint" for name in ("batch_id", *RELATIONAL_SCHEMAS, "vertices"))
+    + ", feed string, feed_batch_id bigint",
 )
 
-# One row per archive that was loaded (verdict ok) or refused.
-ARCHIVE_LOG = Table("archive_log", "batch_id bigint, path string, verdict string, records bigint")
+# The batches that were taken out again. They stay in the batch log, so that no rerun loads them.
+WITHDRAWN = Table("withdrawn_batch", "batch_id bigint")
+
+# One row per delivery of an archive that was loaded (verdict ok) or refused. A delivery is known
+# by its path, its size and its time of modification in epoch milliseconds.
+ARCHIVE_LOG = Table(
+    "archive_log",
+    "batch_id bigint, path string, bytes bigint, modified bigint, verdict string, records bigint",
+)

@@ -9,11 +9,15 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.storage.files import FileSystem
 
+_enclosing: ContextVar["Scratch | None"] = ContextVar("enclosing", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -26,13 +30,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. The files last until the application ends."""
+    """Compute ``rows`` once and cut their lineage.
+
+    The files last until the enclosing :func:`tidy` job ends, or else the application.
+    """
+    if scratch := _enclosing.get():
+        return scratch.materialize(rows)
     folder = new_folder(rows.sparkSession, "scratch")
     written = _write_and_read(rows.sparkSession, rows, folder)
     FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
     return written
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job of DataFrames write its result, and then remove all that it wrote on the way."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with Scratch(rows.sparkSession) as scratch:
+            token = _enclosing.set(scratch)
+            try:
+                result = job(rows, *arguments, **options)
+            finally:
+                _enclosing.reset(token)
+            return materialize(result)
+
+    return run
+
+
 class Scratch:
     """Intermediate results that are removed when the ``with`` block ends."""
 

@@ -1,16 +1,10 @@
 """Following a folder of arriving archives."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.plans.ingest import load_archives
-from wakeline.sources.archives import LISTING_OPTIONS
-from wakeline.sources.countries import read_country_sheet
-from wakeline.storage.store import Store, Transaction
-from wakeline.storage.workspace import Scratch
-from wakeline.streaming.runner import follow
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from wakeline.plans.ingest import ingest_archives
+from wakeline.storage.store import Store
+from wakeline.streaming.runner import start
 
 
 def follow_archives(
@@ -19,13 +13,13 @@ def follow_archives(
     """Keep all seven tables current with the ZIP files that are moved into ``folder``.
 
     Files that arrive together load in name order, each as one batch; a faulty one is entered in
-    the archive log with its verdict. Spark's file source passes over files of zero bytes.
-    """
-    files = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = files.load(folder, **LISTING_OPTIONS)
+    the archive log with its verdict.
 
-    def load(change: Transaction, paths: DataFrame, _: Scratch) -> None:
-        load_archives(change, paths, read_country_sheet(store.spark, country_sheet))
-
-    # Selecting only the path keeps Spark from reading each archive into memory.
-    return follow(files.selectExpr("_metadata.file_path AS path"), store, "archives", load, every)
+    Spark's file source would lose deliveries: it never takes a path twice, and passes over files
+    of zero bytes. Each micro-batch therefore compares the folder with the archive log, which is
+    committed with the rows and so is also the progress that a restart resumes from.
+    """
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(
+        ticks, store, "deliveries", lambda *_: ingest_archives(store, folder, country_sheet), every
+    )

@@ -42,6 +42,18 @@ def follow(
                 # Spark's own state advances only when the micro-batch is computed.
                 rows.write.format("noop").mode("append").save()
 
+    return start(stream, store, name, apply, every, output_mode)
+
+
+def start(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Call ``apply`` at least once for each micro-batch, with the checkpoint in ``store``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)

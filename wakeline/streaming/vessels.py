@@ -15,7 +15,7 @@ from wakeline.operators.fixes import DAY_OF_FIX, positioned_reports
 from wakeline.operators.lookups import with_flag
 from wakeline.storage.store import Store, Table, Transaction
 from wakeline.storage.workspace import Scratch
-from wakeline.streaming.runner import Update, append_unseen, follow, upsert
+from wakeline.streaming.runner import append_unseen, follow, upsert
 
 NEW_VESSEL = Table(
     "new_vessel",
@@ -70,7 +70,10 @@ def track_latest_positions(
         )
         .select("mmsi", "fix.*", to_time("fix.m").alias("report_time"))
     )
-    write = _upserting(LATEST_POSITION, ["mmsi"])
+
+    def write(change: Transaction, rows: DataFrame, scratch: Scratch) -> None:
+        upsert(change, LATEST_POSITION, scratch.materialize(rows), ["mmsi"])
+
     return follow(latest, store, LATEST_POSITION.name, write, every, output_mode="update")
 
 
@@ -83,21 +86,26 @@ def watched_areas(areas: DataFrame, kinds: Sequence[str] = ("protected", "cable"
 def raise_area_alerts(
     store: Store, reports: DataFrame, watched: AreaIndex, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``AREA_ALERT`` each day on which a vessel reported from a watched area."""
-    alerts = (
-        watched.locate(positioned_reports(reports))
-        .groupBy(
-            *expressions("mmsi", "area_id", "area_name"), to_date(DAY_OF_FIX).alias("report_day")
-        )
-        .agg(
-            to_time("min(m)").alias("first_time"),
-            to_time("max(m)").alias("last_time"),
-            F.min(usable_sog()).alias("min_sog"),
+    """Keep in ``AREA_ALERT`` each day on which a vessel reported from a watched area.
+
+    The stream holds no state. Each micro-batch is merged into the days of the table it touches.
+    """
+
+    def merged(alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy("mmsi", "area_id", "report_day", "area_name").agg(
+            *expressions("min(first_time) AS first_time", "max(last_time) AS last_time"),
+            F.expr("min(min_sog) AS min_sog"),
         )
-    )
-    write = _upserting(AREA_ALERT, ["mmsi", "area_id", "report_day"])
-    return follow(alerts, store, AREA_ALERT.name, write, every, output_mode="update")
 
+    def merge(change: Transaction, sightings: DataFrame, scratch: Scratch) -> None:
+        new = scratch.materialize(merged(sightings))
+        if days := AREA_ALERT.days_of(new):
+            alerts = merged(new.unionByName(change.read(AREA_ALERT, days)))
+            change.replace(AREA_ALERT, AREA_ALERT.laid_out(alerts), days)
 
-def _upserting(table: Table, keys: list[str]) -> Update:
-    return lambda change, rows, scratch: upsert(change, table, scratch.materialize(rows), keys)
+    sightings = watched.locate(positioned_reports(reports)).select(
+        *("mmsi", "area_id", to_date(DAY_OF_FIX).alias("report_day"), "area_name"),
+        *(to_time("m").alias(name) for name in ("first_time", "last_time")),
+        usable_sog().alias("min_sog"),
+    )
+    return follow(sightings, store, AREA_ALERT.name, merge, every)
