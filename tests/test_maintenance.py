@@ -61,7 +61,8 @@ def test_expiry_leaves_later_days_alone_and_finds_the_new_end(spark, store):
         loading.load_trajectories(change, clean_reports(feed(spark, reports)))
     files = set(store.read(tables.TRAJECTORY).inputFiles())
     maintenance.expire_history(store, datetime(2024, 3, 31))
-    assert set(store.read(tables.TRAJECTORY).inputFiles()) == {f for f in files if "03-30/" not in f}
+    later = {file for file in files if "day=2024-03-30" not in file}
+    assert set(store.read(tables.TRAJECTORY).inputFiles()) == later != files
     assert rows_of(store.read(tables.LINE_END)) == [(1, 2, 12.0, 55.0)]
 
 

@@ -266,8 +266,10 @@ def test_thousands_of_unnamed_boats_take_work_in_proportion(spark, monkeypatch):
         for boat, step in product(range(boats), range(5)):
             shift, turn = divmod(boat, 250)
             sailed, course = 250 * step * 8 * KNOT_M_PER_S / DEGREE_M, Random(boat).uniform(0, 6.28)
-            x, y = boat % 50 / 5 + sailed * math.sin(course), boat // 50 / 5 + sailed * math.cos(course)
-            yield report(77, 1_250 * shift + 250 * step + turn, y, x, sog=8, cog=math.degrees(course))
+            x = boat % 50 / 5 + sailed * math.sin(course)
+            y = boat // 50 / 5 + sailed * math.cos(course)
+            seconds = 1_250 * shift + 250 * step + turn
+            yield report(77, seconds, y, x, sog=8, cog=math.degrees(course))
 
     candidate_links, compared = shared_mmsi.candidate_links, []
 
@@ -332,7 +334,7 @@ def test_a_gap_is_filled_by_way_of_the_buoy(spark, fleet):
 
 
 def hidden_hour_errors(spark, folder, vessels):
-    """The typical error in each hour hidden from ``vessels``: of the route and of a straight line."""
+    """The typical error in each hour hidden from ``vessels``, of the route and of a line."""
     fixes = materialize(read_fixes(spark, folder).select("mmsi", *POSITION, "sog", "cog"))
     is_hidden = f"({vessels}) AND floor(m / 3600) % 3 = 0"
     truth = dict(iter(fixes.where(is_hidden).toPandas().groupby("mmsi")))

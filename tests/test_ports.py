@@ -14,7 +14,8 @@ def test_names_legs_and_abbreviations(spark):
     areas = frame(spark, [(*port, "port", SQUARE) for port in ports.items()], AREA_SCHEMA)
     meant = {" nørre straße ": 1, "southport": 2, "SOUTHPORT>Southwick": 3, "a>b": 5, "Southw": 3}
     meant |= {"Southwick, pier 4": 3, "Southport via Southwick": 2, "South": None, "  ": None}
-    reports = feed(spark, (report(1, 0, destination=text) for text in [*meant, "Unknown", "NA"] * 2))
+    typed = [*meant, "Unknown", "NA"] * 2
+    reports = feed(spark, (report(1, 0, destination=text) for text in typed))
     expected = sorted((text, 2, port) for text, port in meant.items())
     assert rows_of(resolve_destinations(reports, areas)) == expected
 
@@ -26,7 +27,8 @@ def test_resolved_ports_are_mostly_those_that_vessels_reach(spark, data_dir):
         SELECT destination, p.to_port FROM passages p
         ASOF JOIN fixes f ON p.mmsi = f.mmsi AND epoch(departure_time) + seconds > f.m
         WHERE is_known(destination) AND NOT EXISTS (
-            FROM sea_areas a WHERE kind = 'port' AND upper(trim(a.name)) = upper(trim(destination)))"""
+            FROM sea_areas a
+            WHERE kind = 'port' AND upper(trim(a.name)) = upper(trim(destination)))"""
     texts, ports = run_sql(sql.with_terms(arrivals), folder).to_pydict().values()
     right = sum(meant[text] == port for text, port in zip(texts, ports))
     wrong = sum(meant[text] is not None for text in texts) - right

@@ -19,7 +19,7 @@ ROUTE = ["from_port", "to_port"]
 
 
 def fixes_in_port(fixes: DataFrame, areas: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """``mmsi``, ``m`` and the columns ``kept`` of the fixes in a ``port``, the lowest of several."""
+    """``mmsi``, ``m`` and the columns ``kept`` of the fixes in a ``port``, the lowest id."""
     ports = AreaIndex(areas.where("kind = 'port'").select("area_id", "ring"))
     return (
         ports.locate(fixes.select(*dict.fromkeys(["mmsi", *POSITION, *kept])))

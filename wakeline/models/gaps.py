@@ -99,9 +99,11 @@ def _with_timed_route(gaps: DataFrame) -> DataFrame:
         return f"array_distinct(array({', '.join(points)}))"
 
     timed = gaps.selectExpr(
-        "*", f"previous_m + {wait('previous_', '')} AS leaves", f"m - {wait('', 'previous_')} arrives"
+        "*",
+        f"previous_m + {wait('previous_', '')} AS leaves",
+        f"m - {wait('', 'previous_')} AS arrives",
     )
-    via = "transform(via, p -> struct(p.x x, p.y y, round(leaves + (arrives - leaves) * p.share) m))"
+    via = "transform(via, p -> struct(p.x, p.y, round(leaves + (arrives - leaves) * p.share) AS m))"
     start, goal = end("previous_", "previous_m", "leaves"), end("", "arrives", "m")
     return timed.selectExpr("*", f"concat({start}, coalesce({via}, array()), {goal}) AS route")
 

@@ -59,7 +59,8 @@ def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
         numbered = labelled.join(scratch.materialize(numbers), ["mmsi", "boat"])
         others = states.join(shared_mmsis, "mmsi", "anti").selectExpr(*fix, "false", "1L")
         split = numbered.selectExpr(*fix, "true AS is_shared", "boat_no").union(others)
-        return materialize(split.withColumn("m", to_time("m")).withColumnRenamed("m", "report_time"))
+        timed = split.withColumn("m", to_time("m"))
+        return materialize(timed.withColumnRenamed("m", "report_time"))
 
 
 def candidate_links(states: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import expressions
 from wakeline.functions.values import STILL_SOG, UNDER_WAY_SOG, known
 from wakeline.models import HELD_OUT
 from wakeline.models.features import motion, with_features

@@ -182,17 +182,17 @@ def _replace_lines(change: Transaction, vertices: DataFrame) -> None:
 def _delete(change: Transaction, table: Table, condition: Column, senders: DataFrame) -> None:
     """Delete those rows of ``senders`` that meet ``condition``, rewriting only their days."""
     (key,) = senders.columns
-    doomed = condition & F.expr(f"{key} = _mmsi")
-    days = table.days_of(change.read(table).join(senders.toDF("_mmsi"), doomed, "semi"))
-    change.replace(table, change.read(table, days).join(senders.toDF("_mmsi"), doomed, "anti"), days)
+    senders, doomed = senders.toDF("_mmsi"), condition & F.expr(f"{key} = _mmsi")
+    days = table.days_of(change.read(table).join(senders, doomed, "semi"))
+    change.replace(table, change.read(table, days).join(senders, doomed, "anti"), days)
 
 
 def _find_line_ends(change: Transaction, shortened: DataFrame) -> None:
     """Look up anew where the lines of some vessels end."""
     if not shortened.isEmpty():
-        found = trajectories.line_ends(change.read(tables.TRAJECTORY).join(shortened, "mmsi", "semi"))
+        vertices = change.read(tables.TRAJECTORY).join(shortened, "mmsi", "semi")
         others = change.read(tables.LINE_END).join(shortened, "mmsi", "anti")
-        change.replace(tables.LINE_END, others.unionByName(found))
+        change.replace(tables.LINE_END, others.unionByName(trajectories.line_ends(vertices)))
 
 
 def _holdings(messages: DataFrame, vertices: DataFrame, kept: bool) -> DataFrame:

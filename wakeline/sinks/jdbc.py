@@ -110,7 +110,9 @@ class Database:
             f"{column} >= {cuts[-1]}",
         ]
 
-    def _transfer(self, table: str, staging: str, names: list[str], merge: Merge | None) -> list[str]:
+    def _transfer(
+        self, table: str, staging: str, names: list[str], merge: Merge | None
+    ) -> list[str]:
         """The statements by which a table takes over the staged rows."""
         columns = ", ".join(f'"{name}"' for name in names)
         insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
