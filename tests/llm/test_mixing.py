@@ -11,7 +11,7 @@ from wakeline.llm import mixing
 
 # The documents of each source, in the order of the sources' code points.
 SOURCES = {"": 2, "B": 150, "a": 40, "b": 12, "é": 60, None: 25}
-ROWS = [(source, prose(Random(n), 7 * n % 90)) for source in SOURCES for n in range(SOURCES[source])]
+ROWS = [(name, prose(Random(n), 7 * n % 90)) for name in SOURCES for n in range(SOURCES[name])]
 ROWS += [*(("b", text) for text in ODD_TEXTS), ("B", prose(Random(0), 9_000)), ("blank", "")]
 
 
@@ -45,7 +45,7 @@ def test_targets_reshare_the_excess(targets):
     weights, fixed = dict(zip(ordered, [5, 2, 1] * 3)), {}
     while True:
         level = (1.5 * totals.total() - sum(fixed.values())) / sum(weights.values())
-        above = {s: 2 * totals[s] for s, weight in weights.items() if weight * level > 2 * totals[s]}
+        above = {s: 2 * totals[s] for s, w in weights.items() if w * level > 2 * totals[s]}
         if not above:
             break
         fixed, weights = fixed | above, {s: w for s, w in weights.items() if s not in above}

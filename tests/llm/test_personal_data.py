@@ -35,7 +35,8 @@ REDACTIONS = {
     "4111111111111111 4111111111111111": "[ACCOUNT] [ACCOUNT]",
     "IBAN: GB82 WEST 1234 5698 7654 32 thanks": "IBAN: [ACCOUNT] thanks",
     "SSN 000-12-3456, Account no. 12345678": "SSN [ACCOUNT], Account no. [ACCOUNT]",
-    'token = "0a1b2c3d4e5f" and Bearer abcdefghij0123456789': 'token = "[SECRET]" and Bearer [SECRET]',
+    'token = "0a1b2c3d4e5f"': 'token = "[SECRET]"',
+    "Bearer abcdefghij0123456789": "Bearer [SECRET]",
     "ftp://jo:hunter2@localhost/a": "ftp://[SECRET]@localhost/a",
     "jo [at] mail [dot] example, Tel: (202) 555-0143": "[CONTACT], Tel: [CONTACT]",
     "at 12 Old Mill Road, on Monday": "at [ADDRESS], on Monday",
@@ -66,7 +67,8 @@ def test_anchors_find_what_a_full_search_finds(spark):
     assert Counter(row.text for row in result) == Counter(texts)
     assert {span.kind for row in result for span in row.spans} >= set(BASE_KINDS)
     for row in result:
-        assert [tuple(span) for span in row.spans if span.kind in BASE_KINDS] == base_spans(row.text)
+        found = [tuple(span) for span in row.spans if span.kind in BASE_KINDS]
+        assert found == base_spans(row.text)
 
 
 def test_redaction(spark):

@@ -57,7 +57,8 @@ def test_junk_goes_and_prose_stays_with_or_without_a_label(spark, references):
     text = prose(random, 200, "lo")
     # Made up for the test: texts that are deliberately spoilt, yet pass the base rules.
     junk = [text.upper(), text.replace(" ", "| "), text.replace(" ", "### ")]
-    junk += [" ".join(word for word in text.split() if len(word) > 3), " ".join(map(str, range(99)))]
+    junk += [" ".join(word for word in text.split() if len(word) > 3)]
+    junk += [" ".join(map(str, range(99)))]
     good = [prose(random, words, "lo") for words in (50, 80, 200, 5_000) * 5]
     rows = [(0, text, lang) for text in junk + good for lang in ("lo", None, "unheard of")]
     for row in with_quality(documents(spark, rows), references=references).collect():

@@ -52,7 +52,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
         for n, lang in enumerate(list(LANGUAGES) * 12)
     ]
     unreadable = [(100, None), (101, ""), (102, "12 34", "ka")]
-    copies = [(200, clean[0][1]), (201, edited(random, clean[1][1], 2)), clean[2], (None, "kari to")]
+    copies = [(200, clean[0][1]), (201, edited(random, clean[1][1], 2))]
+    copies += [clean[2], (None, "kari to")]
     private = [(300, f"{prose(random, 99)} jo@mail.example", None, "a")]
     docs = with_clashes(documents(spark, clean + unreadable + copies + private), "score", "size")
 

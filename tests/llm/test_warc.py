@@ -80,7 +80,8 @@ def test_what_was_read_can_be_written_again(spark, folder, tmp_path):
     chunks = read(spark, folder, chunk_bytes=999)
     warc.write_archives(chunks.union(chunks), str(tmp_path / "copy"))
     columns = ("record_id", "chunk_no", "digest", "http_header", "headers")
-    assert rows_of(read(spark, tmp_path / "copy"), *columns) == rows_of(read(spark, folder), *columns)
+    copied = read(spark, tmp_path / "copy")
+    assert rows_of(copied, *columns) == rows_of(read(spark, folder), *columns)
     with pytest.raises(Exception, match="lacks some of its chunks"):
         warc.write_archives(chunks.where("chunk_no != 3"), str(tmp_path / "holed"))
 

@@ -19,12 +19,12 @@ from wakeline.operators.distribution import broadcast_if_small
 from wakeline.storage.workspace import Scratch
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 WINDOW_BYTES = 64
 EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (2, 3, 5)
 FILTERS_PER_WIDTH = 16
 
-_HAS_LETTER = r"\p{L}"
 _SPAN = max(FILTER_WIDTHS)
 # All filters share one matrix, in which the narrower ones have zeros for the bytes beyond them.
 _FILTER_MASK = (
@@ -132,7 +132,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return struct_of(lang=names, score=shares.max(axis=1))
 
     guess = per_text(predict, "lang string, score double", F.col("text"))
-    readable = F.lit(bool(model.languages)) & F.col("text").rlike(_HAS_LETTER)
+    readable = F.lit(bool(model.languages)) & F.col("text").rlike(LETTER)
     return docs.withColumns(
         {
             "lang_pred": F.when(readable, guess["lang"]).otherwise(UNDETERMINED),
@@ -143,7 +143,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _sample(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
     labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
+        F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     )
     hashed = labelled.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 1)"))
     with Scratch(docs.sparkSession) as scratch:

@@ -33,7 +33,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     one count once, and other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    return materialize(one_per_id(docs, "doc_id", "text", "source").select("doc_id", "source", size))
+    docs = one_per_id(docs, "doc_id", "text", "source")
+    return materialize(docs.select("doc_id", "source", size))
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -94,7 +95,7 @@ def mix(
         "*", f"(source_size + {block_words - 1}) div {block_words} AS blocks"
     )
     rest = f"(words % source_size + {block_words - 1}) div {block_words}"
-    quotas = materialize(quotas.selectExpr("*", f"words div source_size * blocks + {rest} AS draws"))
+    quotas = materialize(quotas.selectExpr("*", f"words div source_size * blocks + {rest} draws"))
 
     draws = _shard_draws(quotas, shard_blocks, seed).selectExpr(
         "*", "draw div blocks AS epoch", "draw % blocks AS place"

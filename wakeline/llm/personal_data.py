@@ -211,4 +211,5 @@ def _is_card(value: str) -> bool:
 
 def _passes_mod_97(value: str) -> bool:
     compact = value.replace(" ", "")
-    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+    numbers = (str(int(character, 36)) for character in compact[4:] + compact[:4])
+    return int("".join(numbers)) % 97 == 1

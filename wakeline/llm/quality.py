@@ -89,7 +89,8 @@ def fit_references(
             words = Words(batch["text"])
             sound = batch.filter(~rules.fails_base(_base_counts(words, words.hashes())))
             for lang in sound["lang"].unique():
-                yield from _tallies(lang, sound["text"].filter(pc.equal(sound["lang"], lang)), classes)
+                texts = sound["text"].filter(pc.equal(sound["lang"], lang))
+                yield from _tallies(lang, texts, classes)
 
     labelled = docs.selectExpr("string(text) text", f"coalesce(string(lang), '{UNLABELLED}') lang")
     tallies = labelled.mapInArrow(tally, "lang string, kind string, item string, n long")
@@ -109,10 +110,11 @@ def fit_references(
             shares[lang][word] = share
 
         steps = counts.where(F.col("kind").isin(*CHARACTER_CLASSES)).join(languages, "lang", "semi")
-        medians = steps.groupBy("lang").pivot("kind", list(CHARACTER_CLASSES))
+        by_class = steps.groupBy("lang").pivot("kind", list(CHARACTER_CLASSES))
+        medians = by_class.agg(F.expr("percentile(int(item), 0.5, n)"))
         return {
             lang: Reference(tuple(_normalised(np.array(usual)).tolist()), shares[lang])
-            for lang, *usual in sorted(medians.agg(F.expr("percentile(int(item), 0.5, n)")).collect())
+            for lang, *usual in sorted(medians.collect())
         }
 
 

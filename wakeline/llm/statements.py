@@ -9,18 +9,21 @@ SUBSTRING_DEDUP_SQL = r"""
     ), windows AS (
         SELECT *, count(*) OVER ahead AS width, string_agg(word, ' ') OVER ahead AS passage
         FROM placed
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+                         ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
     ), judged AS (
         SELECT doc_id, word, place,
                width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
                AS repeats
         FROM windows
     ), covered AS (
-        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+        SELECT *,
+               bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
         FROM judged
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+           AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
@@ -59,7 +62,8 @@ ARCHIVED_PAGES_SQL = """
         FROM pages
     ), referring AS (
         SELECT *, CASE WHEN payload_bytes >= 100
-                  THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+                  THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
+                  AS refers_to
         FROM payloads
     )
     SELECT page_id, payload_bytes, payload_digest,

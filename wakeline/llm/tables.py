@@ -1,7 +1,7 @@
 """Table-level steps that several corpus operators share."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +39,8 @@ def lean_scratch(spark: SparkSession) -> Iterator[Scratch]:
 
     Inside the block, Spark drops a job's shuffle files as soon as the job has written its table.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with Scratch(spark) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with ExitStack() as stack:
+        if spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, "false")
+        yield stack.enter_context(Scratch(spark))

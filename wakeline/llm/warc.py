@@ -2,7 +2,7 @@
 
 A record is one or more rows of ``record_id``, ``chunk_no`` and ``data``. Each row also carries the
 record's WARC ``headers``, its ``http_header`` and its ``payload_bytes``. The reader and the writer
-hold one chunk at a time, so a record can be larger than a task's memory or Spark's limit on a value.
+hold one chunk at a time, so a record can exceed a task's memory or Spark's limit on a value.
 
 Tasks open archives through PyArrow, which needs its own access to the folder.
 """
@@ -69,9 +69,10 @@ def page_records(
     A null page is empty, a long one has many chunks, and a null URL becomes ``about:blank``.
     Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
+    name = F.concat_ws(" ", "page_id", "url", F.xxhash64("html"))
     records = one_per_id(pages, "page_id", "html", "url").select(
         "page_id",
-        _record_id(F.md5(F.concat_ws(" ", "page_id", "url", F.xxhash64("html")))).alias("record_id"),
+        _record_id(F.md5(name)).alias("record_id"),
         _one_line(F.coalesce("url", F.lit("about:blank"))).alias("uri"),
         F.expr("binary(coalesce(html, '')) AS payload"),
     )
@@ -139,7 +140,8 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 25)
         f"if(chunk_no = 0, {head} || http_header, binary('')) AS head",
     )
     archives = max(math.ceil(total_bytes(chunks, "data") / archive_bytes), 1)
-    ordered = framed.repartition(archives, "record_id").sortWithinPartitions("record_id", "chunk_no")
+    dealt = framed.repartition(archives, "record_id")
+    ordered = dealt.sortWithinPartitions("record_id", "chunk_no")
     return materialize(ordered.mapInArrow(write, "path string, records long"))
 
 
