@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import mixing
 from wakeline.llm.jaccard import drop_near_duplicates
-from wakeline.llm.language import fit_language_model, with_language
+from wakeline.llm.language import LETTER, fit_language_model, with_language
 from wakeline.llm.packing import pack
 from wakeline.llm.personal_data import redact
 from wakeline.llm.queries import SOURCE_WEIGHTS, piece_report, read_documents
@@ -25,9 +25,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents in no recognisable language, and fill in missing labels.
 
     The model learns from the labels that ``docs`` has. Null and empty texts go, as do all others
-    without a letter. If no document has a label, nothing can be recognised and all go.
+    without a letter. If no document has a label, there is nothing more to judge by.
     """
-    judged = with_language(docs.select(*COLUMNS), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(LETTER))
+    judged = with_language(docs.select(*COLUMNS), model)
     # Filtering inside a generator keeps Spark from running the model once more for the filter.
     label = F.when(F.col("score") >= MIN_LANGUAGE_SCORE, F.array(F.coalesce("lang", "lang_pred")))
     return judged.select("doc_id", "text", F.explode(label).alias("lang"), "source", "n_chars")
