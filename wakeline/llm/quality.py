@@ -143,9 +143,8 @@ def with_quality(
         counts = _base_counts(words, hashes)
         by_characters, by_words = _distances(words, hashes, characters, langs, references)
         bins = 1 + max((len(reference.words) for reference in references.values()), default=0)
-        character_limit = _widened(
-            rules.max_character_distance, len(CHARACTER_CLASSES), characters.sum(axis=1)
-        )
+        # Characters come in words of one kind, such as a long number, so words are the samples.
+        character_limit = _widened(rules.max_character_distance, characters.shape[1], words.counts)
         word_limit = _widened(rules.max_word_distance, bins, words.counts)
         failed = rules.fails_base(counts)
         return struct_of(
