@@ -37,7 +37,7 @@ def site(host, articles):
         (
             number,
             f"https://{host}/{number}",
-            f"<div><div>Welcome</div><div>Offer {number % 2}</div><div><h1>{title}</h1>"
+            f"<div><div>Welcome</div><div>Offer {number}</div><div><h1>{title}</h1>"
             + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
             + "<p>Tell a friend</p></div><div>Imprint</div></div>",
         )

@@ -52,16 +52,19 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 class Element:
     """An element, whose text is ``parts[start:end]`` of its page.
 
-    ``digest`` covers the tags and text of the whole subtree. ``size``, ``linked`` and ``links``
-    count characters, characters in links and links, apart from those in furniture inside it.
+    ``digest`` is a hash of the whole subtree, and ``shape`` one of its tags and classes alone,
+    however often each repeats. ``size``, ``linked`` and ``links`` count characters, characters in
+    links and links, apart from those in furniture inside it.
     """
 
     tag: str
     start: int
+    marks: set[str]
     is_furniture: bool = False
     is_landmark: bool = False
     end: int = 0
     digest: int = 0
+    shape: int = 0
     size: int = 0
     linked: int = 0
     links: int = 0
@@ -81,7 +84,7 @@ class Page:
     def __init__(self, html: str):
         self.parts: list[str | None] = []
         self.elements: list[Element] = []
-        self._open, self._open_tags = [Element("html", 0)], Counter()
+        self._open, self._open_tags = [Element("html", 0, set())], Counter()
         tokens = _MARKUP.split(html)
         for text, slash, tag, attributes in zip(*(tokens[at::5] for at in (0, 2, 3, 4))):
             if text:
@@ -139,7 +142,7 @@ class Page:
             cues.discard("header")
         is_landmark = tag in ("article", "main") or "articlebody" in words
         is_furniture = bool(cues) and tag not in ("html", "body", "main")
-        self._open.append(Element(tag, len(self.parts), is_furniture, is_landmark))
+        self._open.append(Element(tag, len(self.parts), words, is_furniture, is_landmark))
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -156,6 +159,7 @@ class Page:
             parent = self._open[-1]
             parent.has_text = True
             parent.contents.append(f"<{element.digest}>")
+            parent.marks.add(str(element.shape))
             if element.tag in BLOCK_TAGS or element.is_furniture:
                 self.elements.append(element)
             if not element.is_furniture:
@@ -168,7 +172,8 @@ class Page:
 
     def _finish(self, element: Element) -> Element:
         element.end = len(self.parts)
-        element.digest = xxh3_64_intdigest(" ".join([element.tag, *element.contents]).encode()) >> 1
+        element.digest = _hash(element.tag, *element.contents)
+        element.shape = _hash("", element.tag, *sorted(element.marks))
         element.has_headline |= element.tag == "h1"
         element.has_article |= element.is_landmark and element.has_headline
         is_menu = element.links >= 3 and element.linked > 0.8 * element.size and element.tag != "p"
@@ -194,6 +199,10 @@ class Page:
         return min(around, key=lambda element: element.size, default=self.root)
 
 
+def _hash(*parts: str) -> int:
+    return xxh3_64_intdigest(" ".join(parts).encode()) >> 1
+
+
 def _marking_words(attributes: str) -> set[str]:
     """The words in an element's class, id and role, and ``hidden`` if it is not shown."""
     words = set()

@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every block element is hashed with its whole subtree. Spark counts the hashes per host, and
-subtrees that recur across many of a host's pages are deleted from them. Recurrence cannot see
-what differs on every page, such as reader comments, nor serve a host with a page or two, so the
-page's own markup is heeded afterwards.
+Every block element is hashed with its whole subtree, once with its text and once without. Spark
+counts the hashes per host, and subtrees that recur across many of a host's pages are deleted from
+them. The hash without text catches the menus, adverts and comments around an article, whose words
+change from page to page. Recurrence cannot serve a host with a page or two, so what is left is
+checked against the page's own markup.
 
 Only hashes are shuffled to count them, and every task adds up its own first.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.llm.arrays import sliced
-from wakeline.llm.markup import Page
+from wakeline.llm.markup import Element, Page
 from wakeline.llm.tables import lean_scratch
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.storage.workspace import materialize
@@ -30,8 +31,8 @@ _DIGESTS = pa.list_(pa.int64())
 class Recurrence:
     """On how many of a host's distinct pages a subtree must be to belong to its template.
 
-    Around the article a small share is enough, which catches menus and adverts that rotate.
-    Inside it nearly all pages must have the subtree, since articles quote each other.
+    Around the article a small share is enough, as a site has several layouts. Inside it nearly all
+    pages must have the subtree, text and all, since articles quote each other.
     """
 
     min_pages: int = 5
@@ -49,7 +50,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
             parsed = [Page(html) for html in batch["html"].to_pylist()]
-            digests = [sorted({element.digest for element in page.elements}) for page in parsed]
+            digests = [_subtrees(page) for page in parsed]
             articles = pa.array([page.main.digest for page in parsed], pa.int64())
             columns = [batch["host"], articles, pa.array(digests, _DIGESTS)]
             yield pa.record_batch(columns, ["host", "article", "subtrees"])
@@ -88,11 +89,17 @@ def extract_main_text(
 
     def clean(html: str, around: pa.ListScalar, inside: pa.ListScalar) -> tuple[str, int]:
         page = Page(html)
-        template = [
+        outer, inner = (
             set(digests.values.to_numpy().tolist() if digests.is_valid else ())
             for digests in (around, inside)
-        ]
-        deleted = page.delete(lambda each: each.digest in template[page.touches_main(each)])
+        )
+
+        def recurs(element: Element) -> bool:
+            if page.touches_main(element):
+                return element.digest in inner
+            return element.digest in outer or element.shape in outer
+
+        deleted = page.delete(recurs)
         if not heed_markup:
             return page.text(page.root), deleted
         page.delete(lambda each: each.is_furniture)
@@ -111,6 +118,11 @@ def extract_main_text(
     )
 
 
+def _subtrees(page: Page) -> list[int]:
+    shapes = {element.shape for element in page.elements if not page.touches_main(element)}
+    return sorted(shapes | {element.digest for element in page.elements})
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     typed = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html"
