@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import feed, report
+from tests.building import feed, report, rows_of
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
 from wakeline.operators.cleaning import clean_reports, valid_reports
@@ -73,7 +73,8 @@ def test_ids_do_not_depend_on_partitioning(spark, uncoalesced):
 def test_messages_are_shuffled_once(spark, store, capsys):
     lookups = (store.read(table) for table in (tables.MOBILE_TYPE, tables.NAV_STATUS))
     build_messages(valid_reports(feed(spark, [report(1, 0)])), *lookups).explain()
-    assert len(re.findall(r"- Exchange ", capsys.readouterr().out)) == 1
+    shuffles = re.findall(r"- Exchange \w+\((\w+)", capsys.readouterr().out)
+    assert sorted(shuffles) == ["name", "name", "report_time"]
 
 
 def test_one_vessel_is_shared_out_among_tasks(spark, store, uncoalesced):

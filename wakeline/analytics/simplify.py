@@ -54,7 +54,8 @@ def _simplify(fixes: pd.DataFrame, starts: np.ndarray, tolerance_m: float) -> pd
         error = error_of(inner, a, b)
         worst = np.maximum.reduceat(error, offsets)
         at_worst = np.where(error == np.repeat(worst, sizes), inner, len(fixes))
-        cuts = np.minimum.reduceat(at_worst, offsets)[worst > tolerance_m]
+        too_far = worst > tolerance_m
+        cuts = np.minimum.reduceat(at_worst, offsets)[too_far]
         keep[cuts] = True
         left, right = np.r_[left[too_far], cuts], np.r_[cuts, right[too_far]]
     return fixes.loc[keep, ["mmsi", *POSITION]]

@@ -32,7 +32,7 @@ _REACH_M = 2_500.0
 # A second of silence counts as missing by this many metres, which favours a boat's very next fix.
 _METRES_PER_SECOND = 4.0
 _MATCHING_ROUNDS = 3
-_STATE = ("node", *POSITION, "east", "north", "speed", "name")
+_STATE = "struct(node, m, y AS latitude, x AS longitude, east, north, speed, name)"
 
 
 def split_shared_mmsi(fixes: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ def candidate_links(states: DataFrame) -> DataFrame:
     there = in_own_box(_reckoned(states, nearest), _REACH_M)
     meeting = ["mmsi", "tick", *BOX]
     pairs = (
-        ahead.selectExpr(*meeting, "state AS a")
-        .join(there.selectExpr(*meeting, "state AS b"), meeting)
+        ahead.selectExpr(*meeting, f"{_STATE} AS a")
+        .join(there.selectExpr(*meeting, f"{_STATE} AS b"), meeting)
         .where(f"b.m - a.m BETWEEN 1 AND {MAX_SILENCE} AND (a.name != b.name) IS NOT TRUE")
     )
     east = wrapped_degrees("b.longitude - a.longitude") * F.expr("cos(radians(a.latitude))")
@@ -122,12 +122,13 @@ def _jumpy(states: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _reckoned(states: DataFrame, ticks: str) -> DataFrame:
-    """Each ``state`` with the place at which its course and speed put it at a ``tick``."""
+    """Each fix, moved from its ``x`` and ``y`` to where course and speed put it at a ``tick``."""
     degrees = f"(tick * {_TICK_SECONDS} - m) / {DEGREE_M}D"
-    return states.selectExpr("*", f"{ticks} AS tick").selectExpr(
-        *("mmsi", "tick", f"struct({', '.join(_STATE)}) AS state"),
-        f"latitude + north * {degrees} AS latitude",
-        f"longitude + east * {degrees} / cos(radians(latitude)) AS longitude",
+    placed = states.withColumnsRenamed({"longitude": "x", "latitude": "y"})
+    return placed.selectExpr("*", f"{ticks} AS tick").selectExpr(
+        "*",
+        f"y + north * {degrees} AS latitude",
+        f"x + east * {degrees} / cos(radians(y)) AS longitude",
     )
 
 

@@ -157,8 +157,9 @@ def planned_vertices(points: DataFrame, plan: DataFrame) -> DataFrame:
         *("skipped", "vertex_no - points AS offset"),
         f"sum(count) {over(piece, ['hour'])} - count AS earlier",
     )
+    # The points are already dealt out and sorted by block, and a merge join leaves them so.
     vertices = (
-        ranked.join(offsets, block)
+        ranked.join(offsets.hint("merge"), block)
         .where("earlier + place > skipped")
         .withColumn("vertex_no", F.expr("offset + earlier + place"))
         .selectExpr("mmsi", "vertex_no", "x", "y", "double(m) AS m", "batch_id")
