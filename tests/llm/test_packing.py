@@ -16,6 +16,9 @@ from wakeline.llm.packing import assemble_sequences, pack
 
 TEXTS = [*ODD_TEXTS, "it's <|endoftext|>THEIRS 's ́", prose(Random(0), 9_000, "lo")]
 TEXTS += [prose(Random(n), int(Random(n).lognormvariate(4, 1.3))) for n in range(300)]
+# Letters that change when they are normalised, next to marks and contractions.
+FRAGMENTS = [*"aSÉßÿàíİΣ\u0958\u0301.,'!<|  \n\xa01", "'s", "'LL", "<|ENDOFTEXT|>", "<|endoftext|>"]
+TRICKY = ["".join(Random(n).choices(FRAGMENTS, k=2_000)) for n in range(20)]
 
 
 def grouped(rows, key, order):
@@ -31,9 +34,10 @@ def packed(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_pieces_make_up_each_document(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    pieces = pack(documents(spark, enumerate(TEXTS)), tokenizer_file=path, pool_bytes=100_000)
+    texts = TEXTS + TRICKY
+    pieces = pack(documents(spark, enumerate(texts)), tokenizer_file=path, pool_bytes=100_000)
     by_document, tokenizer = grouped(pieces.collect(), "doc_id", "start"), Tokenizer.from_file(path)
-    for doc_id, text in enumerate(TEXTS):
+    for doc_id, text in enumerate(texts):
         expected, ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], []
         for piece in by_document[doc_id]:
             assert (piece.start, piece.doc_tokens) == (len(ids), len(expected))

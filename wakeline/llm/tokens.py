@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wakeline.llm.arrays import ragged, sliced, slices
+from wakeline.llm.arrays import ragged, sliced, slices, utf8
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit integers.
@@ -19,7 +20,12 @@ ID_TYPE = np.dtype("<u4")
 # So much text shares one vocabulary, each word of which is encoded once.
 _VOCABULARY_BYTES = 1 << 25
 _WORDS_PER_CALL = 500
-_SPACING_PROBE = " It's  a probe,\nwith 2\twords. "
+_ID_LISTS = pa.large_list(pa.uint32())
+# A plain word consists of these letters, which no normalisation joins with a mark that follows.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_TRAILING_MARKS = string.punctuation
+_PROBE = f" It's  a\tProbe\n{_LETTERS} 12 " + " ".join(f"Of{mark}" for mark in _TRAILING_MARKS)
 
 
 def tokenize(
@@ -38,7 +44,7 @@ def tokenize(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encoder = _encode_by_word if _ignores_spacing(tokenizer) else _encode_whole
+        encoder = _encode_by_word if _works_by_word(tokenizer) else _encode_whole
         for batch in sliced(batches, size=_VOCABULARY_BYTES):
             for rows, ids, bounds in encoder(tokenizer, batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE)
@@ -50,18 +56,20 @@ def tokenize(
     )
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it."""
-    whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-    apart = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == apart.ids
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space, ignores case and splits marks from letters."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    ways = (_encode_whole, _encode_by_word)
+    return np.array_equal(*(next(encode(tokenizer, pa.array([_PROBE])))[1] for encode in ways))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple]:
     """For each slice of rows: the slice, all its ids, and the bounds between its texts."""
     for rows in slices(texts):
-        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts[rows].tolist())
-        ids = pa.array([encoding.ids for encoding in encoded], pa.large_list(pa.uint32()))
+        some = texts[rows].tolist()
+        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in some)
+        ids = pa.array([encoding.ids for encoding in encoded], _ID_LISTS)
         yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
@@ -70,19 +78,51 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple]:
     split = pc.ascii_split_whitespace(texts)
     firsts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
     del split
-    spellings = []
-    for at in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary[at : at + _WORDS_PER_CALL].tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        spellings.append(pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32())))
-    vocabulary = pa.concat_arrays(spellings)
+    vocabulary = _spell_words(tokenizer, words.dictionary)
     for rows in slices(texts):
         bounds = firsts[rows.start : rows.stop + 1]
         ids = vocabulary.take(words.indices[bounds[0] : bounds[-1]])
         yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
 
 
+def _spell_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. Those that differ only in case or trailing marks share the work."""
+    stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+    data, bounds = utf8(pc.if_else(is_plain, pc.utf8_lower(words), words))
+    offsets = bounds.repeat(2)[:-1].astype(np.int32)
+    offsets[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    halves = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(data))
+    halves = halves.dictionary_encode()
+    ids = _spell_parts(tokenizer, halves.dictionary).take(halves.indices)
+    return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+
+def _spell_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    """The ids of each string. A plain word needs no splitting, and goes straight to the model."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    alphabet = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS} | {32: " "}
+    merge = tokenizer.model.tokenize
+
+    def by_model(some: list[str]) -> pa.Array:
+        words = " ".join(some).translate(alphabet).split(" ")
+        return pa.array([[token.id for token in merge(word)] for word in words], _ID_LISTS)
+
+    def in_full(some: list[str]) -> pa.Array:
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+
+    is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    places = {by_model: np.flatnonzero(is_plain), in_full: np.flatnonzero(~is_plain)}
+    spellings = [
+        spell(parts.take(chosen[at : at + _WORDS_PER_CALL]).tolist())
+        for spell, chosen in places.items()
+        for at in range(0, len(chosen), _WORDS_PER_CALL)
+    ]
+    return pa.concat_arrays(spellings).take(np.argsort(np.concatenate(list(places.values()))))
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, piece_tokens: int
 ) -> pa.RecordBatch:
