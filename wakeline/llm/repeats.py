@@ -8,6 +8,8 @@ a third of all documents share weighs no more in the shuffle than any other.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 PAIR = ["doc_id", "block", "earlier_doc_id", "earlier_block"]
 
 _BYTES_PER_WORD = 6
+# Beyond so many ranges, a task takes several, one after another.
+_MAX_TASKS = 1 << 18
 _POSTING = ["hash", "doc_id", "block"]
 _REPEAT = "doc_id bigint, block int, earlier_doc_id bigint, earlier_block int, hashes bigint"
 _PARCEL = (
@@ -53,24 +57,27 @@ def earlier_holders(
         for chunk in _chunks(postings, chunk_hashes, len):
             yield _parcels(*_settle(chunk), levels[0])
 
-    def divide(level: int) -> Callable:
-        def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches, chunk_hashes, lambda rows: len(rows["hash"].flatten())):
-                yield _parcels(*_open_and_settle(chunk), level)
-
-        return forward
+    def divide(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_hashes, lambda rows: len(rows["hash"].flatten())):
+            yield _parcels(*_open_and_settle(chunk), level)
 
     def finish(parcels: pa.Table) -> pa.Table:
         return _open_and_settle(parcels)[1]
 
-    parcels = docs.select("doc_id", "text").mapInArrow(post, _PARCEL)
-    buckets = parcels.repartition(1 << levels[0], "bucket").groupBy("bucket")
-    for level in levels[1:]:
-        parcels = buckets.applyInArrow(divide(level), _PARCEL)
-        buckets = parcels.repartition(1 << min(level, 18), "bucket").groupBy("bucket")
+    # What a task passes on depends on the order of its rows, which a retry must therefore repeat.
+    parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(post, _PARCEL)
+    for coarse, fine in pairwise(levels):
+        firsts = (F.col(name)[0] for name in _POSTING)
+        ordered = _dealt(parcels, coarse).sortWithinPartitions("bucket", *firsts)
+        parcels = ordered.mapInArrow(partial(divide, level=fine), _PARCEL)
+    buckets = _dealt(parcels, bits).groupBy("bucket")
     return buckets.applyInArrow(finish, _REPEAT).groupBy(*PAIR).agg(F.expr("sum(hashes) AS hashes"))
 
 
+def _dealt(parcels: DataFrame, bits: int) -> DataFrame:
+    return parcels.repartition(min(1 << bits, _MAX_TASKS), "bucket")
+
+
 def _postings(batch: pa.RecordBatch, hasher: Hasher) -> pa.RecordBatch:
     hashes, rows, blocks = hasher(batch["text"])
     columns = [hashes.view(np.int64), batch["doc_id"].take(rows), blocks.astype(np.int32)]
