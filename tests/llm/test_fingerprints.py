@@ -76,3 +76,5 @@ def test_likeness_follows_the_shared_part(spark, digester, words):
     forward, backward, missing = zip(*scores)
     assert forward[0] == 1 and forward[1] > 0.7 > forward[2] > 0.3 > 0.2 > forward[3] >= 0
     assert backward == pytest.approx(forward) and set(missing) == {None}
+    at_once = pairs.select(digester.compare(F.col("a"), F.col("b")).likenesses[0]).collect()
+    assert at_once == list(zip(forward))

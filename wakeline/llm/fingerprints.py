@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import hash_spans, mix, per_text, ragged, sliced, utf8
+from wakeline.llm.arrays import hash_spans, mix, per_text, ragged, sliced, struct_of, utf8
 
 WINDOW_BYTES = 16
 NEIGHBOURHOOD = 32
@@ -64,13 +64,28 @@ class Digester:
         return cls(tuple(np.argsort(order).tolist()))
 
     def fingerprint(self, text: Column) -> Column:
-        """The digest of a whole text: its Bloom filters, in Base64, about a tenth of its size.
+        """The digest of a whole text: its Bloom filters, in Base64, about a sixth of its size.
 
         Equal texts have equal digests. A null text is an empty one, and a text shorter than a
         window is a single feature. A long text just has more filters.
         """
         return per_text(self._digests, "string", text)
 
+    def compare(self, text: Column, *others: Column) -> Column:
+        """Digest a text and some others, and compare it with each, in one step.
+
+        Gives a struct of ``fingerprints``, the text's own first, and ``likenesses``. This needs
+        one Python worker per task, where :func:`likeness` of several fingerprints needs two.
+        """
+
+        def measure(*texts: pa.Array) -> pa.Array:
+            rows = list(zip(*(self._digests(each).to_pylist() for each in texts)))
+            scores = [[_likeness(own, other) for other in rest] for own, *rest in rows]
+            return struct_of(fingerprints=rows, likenesses=pa.array(scores, pa.list_(pa.float64())))
+
+        schema = "fingerprints array<string>, likenesses array<double>"
+        return per_text(measure, schema, text, *others)
+
     def _digests(self, texts: pa.Array) -> pa.Array:
         data, bounds = utf8(texts, _GAP)
         starts = np.concatenate([self._features(*part) for part in _stretches(data, bounds)])
