@@ -56,6 +56,8 @@ def test_increments_add_up_to_one_full_delivery(spark, awkward_folder, store, da
     with configured_database(spark, "ais_message.report_time=timestamp") as existing:
         publish(stored, existing)
         assert "timestamp" in Database(existing.url).read(spark, "ais_message").columns
+        with pytest.raises(ValueError, match="not adopted from this database"):
+            publish_increments(store.snapshot(), existing)
         adopt_database(store, existing)
         assert rows_of(store.read(tables.SHIP_TYPE), "id", "name") == rows_of(stored["ship_type"])
 

@@ -153,6 +153,7 @@ def test_area_alerts(check, spark, store):
         lambda: store.read(vessels.AREA_ALERT),
         expected,
     )
+    assert not list(Path(store.root).glob("_streams/*/state"))
 
 
 def test_unique_messages(check, store):

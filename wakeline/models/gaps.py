@@ -181,7 +181,7 @@ def _route_gaps(gaps: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sharpened(gap: tuple, path: tuple[_Point, ...]) -> tuple[_Point, ...]:
-    """The way round the corner where the courses before and after meet, if ``path`` passes it.
+    """The way past the corner where the courses before and after meet, if ``path`` passes it.
 
     A path is only as exact as its cells, and the vessel's own courses are far more so.
     """

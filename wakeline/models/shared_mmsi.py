@@ -31,7 +31,7 @@ _TICK_SECONDS = 300
 _REACH_M = 2_500.0
 # A second of silence counts as missing by this many metres, which favours a boat's very next fix.
 _METRES_PER_SECOND = 4.0
-_MATCHING_ROUNDS = 3
+_MATCHING_PASSES = 3
 _STATE = "struct(node, m, y AS latitude, x AS longitude, east, north, speed, name)"
 
 
@@ -134,18 +134,18 @@ def _reckoned(states: DataFrame, ticks: str) -> DataFrame:
 
 def _mutual_best(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """The links that are the cheapest for both their ends; the ends left over then try again."""
-    rounds = []
-    for _ in range(_MATCHING_ROUNDS):
+    matched = []
+    for _ in range(_MATCHING_PASSES):
         offers = candidates.selectExpr(
             "posexplode(array(source, target)) AS (side, node)",
             "struct(cost, source, target, source_name, target_name) AS link",
         )
         best = offers.groupBy("side", "node").agg(F.expr("min(link) AS link"))
         agreed = best.groupBy("link").count().where("count = 2").select("link.*")
-        rounds.append(scratch.materialize(agreed))
+        matched.append(scratch.materialize(agreed))
         for end in ("source", "target"):
-            candidates = candidates.join(rounds[-1].select(end), end, "anti")
-    return reduce(DataFrame.union, rounds)
+            candidates = candidates.join(matched[-1].select(end), end, "anti")
+    return reduce(DataFrame.union, matched)
 
 
 def _with_boat(states: DataFrame, links: DataFrame) -> DataFrame:
