@@ -2,7 +2,8 @@
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wakeline.llm.arrays import ragged, sliced, slices, utf8
+from wakeline.llm.arrays import ragged, sliced, utf8
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# So much text shares one vocabulary, each word of which is encoded once.
-_VOCABULARY_BYTES = 1 << 25
+_SLICE_BYTES = 1 << 21
+# A task that remembers more word parts than this starts afresh.
+_REMEMBERED_PARTS = 1 << 20
 _WORDS_PER_CALL = 500
 _ID_LISTS = pa.large_list(pa.uint32())
 # A plain word consists of these letters, which no normalisation joins with a mark that follows.
@@ -41,14 +43,12 @@ def tokenize(
     definition = path.read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = _encode_by_word if _works_by_word(tokenizer) else _encode_whole
-        for batch in sliced(batches, size=_VOCABULARY_BYTES):
-            for rows, ids, bounds in encoder(tokenizer, batch["text"]):
-                ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, piece_tokens)
+        encoder = _encoder(Tokenizer.from_str(definition))
+        for batch in sliced(batches, size=_SLICE_BYTES):
+            ids = encoder(batch["text"])
+            bounds = ids.offsets.to_numpy()
+            ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype(ID_TYPE, copy=False)
+            yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, piece_tokens)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     return texts.mapInArrow(
@@ -56,71 +56,87 @@ def tokenize(
     )
 
 
-def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, ignores case and splits marks from letters."""
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """The fastest way from texts to lists of ids that is exact for this tokenizer."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, probe = partial(_encode_whole, tokenizer), pa.array([_PROBE])
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    ways = (_encode_whole, _encode_by_word)
-    return np.array_equal(*(next(encode(tokenizer, pa.array([_PROBE])))[1] for encode in ways))
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple]:
-    """For each slice of rows: the slice, all its ids, and the bounds between its texts."""
-    for rows in slices(texts):
-        some = texts[rows].tolist()
-        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in some)
-        ids = pa.array([encoding.ids for encoding in encoded], _ID_LISTS)
-        yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple]:
-    """The same as :func:`_encode_whole`, several times faster, by looking repeated words up."""
-    split = pc.ascii_split_whitespace(texts)
-    firsts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-    del split
-    vocabulary = _spell_words(tokenizer, words.dictionary)
-    for rows in slices(texts):
-        bounds = firsts[rows.start : rows.stop + 1]
-        ids = vocabulary.take(words.indices[bounds[0] : bounds[-1]])
-        yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
-
-
-def _spell_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of each word. Those that differ only in case or trailing marks share the work."""
+        return whole
+    by_word = _WordEncoder(tokenizer).encode
+    return by_word if by_word(probe).equals(whole(probe)) else whole
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
+    return pa.array((encoding.ids for encoding in encoded), _ID_LISTS)
+
+
+class _WordEncoder:
+    """Encodes each distinct word once, and looks it up from then on.
+
+    That suits a tokenizer that drops white space, ignores case and splits marks from letters.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        folded = {letter: tokenizer.normalizer.normalize_str(letter) for letter in _LETTERS}
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        symbols = {letter: split(text)[0][0] for letter, text in folded.items()}
+        self._alphabet = str.maketrans(symbols | {" ": " "})
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = _stems_and_marks(words.dictionary).dictionary_encode()
+        by_part = self._look_up(parts.dictionary).take(parts.indices)
+        by_word = _joined(by_part, slice(None, None, 2)).take(words.indices)
+        return _joined(by_word, split.offsets.to_numpy())
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, of which only the unseen ones are encoded."""
+        if len(self._parts) > _REMEMBERED_PARTS:
+            self._parts, self._ids = self._parts[:0], self._ids[:0]
+        found = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        known, ids = [self._parts], [self._ids]
+        for spell, applies in ((self._spell_plain, is_plain), (self._spell_any, ~is_plain)):
+            unseen = np.flatnonzero(applies & (places < 0))
+            places[unseen] = sum(map(len, known)) + np.arange(len(unseen))
+            for at in range(0, len(unseen), _WORDS_PER_CALL):
+                known.append(parts.take(unseen[at : at + _WORDS_PER_CALL]))
+                ids.append(spell(known[-1].tolist()))
+        self._parts, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        return self._ids.take(places)
+
+    def _spell_plain(self, words: list[str]) -> pa.Array:
+        """Plain words need no splitting, and go straight to the tokenizer's model."""
+        merge, symbols = self._tokenizer.model.tokenize, " ".join(words).translate(self._alphabet)
+        return pa.array([[each.id for each in merge(word)] for word in symbols.split()], _ID_LISTS)
+
+    def _spell_any(self, parts: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
+        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: a plain stem in lower case and its marks, or the word and nothing."""
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
     is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
     data, bounds = utf8(pc.if_else(is_plain, pc.utf8_lower(words), words))
     offsets = bounds.repeat(2)[:-1].astype(np.int32)
     offsets[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
-    halves = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(data))
-    halves = halves.dictionary_encode()
-    ids = _spell_parts(tokenizer, halves.dictionary).take(halves.indices)
-    return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
-
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(data))
 
-def _spell_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    """The ids of each string. A plain word needs no splitting, and goes straight to the model."""
-    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-    alphabet = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS} | {32: " "}
-    merge = tokenizer.model.tokenize
-
-    def by_model(some: list[str]) -> pa.Array:
-        words = " ".join(some).translate(alphabet).split(" ")
-        return pa.array([[token.id for token in merge(word)] for word in words], _ID_LISTS)
-
-    def in_full(some: list[str]) -> pa.Array:
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
-    is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-    places = {by_model: np.flatnonzero(is_plain), in_full: np.flatnonzero(~is_plain)}
-    spellings = [
-        spell(parts.take(chosen[at : at + _WORDS_PER_CALL]).tolist())
-        for spell, chosen in places.items()
-        for at in range(0, len(chosen), _WORDS_PER_CALL)
-    ]
-    return pa.concat_arrays(spellings).take(np.argsort(np.concatenate(list(places.values()))))
+def _joined(lists: pa.Array, firsts: np.ndarray | slice) -> pa.Array:
+    """Consecutive lists run together, from each of ``firsts`` up to the next."""
+    return pa.LargeListArray.from_arrays(lists.offsets.to_numpy()[firsts], lists.values)
 
 
 def _pieces(
