@@ -25,6 +25,13 @@ PAGES = {
     f"<div><h1>T</h1><p>{BODY}</p><ul><li><a>a</a><li><a>b</a><li><a>c</a></ul></div><p>Imprint": (
         f"T\n{BODY}"
     ),
+    f"<table><tr><td>Site<tr><td><b>Offer</b><td><h2 id=related-work>T</h2><p>{BODY}"
+    f"<p>{BODY}<tr><td><p>Nice!</table>": f"T\n{BODY}\n{BODY}",
+    f"<h1>Site</h1><div>Offer</div><div><h2>T</h2><p>{BODY}<p>{BODY}</div><div><p>Nice!</div>": (
+        f"T\n{BODY}\n{BODY}"
+    ),
+    f"<div><section><p>{BODY}<p>a</section><section><p>b</section></div>Imprint": f"{BODY}\na\nb",
+    f"<div><div class=post-header><h1>T</h1></div><pre><i class=comment>{BODY}": f"T\n{BODY}",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a\nb\nc",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "<p>word " * 50_000 + "&#" + "9" * 5_000: "word\n" * 49_999 + "word �",

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
+from operator import attrgetter
 
 from xxhash import xxh3_64_intdigest
 
@@ -44,8 +45,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names that describe a wrapper or a topic, such as "has-sidebar" or "tag-social".
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
+# Class names that only sound like furniture, such as "has-sidebar", "tag-social" or "post-header".
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]|(?:article|entry|post)[-_]+header")
+# Elements that their class or id does not make furniture. A heading's id is often its own words.
+_NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(slots=True)
@@ -54,7 +57,8 @@ class Element:
 
     ``digest`` is a hash of the whole subtree, and ``shape`` one of its tags and classes alone,
     however often each repeats. ``size``, ``linked`` and ``links`` count characters, characters in
-    links and links, apart from those in furniture inside it.
+    links and links, apart from those in furniture inside it. ``paragraphs`` lists the sizes of the
+    paragraphs directly in it.
     """
 
     tag: str
@@ -71,6 +75,7 @@ class Element:
     has_text: bool = False
     has_headline: bool = False
     has_article: bool = False
+    paragraphs: list[int] = field(default_factory=list)
     contents: list[str] = field(default_factory=list)
 
 
@@ -141,7 +146,7 @@ class Page:
         if self._open_tags["article"] or self._open_tags["main"]:
             cues.discard("header")
         is_landmark = tag in ("article", "main") or "articlebody" in words
-        is_furniture = bool(cues) and tag not in ("html", "body", "main")
+        is_furniture = bool(cues) and tag not in _NEVER_FURNITURE and not self._open_tags["pre"]
         self._open.append(Element(tag, len(self.parts), words, is_furniture, is_landmark))
         self._open_tags[tag] += 1
 
@@ -168,6 +173,8 @@ class Page:
                 parent.links += element.links + (element.tag == "a")
                 parent.has_headline |= element.has_headline
                 parent.has_article |= element.has_article
+                if element.tag == "p":
+                    parent.paragraphs.append(element.size)
         return element
 
     def _finish(self, element: Element) -> Element:
@@ -182,21 +189,41 @@ class Page:
         return element
 
     def _find_main(self) -> Element:
-        """The marked article, else the block around the headline, else the whole page."""
-        candidates, floor = [], len(self.parts)
+        """The marked article, else the block around the headline or the prose, else the page."""
+        kept, floor = [], len(self.parts)
         for element in reversed(self.elements):
-            if element.end <= floor:
-                if element.is_furniture:
-                    floor = element.start
-                elif element.is_landmark or element.has_headline:
-                    candidates.append(element)
-        ample = [element for element in candidates if 4 * element.size >= self.root.size]
-        headed = [each for each in candidates if each.is_landmark and each.has_headline]
-        if landmarks := headed or [element for element in ample if element.is_landmark]:
-            return max(landmarks, key=lambda element: (element.tag != "main", element.size))
-        headline = max((each.size for each in candidates if each.tag == "h1"), default=0)
-        around = (element for element in ample if 4 * (element.size - headline) >= self.root.size)
-        return min(around, key=lambda element: element.size, default=self.root)
+            if element.end <= floor and element.is_furniture:
+                floor = element.start
+            elif element.end <= floor:
+                kept.append(element)
+        ways = (_marked_article, _around_headline, _around_prose)
+        return next(filter(None, (find(kept, self.root.size) for find in ways)), self.root)
+
+
+def _marked_article(elements: list[Element], page_size: int) -> Element | None:
+    landmarks = [element for element in elements if element.is_landmark]
+    headed = [element for element in landmarks if element.has_headline]
+    ample = [element for element in landmarks if 4 * element.size >= page_size]
+    return max(headed or ample, key=lambda each: (each.tag != "main", each.size), default=None)
+
+
+def _around_headline(elements: list[Element], page_size: int) -> Element | None:
+    """The smallest block that holds a headline and a quarter of the page's text besides."""
+    headed = [each for each in elements if each.has_headline and each.tag not in ("html", "body")]
+    headline = max((element.size for element in headed if element.tag == "h1"), default=0)
+    ample = (element for element in headed if 4 * (element.size - headline) >= page_size)
+    return min(ample, key=attrgetter("size"), default=None)
+
+
+def _around_prose(elements: list[Element], page_size: int) -> Element | None:
+    """The block whose paragraphs are most of the page, with any others that are built like it."""
+    core = max(elements, key=lambda element: sum(element.paragraphs), default=None)
+    if core is None or len(core.paragraphs) < 2 or 2 * sum(core.paragraphs) < page_size:
+        return None
+    alike = [element for element in elements if element.shape == core.shape]
+    start, end = min(each.start for each in alike), max(each.end for each in alike)
+    holders = (element for element in elements if element.start <= start and end <= element.end)
+    return min(holders, key=lambda element: element.end - element.start, default=None)
 
 
 def _hash(*parts: str) -> int:
