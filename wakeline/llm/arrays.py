@@ -6,12 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their texts, so batches are taken in small slices.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 21
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -31,6 +34,17 @@ def sliced(
             yield batch[rows]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on small batches. The worker then hands back the memory that it has freed."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def per_text(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """Apply a function of Arrow arrays to string columns, in slices sized by the first of them."""
 
@@ -38,9 +52,19 @@ def per_text(function: Callable[..., pa.Array], result_type: str, *columns: Colu
         parts = ([array[rows] for array in arrays] for rows in slices(arrays[0]))
         return pa.concat_arrays([function(*part) for part in parts])
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(*(column.cast("string") for column in columns))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches sent to Python, unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts reach 64 MiB, and it is copied several times off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def struct_of(**fields: Iterable) -> pa.StructArray:
     """One struct per row, from equally long columns."""
     return pa.record_batch(fields).to_struct_array()

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import hash_spans, mix, per_text, ragged, sliced, struct_of, utf8
+from wakeline.llm.arrays import (
+    hash_spans,
+    map_batches,
+    mix,
+    per_text,
+    ragged,
+    sliced,
+    struct_of,
+    utf8,
+)
 
 WINDOW_BYTES = 16
 NEIGHBOURHOOD = 32
@@ -58,7 +67,7 @@ class Digester:
                     windows += np.bincount(classes[core][is_window[core]], minlength=_CLASSES)
             yield pa.record_batch([np.flatnonzero(windows), windows[windows > 0]], ["class", "n"])
 
-        counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "class long, n long")
+        counted = map_batches(docs.selectExpr("string(text) AS text"), count, "class long, n long")
         totals = dict(counted.groupBy("class").sum("n").collect())
         order = sorted(range(_CLASSES), key=lambda at: (at >= _DULL_FROM, totals.get(at, 0)))
         return cls(tuple(np.argsort(order).tolist()))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.llm.arrays import Words, hash_windows, sliced
+from wakeline.llm.arrays import Words, hash_windows, map_batches, sliced
 from wakeline.llm.repeats import earlier_holders
 from wakeline.llm.tables import lean_scratch, one_per_id
 from wakeline.operators.distribution import broadcast_if_small
@@ -202,7 +202,8 @@ class _Index:
             "explode(array(doc_id, earlier_doc_id)) AS doc_id", "hashes"
         )
         shared = self._stage(ends.groupBy("doc_id").agg(F.expr("sum(hashes) AS shared")))
-        return docs.join(broadcast_if_small(shared), "doc_id", "left").mapInArrow(
+        return map_batches(
+            docs.join(broadcast_if_small(shared), "doc_id", "left"),
             describe,
             "doc_id long, size long, digest binary, bitmap array<long>, shingles array<long>",
         )

@@ -11,7 +11,7 @@ Documents are dealt by hash into pools of bounded size, which are packed indepen
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ _NUMBERS = (
 )
 _SCHEMA = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
 _IDS_PER_POOL = 1 << 32
+_PIECES_PER_BATCH = 256
 
 
 class _Piece(NamedTuple):
@@ -67,10 +68,11 @@ def pack(
 
     def pack_pool(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = key[0].as_py() * _IDS_PER_POOL
-        for pool in _bounded(batches, 8 * pool_bytes):
-            pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
-            steps = _steps(_fill(pool["length"].to_pylist(), tiers), step_tokens)
-            yield pa.RecordBatch.from_pylist(list(_rows(pool, steps, next_id)), _SCHEMA)
+        while sources := _next_rows(batches, 8 * pool_bytes):
+            steps = _steps(_fill([source["length"] for source in sources], tiers), step_tokens)
+            rows = _rows(sources, steps, next_id)
+            while some := list(islice(rows, _PIECES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _SCHEMA)
             next_id += sum(map(len, steps))
 
     pools = max(math.ceil(total_bytes(docs, "text") / pool_bytes), 1)
@@ -91,16 +93,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """A pool as one table, or as several if masses of identical rows have swollen it."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) > size:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+def _next_rows(batches: Iterator[pa.RecordBatch], size: int) -> list[dict]:
+    """A pool's rows in a fixed order; only some, if masses of identical rows have swollen it."""
+    rows = []
+    while size > 0 and (batch := next(batches, None)) is not None:
+        rows += batch.to_pylist()
+        size -= batch.nbytes
+    return sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"], r["start"], r["ids"]))
 
 
 def _fill(lengths: list[int], tiers: list[int]) -> list[_Sequence]:
@@ -131,9 +130,9 @@ def _steps(sequences: list[_Sequence], step_tokens: int) -> list[list[_Sequence]
     return steps
 
 
-def _rows(pool: pa.Table, steps: list[list[_Sequence]], sequence_id: int) -> Iterator[dict]:
+def _rows(sources: list[dict], steps: list[list[_Sequence]], sequence_id: int) -> Iterator[dict]:
     """The placed pieces. A step is named after its first sequence."""
-    sources, width = pool.to_pylist(), ID_TYPE.itemsize
+    width = ID_TYPE.itemsize
     for step in steps:
         step_id = sequence_id
         for tier, _, pieces in step:

@@ -21,6 +21,7 @@ from wakeline.llm.arrays import (
     Words,
     hash_spans,
     hash_windows,
+    map_batches,
     mix,
     per_text,
     repeated,
@@ -85,7 +86,7 @@ def fit_references(
     classes = _class_table()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, size=1 << 21):
+        for batch in sliced(batches, size=1 << 22):
             words = Words(batch["text"])
             sound = batch.filter(~rules.fails_base(_base_counts(words, words.hashes())))
             for lang in sound["lang"].unique():
@@ -93,7 +94,7 @@ def fit_references(
                 yield from _tallies(lang, texts, classes)
 
     labelled = docs.selectExpr("string(text) text", f"coalesce(string(lang), '{UNLABELLED}') lang")
-    tallies = labelled.mapInArrow(tally, "lang string, kind string, item string, n long")
+    tallies = map_batches(labelled, tally, "lang string, kind string, item string, n long")
     with lean_scratch(docs.sparkSession) as scratch:
         summed = tallies.groupBy("lang", "kind", "item").agg(F.expr("sum(n) AS n"))
         counts = scratch.materialize(summed)

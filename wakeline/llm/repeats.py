@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import repeated, sliced
+from wakeline.llm.arrays import map_batches, repeated, sliced
 from wakeline.llm.tables import total_bytes
 
 # From texts to three equally long arrays: hashes, and the row and the block that holds each.
@@ -25,6 +25,7 @@ Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 PAIR = ["doc_id", "block", "earlier_doc_id", "earlier_block"]
 
 _BYTES_PER_WORD = 6
+_CHUNKS_PER_RANGE = 4
 # Beyond so many ranges, a task takes several, one after another.
 _MAX_TASKS = 1 << 18
 _POSTING = ["hash", "doc_id", "block"]
@@ -36,7 +37,7 @@ _PARCEL = (
 
 
 def earlier_holders(
-    docs: DataFrame, hasher: Hasher, chunk_hashes: int = 1 << 20, bits_per_shuffle: int = 13
+    docs: DataFrame, hasher: Hasher, chunk_hashes: int = 1 << 18, bits_per_shuffle: int = 13
 ) -> DataFrame:
     """Pair every occurrence of a hash, except its first, with one earlier holder of that hash.
 
@@ -44,11 +45,12 @@ def earlier_holders(
     a hash twice can be paired with itself. Gives the columns ``PAIR`` and the number of
     ``hashes`` for each pair. ``docs`` must have one row per id.
 
-    A task holds about ``chunk_hashes`` at a time. A shuffle divides them into at most
-    ``2 ** bits_per_shuffle`` ranges, which keeps the arrays long; a larger corpus takes another
-    shuffle to divide those further.
+    A task holds ``chunk_hashes`` at a time, or a few times that in the last step. A shuffle divides
+    them into at most ``2 ** bits_per_shuffle`` ranges, which keeps the arrays long; a larger corpus
+    takes another shuffle to divide those further.
     """
-    bits = max(1, (total_bytes(docs, "text") // _BYTES_PER_WORD // chunk_hashes).bit_length())
+    words = total_bytes(docs, "text") // _BYTES_PER_WORD
+    bits = max((words // (_CHUNKS_PER_RANGE * chunk_hashes)).bit_length(), 1)
     shuffles = math.ceil(bits / bits_per_shuffle)
     levels = [math.ceil(bits * (level + 1) / shuffles) for level in range(shuffles)]
 
@@ -65,11 +67,12 @@ def earlier_holders(
         return _open_and_settle(parcels)[1]
 
     # What a task passes on depends on the order of its rows, which a retry must therefore repeat.
-    parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(post, _PARCEL)
+    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
+    parcels = map_batches(ordered, post, _PARCEL)
     for coarse, fine in pairwise(levels):
         firsts = (F.col(name)[0] for name in _POSTING)
         ordered = _dealt(parcels, coarse).sortWithinPartitions("bucket", *firsts)
-        parcels = ordered.mapInArrow(partial(divide, level=fine), _PARCEL)
+        parcels = map_batches(ordered, partial(divide, level=fine), _PARCEL)
     buckets = _dealt(parcels, bits).groupBy("bucket")
     return buckets.applyInArrow(finish, _REPEAT).groupBy(*PAIR).agg(F.expr("sum(hashes) AS hashes"))
 

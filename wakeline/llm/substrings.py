@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import evaluated_once
-from wakeline.llm.arrays import Words, hash_windows, mix, sliced
+from wakeline.llm.arrays import Words, hash_windows, map_batches, mix, sliced
 from wakeline.llm.repeats import PAIR, earlier_holders
 from wakeline.llm.tables import WORD, lean_scratch, one_per_id
 from wakeline.operators.distribution import broadcast_if_small
@@ -54,7 +54,8 @@ def remove_duplicate_spans(
     spans = _spans(docs, min_words, block_words).groupBy("doc_id")
     cuts = materialize(spans.agg(F.expr("collect_set(struct(start, length)) AS spans")))
     marked = docs.join(broadcast_if_small(cuts), "doc_id", "left")
-    return marked.mapInArrow(
+    return map_batches(
+        marked,
         lambda batches: map(_cut_out, sliced(batches)),
         "doc_id bigint, text string, n_words bigint, n_removed bigint",
     )
@@ -78,7 +79,7 @@ def _spans(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:
         references = blocks.toDF("earlier_doc_id", "earlier_block", "reference")
         pairs = routes.join(blocks, PAIR[:2]).join(references, PAIR[2:])
         schema = ", ".join(f"{name} bigint" for name in _SPAN)
-        return materialize(pairs.mapInArrow(lambda batches: map(parse, sliced(batches)), schema))
+        return materialize(map_batches(pairs, lambda batches: map(parse, sliced(batches)), schema))
 
 
 def _block_texts(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
-from wakeline.llm.arrays import sliced
+from wakeline.llm.arrays import map_batches, sliced
 from wakeline.llm.markup import Element, Page
 from wakeline.llm.tables import lean_scratch
 from wakeline.operators.distribution import broadcast_if_small
@@ -56,7 +56,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
             yield pa.record_batch(columns, ["host", "article", "subtrees"])
 
     hosted = _with_host(pages).where("host != ''").select("host", "html")
-    outlines = hosted.mapInArrow(outline, "host string, article long, subtrees array<long>")
+    outlines = map_batches(hosted, outline, "host string, article long, subtrees array<long>")
     with lean_scratch(pages.sparkSession) as scratch:
         distinct = scratch.materialize(
             outlines.groupBy("host", "article").agg(F.expr("min(subtrees) AS subtrees"))
@@ -113,8 +113,8 @@ def extract_main_text(
 
     templates = site_templates(pages) if templates is None else templates
     paired = _with_host(pages).join(broadcast_if_small(templates), "host", "left")
-    return paired.mapInArrow(
-        extract, "page_id long, url string, text string, n_template_subtrees long"
+    return map_batches(
+        paired, extract, "page_id long, url string, text string, n_template_subtrees long"
     )
 
 

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wakeline.llm.arrays import ragged, sliced, utf8
+from wakeline.llm.arrays import map_batches, ragged, sliced, utf8
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 22
 # A task that remembers more word parts than this starts afresh.
 _REMEMBERED_PARTS = 1 << 20
 _WORDS_PER_CALL = 500
@@ -51,8 +51,8 @@ def tokenize(
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, piece_tokens)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    return texts.mapInArrow(
-        encode, "doc_id long, doc_tokens long, start long, length long, ids binary"
+    return map_batches(
+        texts, encode, "doc_id long, doc_tokens long, start long, length long, ids binary"
     )
 
 

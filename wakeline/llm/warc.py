@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.llm.arrays import sliced
+from wakeline.llm.arrays import map_batches, sliced
 from wakeline.llm.tables import one_per_id, total_bytes
 from wakeline.operators.distribution import broadcast_if_small, spread
 from wakeline.sources.unzip import arrow_location
@@ -142,7 +142,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 25)
     archives = max(math.ceil(total_bytes(chunks, "data") / archive_bytes), 1)
     dealt = framed.repartition(archives, "record_id")
     ordered = dealt.sortWithinPartitions("record_id", "chunk_no")
-    return materialize(ordered.mapInArrow(write, "path string, records long"))
+    return materialize(map_batches(ordered, write, "path string, records long"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
         yield pa.RecordBatch.from_pylist(held, _CHUNK_SCHEMA)
 
     paths = spread(archives.select("path").dropna())
-    return paths.mapInArrow(read, from_arrow_schema(_CHUNK_SCHEMA))
+    return map_batches(paths, read, from_arrow_schema(_CHUNK_SCHEMA))
 
 
 def record_index(chunks: DataFrame) -> DataFrame:
