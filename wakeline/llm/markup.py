@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from html import unescape
 from operator import attrgetter
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -16,6 +18,9 @@ BLOCK_TAGS = frozenset(
     ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that only group others, and elements in which an article shows something beside prose.
+CONTAINER_TAGS = frozenset(["div", "section"])
+EXHIBIT_TAGS = frozenset(["blockquote", "figure", "pre", "table"])
 
 # Tags, and words in class, id or role, by which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset(
@@ -51,14 +56,34 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]|(?:article|entry|pos
 _NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 
 
+class Zone(Enum):
+    """Where an element lies in relation to the article."""
+
+    # The headline, the prose, and all that holds them or belongs to them.
+    ARTICLE = auto()
+    # A short container without paragraphs among those of the article, such as a note or a slogan.
+    INSET = auto()
+    # A box before the headline or after the prose, which could still be a part of the article.
+    FRINGE = auto()
+    OUTSIDE = auto()
+
+
+class Kind(NamedTuple):
+    """What blocks that play the same part in a page have in common."""
+
+    depth: int
+    tag: str
+    classes: frozenset[str]
+
+
 @dataclass(slots=True)
 class Element:
     """An element, whose text is ``parts[start:end]`` of its page.
 
     ``digest`` is a hash of the whole subtree, and ``shape`` one of its tags and classes alone,
-    however often each repeats. ``size``, ``linked`` and ``links`` count characters, characters in
-    links and links, apart from those in furniture inside it. ``paragraphs`` lists the sizes of the
-    paragraphs directly in it.
+    however often each repeats. ``size``, ``linked`` and ``prose`` count all characters, those in
+    links and those in paragraphs, and ``links`` the links, apart from any in furniture inside it.
+    ``paragraphs`` lists the sizes of those directly in it, the last of which ends at ``prose_end``.
     """
 
     tag: str
@@ -66,18 +91,27 @@ class Element:
     marks: set[str]
     is_furniture: bool = False
     is_landmark: bool = False
+    kind: Kind | None = None
+    zone: Zone = Zone.OUTSIDE
     end: int = 0
     digest: int = 0
     shape: int = 0
     size: int = 0
     linked: int = 0
     links: int = 0
+    prose: int = 0
+    prose_end: int = 0
     has_text: bool = False
     has_headline: bool = False
     has_article: bool = False
+    has_exhibit: bool = False
+    has_subheading: bool = False
     paragraphs: list[int] = field(default_factory=list)
     contents: list[str] = field(default_factory=list)
 
+    def holds(self, other: "Element") -> bool:
+        return self.start <= other.start and other.end <= self.end
+
 
 class Page:
     """A parsed page. Missing and stray end tags are tolerated, at any depth of nesting.
@@ -102,10 +136,9 @@ class Page:
         while len(self._open) > 1:
             self._close()
         self.root = self._finish(self._open.pop())
-        self.main = self._find_main()
-
-    def touches_main(self, element: Element) -> bool:
-        return element.start < self.main.end and self.main.start < element.end
+        kept = list(_pruned(reversed(self.elements), attrgetter("is_furniture")))
+        self.main = self._find_main(kept)
+        self._assign_zones(kept)
 
     def delete(self, is_unwanted: Callable[[Element], bool]) -> int:
         """Delete the unwanted subtrees, and count the outermost of them."""
@@ -147,7 +180,8 @@ class Page:
             cues.discard("header")
         is_landmark = tag in ("article", "main") or "articlebody" in words
         is_furniture = bool(cues) and tag not in _NEVER_FURNITURE and not self._open_tags["pre"]
-        self._open.append(Element(tag, len(self.parts), words, is_furniture, is_landmark))
+        kind = Kind(len(self._open), tag, frozenset(words)) if tag in BLOCK_TAGS else None
+        self._open.append(Element(tag, len(self.parts), words, is_furniture, is_landmark, kind))
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -171,10 +205,14 @@ class Page:
                 parent.size += element.size
                 parent.linked += element.size if element.tag == "a" else element.linked
                 parent.links += element.links + (element.tag == "a")
+                parent.prose += element.size if element.tag == "p" else element.prose
                 parent.has_headline |= element.has_headline
                 parent.has_article |= element.has_article
+                parent.has_exhibit |= element.has_exhibit or element.tag in EXHIBIT_TAGS
+                parent.has_subheading |= element.tag == "h2"
                 if element.tag == "p":
                     parent.paragraphs.append(element.size)
+                    parent.prose_end = element.end
         return element
 
     def _finish(self, element: Element) -> Element:
@@ -188,17 +226,75 @@ class Page:
         element.is_furniture = (element.is_furniture or is_menu) and not element.has_article
         return element
 
-    def _find_main(self) -> Element:
+    def _find_main(self, kept: list[Element]) -> Element:
         """The marked article, else the block around the headline or the prose, else the page."""
-        kept, floor = [], len(self.parts)
-        for element in reversed(self.elements):
-            if element.end <= floor and element.is_furniture:
-                floor = element.start
-            elif element.end <= floor:
-                kept.append(element)
         ways = (_marked_article, _around_headline, _around_prose)
         return next(filter(None, (find(kept, self.root.size) for find in ways)), self.root)
 
+    def _assign_zones(self, kept: list[Element]) -> None:
+        """Tell the article from the containers that merely share ``main`` with it."""
+        for element in self.elements:
+            if element.start < self.main.end and self.main.start < element.end:
+                element.zone = Zone.ARTICLE
+        inside = [element for element in kept if self.main.holds(element)]
+        if not (body := _body([self.main, *inside])):
+            return
+        core, end = body[0], max(element.prose_end for element in body)
+        headlines = (each.start for each in inside if each.tag == "h1" and each.start < core.end)
+        sections = (each.start for each in body if not each.has_headline)
+        start = min([min(headlines, default=0), *sections])
+
+        def is_shown(element: Element) -> bool:
+            return element.tag in EXHIBIT_TAGS and not element.holds(core)
+
+        containers = [
+            element
+            for element in _pruned(inside, is_shown)
+            if element.tag in CONTAINER_TAGS
+            and not (element.has_exhibit or element.has_headline or element.holds(core))
+        ]
+        # Containers of one kind that outweigh the prose are how this page writes its paragraphs.
+        prose, loose = sum(sum(element.paragraphs) for element in body), Counter()
+        for element in containers:
+            loose[element.kind] += 0 if element.prose else element.size
+        for element in containers:
+            if element.prose or loose[element.kind] < prose:
+                element.zone = self._zone_of(element, element.end <= start or element.start >= end)
+
+    def _zone_of(self, container: Element, is_beyond_prose: bool) -> Zone:
+        if not container.prose and 2 * container.linked > container.size:
+            return Zone.OUTSIDE
+        is_box = is_beyond_prose and bool(container.kind.classes)
+        if not container.prose:
+            return Zone.FRINGE if is_box else Zone.INSET
+        # Comments and teasers are records: nested paragraphs, with names or titles between them.
+        if is_beyond_prose and not container.paragraphs and container.size > container.prose:
+            return Zone.OUTSIDE
+        return Zone.FRINGE if is_box and self.main.tag != "article" else Zone.ARTICLE
+
+
+def _pruned(elements: Iterable[Element], is_cut: Callable[[Element], bool]) -> Iterator[Element]:
+    """Elements given last and outermost first, without the subtrees that are cut."""
+    floor = float("inf")
+    for element in elements:
+        if element.end <= floor and is_cut(element):
+            floor = element.start
+        elif element.end <= floor:
+            yield element
+
+
+def _body(elements: list[Element]) -> list[Element]:
+    """The block with the most prose, and then the others that are sections of the same text."""
+    holders = [element for element in elements if element.paragraphs]
+    holders.sort(key=lambda element: -sum(element.paragraphs))
+    return [
+        element
+        for element in holders
+        if element.kind == holders[0].kind
+        or element.has_subheading
+        or (element.tag == "section" and not element.kind.classes)
+    ]
+
 
 def _marked_article(elements: list[Element], page_size: int) -> Element | None:
     landmarks = [element for element in elements if element.is_landmark]

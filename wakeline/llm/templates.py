@@ -3,8 +3,8 @@
 Every block element is hashed with its whole subtree, once with its text and once without. Spark
 counts the hashes per host, and subtrees that recur across many of a host's pages are deleted from
 them. The hash without text catches the menus, adverts and comments around an article, whose words
-change from page to page. Recurrence cannot serve a host with a page or two, so what is left is
-checked against the page's own markup.
+change from page to page, also where they share a container with it. Recurrence cannot serve a host
+with a page or two, so what is left is checked against the page's own markup.
 
 Only hashes are shuffled to count them, and every task adds up its own first.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import expressions
 from wakeline.llm.arrays import map_batches, sliced
-from wakeline.llm.markup import Element, Page
+from wakeline.llm.markup import Element, Page, Zone
 from wakeline.llm.tables import lean_scratch
 from wakeline.operators.distribution import broadcast_if_small
 from wakeline.storage.workspace import materialize
@@ -93,11 +93,17 @@ def extract_main_text(
             set(digests.values.to_numpy().tolist() if digests.is_valid else ())
             for digests in (around, inside)
         )
+        # The nearer a subtree is to the article, the more it takes to delete it.
+        evidence = {
+            Zone.ARTICLE: (inner, ()),
+            Zone.INSET: (outer, ()),
+            Zone.FRINGE: (outer, inner),
+            Zone.OUTSIDE: (outer, outer),
+        }
 
         def recurs(element: Element) -> bool:
-            if page.touches_main(element):
-                return element.digest in inner
-            return element.digest in outer or element.shape in outer
+            digests, shapes = evidence[element.zone]
+            return element.digest in digests or element.shape in shapes
 
         deleted = page.delete(recurs)
         if not heed_markup:
@@ -119,7 +125,7 @@ def extract_main_text(
 
 
 def _subtrees(page: Page) -> list[int]:
-    shapes = {element.shape for element in page.elements if not page.touches_main(element)}
+    shapes = {each.shape for each in page.elements if each.zone in (Zone.FRINGE, Zone.OUTSIDE)}
     return sorted(shapes | {element.digest for element in page.elements})
 
 
