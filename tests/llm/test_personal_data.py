@@ -40,11 +40,17 @@ REDACTIONS = {
     "ftp://jo:hunter2@localhost/a": "ftp://[SECRET]@localhost/a",
     "jo [at] mail [dot] example, Tel: (202) 555-0143": "[CONTACT], Tel: [CONTACT]",
     "at 12 Old Mill Road, on Monday": "at [ADDRESS], on Monday",
+    "from 2001:db8::7, [2001:DB8:0:0:0:0:0:1]:80": "from [ADDRESS], [[ADDRESS]]:80",
+    "peer:2001:db8::7: gone, as is 00:00:5e:00:53:01.": "peer:[ADDRESS]: gone, as is [ADDRESS].",
+    "sms:202-555-0143 or callto:2025550143": "sms:[CONTACT] or callto:[CONTACT]",
+    f"use AKIA{'X0' * 8} or ghp_{'x0' * 18}.": "use [SECRET] or [SECRET].",
+    "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY----- b": "[SECRET] b",
 }
 HARMLESS = [
     "IBAN GB83 WEST 1234 5698 7654 32 has wrong check digits, as has 4111 1111 1111 1112",
     "Version 2.0.1 of 300.1.1.1 costs +12 at https://shop.example/a, the secret: patience",
     "An account of 1999 Big Roads, @home",
+    "At 12:30:45 call std::add, Face::add or x[1::2] in SLOVAKIA, see -----BEGIN PUBLIC KEY-----",
 ]
 
 
@@ -77,7 +83,7 @@ def test_redaction(spark):
     assert rows_of(result, "doc_id", "text") == list(enumerate(expected.values()))
 
 
-@pytest.mark.parametrize("filler", ["a", "7", "9.", "@", "+1", "token=", "(at)"])
+@pytest.mark.parametrize("filler", ["a", "7", "9.", "@", "+1", "token=", "(at)", "1:", "ghp_"])
 def test_long_runs_of_anchors_do_not_hide_the_end(spark, filler):
     text = filler * 200_000 + " , jo@mail.example"
     (row,) = with_personal_data(documents(spark, [(1, text)])).collect()

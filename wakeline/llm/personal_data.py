@@ -6,6 +6,7 @@ prose has few anchors, so it is passed over at the automaton's speed, and no par
 text that it has consumed.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -29,6 +30,7 @@ Parser = Callable[[str, int, int, int], tuple[int, list[Span]]]
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
 _DIGITS = frozenset(string.digits)
+_ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 
 # What each parser accepts to the right of its starting point.
@@ -46,7 +48,14 @@ _LOGIN = re.compile(r"([^\s/@:]{1,128}:[^\s/@]{1,256})@")
 _ASSIGNED = re.compile(r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;]{8,}+)""")
 _BEARER = re.compile(r"([A-Za-z0-9._~+/=-]{20,}+)")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+){1,3}$")
-
+_HEX_GROUPS = re.compile(r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}\b)++")
+_HARDWARE_ADDRESS = re.compile(r"..(?::..){5}")
+_KEY_BODY = re.compile(r"[A-Za-z0-9_-]{16,}+")
+_PRIVATE_KEY = re.compile(r"([A-Z ]{0,12}PRIVATE KEY-----)[A-Za-z0-9+/=\s]++-----END \1")
+
+# How the access keys of widely used services begin.
+_KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
+_DIALLING_CUES = ("tel:", "phone:", "fax:", "sms:", "callto:")
 _ACCOUNT_CUES = ("account", "acct", "passport", "ssn", "social security", "tax id")
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "api key", "apikey")
 _STREET_CUES = (" Street", " Avenue", " Road", " Lane", " Drive", " Boulevard")
@@ -62,6 +71,9 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     The base kinds are taken leftmost and without overlap within a kind, and a candidate that
     fails its check is dropped whole: an ``ip`` has parts up to 255, a ``card`` has 12 to 19 digits
     that pass Luhn's check, and a ``phone`` has a plus sign and 9 to 15 digits.
+
+    The other kinds are ``account`` (bank and identity numbers), ``address`` (street, IPv6 and
+    hardware addresses), ``contact`` (spelt-out emails, cued phone numbers) and ``secret``.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -116,7 +128,10 @@ def _automaton() -> ahocorasick.Automaton:
         _phone: {"+"},
         _spelt_email: any_case("[at]", "(at)"),
         _street: set(_STREET_CUES),
-        partial(_cued, "contact", _DIALLED, _has_phone_length): any_case("tel:", "phone:", "fax:"),
+        _network_address: {f"{digit}:" for digit in string.hexdigits},
+        partial(_prefixed, _KEY_BODY): set(_KEY_PREFIXES),
+        partial(_prefixed, _PRIVATE_KEY): {"-----BEGIN "},
+        partial(_cued, "contact", _DIALLED, _has_phone_length): any_case(*_DIALLING_CUES),
         partial(_cued, "account", _IBAN, _passes_mod_97): any_case("iban"),
         partial(_cued, "account", _NUMBER, bool): any_case(*_ACCOUNT_CUES),
         partial(_cued, "secret", _LOGIN, bool): {"://"},
@@ -179,6 +194,24 @@ def _street(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]
     return after, [(house.start(), after, "address")]
 
 
+def _network_address(text: str, at: int, _after: int, floor: int) -> tuple[int, list[Span]]:
+    groups = _HEX_GROUPS.match(text, _run_start(text, at, floor, _ALPHANUMERIC))
+    if not groups:
+        return floor, []
+    valid = _HARDWARE_ADDRESS.fullmatch(groups[0]) or _is_ipv6(groups[0])
+    return groups.end(), [(*groups.span(), "address")] if valid else []
+
+
+def _prefixed(
+    form: re.Pattern, text: str, at: int, after: int, floor: int
+) -> tuple[int, list[Span]]:
+    """A secret that begins with its anchor, at the start of a word."""
+    rest = text[at - 1 : at] not in _ALPHANUMERIC and form.match(text, after)
+    if not rest:
+        return floor, []
+    return rest.end(), [(at, rest.end(), "secret")]
+
+
 def _cued(
     kind: str, form: re.Pattern, is_valid: Callable, text: str, _at: int, after: int, floor: int
 ) -> tuple[int, list[Span]]:
@@ -209,6 +242,14 @@ def _is_card(value: str) -> bool:
     return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
+def _is_ipv6(value: str) -> bool:
+    """Whether this is an assigned address, unlike most text that looks like one."""
+    try:
+        return not ipaddress.IPv6Address(value).is_reserved
+    except ValueError:
+        return False
+
+
 def _passes_mod_97(value: str) -> bool:
     compact = value.replace(" ", "")
     numbers = (str(int(character, 36)) for character in compact[4:] + compact[:4])
