@@ -1,5 +1,6 @@
 """The Jaccard join, against a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -10,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes,
 from wakeline.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     near_duplicate_groups,
     similar_pairs,
 )
@@ -52,7 +54,7 @@ def test_groups_are_the_components_of_all_links(spark, texts):
 
 
 def test_no_link_between_different_sets_is_lost(spark, texts, nothing_is_small):
-    similarity = Similarity(width=3, percent=80, fragments=3)
+    similarity = Similarity(width=3, percent=80, fragments=3, tile=16)
     links, members = similar_pairs(documents(spark, texts.items()), similarity)
     sets = {doc_id: shingles(text, 3) for doc_id, text in sorted(texts.items(), reverse=True)}
     lowest = {found: doc_id for doc_id, found in sets.items() if found}
@@ -60,6 +62,8 @@ def test_no_link_between_different_sets_is_lost(spark, texts, nothing_is_small):
         (doc_id, lowest.get(sets[doc_id], doc_id)) for doc_id in sorted(texts)
     ]
     assert rows_of(links) == all_links({doc_id: found for found, doc_id in lowest.items()}, 80)
+    ends = Counter(end for link in all_links(sets, 80) for end in link[:2])
+    assert rows_of(link_counts(links, members)) == [(n, ends[n]) for n in sorted(texts)]
 
 
 def test_dropping_with_odd_ids_and_clashing_columns(spark):

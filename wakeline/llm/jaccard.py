@@ -51,12 +51,14 @@ class Similarity:
 
     A set holds the distinct runs of ``width`` words, with A-Z in lower case. A text with fewer
     words has its whole sequence as one shingle; a null or blank text has none and never links.
-    The number of ``fragments`` changes how the work is divided, not the result.
+    The number of ``fragments``, and of sets along the side of a ``tile`` of comparisons, change
+    how the work is divided, not the result.
     """
 
     width: int = 5
     percent: int = 75
     fragments: int = 8
+    tile: int = 2_048
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,6 +99,19 @@ def similar_pairs(
         return materialize(index.links(index.pairs_across(ungrouped))), materialize(index.members)
 
 
+def link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the number ``n_links`` of other documents it links with, copies included.
+
+    Takes the two results of :func:`similar_pairs`. Copies are counted, never expanded into pairs.
+    """
+    classes = materialize(members.groupBy("representative_id").agg(F.expr("count(*) AS copies")))
+    ends = links.selectExpr("stack(2, source, target, target, source) AS (own, representative_id)")
+    partners = ends.join(classes, "representative_id").select("own", "copies")
+    reached = classes.union(partners).groupBy("representative_id")
+    totals = materialize(reached.agg(F.expr("sum(copies) - 1 AS n_links")))
+    return members.join(totals, "representative_id").select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, less those whose group has a smaller id. Rows without an id stay."""
     groups = near_duplicate_groups(docs, similarity)
@@ -113,7 +128,8 @@ class _Index:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch):
-        self._percent, self._stage = similarity.percent, scratch.materialize
+        self._percent, self._tile = similarity.percent, similarity.tile
+        self._stage = scratch.materialize
         sets = self._stage(self._sets(one_per_id(docs, "doc_id", "text"), similarity.width))
         suspects = sets.where("digest IS NOT NULL")
         classes = self._stage(suspects.groupBy("digest").agg(F.expr("min(doc_id) AS lowest")))
@@ -136,7 +152,8 @@ class _Index:
         """All pairs within the bounds whose sets lie in different groups.
 
         One of the two must lie outside the largest group among a shingle's holders, so the
-        members of that group never meet each other.
+        members of that group never meet each other. The comparisons for one shingle are cut into
+        tiles, so that no task gets all holders of a frequent one.
         """
         labelled = self._stage(
             self._prefixes.join(groups.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
@@ -145,8 +162,12 @@ class _Index:
         )
         shares = labelled.groupBy("rank", "component").count().groupBy("rank")
         contested = shares.agg(
-            *expressions("count(*) AS groups", "max(struct(count, component)).component AS largest")
-        ).where("groups > 1")
+            *expressions(
+                "max(struct(count, component)).component AS largest",
+                f"ceil((sum(count) - max(count)) / {self._tile}) AS lanes",
+                f"ceil(sum(count) / {self._tile}) AS bands",
+            )
+        ).where("lanes > 0")
         holders = self._stage(
             labelled.join(self._stage(contested), "rank").join(self._bitmaps, "doc_id")
         )
@@ -154,12 +175,13 @@ class _Index:
             f"bit_count(a.bitmap[{at}] ^ b.bitmap[{at}])" for at in range(_BITMAP_LONGS)
         )
         possible = f"""
-            a.rank = b.rank AND (a.component < b.component OR b.component = b.largest)
+            a.rank = b.rank AND a.lane = b.lane AND a.band = b.band
+            AND (a.component < b.component OR b.component = b.largest)
             AND a.reach >= b.size AND b.reach >= a.size
             AND ({differing}) * {100 + self._percent} <= (a.size + b.size) * {100 - self._percent}
         """
-        strays = holders.where("component != largest").alias("a")
-        return strays.join(holders.alias("b"), F.expr(possible)).selectExpr(
+        strays = _tiled(holders.where("component != largest"), "lane", "band").alias("a")
+        return strays.join(_tiled(holders, "band", "lane").alias("b"), F.expr(possible)).selectExpr(
             "a.doc_id", "b.doc_id AS other_id", "a.size + b.size AS sizes"
         )
 
@@ -241,6 +263,15 @@ class _Index:
         return shared.where("reach >= smallest").drop("smallest", "holders")
 
 
+def _tiled(holders: DataFrame, one: str, every: str) -> DataFrame:
+    """Each holder in one tile along the axis ``one``, and in all along the axis ``every``."""
+    return holders.selectExpr(
+        "*",
+        f"pmod(xxhash64(doc_id), {one}s) AS {one}",
+        f"explode(sequence(0, {every}s - 1)) AS {every}",
+    )
+
+
 def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
     """Each set's ``segment`` in each ``fragment``; pivots give the fragments even loads."""
     ranks = ordered.selectExpr("explode(ranks) AS rank")
