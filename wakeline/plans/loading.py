@@ -94,15 +94,21 @@ def load_batches(
     first_batch = batches.selectExpr("min(batch_id)").first()[0]
     if first_batch is None:
         return
-    new_names, new_countries = concurrently(
+
+    def load_names_and_their_users() -> list:
+        names = load_dimensions(change, clean, *tables.DIMENSION_TABLES)
+        users = concurrently(
+            change.spark,
+            lambda: load_vessels(change, clean, country_sheet),
+            lambda: load_messages(change, clean),
+        )
+        return [names, *users]
+
+    # Lines need no lookup ids, so they keep the cores busy during the small lookup jobs.
+    (new_names, new_vessels, new_messages), new_countries, new_vertices = concurrently(
         change.spark,
-        lambda: load_dimensions(change, clean, *tables.DIMENSION_TABLES),
+        load_names_and_their_users,
         lambda: load_countries(change, country_sheet, first_batch),
-    )
-    new_vessels, new_messages, new_vertices = concurrently(
-        change.spark,
-        lambda: load_vessels(change, clean, country_sheet),
-        lambda: load_messages(change, clean),
         lambda: load_trajectories(change, clean),
     )
     added = {table.name: rows for table, rows in zip(tables.DIMENSION_TABLES, new_names)} | {
