@@ -1,8 +1,10 @@
-"""Typed destinations, and transfers at sea."""
+"""Typed destinations, waits at anchor, and transfers at sea."""
 
 from tests.building import MIDNIGHT, feed, frame, moment, report, rows_of, write_dataset
 from tests.comparing import assert_matches_sql, run_sql
 from wakeline.analytics.destinations import resolve_destinations
+from wakeline.analytics.ports import waiting_times
+from wakeline.operators.fixes import fixes_of
 from wakeline.queries import sql, traffic
 from wakeline.schema import AREA_SCHEMA
 
@@ -36,6 +38,19 @@ def test_resolved_ports_are_mostly_those_that_vessels_reach(spark, data_dir):
     assert len(texts) >= 100 and right >= 0.6 * len(texts) and wrong <= 0.15 * len(texts)
 
 
+def test_a_wait_spans_midnight_but_no_silence(spark):
+    roads = [corner | {"x": 2 * corner["x"] - 1} for corner in SQUARE]
+    areas = frame(spark, [(1, None, "anchorage", roads), (2, None, "port", SQUARE)], AREA_SCHEMA)
+    at_sea, at_anchor, in_port = 9.0, 2.5, 1.5
+    track = [(-1_800, at_sea, 0.0), (-1_200, at_anchor, 4.0)]
+    track += [(at, at_anchor, 0.2) for at in (-600, 0, 600, 9_000, 9_100)]
+    track += [(9_500, at_sea, 9.0), (9_900, in_port, 0.0), (10_000, in_port, 0.0)]
+    track += [(10_100, at_anchor, None), (10_200, in_port, 0.0), (10_300, at_anchor, 0.0)]
+    reports = feed(spark, (report(1, at, 1.5, x, sog=sog) for at, x, sog in track))
+    expected = [(1, 2, moment(MIDNIGHT + 9_900), 1_900)]
+    assert rows_of(waiting_times(fixes_of(reports), areas)) == expected
+
+
 def test_transfers_across_the_date_line_and_midnight(spark, tmp_path):
     def lying(mmsi, start, end, latitude, longitude):
         return [report(mmsi, at, latitude, longitude, sog=0.1) for at in range(start, end + 1, 600)]

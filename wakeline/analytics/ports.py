@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wakeline.analytics.movement import MIN_STOP_SECONDS
 from wakeline.functions import expressions
 from wakeline.functions.geodesy import is_jump
-from wakeline.functions.times import epoch_seconds, to_time
+from wakeline.functions.times import DAY, epoch_seconds, to_time
+from wakeline.functions.values import STILL_SOG
 from wakeline.operators.areas import AreaIndex
-from wakeline.operators.fixes import POSITION, with_adjacent_fixes, with_leg
+from wakeline.operators.fixes import POSITION, with_adjacent_fixes, with_leg, with_nearby_fixes
 from wakeline.operators.graphs import page_rank, shortest_paths
-from wakeline.operators.sequences import lower_median, runs
+from wakeline.operators.sequences import lower_median, runs, with_neighbours
 from wakeline.storage.workspace import materialize, tidy
 
 ROUTE = ["from_port", "to_port"]
@@ -57,6 +58,31 @@ def draught_changes(fixes: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+@tidy
+def waiting_times(fixes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each arrival in a port for which the vessel had lain at anchor, and for how long.
+
+    The wait is the tracked time up to each still fix in an anchorage since the vessel was last in
+    a port. Silences do not count, and a place that is both port and anchorage is a port.
+    """
+    harbours = areas.where("kind IN ('port', 'anchorage')").select("area_id", "kind", "ring")
+    linked = with_nearby_fixes(fixes.select("mmsi", *POSITION, "sog"), previous=["m"])
+    placed = AreaIndex(harbours).locate(linked).groupBy("m", "mmsi")
+    in_harbour = placed.agg(
+        F.expr("min(if(kind = 'port', area_id, NULL)) AS port"),
+        F.expr(f"max(if(sog BETWEEN 0 AND {STILL_SOG}, m - previous_m, NULL)) AS still"),
+    )
+    lying = {"waited": ("sum", "if(port IS NULL, still, NULL)")}
+    stays = materialize(runs(in_harbour, ["mmsi"], ["port"], totals=lying))
+    day = f"floor(start_m / {DAY})"
+    arrivals = with_neighbours(stays, ["mmsi"], ["start_m"], day, previous=["waited"])
+    return arrivals.where("previous_waited > 0").select(
+        *expressions("mmsi", "port AS port_id"),
+        to_time("start_m").alias("arrival_time"),
+        F.expr("previous_waited AS waited_seconds"),
+    )
+
+
 def passages(fixes: DataFrame, areas: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each believable move of a vessel from its last fix in one port to its first in another.
 

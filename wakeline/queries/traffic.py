@@ -120,6 +120,11 @@ def port_draught_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ports.draught_changes(read_fixes(spark, folder), Dataset(spark, folder).areas())
 
 
+def anchorage_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long vessels lay at anchor before entering a port, as a measure of its congestion."""
+    return ports.waiting_times(read_fixes(spark, folder), Dataset(spark, folder).areas())
+
+
 def resolve_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """The port that each typed destination means."""
     data = Dataset(spark, folder)
