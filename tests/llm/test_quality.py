@@ -46,9 +46,10 @@ def test_counts_of_odd_rows(spark):
 
 
 def test_references_hold_the_function_words(references):
-    assert set(references) == set(LANGUAGES)
-    for lang, (_, common) in LANGUAGES.items():
-        shares = references[lang].words
+    rows = references.collect()
+    assert sorted(row.lang for row in rows) == sorted(LANGUAGES)
+    for row in rows:
+        shares, (_, common) = row.words, LANGUAGES[row.lang]
         assert set(sorted(shares, key=shares.get)[-5:]) == set(common.split())
 
 
@@ -65,6 +66,44 @@ def test_junk_goes_and_prose_stays_with_or_without_a_label(spark, references):
         assert not row.base_failed and row.kept == (row.text in good)
 
 
+def test_rare_language_is_judged_alike_in_a_small_and_a_large_corpus(spark):
+    random = Random(3)
+    rare = documents(spark, [(n, prose(random, 300, "zh"), "zh") for n in range(5)])
+    usual = documents(spark, [(9, prose(random, 50), "ka")])
+    large = rare.union(spark.range(60_000).crossJoin(usual).drop("id"))
+    alone, among = (
+        sorted(with_quality(docs).where("lang = 'zh'").collect()) for docs in (rare, large)
+    )
+    assert [row.kept for row in among] == [True] * 5
+    assert among == alone
+
+
+def test_nearest_of_many_references_is_found_without_broadcasts(spark, nothing_is_small):
+    random = Random(4)
+    # Made up for the test: 150 languages with words of their own, and one with only numbers.
+    texts = [
+        " ".join("".join(random.choices("abcdefgh", k=7)) for _ in range(60)) for _ in range(150)
+    ]
+    texts += [" ".join(map(str, range(60)))]
+    labelled = [(n, text, f"l{n}") for n, text in enumerate(texts)]
+    references = fit_references(documents(spark, labelled * 5))
+    assert references.count() == len(texts)
+
+    rows = labelled + [(n, text, lang) for n, text, _ in labelled for lang in (None, None, "new")]
+    docs = with_clashes(documents(spark, rows), "doc", "bundle", "digest", "verdict")
+    result = with_quality(docs, references=references).collect()
+    assert Counter(row[:3] for row in result) == Counter(rows)
+    for row in result:
+        assert row.kept and row.word_distance == pytest.approx(0, abs=1e-6)
+        assert {row.doc, row.bundle, row.digest, row.verdict, row["a.b"]} == {"clash"}
+
+
+def test_base_rules_decide_without_references(spark):
+    docs = documents(spark, [(0, prose(Random(5), 60), "ka"), (1, "too short"), (2, None)])
+    result = with_quality(docs).select("doc_id", "kept", "character_distance", "word_distance")
+    assert sorted(result.collect()) == [(0, True, 0, 0), (1, False, 0, 0), (2, False, 0, 0)]
+
+
 def test_distance_of_known_histograms():
     distances = jensen_shannon(np.array([[4, 0], [0, 7], [3, 3]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 1, 0.557923], abs=1e-6)

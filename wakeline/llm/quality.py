@@ -5,16 +5,18 @@ gathered from the whole corpus. Keyword lists, shouting, symbol noise and tables
 theirs by Jensen-Shannon distance.
 """
 
+import json
+import math
 import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import (
@@ -24,11 +26,14 @@ from wakeline.llm.arrays import (
     map_batches,
     mix,
     per_text,
+    ragged,
     repeated,
     sliced,
     struct_of,
 )
 from wakeline.llm.tables import lean_scratch
+from wakeline.operators.distribution import broadcast_if_small
+from wakeline.storage.workspace import materialize
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
 # The punctuation of running prose. Other marks count as symbols.
@@ -46,6 +51,9 @@ _RESULTS = dict.fromkeys(_COUNTS, "long") | {
 }
 _REPEAT_WIDTH = 3
 _SHARE_STEPS = 1_000
+# A text that is compared with all references meets about this many of them at a time.
+_BUNDLE_SIZE = 64
+_CACHED_BUNDLES = 256
 
 
 @dataclass(frozen=True)
@@ -62,26 +70,14 @@ class Rules:
         return (words < self.min_words) | (100 * repeats > self.max_repeat_percent * words)
 
 
-@dataclass(frozen=True)
-class Reference:
-    """The usual shares of the ``CHARACTER_CLASSES`` and of the common words in a language."""
-
-    characters: tuple[float, ...]
-    words: Mapping[str, float]
-
-
 def fit_references(
-    docs: DataFrame,
-    rules: Rules = Rules(),
-    common_words: int = 32,
-    min_documents: int = 5,
-    min_share: float = 1e-4,
-) -> dict[str, Reference]:
-    """The reference of each ``lang``, from all documents that pass the base rules.
-
-    Character shares are medians over documents, which junk in the corpus does not shift. Unlabelled
-    documents count as the language ``und``. A language needs ``min_documents`` and ``min_share``
-    of all, so there are at most ``1 / min_share`` references.
+    docs: DataFrame, rules: Rules = Rules(), common_words: int = 32, min_documents: int = 5
+) -> DataFrame:
+    """One row for each ``lang`` with ``min_documents`` that pass the base rules, from all of them.
+
+    ``characters`` lists the usual shares of the ``CHARACTER_CLASSES``: medians over documents,
+    which junk in the corpus does not shift. ``words`` maps the common words to their shares.
+    Unlabelled documents count as the language ``und``.
     """
     classes = _class_table()
 
@@ -100,27 +96,27 @@ def fit_references(
         counts = scratch.materialize(summed)
         totals = counts.where("kind = 'total'").groupBy("lang")
         totals = totals.pivot("item", ["documents", "words"]).sum("n")
-        enough = max(min_documents, min_share * (totals.agg(F.sum("documents")).first()[0] or 0))
-        languages = totals.where(F.col("documents") >= enough)
+        languages = totals.where(F.col("documents") >= min_documents)
 
         place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, item)")
         words = counts.where("kind = 'word'").withColumn("place", place)
         common = words.where(f"place <= {common_words}").join(languages, "lang")
-        shares = defaultdict(dict)
-        for lang, word, share in sorted(common.selectExpr("lang", "item", "n / words").collect()):
-            shares[lang][word] = share
+        entries = "array_sort(collect_list(struct(item, n / words)))"
+        shares = common.groupBy("lang").agg(F.expr(f"map_from_entries({entries}) AS words"))
 
         steps = counts.where(F.col("kind").isin(*CHARACTER_CLASSES)).join(languages, "lang", "semi")
         by_class = steps.groupBy("lang").pivot("kind", list(CHARACTER_CLASSES))
         medians = by_class.agg(F.expr("percentile(int(item), 0.5, n)"))
-        return {
-            lang: Reference(tuple(_normalised(np.array(usual)).tolist()), shares[lang])
-            for lang, *usual in sorted(medians.collect())
-        }
+        total = F.greatest(sum(map(F.col, CHARACTER_CLASSES)), F.lit(1e-9))
+        usual = F.array(*(F.col(kind) / total for kind in CHARACTER_CLASSES))
+        references = medians.join(shares, "lang", "left").select(
+            "lang", usual.alias("characters"), F.expr("coalesce(words, map()) AS words")
+        )
+        return materialize(references)
 
 
 def with_quality(
-    docs: DataFrame, rules: Rules = Rules(), references: Mapping[str, Reference] | None = None
+    docs: DataFrame, rules: Rules = Rules(), references: DataFrame | None = None
 ) -> DataFrame:
     """Every row, repeated ones too, with these columns added or replaced:
 
@@ -136,14 +132,70 @@ def with_quality(
     Texts of any length are measured whole. References are fitted on ``docs`` unless given.
     """
     references = fit_references(docs, rules) if references is None else references
-    classes = _class_table()
+    rows = docs.select(F.struct("*").alias("doc"), F.expr("string(lang) AS lang"))
+    text, own = F.expr("string(doc.text)"), _own_bundles(references)
+    known = rows.join(own, "lang").select("doc", _verdict(text, rules).alias("verdict"))
+
+    digest = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    others = rows.join(own, "lang", "anti").withColumn("digest", digest)
+    nearest = _nearest_verdicts(others.select("digest", text.alias("text")), references, rules)
+    guessed = others.join(broadcast_if_small(nearest), "digest").select("doc", "verdict")
+
+    doc = F.col("doc")
+    for name in _RESULTS:
+        doc = doc.withField(name, F.col("verdict")[name])
+    return known.union(guessed).select(doc.alias("doc")).select("doc.*")
+
+
+def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """The distance, from 0 to 1, between each row of ``counts`` and the shares ``reference``."""
+
+    def entropy(shares: np.ndarray) -> np.ndarray:
+        return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
+
+    shares = _normalised(counts)
+    divergence = entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2
+    return np.sqrt(np.clip(divergence, 0, 1))
+
+
+def _normalised(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1e-9)
 
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
+
+def _widened(limit: float, bins: np.ndarray | int, samples: np.ndarray) -> np.ndarray:
+    """``limit`` with the divergence added that so few samples of the reference itself show."""
+    return np.sqrt(limit**2 + (bins - 1) / (8 * np.log(2) * np.maximum(samples, 1)))
+
+
+def _own_bundles(references: DataFrame) -> DataFrame:
+    """The join side that gives each ``lang`` a ``bundle`` of just its own reference."""
+    return broadcast_if_small(references.selectExpr("lang", "to_json(array(struct(*))) AS bundle"))
+
+
+def _nearest_verdicts(texts: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    """For each ``digest``, the ``verdict`` on its ``text`` by the nearest of all references."""
+    count = math.ceil(references.count() / _BUNDLE_SIZE)
+    # Without references there is still one bundle, an empty one.
+    groups = references.groupBy(F.pmod(F.hash("lang"), count)) if count else references.groupBy()
+    encoded = F.to_json(F.collect_list(F.struct(*references.columns)))
+    with lean_scratch(texts.sparkSession) as scratch:
+        bundles = scratch.materialize(groups.agg(encoded.alias("bundle")).select("bundle"))
+        pairs = texts.crossJoin(broadcast_if_small(bundles))
+        judged = pairs.select("digest", _verdict(F.col("text"), rules).alias("verdict"))
+        ranked = "struct(verdict.character_distance + verdict.word_distance, verdict)"
+        nearest = judged.groupBy("digest").agg(F.expr(f"min({ranked}).verdict AS verdict"))
+        return materialize(nearest)
+
+
+def _verdict(text: Column, rules: Rules) -> Column:
+    """The ``_RESULTS`` of ``text``, by the nearest reference in its row's ``bundle``."""
+    classes, decoded = _class_table(), _Decoded()
+
+    def judge(texts: pa.Array, bundles: pa.Array) -> pa.Array:
         words = Words(texts)
         hashes, characters = words.hashes(), _class_counts(texts, classes)
         counts = _base_counts(words, hashes)
-        by_characters, by_words = _distances(words, hashes, characters, langs, references)
-        bins = 1 + max((len(reference.words) for reference in references.values()), default=0)
+        by_characters, by_words, bins = _distances(words, hashes, characters, bundles, decoded)
         # Characters come in words of one kind, such as a long number, so words are the samples.
         character_limit = _widened(rules.max_character_distance, characters.shape[1], words.counts)
         word_limit = _widened(rules.max_word_distance, bins, words.counts)
@@ -157,57 +209,65 @@ def with_quality(
         )
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
-    verdict = per_text(judge, schema, F.col("text"), F.col("lang"))
-    return docs.withColumns({name: verdict[name] for name in _RESULTS})
+    return per_text(judge, schema, text, F.col("bundle"))
 
 
-def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance, from 0 to 1, between each row of ``counts`` and the shares ``reference``."""
+class _Bundle:
+    """A JSON list of references, as arrays with one row for each.
 
-    def entropy(shares: np.ndarray) -> np.ndarray:
-        return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
+    ``common`` holds the places of a reference's words in ``vocabulary``. Short rows are filled up
+    with the place after its end, which no word has.
+    """
 
-    shares = _normalised(counts)
-    divergence = entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2
-    return np.sqrt(np.clip(divergence, 0, 1))
+    def __init__(self, encoded: str):
+        references = sorted(json.loads(encoded), key=lambda reference: reference["lang"])
+        lists = [reference["words"] for reference in references]
+        words = Words(pa.array([word for each in lists for word in each], pa.string()))
+        vocabulary, places = np.unique(words.hashes(), return_inverse=True)
+        sizes = np.array([len(each) for each in lists])
+        self.vocabulary, self.bins = pa.array(vocabulary), sizes + 1
+        self.characters = np.array([reference["characters"] for reference in references])
+        self.common = np.full((len(lists), sizes.max()), len(vocabulary))
+        self.common[ragged(sizes)] = places
+        shares = np.zeros(self.common.shape)
+        shares[ragged(sizes)] = [share for each in lists for share in each.values()]
+        self.shares = _with_rest(shares, 1)
 
 
-def _normalised(counts: np.ndarray) -> np.ndarray:
-    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1e-9)
+class _Decoded(dict):
+    """The bundles that a task has met lately, by their JSON."""
 
+    def __missing__(self, encoded: str) -> _Bundle:
+        if len(self) >= _CACHED_BUNDLES:
+            self.popitem()
+        return self.setdefault(encoded, _Bundle(encoded))
 
-def _widened(limit: float, bins: int, samples: np.ndarray) -> np.ndarray:
-    """``limit`` with the divergence added that so few samples of the reference itself show."""
-    return np.sqrt(limit**2 + (bins - 1) / (8 * np.log(2) * np.maximum(samples, 1)))
+
+def _with_rest(parts: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
+    """``parts`` with one more bin, for what they leave of ``whole``."""
+    return np.concatenate([parts, np.maximum(whole - parts.sum(axis=-1, keepdims=True), 0)], -1)
 
 
 def _distances(
-    words: Words,
-    hashes: np.ndarray,
-    characters: np.ndarray,
-    langs: pa.Array,
-    references: Mapping[str, Reference],
+    words: Words, hashes: np.ndarray, characters: np.ndarray, bundles: pa.Array, decoded: _Decoded
 ) -> np.ndarray:
-    """The character and the word distance of each text, to its own or else the nearest language."""
-    own = pc.index_in(langs, pa.array(list(references), pa.string())).fill_null(-1).to_numpy()
-    nearest = np.full((2, len(own)), np.inf if references else 0.0)
-    for number, reference in enumerate(references.values()):
-        chosen = (own == number) | (own == -1)
-        if not chosen.any():
+    """Each text's character and word distance to the nearest in its bundle, and that one's bins."""
+    nearest = np.tile([[0.0], [0.0], [1.0]], len(bundles))
+    distinct = bundles.dictionary_encode()
+    for number, encoded in enumerate(distinct.dictionary.to_pylist()):
+        if encoded == "[]":
             continue
-        common = pa.array(Words(pa.array(list(reference.words), pa.string())).hashes())
-        inside, bins = chosen[words.rows], len(common) + 1
-        found = pc.index_in(hashes[inside], common).fill_null(bins - 1).to_numpy()
-        counts = np.bincount(words.rows[inside] * bins + found, minlength=len(own) * bins)
-        usual = np.array([*reference.words.values(), max(1 - sum(reference.words.values()), 0)])
-        distances = np.array(
-            [
-                jensen_shannon(characters, np.array(reference.characters)),
-                jensen_shannon(counts.reshape(-1, bins), usual),
-            ]
-        )
-        nearer = chosen & (distances.sum(axis=0) < nearest.sum(axis=0))
-        nearest[:, nearer] = distances[:, nearer]
+        bundle, chosen = decoded[encoded], np.flatnonzero(distinct.indices.to_numpy() == number)
+        lengths, width = words.counts[chosen], len(bundle.vocabulary) + 1
+        rows, places = ragged(lengths)
+        found = pc.index_in(hashes[words.firsts[chosen][rows] + places], bundle.vocabulary)
+        found = found.fill_null(-1).to_numpy()
+        counts = np.bincount((rows * width + found)[found >= 0], minlength=len(chosen) * width)
+        counts = _with_rest(counts.reshape(-1, width)[:, bundle.common], lengths[:, None, None])
+        by_characters = jensen_shannon(characters[chosen, None], bundle.characters)
+        by_words = jensen_shannon(counts, bundle.shares)
+        each, best = np.arange(len(chosen)), (by_characters + by_words).argmin(axis=1)
+        nearest[:, chosen] = by_characters[each, best], by_words[each, best], bundle.bins[best]
     return nearest
 
 
@@ -242,6 +302,7 @@ def _base_counts(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+@cache
 def _class_table() -> bytes:
     """The place in ``CHARACTER_CLASSES`` of every code point."""
     letter, capital, digit, space, punctuation, symbol = range(len(CHARACTER_CLASSES))
