@@ -98,6 +98,32 @@ def test_nearest_of_many_references_is_found_without_broadcasts(spark, nothing_i
         assert {row.doc, row.bundle, row.digest, row.verdict, row["a.b"]} == {"clash"}
 
 
+def test_short_keyword_list_fails_on_its_words_alone(spark):
+    random = Random(6)
+
+    def word():
+        return "".join(random.choices("aeiklmnost", k=6))
+
+    def text(length, common_share):
+        return " ".join(
+            random.choice(common) if random.random() < common_share else word()
+            for _ in range(length)
+        )
+
+    # Made up for the test: a language whose 32 common words are 23% of its prose, one text of it
+    # copied many times, and keyword lists without symbols: with no common word, or with just one.
+    common = [word() for _ in range(32)]
+    good = [(n, text(random.randint(50, 200), 0.23), "ka") for n in range(1_000)]
+    copies = [(1_000, text(80, 0.4), "ka")] * 1_000
+    lists = [text(80, 0), text(50, 0), f" {common[0]} ".join(text(15, 0) for _ in range(8))]
+    keywords = [(-1, each, lang) for each in lists for lang in ("ka", None)]
+    result = with_quality(documents(spark, good + copies + keywords)).collect()
+    listed = [row for row in result if row.doc_id == -1]
+    assert all(not row.base_failed and row.character_distance < 0.05 for row in listed)
+    assert [row.kept for row in listed] == [False] * len(keywords)
+    assert sum(row.kept for row in result if 0 <= row.doc_id < 1_000) >= 995
+
+
 def test_base_rules_decide_without_references(spark):
     docs = documents(spark, [(0, prose(Random(5), 60), "ka"), (1, "too short"), (2, None)])
     result = with_quality(docs).select("doc_id", "kept", "character_distance", "word_distance")

@@ -51,6 +51,10 @@ _RESULTS = dict.fromkeys(_COUNTS, "long") | {
 }
 _REPEAT_WIDTH = 3
 _SHARE_STEPS = 1_000
+# The customary bar for an outlier, 3.5 standard deviations, in interquartile ranges.
+_OUTLIER_RANGES = 3.5 / 1.349
+# The quartiles of fewer distances are too unsteady to reject documents by.
+_MIN_BAND_DISTANCES = 30
 # A text that is compared with all references meets about this many of them at a time.
 _BUNDLE_SIZE = 64
 _CACHED_BUNDLES = 256
@@ -77,7 +81,8 @@ def fit_references(
 
     ``characters`` lists the usual shares of the ``CHARACTER_CLASSES``: medians over documents,
     which junk in the corpus does not shift. ``words`` maps the common words to their shares.
-    Unlabelled documents count as the language ``und``.
+    ``word_limits`` maps the least length of a band to the word distance at which a document of the
+    band is an outlier. Unlabelled documents count as the language ``und``.
     """
     classes = _class_table()
 
@@ -112,7 +117,11 @@ def fit_references(
         references = medians.join(shares, "lang", "left").select(
             "lang", usual.alias("characters"), F.expr("coalesce(words, map()) AS words")
         )
-        return materialize(references)
+        no_limits = F.create_map().cast("map<long, double>")
+        references = scratch.materialize(references.withColumn("word_limits", no_limits))
+        limits = _word_limits(labelled, references, rules)
+        limited = references.drop("word_limits").join(limits, "lang", "left")
+        return materialize(limited.withColumn("word_limits", F.coalesce("word_limits", no_limits)))
 
 
 def with_quality(
@@ -127,7 +136,10 @@ def with_quality(
     - ``character_distance`` and ``word_distance`` to the reference of ``lang`` or, if that is null
       or has none, to the nearest one. Both are 0 if there are no references at all;
     - ``kept``: the base rules pass and both distances are within their limits. The limits widen
-      for short texts, by the distance that chance alone would give.
+      for short texts, by the distance that chance alone would give. The word limit widens no
+      further than the reference's limit for that length, or for the nearest shorter one it has.
+      The word distance must also pass with all common words in one bin, where chance plays a small
+      part, so that a lack of them shows in the shortest texts too.
 
     Texts of any length are measured whole. References are fitted on ``docs`` unless given.
     """
@@ -172,6 +184,30 @@ def _own_bundles(references: DataFrame) -> DataFrame:
     return broadcast_if_small(references.selectExpr("lang", "to_json(array(struct(*))) AS bundle"))
 
 
+def _word_limits(labelled: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    """The ``word_limits`` of each ``lang``, from all its documents that are kept without them.
+
+    Lengths double every two bands. Equal distances count once, so copies do not narrow a band.
+    """
+    paired = labelled.join(_own_bundles(references), "lang")
+    judged = paired.select("lang", _verdict(F.col("text"), rules).alias("verdict"))
+    # Filtering inside a generator keeps Spark from judging the texts once more for the filter.
+    distances = judged.selectExpr(
+        "lang",
+        "ceil(sqrt(pow(2, length(bin(verdict.n_words * verdict.n_words)) - 1))) AS band",
+        "explode(if(verdict.kept, array(round(verdict.word_distance, 12)), NULL)) AS distance",
+    )
+    step = F.round(F.col("distance") * _SHARE_STEPS).alias("step")
+    steps = distances.distinct().groupBy("lang", "band", step).count()
+    bands = steps.groupBy("lang", "band").agg(
+        F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS q"), F.expr("sum(count) AS n")
+    )
+    limit = f"(q[1] + {_OUTLIER_RANGES}D * (q[2] - q[0])) / {_SHARE_STEPS}"
+    entries = f"array_sort(collect_list(struct(band, {limit})))"
+    by_lang = bands.where(F.col("n") >= _MIN_BAND_DISTANCES).groupBy("lang")
+    return by_lang.agg(F.expr(f"map_from_entries({entries}) AS word_limits"))
+
+
 def _nearest_verdicts(texts: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
     """For each ``digest``, the ``verdict`` on its ``text`` by the nearest of all references."""
     count = math.ceil(references.count() / _BUNDLE_SIZE)
@@ -195,15 +231,19 @@ def _verdict(text: Column, rules: Rules) -> Column:
         words = Words(texts)
         hashes, characters = words.hashes(), _class_counts(texts, classes)
         counts = _base_counts(words, hashes)
-        by_characters, by_words, bins = _distances(words, hashes, characters, bundles, decoded)
+        nearest = _distances(words, hashes, characters, bundles, decoded)
+        by_characters, by_words, pooled, bins, band_limit = nearest
         # Characters come in words of one kind, such as a long number, so words are the samples.
         character_limit = _widened(rules.max_character_distance, characters.shape[1], words.counts)
-        word_limit = _widened(rules.max_word_distance, bins, words.counts)
+        widest = _widened(rules.max_word_distance, bins, words.counts)
+        word_limit = np.clip(band_limit, rules.max_word_distance, widest)
+        pooled_limit = _widened(rules.max_word_distance, 2, words.counts)
+        usual_words = (by_words <= word_limit) & (pooled <= pooled_limit)
         failed = rules.fails_base(counts)
         return struct_of(
             **counts,
             base_failed=failed,
-            kept=~failed & (by_characters <= character_limit) & (by_words <= word_limit),
+            kept=~failed & (by_characters <= character_limit) & usual_words,
             character_distance=by_characters,
             word_distance=by_words,
         )
@@ -232,6 +272,15 @@ class _Bundle:
         shares = np.zeros(self.common.shape)
         shares[ragged(sizes)] = [share for each in lists for share in each.values()]
         self.shares = _with_rest(shares, 1)
+        self._bands = [reference["word_limits"] for reference in references]
+
+    def word_limits(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The limit of each reference in ``rows`` for a length; infinite below its first band."""
+        limits = np.full(len(rows), np.inf)
+        for row in np.unique(rows):
+            for least in sorted(self._bands[row], key=int):
+                limits[(rows == row) & (lengths >= int(least))] = self._bands[row][least]
+        return limits
 
 
 class _Decoded(dict):
@@ -251,8 +300,12 @@ def _with_rest(parts: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
 def _distances(
     words: Words, hashes: np.ndarray, characters: np.ndarray, bundles: pa.Array, decoded: _Decoded
 ) -> np.ndarray:
-    """Each text's character and word distance to the nearest in its bundle, and that one's bins."""
-    nearest = np.tile([[0.0], [0.0], [1.0]], len(bundles))
+    """Five rows on each text and the nearest reference in its bundle.
+
+    These are the distances by characters, by words and by words with the common ones pooled, and
+    the reference's number of word bins and its word limit.
+    """
+    nearest = np.tile([[0], [0], [0], [1], [np.inf]], len(bundles))
     distinct = bundles.dictionary_encode()
     for number, encoded in enumerate(distinct.dictionary.to_pylist()):
         if encoded == "[]":
@@ -267,7 +320,12 @@ def _distances(
         by_characters = jensen_shannon(characters[chosen, None], bundle.characters)
         by_words = jensen_shannon(counts, bundle.shares)
         each, best = np.arange(len(chosen)), (by_characters + by_words).argmin(axis=1)
-        nearest[:, chosen] = by_characters[each, best], by_words[each, best], bundle.bins[best]
+        pooled = jensen_shannon(
+            _with_rest(counts[each, best, -1:], lengths[:, None]),
+            _with_rest(bundle.shares[best, -1:], 1),
+        )
+        nearest[:3, chosen] = by_characters[each, best], by_words[each, best], pooled
+        nearest[3:, chosen] = bundle.bins[best], bundle.word_limits(best, lengths)
     return nearest
 
 
