@@ -66,6 +66,20 @@ def test_recurrence_alone_removes_the_template(spark, articles, nothing_is_small
     ]
 
 
+def test_markup_follows_template_removal_on_a_host_with_a_template(spark, articles):
+    (number, url, page), *rest = site("a.example", articles)
+    advertised = page.replace("</h1>", "</h1><div class=ad>Only today</div>")
+    pages = frame(spark, [(number, url, advertised), *rest], PAGE_SCHEMA)
+    templates = site_templates(pages)
+
+    def lines(*options):
+        return extract_main_text(pages, *options).where("page_id = 0").first().text.split("\n")
+
+    assert lines(templates) == articles[0]
+    assert "Only today" in lines(templates, False)
+    assert "Tell a friend" in lines(templates.limit(0))
+
+
 def test_hosts_are_counted_apart_and_copies_once(spark, articles):
     rows = site("A.example", articles[:3]) + site("a.example", articles[3:])
     rows += site("few.example", articles[:4]) + site("copies.example", articles[:1] * 30)
