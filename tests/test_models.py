@@ -25,7 +25,7 @@ from wakeline.operators.fixes import POSITION, fixes_of
 from wakeline.queries import learning, sql
 from wakeline.queries.common import read_fixes
 from wakeline.schema import AREA_SCHEMA
-from wakeline.storage.workspace import materialize
+from wakeline.storage.workspace import Scratch, materialize
 
 # Three ports near the equator. All traffic between them turns at one buoy.
 PORTS = {1: (0.008, 0.008), 2: (0.508, 0.008), 3: (0.258, 0.508)}
@@ -284,6 +284,15 @@ def test_thousands_of_unnamed_boats_take_work_in_proportion(spark, monkeypatch):
     assert compared[1] <= 4.4 * compared[0]
 
 
+def test_matching_goes_on_until_no_link_is_left(spark):
+    # Each link shares an end with a cheaper one, so a pass can settle only one of them.
+    chain = [((cost + 1) // 2, 100 + cost // 2, None, None, float(cost)) for cost in range(13)]
+    schema = "source bigint, target bigint, source_name string, target_name string, cost double"
+    with Scratch(spark) as scratch:
+        links = shared_mmsi._mutual_best(frame(spark, chain, schema), scratch)
+        assert rows_of(links, "source", "target") == [(n, 100 + n) for n in range(7)]
+
+
 def test_three_lanes_meet_at_the_buoy(fleet):
     lanes = shipping_lanes(fleet).collect()
     assert [sorted([lane.lanes_at_a, lane.lanes_at_b]) for lane in lanes] == [[1, 3]] * 3

@@ -31,7 +31,6 @@ _TICK_SECONDS = 300
 _REACH_M = 2_500.0
 # A second of silence counts as missing by this many metres, which favours a boat's very next fix.
 _METRES_PER_SECOND = 4.0
-_MATCHING_PASSES = 3
 _STATE = "struct(node, m, y AS latitude, x AS longitude, east, north, speed, name)"
 
 
@@ -133,9 +132,12 @@ def _reckoned(states: DataFrame, ticks: str) -> DataFrame:
 
 
 def _mutual_best(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """The links that are the cheapest for both their ends; the ends left over then try again."""
+    """The links that are the cheapest for both their ends; the ends left over then try again.
+
+    Every pass matches at least the cheapest link that is left, so the candidates run out.
+    """
     matched = []
-    for _ in range(_MATCHING_PASSES):
+    while True:
         offers = candidates.selectExpr(
             "posexplode(array(source, target)) AS (side, node)",
             "struct(cost, source, target, source_name, target_name) AS link",
@@ -144,8 +146,11 @@ def _mutual_best(candidates: DataFrame, scratch: Scratch) -> DataFrame:
         agreed = best.groupBy("link").count().where("count = 2").select("link.*")
         matched.append(scratch.materialize(agreed))
         for end in ("source", "target"):
-            candidates = candidates.join(matched[-1].select(end), end, "anti")
-    return reduce(DataFrame.union, matched)
+            taken = matched[-1].selectExpr(f"{end} AS taken")
+            candidates = candidates.join(taken, F.expr(f"{end} <=> taken"), "anti")
+        candidates = scratch.materialize(candidates)
+        if candidates.isEmpty():
+            return reduce(DataFrame.union, matched)
 
 
 def _with_boat(states: DataFrame, links: DataFrame) -> DataFrame:
