@@ -7,7 +7,8 @@ import pytest
 from tests.building import feed, report, rows_of
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
-from wakeline.operators.cleaning import clean_reports, valid_reports
+from wakeline.operators.cleaning import clean_reports, removed_reports, valid_reports
+from wakeline.operators.distribution import with_may_match
 from wakeline.operators.fixes import fixes_of, with_adjacent_fixes, with_nearby_fixes
 from wakeline.operators.messages import build_messages
 from wakeline.operators.sequences import with_rising_ids, with_running_total
@@ -48,6 +49,13 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize(("name", "shuffles"), SINGLE_SCAN.items())
 def test_the_feed_is_scanned_once(final_plan, name, shuffles):
     plan = final_plan(name)
@@ -91,3 +99,20 @@ def test_one_vessel_is_shared_out_among_tasks(spark, store, uncoalesced):
         tasks = result.selectExpr("*", "spark_partition_id() AS task").toPandas().task
         assert len(tasks) >= 2_400
         assert tasks.value_counts(normalize=True).max() < 0.3
+
+
+def test_clean_reports_stay_out_of_the_quarantine_shuffle(spark, no_automatic_broadcast, capsys):
+    sound = [report(1, second) for second in range(2_000)]
+    removed = removed_reports(feed(spark, [*sound, *sound[:50], report(None, 0)]))
+    found = sorted((row.seq, row.reason, row.kept_seq) for row in removed.collect())
+    copies = [(2_000 + seq, "duplicate", seq) for seq in range(1, 51)]
+    assert found == [*copies, (2_051, "no_mmsi", None)]
+    removed.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 200
+
+
+def test_an_overfull_bloom_filter_loses_no_match(spark, nothing_is_small):
+    marked = with_may_match(spark.range(1_000), spark.range(0, 1_000, 50), ["id"])
+    assert rows_of(marked.where("id % 50 = 0")) == [(key, True) for key in range(0, 1_000, 50)]
+    assert marked.count() == 1_000
