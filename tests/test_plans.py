@@ -8,7 +8,7 @@ from tests.building import feed, report, rows_of
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
 from wakeline.operators.cleaning import clean_reports, removed_reports, valid_reports
-from wakeline.operators.distribution import with_may_match
+from wakeline.operators.distribution import TASK_ROWS_SETTING, with_may_match
 from wakeline.operators.fixes import fixes_of, with_adjacent_fixes, with_nearby_fixes
 from wakeline.operators.messages import build_messages
 from wakeline.operators.sequences import with_rising_ids, with_running_total
@@ -56,6 +56,17 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def hundred_rows_a_task(spark):
+    spark.conf.set(TASK_ROWS_SETTING, 100)
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
+def rows_by_task(result):
+    return result.selectExpr("*", "spark_partition_id() AS task").toPandas().task.value_counts()
+
+
 @pytest.mark.parametrize(("name", "shuffles"), SINGLE_SCAN.items())
 def test_the_feed_is_scanned_once(final_plan, name, shuffles):
     plan = final_plan(name)
@@ -116,3 +127,12 @@ def test_an_overfull_bloom_filter_loses_no_match(spark, nothing_is_small):
     marked = with_may_match(spark.range(1_000), spark.range(0, 1_000, 50), ["id"])
     assert rows_of(marked.where("id % 50 = 0")) == [(key, True) for key in range(0, 1_000, 50)]
     assert marked.count() == 1_000
+
+
+@pytest.mark.parametrize("count", [400, 1_600])
+def test_more_messages_make_more_tasks_not_larger_ones(spark, store, hundred_rows_a_task, count):
+    sound = [report(1, second) for second in range(count)]
+    lookups = (store.read(table) for table in (tables.MOBILE_TYPE, tables.NAV_STATUS))
+    sizes = rows_by_task(build_messages(valid_reports(feed(spark, sound + sound[::10])), *lookups))
+    assert sizes.sum() == count
+    assert sizes.max() < 150

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wakeline.functions.values import truncate_to_int
+from wakeline.operators.distribution import portioned
 from wakeline.operators.lookups import with_dimension_id
 
 MESSAGE_FIELDS = (
@@ -48,7 +49,8 @@ def build_messages(
     """Fact rows for the distinct messages of each batch.
 
     One shuffle, by ranges of time, both brings repeats together and lays the rows out for writing.
+    A larger load makes more ranges, not larger ones.
     """
     # Names become ids first, which leaves less to shuffle.
     keyed = with_message_keys(messages_of(reports, "batch_id"), mobile_types, nav_statuses)
-    return keyed.repartitionByRange("report_time", "vessel_mmsi", "batch_id").distinct()
+    return portioned(keyed, "report_time", "vessel_mmsi", "batch_id", by_range=True).distinct()
