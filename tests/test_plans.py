@@ -136,3 +136,16 @@ def test_more_messages_make_more_tasks_not_larger_ones(spark, store, hundred_row
     sizes = rows_by_task(build_messages(valid_reports(feed(spark, sound + sound[::10])), *lookups))
     assert sizes.sum() == count
     assert sizes.max() < 150
+
+
+@pytest.mark.parametrize("arrival", ["seq", "struct(batch_id, seq)"])
+def test_whole_reports_are_compared_in_bounded_tasks(spark, hundred_rows_a_task, capsys, arrival):
+    sound = [report(1, second) for second in range(1_600)]
+    reports = feed(spark, sound + sound[::10]).selectExpr(f"{arrival} AS seq", "* EXCEPT (seq)")
+    clean = clean_reports(reports)
+    sizes = rows_by_task(clean)
+    assert sizes.sum() == 1_600
+    assert sizes.max() < 150
+    clean.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("- Exchange ")
+    assert "Aggregate" not in before_the_shuffle
