@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import feed, report, rows_of
+from tests.building import country_sheet, feed, report, rows_of
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
 from wakeline.operators.cleaning import clean_reports, removed_reports, valid_reports
@@ -12,6 +12,7 @@ from wakeline.operators.distribution import TASK_ROWS_SETTING, with_may_match
 from wakeline.operators.fixes import fixes_of, with_adjacent_fixes, with_nearby_fixes
 from wakeline.operators.messages import build_messages
 from wakeline.operators.sequences import with_rising_ids, with_running_total
+from wakeline.plans.ingest import ingest_reports
 from wakeline.queries.catalog import all_queries
 from wakeline.storage import tables
 
@@ -149,3 +150,12 @@ def test_whole_reports_are_compared_in_bounded_tasks(spark, hundred_rows_a_task,
     clean.explain()
     _, before_the_shuffle = capsys.readouterr().out.split("- Exchange ")
     assert "Aggregate" not in before_the_shuffle
+
+
+def test_a_resumed_load_writes_its_backlog_in_bounded_tasks(spark, store, hundred_rows_a_task):
+    reports = feed(spark, (report(1, second, batch_id=second // 200) for second in range(1_200)))
+    ingest_reports(store, reports.where("batch_id = 0"), country_sheet(spark))
+    ingest_reports(store, reports, country_sheet(spark))
+    sizes = store.read(tables.MESSAGE).selectExpr("input_file_name()").toPandas().value_counts()
+    assert sizes.sum() == 1_200
+    assert sizes.max() < 150
