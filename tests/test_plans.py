@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import country_sheet, feed, report, rows_of
+from tests.building import MIDNIGHT, country_sheet, feed, frame, moment, report, rows_of
 from wakeline.analytics import movement
 from wakeline.operators import trajectories
 from wakeline.operators.cleaning import clean_reports, removed_reports, valid_reports
@@ -13,7 +13,9 @@ from wakeline.operators.fixes import fixes_of, with_adjacent_fixes, with_nearby_
 from wakeline.operators.messages import build_messages
 from wakeline.operators.sequences import with_rising_ids, with_running_total
 from wakeline.plans.ingest import ingest_reports
+from wakeline.plans.loading import adopt_tables
 from wakeline.queries.catalog import all_queries
+from wakeline.schema import RELATIONAL_SCHEMAS
 from wakeline.storage import tables
 
 SINGLE_SCAN = {
@@ -64,6 +66,16 @@ def hundred_rows_a_task(spark):
     spark.conf.unset(TASK_ROWS_SETTING)
 
 
+@pytest.fixture
+def a_kilobyte_a_task(spark):
+    settings = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    for name in settings:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
 def rows_by_task(result):
     return result.selectExpr("*", "spark_partition_id() AS task").toPandas().task.value_counts()
 
@@ -159,3 +171,29 @@ def test_a_resumed_load_writes_its_backlog_in_bounded_tasks(spark, store, hundre
     sizes = store.read(tables.MESSAGE).selectExpr("input_file_name()").toPandas().value_counts()
     assert sizes.sum() == 1_200
     assert sizes.max() < 150
+
+
+def test_a_backlog_of_points_is_numbered_in_bounded_tasks(spark, store, hundred_rows_a_task):
+    heard = (report(1, n * 1_800, longitude=n / 100, batch_id=n // 40) for n in range(1_600))
+    points = trajectories.track_points(valid_reports(feed(spark, heard)))
+    plan = trajectories.plan_extension(points, store.read(tables.LINE_END))
+    vertices = trajectories.planned_vertices(points, plan)
+    line = [(n + 1, MIDNIGHT + n * 1_800) for n in range(1_600)]
+    assert rows_of(vertices, "vertex_no", "m") == [(0, None), *line]
+    assert rows_by_task(vertices).max() < 150
+
+
+def test_one_split_of_adopted_rows_is_filed_by_many_tasks(spark, store, a_kilobyte_a_task):
+    times = [MIDNIGHT + n * 900 for n in range(1_600)]
+    held = {
+        "ais_message": [{"vessel_mmsi": 1, "report_time": moment(m)} for m in times * 2],
+        "vessel_trajectory": [(1, [{"x": 12.0, "y": 55.0, "m": float(m)} for m in times])],
+    }
+    exported = {name: frame(spark, rows, RELATIONAL_SCHEMAS[name]) for name, rows in held.items()}
+    adopt_tables(store, {name: rows.coalesce(1) for name, rows in exported.items()})
+    messages, vertices = store.read(tables.MESSAGE), store.read(tables.TRAJECTORY)
+    assert rows_of(messages, "report_time") == [(moment(m),) for m in sorted(times * 2)]
+    assert rows_of(vertices, "vertex_no", "m") == [(0, None), *enumerate(times, 1)]
+    for rows in (messages, vertices):
+        writers = rows.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)')").toPandas()
+        assert writers.value_counts(normalize=True).max() < 0.3

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import expressions
 from wakeline.functions.lines import ewkt, make_point_m, vertex_text
 from wakeline.functions.times import DAY, HOUR, day_number, epoch_seconds, to_date
+from wakeline.operators.distribution import portioned
 from wakeline.operators.sequences import over, with_neighbours, with_running_total
 
 ON_THE_GLOBE = "x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90"
@@ -146,16 +147,21 @@ def plan_extension(points: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def planned_vertices(points: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows that a plan appends: numbered vertices, and a head row for each new line."""
+    """The rows that a plan appends: numbered vertices, and a head row for each new line.
+
+    ``points`` are counted first, so that a larger load is sorted by more tasks, not larger ones.
+    """
     piece = ["mmsi", "batch_id"]
     block = [*piece, "hour"]
     placed = points.where("x IS NOT NULL").selectExpr("*", f"{_HOUR_BLOCK} AS hour")
-    ranked = placed.selectExpr("*", f"row_number() {over(block, ['m', 'seq'])} AS place")
-    hours = placed.groupBy(*block).count().join(plan, piece)
-    offsets = hours.selectExpr(
-        *block,
-        *("skipped", "vertex_no - points AS offset"),
-        f"sum(count) {over(piece, ['hour'])} - count AS earlier",
+    count = placed.count()
+    dealt = portioned(placed, *block, count=count)
+    ranked = dealt.selectExpr("*", f"row_number() {over(block, ['m', 'seq'])} AS place")
+    hours = portioned(dealt.groupBy(*block).count(), *piece, count=count).selectExpr(
+        *block, f"sum(count) {over(piece, ['hour'])} - count AS earlier"
+    )
+    offsets = hours.join(plan, piece).selectExpr(
+        *block, "earlier", "skipped", "vertex_no - points AS offset"
     )
     # The points are already dealt out and sorted by block, and a merge join leaves them so.
     vertices = (

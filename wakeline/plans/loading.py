@@ -25,14 +25,16 @@ def adopt_tables(store: Store, exported: Mapping[str, DataFrame]) -> None:
         contents[tables.NULL_LINE] = contents[tables.TRAJECTORY].where("trajectory IS NULL")
         contents[tables.TRAJECTORY] = trajectories.explode_lines(contents[tables.TRAJECTORY])
         contents[tables.LINE_END] = trajectories.line_ends(contents[tables.TRAJECTORY])
+
+    def adopt(change: Transaction, table: Table) -> None:
+        rows = contents[table].selectExpr("*", "bigint(NULL) AS batch_id")
+        # Filing by day sorts all that a task holds, and one file split can be millions of rows.
+        change.append(table, table.laid_out(rows) if table.dated_by else rows)
+
     with store.transaction() as change:
         if change.folders:
             raise ValueError(f"{store.root} already holds tables.")
-        writes = (
-            partial(change.append, table, rows.selectExpr("*", "bigint(NULL) AS batch_id"))
-            for table, rows in contents.items()
-        )
-        concurrently(store.spark, *writes)
+        concurrently(store.spark, *(partial(adopt, change, table) for table in contents))
 
 
 def load_dimension(change: Transaction, table: Table, reports: DataFrame) -> DataFrame:
